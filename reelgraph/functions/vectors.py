@@ -1,4 +1,4 @@
-"""Arithmetic on ``array<double>`` columns."""
+"""Arithmetic on array columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ def total(values: Column) -> Column:
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
-    """Dot product of two vectors of one length."""
-    return total(F.zip_with(left, right, lambda a, b: a * b))
+    """Dot product of two vectors of one length, in doubles even if they hold floats."""
+    return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
 def softplus(x: Column) -> Column:

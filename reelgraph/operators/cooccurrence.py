@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.defaults import LIST_LENGTH
 from reelgraph.functions.matrices import Vectors, runs
-from reelgraph.operators.blocks import TERM_SCHEMA, TILE_PAIRS, dealt, sum_terms, term, term_table, tree_sum
+from reelgraph.operators import blocks
+from reelgraph.operators.blocks import TERM_SCHEMA, dealt, sum_terms, term, term_table, tree_sum
 from reelgraph.operators.graph import with_weights
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import ITEM, PAIR
@@ -41,31 +42,29 @@ _ENTRY_SCHEMA = pa.schema(
 )
 
 
-def related_items(
-    edges: DataFrame, k: int = LIST_LENGTH, band_items: int = BAND_ITEMS, task_edges: int = TILE_PAIRS
-) -> DataFrame:
+def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` heaviest: ``item_id``, ``rank``, ``related_item_id``, ``shared_users``, ``weight``."""
     items = materialize(with_position(edges.groupBy("item_id").count(), ["item_id"], "item_no"))
-    band_sizes = items.groupBy(F.expr(f"item_no DIV {band_items}")).agg(F.sum("count").alias("edges"))
+    band_sizes = items.groupBy(F.expr(f"item_no DIV {BAND_ITEMS}")).agg(F.sum("count").alias("edges"))
     bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
-    slices = math.ceil(2 * fullest / task_edges)
+    slices = math.ceil(2 * fullest / blocks.TILE_PAIRS)
 
     # A cell is an unordered pair of bands, numbered along the rows of a triangle.
     numbered = lookup(with_weights(edges).select(*PAIR, "weight"), items.drop("count"), "item_id")
-    banded = numbered.selectExpr("*", f"item_no DIV {band_items} AS band", f"explode(sequence(0, {bands - 1})) AS other")
+    banded = numbered.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band", f"explode(sequence(0, {bands - 1})) AS other")
     cell = "greatest(band, other) * (greatest(band, other) + 1) DIV 2 + least(band, other)"
     task = f"int(({cell}) * {slices} + pmod(xxhash64(user_id), {slices})) AS task"
     routed = banded.selectExpr(task, "user_id", "item_no", "weight")
 
     def sum_slice(rows: pa.Table) -> pa.Table:
         cell_no, slice_no = divmod(rows["task"][0].as_py(), slices)
-        sums = _shared_weights(rows, _bands_of(cell_no), band_items)
+        sums = _shared_weights(rows, _bands_of(cell_no), BAND_ITEMS)
         return term_table([term(ITEM, cell_no, sums, slice_no)] if len(sums.ids) else [])
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (_, cell_no), sums in sum_terms([batch]).items():
-                yield from _heaviest(sums, cell_no, band_items, k)
+                yield from _heaviest(sums, cell_no, BAND_ITEMS, k)
 
     tasks = dealt(routed, "task", bands * (bands + 1) // 2 * slices)
     cells = tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)

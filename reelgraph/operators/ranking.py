@@ -19,7 +19,8 @@ from reelgraph.defaults import LIST_LENGTH, SEED
 from reelgraph.functions.matrices import Vectors, find, row_dots
 from reelgraph.functions.selection import Lists, Pairs, best, count_ahead, nearly_best
 from reelgraph.functions.vectors import dot
-from reelgraph.operators.blocks import EMBEDDING, FAN, Grid, VectorBlocks, dealt, sum_terms
+from reelgraph.operators import blocks
+from reelgraph.operators.blocks import EMBEDDING, Grid, VectorBlocks, dealt, sum_terms
 from reelgraph.operators.graph import distinct_edges
 from reelgraph.operators.nodes import ITEM, KINDS, PAIR, USER, count_kinds
 from reelgraph.scratch import materialize
@@ -120,7 +121,7 @@ def merge_lists(entries: DataFrame, owner: str, order: list[Column], k: int, sou
     With many sources the merge takes several hops, so no window holds more than a few lists.
     """
     while sources > 1:
-        sources = math.ceil(sources / FAN)
+        sources = math.ceil(sources / blocks.FAN)
         lists = Window.partitionBy(owner, F.pmod(F.xxhash64(source), F.lit(sources))).orderBy(order)
         entries = entries.withColumn("rank", F.row_number().over(lists)).where(f"rank <= {k}")
     return entries.drop(source)
