@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Gathered rows are processed in runs that stay within a core's cache.
-_GATHER_ROWS = 2048
+_GATHER_ROWS = 1024
 
 
 class Vectors(NamedTuple):
@@ -18,8 +18,18 @@ class Vectors(NamedTuple):
     ids: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls) -> Vectors:
+        return cls(np.empty(0, np.int64), np.empty((0, 0)))
+
+    @property
+    def is_empty(self) -> bool:
+        return not len(self.ids)
+
     def at(self, ids: np.ndarray) -> np.ndarray:
-        """Return the rows of ``ids``, in their order."""
+        """Return the rows of ``ids``, in their order. The result must not be changed in place."""
+        if np.array_equal(self.ids, ids):
+            return self.values
         places, found = find(self.ids, ids)
         rows = self.values[places]
         rows[~found] = 0.0
@@ -27,9 +37,9 @@ class Vectors(NamedTuple):
 
     def plus(self, other: Vectors) -> Vectors:
         """Add two sets of vectors id by id."""
-        if np.array_equal(self.ids, other.ids):
-            return Vectors(self.ids, self.values + other.values)
-        ids = np.union1d(self.ids, other.ids)
+        if self.is_empty or other.is_empty:
+            return other if self.is_empty else self
+        ids = self.ids if np.array_equal(self.ids, other.ids) else np.union1d(self.ids, other.ids)
         return Vectors(ids, self.at(ids) + other.at(ids))
 
 
@@ -49,9 +59,7 @@ def row_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_r
     """Dot products of chosen row pairs. Equal rows give equal results wherever they stand."""
     dots = np.empty(len(left_rows))
     for run in runs(len(dots), _GATHER_ROWS):
-        products = left.take(left_rows[run], axis=0)
-        products *= right.take(right_rows[run], axis=0)
-        dots[run] = products.sum(axis=1)
+        dots[run] = np.einsum("ij,ij->i", left.take(left_rows[run], axis=0), right.take(right_rows[run], axis=0))
     return dots
 
 

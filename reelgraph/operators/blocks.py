@@ -1,52 +1,31 @@
-"""Vectors in blocks, and the grid of tiles on which users meet items.
-
-Joining a vector to every edge would shuffle 512 bytes per edge and pile a hot node's edges into one
-task. Here users and items are hashed into blocks of bounded size, and the pairs between one user
-block and one item block form a tile. A block travels once per tile, not once per edge, and the
-hottest node has no more edges in a tile than the opposite block has nodes.
+"""User and item vectors, packed into the blocks of a grid.
 
 A block is held as one or more *terms*, rows of packed ids and values, and means their sum. Adding
-two sets of vectors is therefore a union, and the task that needs a block adds up its terms.
+two sets of vectors is therefore a union, and the task that needs a block adds up its terms. A
+term's ``role`` lets several sets, such as weights and their gradient, share one table or shuffle.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.functions.matrices import Vectors, from_lists, to_lists
-from reelgraph.operators.joins import partition_count
-from reelgraph.operators.nodes import ITEM, KINDS, USER, count_kinds
+from reelgraph.operators.grid import Grid, dealt, merge_rounds
+from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, USER, count_kinds
 from reelgraph.scratch import Scratch
 
-# Upper bounds on what one task holds: a block is 25 MB at 64 dimensions.
-BLOCK_NODES = 50_000
-TILE_PAIRS = 4_000_000
-
-# Less work than this does not pay for a task of its own.
-_MIN_TASK_PAIRS = 100_000
-_MIN_TASK_SCORES = 5_000_000
-
-# No task sums more terms, or makes more copies, than about this; wider fans take several hops.
-FAN = 64
-
-# Up to this many terms of a block are sent on as they are, which saves a stage.
-_LOOSE_TERMS = 4
-
-EMBEDDING = "embedding"
-
 TERM_SCHEMA = pa.schema(
     {
         "role": pa.string(),
-        "kind": pa.string(),
         "block": pa.int32(),
         "origin": pa.int32(),
         "scale": pa.float64(),
@@ -64,208 +43,171 @@ PACKED = {
     "parquet.page.size.row.check.max": "1",
 }
 
+# A block's terms go to its tiles unsummed, which saves a stage, up to this many copies in all.
+LOOSE_COPIES = 16
 
-@dataclass(frozen=True)
-class Grid:
-    """How many blocks each side has. Item blocks are numbered on after the user blocks."""
+Sums = dict[tuple[str, int], Vectors]
 
-    user_blocks: int
-    item_blocks: int
 
-    @classmethod
-    def sized_for(cls, spark: SparkSession, users: int, items: int, pairs: int = 0) -> Grid:
-        """Choose the coarsest grid that bounds every task and keeps the cores usefully busy."""
-        item_blocks = max(1, math.ceil(items / BLOCK_NODES))
-        worthwhile = max(pairs / _MIN_TASK_PAIRS, users * items / _MIN_TASK_SCORES)
-        tiles = max(pairs / TILE_PAIRS, min(worthwhile, spark.sparkContext.defaultParallelism))
-        return cls(max(2, math.ceil(users / BLOCK_NODES), math.ceil(tiles / item_blocks)), item_blocks)
-
-    @property
-    def tiles(self) -> int:
-        return self.user_blocks * self.item_blocks
-
-    @property
-    def is_wide(self) -> bool:
-        """Whether blocks meet so many tiles that the two sides are best moved separately."""
-        return max(self.user_blocks, self.item_blocks) > _LOOSE_TERMS
-
-    def blocks(self, kind: str) -> int:
-        return self.user_blocks if kind == USER else self.item_blocks
-
-    def kind_of(self, block: int) -> str:
-        return USER if block < self.user_blocks else ITEM
+@dataclass(frozen=True)
+class _Summand:
+    """A table of terms, with a bound on the terms per block and role for each kind that it holds.
 
-    def blocks_of(self, tile: int) -> tuple[int, int]:
-        """Return the user block and the item block that meet in ``tile``."""
-        return tile // self.item_blocks, self.user_blocks + tile % self.item_blocks
+    A new ``role`` and a ``scale`` are only noted until the terms are needed, which keeps plans short.
+    """
 
-    def bucket_sql(self, kind: str, column: str) -> str:
-        """SQL for an id's block, counted from 0 within its own side."""
-        return f"int(pmod(xxhash64(bigint({column})), {self.blocks(kind)}))"
+    table: DataFrame
+    most_terms: dict[str, int]
+    role: str | None = None
+    scale: float = 1.0
 
-    def with_tile(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``tile`` of each ``(user_id, item_id)`` row."""
-        tile = f"{self.bucket_sql(USER, 'user_id')} * {self.item_blocks} + {self.bucket_sql(ITEM, 'item_id')}"
-        return pairs.selectExpr("*", f"{tile} AS tile")
+    def terms(self) -> DataFrame:
+        if self.role is None and self.scale == 1:
+            return self.table
+        role = "role" if self.role is None else f"'{self.role}' AS role"
+        return self.table.selectExpr(role, "block", "origin", f"scale * {self.scale!r}D AS scale", "ids", "values")
 
 
 @dataclass(frozen=True)
 class VectorBlocks:
-    """Vectors of users and items on a grid, in one or more roles such as 'initial' and 'final'.
-
-    ``user_terms`` and ``item_terms`` bound the number of terms that a block has per role.
-    """
+    """Vectors of users, of items or of both on a grid: the sum of some tables of terms."""
 
     grid: Grid
-    terms: DataFrame
-    user_terms: int = 1
-    item_terms: int = 1
+    summands: tuple[_Summand, ...]
+
+    @classmethod
+    def of_terms(cls, grid: Grid, terms: DataFrame, **most_terms: int) -> VectorBlocks:
+        """Wrap terms, given the most per block and role as ``user=``, ``item=``, or both for a written table."""
+        return cls(grid, (_Summand(terms, most_terms),))
 
     @classmethod
     def pack(cls, vectors: DataFrame, grid: Grid | None = None) -> VectorBlocks:
         """Pack rows keyed by ``kind`` and ``id``; every other column holds the vectors of one role."""
         grid = grid or Grid.sized_for(vectors.sparkSession, *count_kinds(vectors))
-        roles = [name for name in vectors.columns if name not in ("kind", "id")]
+        roles = [name for name in vectors.columns if name not in NODE]
 
         def pack_block(rows: pa.Table) -> pa.Table:
             block, ids = rows["block"][0].as_py(), rows["id"].to_numpy()
             order = np.argsort(ids)
             packed = {role: Vectors(ids[order], from_lists(rows[role])[order]) for role in roles}
-            return term_table(term(grid.kind_of(block), block, each, role=role) for role, each in packed.items())
+            return term_table(term(block, each, role=role) for role, each in packed.items())
 
-        def side(kind: str, first_block: int) -> DataFrame:
-            block = f"{first_block} + {grid.bucket_sql(kind, 'id')} AS block"
+        def side(kind: str) -> VectorBlocks:
+            block = f"{grid.block_sql(kind, 'id')} AS block"
             rows = vectors.where(f"kind = '{kind}'").selectExpr(block, "bigint(id) AS id", *roles)
-            packed = dealt(rows, "block", grid.blocks(kind)).applyInArrow(pack_block, from_arrow_schema(TERM_SCHEMA))
-            return only_of(kind, packed)
-
-        return cls(grid, side(USER, 0).union(side(ITEM, grid.user_blocks)))
+            terms = dealt(rows, "block", grid.blocks(kind)).applyInArrow(pack_block, from_arrow_schema(TERM_SCHEMA))
+            return cls.of_terms(grid, terms, **{kind: 1})
 
-    def unpack(self, *roles: str) -> DataFrame:
-        """Return rows ``(kind, id, *roles)`` for the nodes of the first role, by default 'embedding'."""
-        grid, roles = self.grid, roles or (EMBEDDING,)
-        schema = pa.schema({"kind": pa.string(), "id": pa.int64()} | dict.fromkeys(roles, pa.list_(pa.float64())))
-
-        def to_rows(block: int, sums: dict[str, Vectors]) -> pa.Table:
-            ids, values = sums[roles[0]]
-            matrices = (sums[role].at(ids) if role in sums else np.zeros_like(values) for role in roles)
-            return pa.table([pa.repeat(grid.kind_of(block), len(ids)), ids, *map(to_lists, matrices)], schema=schema)
-
-        return self.per_block(to_rows, schema)
+        return side(USER) + side(ITEM)
 
     def __add__(self, other: VectorBlocks) -> VectorBlocks:
-        terms = self.terms.union(other.terms)
-        return VectorBlocks(self.grid, terms, self.user_terms + other.user_terms, self.item_terms + other.item_terms)
+        return self._with(self.summands + other.summands)
 
     def scaled(self, factor: float) -> VectorBlocks:
-        return replace(self, terms=self.terms.withColumn("scale", F.expr(f"scale * {float(factor)!r}D")))
+        return self._with(replace(each, scale=each.scale * factor) for each in self.summands)
 
     def as_role(self, role: str) -> VectorBlocks:
-        return replace(self, terms=self.terms.withColumn("role", F.lit(role)))
+        return self._with(replace(each, role=role) for each in self.summands)
 
     def of_role(self, role: str) -> VectorBlocks:
-        """Select one role's vectors, as plain embeddings."""
-        return replace(self, terms=self.terms.where(f"role = '{role}'")).as_role(EMBEDDING)
+        return self._with(_Summand(each.terms().where(f"role = '{role}'"), each.most_terms) for each in self.summands)
 
     def of_kind(self, kind: str) -> VectorBlocks:
-        return replace(self, terms=self.terms.where(f"kind = '{kind}'"))
+        def side(each: _Summand) -> _Summand:
+            table = each.table.where(self.grid.is_kind_sql(kind)) if len(each.most_terms) > 1 else each.table
+            return replace(each, table=table, most_terms={kind: each.most_terms[kind]})
+
+        return self._with(side(each) for each in self.summands if kind in each.most_terms)
 
     def saved(self) -> VectorBlocks:
         """Compute the vectors once and return a scan of them."""
         compact = self._compacted()
-        return replace(compact, terms=Scratch(self.terms.sparkSession).table(compact.terms, **PACKED))
+        terms = compact._terms()
+        return VectorBlocks.of_terms(self.grid, Scratch(terms.sparkSession).table(terms, **PACKED), **compact._most_terms())
+
+    def to_tiles(self) -> DataFrame:
+        """Return the terms with a ``tile`` column, once for every tile that their block meets."""
+        compact = self._compacted()
+        if self.grid.is_narrow:
+            return self.grid.to_tiles(compact._terms())
+        sides = (self.grid.to_tiles(compact.of_kind(kind)._terms(), kind) for kind in compact._most_terms())
+        return reduce(DataFrame.union, sides)
 
     def per_block(self, work: Callable[[int, dict[str, Vectors]], pa.Table], schema: pa.Schema) -> DataFrame:
         """Call ``work(block, vectors by role)`` in one task per block."""
 
         def on_block(terms: pa.Table) -> pa.Table:
-            sums = sum_terms(terms.to_batches())
+            sums = sum_terms(terms.to_pylist())
             return work(terms["block"][0].as_py(), {role: vectors for (role, _), vectors in sums.items()})
 
-        blocks = dealt(self._compacted().terms, "block", self.grid.user_blocks + self.grid.item_blocks)
+        blocks = dealt(self._compacted()._terms(), "block", sum(map(self.grid.blocks, self._most_terms())))
         return blocks.applyInArrow(on_block, from_arrow_schema(schema))
 
-    def by_tile(self) -> DataFrame:
-        """Return the terms with a ``tile`` column, once for every tile that their block meets."""
-        users, items = self.grid.user_blocks, self.grid.item_blocks
-        terms = self._compacted().terms
-        if self.grid.is_wide:
-            user_copies = replicate(terms.where(f"kind = '{USER}'"), items)
-            copies = user_copies.union(replicate(terms.where(f"kind = '{ITEM}'"), users))
-        else:
-            copies = replicate(terms, max(users, items), f"if(kind = '{USER}', {items}, {users})")
-        tile = f"if(kind = '{USER}', block * {items} + copy, copy * {items} + block - {users})"
-        return copies.selectExpr("* EXCEPT (copy)", f"{tile} AS tile")
-
-    def _compacted(self) -> VectorBlocks:
-        """On a wide grid, sum the terms of each side that has many; the other side stays put."""
-        counts = {USER: self.user_terms, ITEM: self.item_terms}
-        if not self.grid.is_wide or max(counts.values()) <= _LOOSE_TERMS:
-            return self
-        sides = {kind: self.terms.where(f"kind = '{kind}'") for kind in KINDS}
-        for kind in KINDS:
-            if counts[kind] > _LOOSE_TERMS:
-                sides[kind], counts[kind] = only_of(kind, tree_sum(sides[kind], counts[kind])), 1
-        return VectorBlocks(self.grid, sides[USER].union(sides[ITEM]), counts[USER], counts[ITEM])
+    def unpack(self, *roles: str) -> DataFrame:
+        """Return rows ``(kind, id, *roles)`` for the nodes of the first role, by default 'embedding'."""
+        grid, roles = self.grid, roles or (EMBEDDING,)
+        schema = pa.schema({"kind": pa.string(), "id": pa.int64()} | dict.fromkeys(roles, pa.list_(pa.float64())))
 
+        def to_rows(block: int, sums: dict[str, Vectors]) -> pa.Table:
+            ids, values = sums[roles[0]]
+            matrices = (sums[role].at(ids) if role in sums else np.zeros_like(values) for role in roles)
+            return pa.table([pa.repeat(grid.kind_of(block), len(ids)), ids, *map(to_lists, matrices)], schema=schema)
 
-def only_of(kind: str, terms: DataFrame) -> DataFrame:
-    """State the one kind of ``terms`` as a literal, so a filter for the other kind prunes them."""
-    return terms.withColumn("kind", F.lit(kind))
+        return self.per_block(to_rows, schema)
 
+    def _with(self, summands: Iterable[_Summand]) -> VectorBlocks:
+        return VectorBlocks(self.grid, tuple(summands))
 
-def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group by a dense number, dealt to partitions in turn; hashing would let few groups collide."""
-    partitions = min(groups, partition_count(rows.sparkSession))
-    return rows.repartitionById(partitions, number).groupBy(number)
+    def _terms(self) -> DataFrame:
+        return reduce(DataFrame.union, (each.terms() for each in self.summands))
 
+    def _most_terms(self) -> Counter[str]:
+        return sum((Counter(each.most_terms) for each in self.summands), Counter())
 
-def replicate(terms: DataFrame, most: int, copies: str | None = None) -> DataFrame:
-    """Repeat each term ``most`` times, or as often as the SQL ``copies`` says, numbered by ``copy``."""
-    stride, first = 1, "0"
-    while stride * FAN < most:
-        stride *= FAN
-    while True:
-        last = f"least({first} + {stride * FAN}, {copies or most}) - 1"
-        terms = terms.withColumn("copy", F.expr(f"explode(sequence({first}, {last}, {stride}))"))
-        if stride == 1:
-            return terms
-        terms, stride, first = terms.repartition("block", "copy"), stride // FAN, "copy"
+    def _compacted(self) -> VectorBlocks:
+        """Sum the terms of each side that has too many to send to every tile; the other side stays put."""
+        most = self._most_terms()
+        crowded = [kind for kind in most if most[kind] > max(1, LOOSE_COPIES // self.grid.tiles_per_block(kind))]
+        if not crowded:
+            return self
+        sides = {kind: self.of_kind(kind) for kind in most}
+        for kind in crowded:
+            sides[kind] = VectorBlocks.of_terms(self.grid, tree_sum(sides[kind]._terms(), most[kind]), **{kind: 1})
+        return reduce(VectorBlocks.__add__, sides.values())
 
 
-def tree_sum(terms: DataFrame, terms_per_block: int) -> DataFrame:
-    """Reduce the terms of each block to one per role, in as many hops as their number calls for."""
+def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:
+    """Reduce the terms of each block to one per role, in as many rounds as their number calls for."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches)
-        kind, origin = first["kind"][0].as_py(), first["origin"][0].as_py()
-        for (role, block), vectors in sum_terms(itertools.chain([first], batches)).items():
-            yield from term_table([term(kind, block, vectors, origin, role)]).to_batches()
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum_terms(row for batch in batches for row in batch.to_pylist())
+        for (role, block), vectors in sums.items():
+            yield from term_table([term(block, vectors, key[1].as_py(), role)]).to_batches()
 
-    while terms_per_block > 1:
-        terms_per_block = math.ceil(terms_per_block / FAN)
-        regrouped = terms.withColumn("origin", F.expr(f"int(pmod(xxhash64(origin), {terms_per_block}))"))
+    for origins in merge_rounds(most_terms):
+        regrouped = terms.withColumn("origin", F.expr(f"int(pmod(xxhash64(origin), {origins}))"))
         terms = regrouped.groupBy("block", "origin").applyInArrow(add_up, from_arrow_schema(TERM_SCHEMA))
     return terms
 
 
-def term(kind: str, block: int, vectors: Vectors, origin: int = 0, role: str = EMBEDDING) -> dict:
+def term(block: int, vectors: Vectors, origin: int = 0, role: str = EMBEDDING) -> dict:
     """Pack vectors as one term. ``origin`` tells apart the tasks that contribute to a block."""
     ids, values = vectors.ids.tobytes(), vectors.values.tobytes()
-    return {"role": role, "kind": kind, "block": block, "origin": origin, "scale": 1.0, "ids": ids, "values": values}
+    return {"role": role, "block": block, "origin": origin, "scale": 1.0, "ids": ids, "values": values}
 
 
 def term_table(terms: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(terms), TERM_SCHEMA)
+    """Collect terms for Spark, leaving out those without vectors."""
+    return pa.Table.from_pylist([each for each in terms if each["ids"]], TERM_SCHEMA)
 
 
-def sum_terms(batches: Iterable[pa.RecordBatch]) -> dict[tuple[str, int], Vectors]:
-    """Add up the terms that a task received, by role and block."""
-    sums = {}
-    for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        key, ids = (row["role"], row["block"]), np.frombuffer(row["ids"], np.int64)
+def sum_terms(terms: Iterable[dict]) -> Sums:
+    """Add up the terms that a task received, by role and block. What did not arrive is empty."""
+    sums = defaultdict(Vectors.empty)
+    for row in terms:
+        ids = np.frombuffer(row["ids"], np.int64)
         values = np.frombuffer(row["values"]).reshape(len(ids), -1)
         # Adding zero turns the -0.0 that scaling can produce into 0.0.
         vectors = Vectors(ids, values if row["scale"] == 1 else values * row["scale"] + 0.0)
-        sums[key] = sums[key].plus(vectors) if key in sums else vectors
+        sums[row["role"], row["block"]] = sums[row["role"], row["block"]].plus(vectors)
     return sums

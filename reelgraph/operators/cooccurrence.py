@@ -16,11 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.defaults import LIST_LENGTH
 from reelgraph.functions.matrices import Vectors, runs
-from reelgraph.operators import blocks
-from reelgraph.operators.blocks import TERM_SCHEMA, dealt, sum_terms, term, term_table, tree_sum
+from reelgraph.operators import grid
+from reelgraph.operators.blocks import TERM_SCHEMA, sum_terms, term, term_table, tree_sum
 from reelgraph.operators.graph import with_weights
 from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import ITEM, PAIR
+from reelgraph.operators.nodes import PAIR
 from reelgraph.operators.positions import with_position
 from reelgraph.operators.ranking import merge_lists
 from reelgraph.scratch import materialize, reusable
@@ -47,7 +47,7 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     items = materialize(with_position(edges.groupBy("item_id").count(), ["item_id"], "item_no"))
     band_sizes = items.groupBy(F.expr(f"item_no DIV {BAND_ITEMS}")).agg(F.sum("count").alias("edges"))
     bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
-    slices = math.ceil(2 * fullest / blocks.TILE_PAIRS)
+    slices = math.ceil(2 * fullest / grid.TILE_PAIRS)
 
     # A cell is an unordered pair of bands, numbered along the rows of a triangle.
     numbered = lookup(with_weights(edges).select(*PAIR, "weight"), items.drop("count"), "item_id")
@@ -59,14 +59,14 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     def sum_slice(rows: pa.Table) -> pa.Table:
         cell_no, slice_no = divmod(rows["task"][0].as_py(), slices)
         sums = _shared_weights(rows, _bands_of(cell_no), BAND_ITEMS)
-        return term_table([term(ITEM, cell_no, sums, slice_no)] if len(sums.ids) else [])
+        return term_table([term(cell_no, sums, slice_no)])
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, cell_no), sums in sum_terms([batch]).items():
+            for (_, cell_no), sums in sum_terms(batch.to_pylist()).items():
                 yield from _heaviest(sums, cell_no, BAND_ITEMS, k)
 
-    tasks = dealt(routed, "task", bands * (bands + 1) // 2 * slices)
+    tasks = grid.dealt(routed, "task", bands * (bands + 1) // 2 * slices)
     cells = tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
     entries = cells.mapInArrow(shortlist, from_arrow_schema(_ENTRY_SCHEMA))
     lists = reusable(merge_lists(entries, "item_no", [F.desc("rounded_weight"), F.asc("related_no")], k, "cell", bands))

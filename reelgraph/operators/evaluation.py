@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.operators.blocks import EMBEDDING, VectorBlocks
+from reelgraph.operators.blocks import VectorBlocks
 from reelgraph.operators.graph import between_nodes, degrees, distinct_edges, pair_counts
 from reelgraph.operators.metrics import hit_ranks, mean_metrics
-from reelgraph.operators.nodes import ITEM, NODE, PAIR
+from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, PAIR
 from reelgraph.operators.propagation import graph_under
-from reelgraph.operators.ranking import prepare, top_items
+from reelgraph.operators.ranking import Seen, prepare, top_items
 from reelgraph.scratch import materialize
 
 
@@ -21,7 +21,7 @@ class Evaluation:
     """Vectors to score with, the distinct pairs ``seen`` in training, and the counted test pairs."""
 
     scoring: VectorBlocks
-    seen: DataFrame
+    seen: Seen
     test_pairs: DataFrame
 
     @classmethod
@@ -30,8 +30,8 @@ class Evaluation:
         test_pairs = between_nodes(pair_counts(test), vectors)
         if not layers:
             return cls(*prepare(vectors, train), test_pairs)
-        edges, graph, initial = graph_under(vectors, train)
-        return cls(graph.layer_mean(initial, layers), edges, test_pairs)
+        graph, initial = graph_under(vectors, train)
+        return cls(graph.layer_mean(initial, layers), graph, test_pairs)
 
     @classmethod
     def of_popularity(cls, train: DataFrame, test: DataFrame) -> Evaluation:

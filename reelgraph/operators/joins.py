@@ -24,6 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key = [on] if isinstance(on, str) else list(on)
     if is_small(table) or is_small(rows):
         return rows.join(table, key, how)
+    # Estimates err on the high side, and writing the table out is far cheaper than counting the rows.
+    if is_small(table := materialize(table)):
+        return rows.join(table, key, how)
 
     hot = F.broadcast(materialize(_hot_keys(rows, key)))
     salts = F.coalesce("_salts", F.lit(1))

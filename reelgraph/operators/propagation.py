@@ -3,92 +3,111 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.concurrency import run_concurrently
 from reelgraph.defaults import DIMENSIONS, LAYERS, SEED
-from reelgraph.functions.matrices import Vectors, weighted_sums
+from reelgraph.functions.matrices import Vectors
 from reelgraph.functions.randomness import as_fraction, random_bits
-from reelgraph.operators import blocks
-from reelgraph.operators.blocks import EMBEDDING, PACKED, TERM_SCHEMA, Grid, VectorBlocks, sum_terms, term, term_table
-from reelgraph.operators.graph import between_nodes, distinct_edges, with_weights
-from reelgraph.operators.joins import partition_count
-from reelgraph.operators.nodes import ITEM, NODE, PAIR, USER, count_kinds
+from reelgraph.functions.tiles import TILE_ARRAYS, Tile
+from reelgraph.operators.blocks import PACKED, TERM_SCHEMA, VectorBlocks, sum_terms, term, term_table
+from reelgraph.operators.graph import between_nodes, degrees, distinct_edges, inverse_root
+from reelgraph.operators.grid import Grid
+from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, NODE, PAIR, USER, count_kinds
 from reelgraph.scratch import Scratch, materialize_counted
 
-# The arrays of a packed tile: its distinct ids, and per edge two places in them and a weight.
-_TILE_ARRAYS = {"user_ids": np.int64, "item_ids": np.int64, "users": np.int32, "items": np.int32, "weights": np.float64}
-_TILE_SCHEMA = pa.schema({"tile": pa.int32()} | dict.fromkeys(_TILE_ARRAYS, pa.binary()))
+_TILE_SCHEMA = pa.schema({"tile": pa.int32()} | dict.fromkeys(TILE_ARRAYS, pa.binary()))
 
 
 class TiledGraph:
-    """Weighted edges packed tile by tile, written once and then multiplied with many vectors."""
-
-    def __init__(self, weighted_edges: DataFrame, grid: Grid):
-        spark = weighted_edges.sparkSession
-        rows = grid.with_tile(weighted_edges.select(*PAIR, "weight"))
-        packed = blocks.dealt(rows, "tile", grid.tiles).applyInArrow(_pack_tile, from_arrow_schema(_TILE_SCHEMA))
-        stored = Scratch(spark).table(packed, **PACKED)
-        self.grid = grid
-        self._tiles = stored.repartitionById(min(grid.tiles, partition_count(spark)), "tile")
-
-    @contextmanager
-    def cached(self) -> Iterator[TiledGraph]:
-        """Keep the tiles on their executors during a loop, so that only vectors are shuffled."""
-        self._tiles.persist()
-        try:
-            self._tiles.count()
-            yield self
-        finally:
-            self._tiles.unpersist()
+    """The normalised graph as a table with one row per tile, written once and used for many layers.
+
+    ``edges`` are distinct pairs, with a ``row_count`` if triples are to be drawn from them.
+    ``node_degrees`` reach the tiles block by block, so they are never joined to the edges.
+    """
+
+    def __init__(self, edges: DataFrame, node_degrees: DataFrame, grid: Grid):
+        factors = node_degrees.withColumn("factor", inverse_root(F.col("degree")))
+        user_factors, item_factors = (
+            grid.to_tiles(factors.where(f"kind = '{kind}'").selectExpr("*", f"{grid.block_sql(kind, 'id')} AS block"), kind)
+            for kind in KINDS
+        )
+        tiled_factors = user_factors.union(item_factors).select("tile", *NODE, "factor")
+        tiled_edges = grid.with_tile(edges.select(*PAIR, *{"row_count"}.intersection(edges.columns)))
+        meeting = grid.by_tile(tiled_edges).cogroup(grid.by_tile(tiled_factors))
+        packed = meeting.applyInArrow(_pack_tile, from_arrow_schema(_TILE_SCHEMA))
+        self.grid, self.tiles = grid, Scratch(edges.sparkSession).table(packed, **PACKED)
+        self._weighted = self.tiles.drop("row_counts")
 
     def spread(self, vectors: VectorBlocks) -> VectorBlocks:
         """One layer: every node with edges gets the weighted sum of its neighbours' vectors."""
-        routed = vectors.by_tile()
-        if self.grid.is_wide:
-            to_users = blocks.only_of(USER, self._multiply(routed.where(f"kind = '{ITEM}'")))
-            terms = to_users.union(blocks.only_of(ITEM, self._multiply(routed.where(f"kind = '{USER}'"))))
-        else:
-            terms = self._multiply(routed)
-        return VectorBlocks(self.grid, terms, user_terms=self.grid.item_blocks, item_terms=self.grid.user_blocks)
+        return self.to_users(vectors) + self.to_items(vectors)
+
+    def to_users(self, vectors: VectorBlocks) -> VectorBlocks:
+        """The half of a layer in which users receive from items."""
+        return self._multiply(self.grid.by_tile(self._weighted), vectors.of_kind(ITEM), to=USER)
+
+    def to_items(self, vectors: VectorBlocks) -> VectorBlocks:
+        """The half of a layer in which items receive from users."""
+        return self._multiply(self.grid.by_tile(self._weighted), vectors.of_kind(USER), to=ITEM)
 
     def layer_mean(self, initial: VectorBlocks, layers: int = LAYERS) -> VectorBlocks:
         """The final vectors: the mean of layers 0 to ``layers``. ``initial`` should be saved.
 
         The sum E + AE + AAE is formed as E + A(E + AE), so no layer has to be kept for later.
         """
-        total = initial
-        for _ in range(layers):
-            total = initial + self.spread(total)
+        if layers and self.grid.keeps_users_whole:
+            total = self._layer_sum_in_place(initial, layers)
+        else:
+            total = initial
+            for _ in range(layers):
+                total = initial + self.spread(total)
         return total.scaled(1 / (layers + 1))
 
-    def layer_means(self, initial: VectorBlocks, layers: int = LAYERS) -> list[VectorBlocks]:
-        """The final vectors for every depth from 0 to ``layers``, each layer computed once."""
-        totals = [initial]
-        for _ in range(layers):
-            totals.append(initial + self.spread(totals[-1]).saved())
-        return [total.scaled(1 / (depth + 1)) for depth, total in enumerate(totals)]
+    def _layer_sum_in_place(self, initial: VectorBlocks, layers: int) -> VectorBlocks:
+        """Sum the layers while the users, by far the larger side, stay with their edges.
 
-    def _multiply(self, routed: DataFrame) -> DataFrame:
+        A task completes its users' sums from what the items received up to one depth, and hands them
+        straight on to the items, two depths further. Spark reuses the one shuffle of edges and users.
+        """
+        tiles = self.grid.by_tile(self._weighted.unionByName(initial.to_tiles(), allowMissingColumns=True))
+        received = [None, self._multiply(tiles, None, to=ITEM, from_items=False)]
+        while len(received) <= layers:
+            received.append(self._multiply(tiles, received[-2], to=ITEM))
+        return self._multiply(tiles, received[-2], to=USER) + initial.of_kind(ITEM) + received[-1]
+
+    def _multiply(
+        self, tiles: GroupedData, arriving: VectorBlocks | None, to: str, from_items: bool = True
+    ) -> VectorBlocks:
+        """In each tile, add the spread items to the users, and return these or their spread to the items."""
         grid = self.grid
 
-        def multiply(packed: pa.Table, terms: pa.Table) -> pa.Table:
-            sums = sum_terms(terms.to_batches())
-            return term_table(product for tile in packed.to_pylist() for product in _products(grid, tile, sums))
-
-        meeting = self._tiles.groupBy("tile").cogroup(blocks.dealt(routed, "tile", grid.tiles))
-        return meeting.applyInArrow(multiply, from_arrow_schema(TERM_SCHEMA))
+        def multiply(rows: list[dict]) -> pa.Table:
+            number, tile = rows[0]["tile"], Tile.of_row(next((row for row in rows if row.get("sizes")), {}))
+            sums = sum_terms(row for row in rows if row.get("ids"))
+            user_block, item_block = grid.blocks_of(number)
+            users = sums[EMBEDDING, user_block]
+            if from_items:
+                users = users.plus(tile.to_users(sums[EMBEDDING, item_block]))
+            block, result = (user_block, users) if to == USER else (item_block, tile.to_items(users))
+            return term_table([term(block, result, number)])
+
+        schema = from_arrow_schema(TERM_SCHEMA)
+        if arriving is None:
+            terms = tiles.applyInArrow(lambda rows: multiply(rows.to_pylist()), schema)
+        else:
+            meeting = tiles.cogroup(grid.by_tile(arriving.to_tiles()))
+            terms = meeting.applyInArrow(lambda rows, more: multiply(rows.to_pylist() + more.to_pylist()), schema)
+        return VectorBlocks.of_terms(grid, terms, **{to: grid.tiles_per_block(to)})
 
 
-def graph_under(vectors: DataFrame, ratings: DataFrame) -> tuple[DataFrame, TiledGraph, VectorBlocks]:
-    """Build the graph of the ratings whose two ends have vectors: edges, tiles and packed vectors."""
+def graph_under(vectors: DataFrame, ratings: DataFrame) -> tuple[TiledGraph, VectorBlocks]:
+    """Build the graph of the ratings whose two ends have vectors, and pack the vectors on its grid."""
     spark = ratings.sparkSession
     (edges, pairs), nodes = run_concurrently(
         spark,
@@ -97,9 +116,9 @@ def graph_under(vectors: DataFrame, ratings: DataFrame) -> tuple[DataFrame, Tile
     )
     grid = Grid.sized_for(spark, *nodes, pairs)
     graph, packed = run_concurrently(
-        spark, lambda: TiledGraph(with_weights(edges), grid), lambda: VectorBlocks.pack(vectors, grid).saved()
+        spark, lambda: TiledGraph(edges, degrees(edges), grid), lambda: VectorBlocks.pack(vectors, grid).saved()
     )
-    return edges, graph, packed
+    return graph, packed
 
 
 def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
@@ -107,28 +126,19 @@ def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIO
     bound = math.sqrt(6 / (node_count + dimensions))
     embedding = F.transform(
         F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda place: (as_fraction(random_bits(seed, "start", *NODE, place)) * 2 - 1) * bound,
+        lambda place: (as_fraction(F.xxhash64("bits", place)) * 2 - 1) * bound,
     )
-    return nodes.select(*NODE, embedding.alias(EMBEDDING))
-
-
-def _pack_tile(edges: pa.Table) -> pa.Table:
-    user_ids, users = np.unique(edges["user_id"].to_numpy(), return_inverse=True)
-    item_ids, items = np.unique(edges["item_id"].to_numpy(), return_inverse=True)
-    # A fixed order of edges makes sums repeatable to the last bit, however the rows arrived.
-    order = np.argsort(users * len(item_ids) + items)
-    arrays = (user_ids, item_ids, users[order], items[order], edges["weight"].to_numpy()[order])
-    packed = ([array.astype(dtype).tobytes()] for array, dtype in zip(arrays, _TILE_ARRAYS.values()))
-    return pa.table([edges["tile"][:1], *packed], schema=_TILE_SCHEMA)
-
-
-def _products(grid: Grid, tile: dict, sums: dict[tuple[str, int], Vectors]) -> Iterator[dict]:
-    """Yield a tile's contribution to each side whose opposite block was sent to it."""
-    user_ids, item_ids, users, items, weights = (np.frombuffer(tile[name], t) for name, t in _TILE_ARRAYS.items())
-    user_block, item_block = grid.blocks_of(tile["tile"])
-    if source := sums.get((EMBEDDING, item_block)):
-        received = weighted_sums(users, items, weights, source.at(item_ids))
-        yield term(USER, user_block, Vectors(user_ids, received), tile["tile"])
-    if source := sums.get((EMBEDDING, user_block)):
-        received = weighted_sums(items, users, weights, source.at(user_ids))
-        yield term(ITEM, item_block, Vectors(item_ids, received), tile["tile"])
+    return nodes.withColumn("bits", random_bits(seed, "start", *NODE)).select(*NODE, embedding.alias(EMBEDDING))
+
+
+def _pack_tile(edges: pa.Table, factors: pa.Table) -> pa.Table:
+    if not len(edges):
+        return _TILE_SCHEMA.empty_table()
+
+    def factors_of(kind: str) -> Vectors:
+        nodes = factors.filter(np.array(factors["kind"]) == kind).sort_by("id")
+        return Vectors(nodes["id"].to_numpy(), nodes["factor"].to_numpy())
+
+    row_counts = edges["row_count"].to_numpy() if "row_count" in edges.column_names else np.ones(len(edges))
+    tile = Tile.of_edges(*(edges[end].to_numpy() for end in PAIR), row_counts, *map(factors_of, KINDS))
+    return pa.Table.from_pylist([{"tile": edges["tile"][0].as_py(), **tile.as_row()}], _TILE_SCHEMA)

@@ -1,10 +1,10 @@
 """Ranking items for users, and users for items, by the dot product of their vectors.
 
 Scores exist only inside the task of a tile, which passes on ``k`` rows per list. Lists that span
-several tiles are then merged with a window. ``seen`` is always a table of distinct pairs.
+several tiles are then merged with a window. ``seen`` is a table of distinct pairs, or the
+tiled graph of these on the same grid as the vectors.
 """
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -18,16 +18,20 @@ from reelgraph.concurrency import run_concurrently
 from reelgraph.defaults import LIST_LENGTH, SEED
 from reelgraph.functions.matrices import Vectors, find, row_dots
 from reelgraph.functions.selection import Lists, Pairs, best, count_ahead, nearly_best
+from reelgraph.functions.tiles import Tile
 from reelgraph.functions.vectors import dot
-from reelgraph.operators import blocks
-from reelgraph.operators.blocks import EMBEDDING, Grid, VectorBlocks, dealt, sum_terms
+from reelgraph.operators.blocks import VectorBlocks, sum_terms
 from reelgraph.operators.graph import distinct_edges
-from reelgraph.operators.nodes import ITEM, KINDS, PAIR, USER, count_kinds
+from reelgraph.operators.grid import Grid, merge_rounds
+from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, PAIR, USER, count_kinds
+from reelgraph.operators.propagation import TiledGraph
 from reelgraph.scratch import materialize
 
 COSINE_DECIMALS = 9
 DEFAULT_RECALL = 0.96
 
+Seen = DataFrame | TiledGraph
+
 _SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 _COUNTED = pa.schema(dict.fromkeys([*PAIR, "ahead", "candidates"], pa.int64()))
 
@@ -39,7 +43,7 @@ def prepare(vectors: DataFrame, ratings: DataFrame) -> tuple[VectorBlocks, DataF
     return VectorBlocks.pack(vectors, Grid.sized_for(spark, *nodes, rows)), distinct_edges(ratings)
 
 
-def top_items(vectors: VectorBlocks, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def top_items(vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH) -> DataFrame:
     """Every user's first ``k`` items: ``user_id``, ``rank``, ``item_id``, ``score``, ``seen``.
 
     Unseen items come first, by descending score and then ascending id. Seen items only fill up a
@@ -48,13 +52,13 @@ def top_items(vectors: VectorBlocks, seen: DataFrame, k: int = LIST_LENGTH) -> D
     return _lists(vectors, seen, USER, partial(best, k=k), k)
 
 
-def top_users(vectors: VectorBlocks, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def top_users(vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH) -> DataFrame:
     """Every item's best ``k`` users among those who have not seen it."""
     return _lists(vectors, seen, ITEM, partial(best, k=k), k).where("NOT seen").drop("seen")
 
 
 def approximate_top_items(
-    vectors: VectorBlocks, seen: DataFrame, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL, seed: int = SEED
+    vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL, seed: int = SEED
 ) -> DataFrame:
     """``k`` unseen items per user with true scores, of which about ``recall`` are among the best ``k``."""
     lists = _lists(vectors, seen, USER, partial(nearly_best, k=k, recall=recall, seed=seed), k)
@@ -79,7 +83,7 @@ def pair_scores(vectors: VectorBlocks, pairs: DataFrame) -> DataFrame:
     """Score distinct pairs; those with an end that has no vector are dropped."""
 
     def score(users: Vectors, items: Vectors, wanted: pa.Table) -> list[np.ndarray]:
-        user_ids, item_ids = _ids(wanted, PAIR)
+        user_ids, item_ids = _ids(wanted)
         (rows, has_user), (columns, has_item) = find(users.ids, user_ids), find(items.ids, item_ids)
         rows, columns = rows[has_user & has_item], columns[has_user & has_item]
         return [users.ids[rows], items.ids[columns], row_dots(users.values, rows, items.values, columns)]
@@ -94,9 +98,9 @@ def full_ranks(vectors: VectorBlocks, seen: DataFrame, unseen_pairs: DataFrame)
     """
 
     def count(users: Vectors, items: Vectors, pairs: pa.Table) -> list[np.ndarray]:
-        was_seen = _ids(pairs.filter(pairs["score"].is_null()), PAIR)
+        was_seen = _ids(pairs.filter(pairs["score"].is_null()))
         probes = pairs.drop_null().sort_by("user_id")
-        ids = _ids(probes, PAIR)
+        ids = _ids(probes)
         return [*ids, *count_ahead(users, items, was_seen, ids, probes["score"].to_numpy())]
 
     grid = vectors.grid
@@ -118,17 +122,16 @@ def as_arrays(lists: DataFrame, **arrays: str) -> DataFrame:
 def merge_lists(entries: DataFrame, owner: str, order: list[Column], k: int, source: str, sources: int) -> DataFrame:
     """Merge each owner's partial lists, told apart by ``source``, into one with a fresh ``rank``.
 
-    With many sources the merge takes several hops, so no window holds more than a few lists.
+    With many sources the merge takes several rounds, so no window holds more than a few lists.
     """
-    while sources > 1:
-        sources = math.ceil(sources / blocks.FAN)
-        lists = Window.partitionBy(owner, F.pmod(F.xxhash64(source), F.lit(sources))).orderBy(order)
+    for groups in merge_rounds(sources):
+        lists = Window.partitionBy(owner, F.pmod(F.xxhash64(source), F.lit(groups))).orderBy(order)
         entries = entries.withColumn("rank", F.row_number().over(lists)).where(f"rank <= {k}")
     return entries.drop(source)
 
 
 def _lists(
-    vectors: VectorBlocks, seen: DataFrame, owner_kind: str, choose: Callable[[Vectors, Vectors, Pairs], Lists], k: int
+    vectors: VectorBlocks, seen: Seen, owner_kind: str, choose: Callable[[Vectors, Vectors, Pairs], Lists], k: int
 ) -> DataFrame:
     if k < 1:
         raise ValueError("a list needs at least one place")
@@ -139,10 +142,16 @@ def _lists(
     )
 
     def rank(users: Vectors, items: Vectors, pairs: pa.Table) -> Lists:
-        owners, candidates = (users, items) if owner_kind == USER else (items, users)
-        return choose(owners, candidates, _ids(pairs, [owner, other]))
-
-    entries = _per_tile(vectors, vectors.grid.with_tile(seen.select(PAIR)), rank, schema)
+        user_ids, item_ids = _ids(pairs)
+        if owner_kind == USER:
+            return choose(users, items, Pairs(user_ids, item_ids))
+        return choose(items, users, Pairs(item_ids, user_ids))
+
+    if isinstance(seen, TiledGraph):
+        tiled = seen.tiles.select("tile", "user_ids", "item_ids", "sizes", "items")
+    else:
+        tiled = vectors.grid.with_tile(seen.select(PAIR))
+    entries = _per_tile(vectors, tiled, rank, schema)
     order = [F.asc("seen"), F.desc("score"), F.asc(other)]
     return merge_lists(entries, owner, order, k, "tile", vectors.grid.blocks(other_kind))
 
@@ -152,16 +161,20 @@ def _per_tile(vectors: VectorBlocks, pairs: DataFrame, work: Callable, schema: p
     grid, schema = vectors.grid, schema.append(pa.field("tile", pa.int32()))
 
     def on_tile(key: tuple[pa.Scalar, ...], tile_pairs: pa.Table, terms: pa.Table) -> pa.Table:
-        sums = sum_terms(terms.to_batches())
-        users, items = (sums.get((EMBEDDING, block)) for block in grid.blocks_of(key[0].as_py()))
-        if users is None or items is None:
+        sums = sum_terms(terms.to_pylist())
+        users, items = (sums[EMBEDDING, block] for block in grid.blocks_of(key[0].as_py()))
+        if users.is_empty or items.is_empty:
             return schema.empty_table()
         columns = work(users, items, tile_pairs)
         return pa.table([*columns, pa.repeat(key[0], len(columns[0]))], schema=schema)
 
-    meeting = dealt(pairs, "tile", grid.tiles).cogroup(dealt(vectors.by_tile(), "tile", grid.tiles))
+    meeting = grid.by_tile(pairs).cogroup(grid.by_tile(vectors.to_tiles()))
     return meeting.applyInArrow(on_tile, from_arrow_schema(schema))
 
 
-def _ids(pairs: pa.Table, names: list[str]) -> Pairs:
-    return Pairs(*(pairs[name].to_numpy() for name in names))
+def _ids(pairs: pa.Table) -> Pairs:
+    """The user and item ids of a tile's pairs, which come as rows or as one packed row."""
+    if "user_id" in pairs.column_names:
+        return Pairs(*(pairs[end].to_numpy() for end in PAIR))
+    tile = Tile.of_row(pairs.to_pylist()[0] if len(pairs) else {})
+    return Pairs(tile.user_ids[tile.users], tile.item_ids[tile.items])

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.operators.blocks import EMBEDDING, VectorBlocks
-from reelgraph.operators.nodes import NODE
+from reelgraph.operators.blocks import VectorBlocks
+from reelgraph.operators.nodes import EMBEDDING, NODE
 from reelgraph.operators.propagation import TiledGraph, graph_under
 from reelgraph.scratch import Scratch, output_folder
 from reelgraph.sources.tables import read_stored_vectors, read_table, report_table
 from reelgraph.training.adam import AdamState
+from reelgraph.training.batches import Batches
 from reelgraph.training.learner import Learner, StateFolder, train_on_logged
-from reelgraph.training.loss import Batches, loss_and_gradient, step_losses, triple_scores
+from reelgraph.training.loss import loss_and_gradient, step_losses, triple_scores
 from reelgraph.training.settings import TrainingSettings
 
 
@@ -47,11 +48,10 @@ def replay_training_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark):
         graph, stored, batches = _model_and_log(spark, data_dir)
         learner = Learner(graph, AdamState(stored), TrainingSettings())
-        with graph.cached():
-            for step_no in batches.step_numbers():
-                before = learner.step(batches.step(step_no))
-                after = learner.losses(batches.step(step_no)).first()
-                curve.append((step_no, before.triples, before.total, after.loss))
+        for step_no in batches.step_numbers():
+            before = learner.step(batches.step(step_no))
+            after = learner.losses(batches.step(step_no)).first()
+            curve.append((step_no, before.triples, before.total, after.loss))
     return report_table(spark, curve, "step_no int, triples bigint, loss_before double, loss_after double")
 
 
@@ -62,14 +62,13 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     graph, stored, batches = _model_and_log(spark, data_dir)
     states = StateFolder(spark, f"{output_folder(spark, output)}/state")
-    with graph.cached():
-        train_on_logged(graph, stored, batches, states, TrainingSettings(), stop_after)
-        train_on_logged(graph, stored, batches, states, TrainingSettings())
+    train_on_logged(graph, stored, batches, states, TrainingSettings(), stop_after)
+    train_on_logged(graph, stored, batches, states, TrainingSettings())
     saved = states.latest()
     return saved.rows.select(*NODE, EMBEDDING) if saved else stored.unpack()
 
 
 def _model_and_log(spark: SparkSession, data_dir: str) -> tuple[TiledGraph, VectorBlocks, Batches]:
     vectors = read_stored_vectors(spark, data_dir)
-    _, graph, stored = graph_under(vectors, read_table(spark, data_dir, "ratings"))
+    graph, stored = graph_under(vectors, read_table(spark, data_dir, "ratings"))
     return graph, stored, Batches.of_logged(read_table(spark, data_dir, "train_triples"), vectors, graph.grid)

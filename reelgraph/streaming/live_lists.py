@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.operators.blocks import EMBEDDING, VectorBlocks
+from reelgraph.operators.blocks import VectorBlocks
 from reelgraph.operators.graph import distinct_edges
 from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import ITEM, USER, as_nodes, of_kind
+from reelgraph.operators.nodes import EMBEDDING, ITEM, USER, as_nodes, of_kind
 from reelgraph.operators.ranking import top_items
 from reelgraph.scratch import reusable
 from reelgraph.sources.messages import parse_messages

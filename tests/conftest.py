@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import tiny_data
-from tests.support import session_setting
+from tests.support import shrunken_limits
 
 
 @pytest.fixture(scope="session")
@@ -50,18 +50,14 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
-    """Make every table count as too large to broadcast."""
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-            yield
+def as_if_huge(spark):
+    """Make tiny tables take the paths that huge ones would."""
+    with shrunken_limits(spark):
+        yield
 
 
-@pytest.fixture
-def as_if_huge(nothing_is_small, monkeypatch):
-    """Shrink all size limits, so that tiny tables take the paths that huge ones would."""
-    monkeypatch.setattr("reelgraph.operators.blocks.BLOCK_NODES", 9)
-    monkeypatch.setattr("reelgraph.operators.blocks.TILE_PAIRS", 40)
-    monkeypatch.setattr("reelgraph.operators.blocks.FAN", 3)
-    monkeypatch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", 7)
-    monkeypatch.setattr("reelgraph.operators.sampling.CHUNK_ITEMS", 4)
+@pytest.fixture(params=["small", "huge"])
+def either_size(request):
+    """Run a test once as it is, and once on the paths for huge data."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from reelgraph.sources.tables import SCHEMAS
 
@@ -53,6 +54,23 @@ def session_setting(spark, key: str, value: str):
         spark.conf.set(key, before)
 
 
+@contextmanager
+def shrunken_limits(spark, block_nodes: int = 9):
+    """Let no table be broadcast, and shrink all limits on the size of a task."""
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr("reelgraph.operators.grid.BLOCK_NODES", block_nodes)
+        patch.setattr("reelgraph.operators.grid.TILE_PAIRS", 40)
+        patch.setattr("reelgraph.operators.grid.FAN", 3)
+        patch.setattr("reelgraph.operators.blocks.LOOSE_COPIES", 6)
+        patch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", 7)
+        patch.setattr("reelgraph.operators.sampling.CHUNK_ITEMS", 4)
+        yield
+
+
 def _exact_part(row: tuple) -> list:
     return [(0, 0) if value is None or isinstance(value, float | list) else (1, value) for value in row]
 
