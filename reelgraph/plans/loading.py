@@ -1,17 +1,51 @@
 """Jobs that bring delivered files into typed tables, topics and databases."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelgraph.concurrency import run_concurrently
 from reelgraph.operators.splits import TEST, TRAIN, split_every_fifth
 from reelgraph.scratch import output_folder
 from reelgraph.sources import catalogue, profiles, summaries
-from reelgraph.sources.rating_files import FIELDS, well_formed_ratings, with_status
+from reelgraph.sources.rating_files import FIELDS, typed_ratings, well_formed_ratings, with_status
 from reelgraph.sources.stores import FolderStore, Store
 from reelgraph.sources.tables import SCHEMAS, read_table, write_table
+from reelgraph.sources.text_files import read_lines
 from reelgraph.sources.topics import FolderTopic, publish_lines
 
+# The text files that can be imported, with the layout of their lines.
+FILE_KINDS = {
+    "ratings": "user, item, rating and Unix seconds, tab-separated",
+    "summaries": "a count, a space, and users, items or ratings; one file per rating file",
+    "users": "user_id|age|gender|occupation|zip",
+    "films": "item_id|title|release date|video release date|url and 19 genre flags",
+    "genres": "name|code",
+    "occupations": "one name per line",
+}
+
+
+def import_files(spark: SparkSession, data_dir: str, files: Mapping[str, str | None], encoding: str = "UTF-8") -> None:
+    """Write the input tables that follow from ``files``, a path for some or all of ``FILE_KINDS``."""
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows.to(StructType.fromDDL(SCHEMAS[name])), f"{data_dir}/{name}.parquet")
+
+    if path := files.get("ratings"):
+        write("ratings", typed_ratings(write("rating_lines", read_lines(spark, path))))
+    if path := files.get("summaries"):
+        write("summary_lines", read_lines(spark, path))
+    if path := files.get("users"):
+        write("user_profiles", profiles.parse_profiles(write("user_lines", read_lines(spark, path))))
+    if path := files.get("films"):
+        write("films", catalogue.read_film_files(spark, path, encoding=encoding))
+    lists = {"genre": files.get("genres"), "occupation": files.get("occupations")}
+    if lines := [read_lines(spark, path).withColumn("list_name", F.lit(name)) for name, path in lists.items() if path]:
+        write("lookup_lines", reduce(DataFrame.union, lines))
+
 
 def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load rating lines into a typed table, and quarantine bad lines with their text and reason.

@@ -1,9 +1,10 @@
 """The rating message: a UTF-8 JSON object of four integers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators.nodes import with_both_ids
+from reelgraph.operators.nodes import PAIR, with_both_ids
+from reelgraph.sources.tables import read_table
 
 # The message's keys with their types, and the columns that they become.
 PAYLOAD_SCHEMA = {"user_id": "int", "item_id": "int", "rating": "int", "timestamp": "bigint"}
@@ -42,3 +43,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def usable_events(messages: DataFrame) -> DataFrame:
     """Parse the messages and keep those that name both a user and an item."""
     return with_both_ids(parse_messages(messages))
+
+
+def read_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of the archive and of all recorded messages, repeats included."""
+    archive, messages = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_messages")
+    return with_both_ids(archive).select(PAIR).union(usable_events(messages).select(PAIR))

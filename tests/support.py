@@ -1,6 +1,7 @@
 """Comparing results, and running DuckDB over a folder of tables."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -35,6 +36,13 @@ def assert_same(actual, expected) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
+def assert_within_chance(counted: Counter, expected: dict) -> None:
+    """Check that only expected outcomes were drawn, each within five standard deviations."""
+    assert set(counted) <= set(expected)
+    for outcome, mean in expected.items():
+        assert abs(counted[outcome] - mean) <= 5 * math.sqrt(mean) + 2, outcome
+
+
 def text_lines(folder) -> list[str]:
     """The lines of a folder's part files, in the order of the file names."""
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
@@ -55,7 +63,7 @@ def session_setting(spark, key: str, value: str):
 
 
 @contextmanager
-def shrunken_limits(spark, block_nodes: int = 9):
+def shrunken_limits(spark, block_nodes: int = 9, tile_pairs: int = 40):
     """Let no table be broadcast, and shrink all limits on the size of a task."""
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -63,7 +71,7 @@ def shrunken_limits(spark, block_nodes: int = 9):
         pytest.MonkeyPatch.context() as patch,
     ):
         patch.setattr("reelgraph.operators.grid.BLOCK_NODES", block_nodes)
-        patch.setattr("reelgraph.operators.grid.TILE_PAIRS", 40)
+        patch.setattr("reelgraph.operators.grid.TILE_PAIRS", tile_pairs)
         patch.setattr("reelgraph.operators.grid.FAN", 3)
         patch.setattr("reelgraph.operators.blocks.LOOSE_COPIES", 6)
         patch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", 7)

@@ -139,3 +139,23 @@ def _triples(draw: random.Random) -> list[tuple]:
     users = [*USERS, 90, *[HOT_USER] * 120]
     triples = [(draw.choice([2, 3, 10]), draw.choice(users), *draw.choices([*ITEMS, 70], k=2)) for _ in range(400)]
     return _numbered(triples + triples[:9] + [(1, 4, 1, 2), (2, 1, 5, 5)])
+
+
+def taste_tables() -> dict[str, list[tuple]]:
+    """Users in four circles who mostly rate their circle's items, so that there is something to learn."""
+    draw = random.Random(8)
+
+    def pair(user: int) -> tuple[int, int]:
+        return user, 4 * draw.randrange(20) + (user if draw.random() < 0.9 else draw.randrange(4)) % 4
+
+    pairs = [pair(user) for user in range(120) for _ in range(draw.randint(1, 24))]
+    pairs += [(HOT_USER, item) for item in range(80)] * 5 + [(None, 3), (4, None), (500, 600)]
+    draw.shuffle(pairs)
+    arrivals = [pair(draw.randrange(100, 130)) for _ in range(240)] + [(101, 90), (None, 1)]
+    return {
+        "ratings": [(line_no, *each, 4, 0) for line_no, each in enumerate(pairs)],
+        "rating_lines": [(line_no, 1, f"{user}\t{item}\t4\t0") for line_no, (user, item) in enumerate(pairs)],
+        "rating_messages": [(n, n // 130, NEW_YEAR, payload(*each)) for n, each in enumerate(arrivals)],
+        "user_vectors": _vectors(draw, list(range(3, 115)) + [900], zero=9, twins=(10, 11)),
+        "item_vectors": _vectors(draw, list(range(2, 80)), zero=3, twins=(7, 8)),
+    }
