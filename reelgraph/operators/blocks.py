@@ -61,6 +61,10 @@ class _Summand:
     role: str | None = None
     scale: float = 1.0
 
+    def of_kind(self, kind: str, grid: Grid) -> _Summand:
+        table = self.table.where(grid.is_kind_sql(kind)) if len(self.most_terms) > 1 else self.table
+        return replace(self, table=table, most_terms={kind: self.most_terms[kind]})
+
     def terms(self) -> DataFrame:
         if self.role is None and self.scale == 1:
             return self.table
@@ -77,7 +81,7 @@ class VectorBlocks:
 
     @classmethod
     def of_terms(cls, grid: Grid, terms: DataFrame, **most_terms: int) -> VectorBlocks:
-        """Wrap terms, given the most per block and role as ``user=``, ``item=``, or both for a written table."""
+        """Wrap terms, given the most per block and role as ``user=``, ``item=`` or both."""
         return cls(grid, (_Summand(terms, most_terms),))
 
     @classmethod
@@ -110,14 +114,11 @@ class VectorBlocks:
         return self._with(replace(each, role=role) for each in self.summands)
 
     def of_role(self, role: str) -> VectorBlocks:
+        """Select one role of a written table."""
         return self._with(_Summand(each.terms().where(f"role = '{role}'"), each.most_terms) for each in self.summands)
 
     def of_kind(self, kind: str) -> VectorBlocks:
-        def side(each: _Summand) -> _Summand:
-            table = each.table.where(self.grid.is_kind_sql(kind)) if len(each.most_terms) > 1 else each.table
-            return replace(each, table=table, most_terms={kind: each.most_terms[kind]})
-
-        return self._with(side(each) for each in self.summands if kind in each.most_terms)
+        return self._with(each.of_kind(kind, self.grid) for each in self.summands if kind in each.most_terms)
 
     def saved(self) -> VectorBlocks:
         """Compute the vectors once and return a scan of them."""
@@ -165,15 +166,22 @@ class VectorBlocks:
         return sum((Counter(each.most_terms) for each in self.summands), Counter())
 
     def _compacted(self) -> VectorBlocks:
-        """Sum the terms of each side that has too many to send to every tile; the other side stays put."""
-        most = self._most_terms()
-        crowded = [kind for kind in most if most[kind] > max(1, LOOSE_COPIES // self.grid.tiles_per_block(kind))]
-        if not crowded:
-            return self
-        sides = {kind: self.of_kind(kind) for kind in most}
-        for kind in crowded:
-            sides[kind] = VectorBlocks.of_terms(self.grid, tree_sum(sides[kind]._terms(), most[kind]), **{kind: 1})
-        return reduce(VectorBlocks.__add__, sides.values())
+        """Sum the terms of each crowded side of a summand; its other side stays put."""
+        summands = []
+        for summand in self.summands:
+            crowded = [kind for kind, most in summand.most_terms.items() if is_crowded(self.grid, kind, most)]
+            if not crowded:
+                summands.append(summand)
+                continue
+            for kind, most in summand.most_terms.items():
+                side = summand.of_kind(kind, self.grid)
+                summands.append(_Summand(tree_sum(side.terms(), most), {kind: 1}) if kind in crowded else side)
+        return self._with(summands)
+
+
+def is_crowded(grid: Grid, kind: str, terms: int) -> bool:
+    """Whether a block's terms are too many to send to all its tiles without summing them first."""
+    return terms > 1 and terms * grid.tiles_per_block(kind) > LOOSE_COPIES
 
 
 def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:

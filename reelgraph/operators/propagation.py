@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from reelgraph.defaults import DIMENSIONS, LAYERS, SEED
 from reelgraph.functions.matrices import Vectors
 from reelgraph.functions.randomness import as_fraction, random_bits
 from reelgraph.functions.tiles import TILE_ARRAYS, Tile
-from reelgraph.operators.blocks import PACKED, TERM_SCHEMA, VectorBlocks, sum_terms, term, term_table
+from reelgraph.operators.blocks import PACKED, TERM_SCHEMA, VectorBlocks, is_crowded, sum_terms, term, term_table
 from reelgraph.operators.graph import between_nodes, degrees, distinct_edges, inverse_root
 from reelgraph.operators.grid import Grid
 from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, NODE, PAIR, USER, count_kinds
@@ -50,11 +52,13 @@ class TiledGraph:
 
     def to_users(self, vectors: VectorBlocks) -> VectorBlocks:
         """The half of a layer in which users receive from items."""
-        return self._multiply(self.grid.by_tile(self._weighted), vectors.of_kind(ITEM), to=USER)
+        tiles = self.grid.by_tile(self._weighted)
+        return self._in_tiles(tiles, vectors.of_kind(ITEM), lambda task: [task.spread_items()], USER)
 
     def to_items(self, vectors: VectorBlocks) -> VectorBlocks:
         """The half of a layer in which items receive from users."""
-        return self._multiply(self.grid.by_tile(self._weighted), vectors.of_kind(USER), to=ITEM)
+        tiles = self.grid.by_tile(self._weighted)
+        return self._in_tiles(tiles, vectors.of_kind(USER), lambda task: [task.spread_users()], ITEM)
 
     def layer_mean(self, initial: VectorBlocks, layers: int = LAYERS) -> VectorBlocks:
         """The final vectors: the mean of layers 0 to ``layers``. ``initial`` should be saved.
@@ -72,38 +76,72 @@ class TiledGraph:
     def _layer_sum_in_place(self, initial: VectorBlocks, layers: int) -> VectorBlocks:
         """Sum the layers while the users, by far the larger side, stay with their edges.
 
-        A task completes its users' sums from what the items received up to one depth, and hands them
-        straight on to the items, two depths further. Spark reuses the one shuffle of edges and users.
+        A task completes its users' sums from the item sums of one depth, and hands them straight on
+        to the items. Each stage thus goes two layers deeper, and only item sums travel between
+        stages, which all reuse the one shuffle of the edges and layer 0.
         """
         tiles = self.grid.by_tile(self._weighted.unionByName(initial.to_tiles(), allowMissingColumns=True))
-        received = [None, self._multiply(tiles, None, to=ITEM, from_items=False)]
-        while len(received) <= layers:
-            received.append(self._multiply(tiles, received[-2], to=ITEM))
-        return self._multiply(tiles, received[-2], to=USER) + initial.of_kind(ITEM) + received[-1]
-
-    def _multiply(
-        self, tiles: GroupedData, arriving: VectorBlocks | None, to: str, from_items: bool = True
+        sums = None
+        for depth in reversed(range(layers - 1, 0, -2)):
+            sums = self._in_tiles(tiles, sums, partial(_TileTask.two_item_sums, depth=depth), ITEM)
+
+        if not is_crowded(self.grid, ITEM, self.grid.tiles):
+            return self._in_tiles(tiles, sums, lambda task: [task.user_sum(layers), task.item_sum(layers)], *KINDS)
+        # The items' terms need a summing stage that the users' should not pass through.
+        users = self._in_tiles(tiles, sums, lambda task: [task.user_sum(layers)], USER)
+        return users + self._in_tiles(tiles, sums, lambda task: [task.item_sum(layers)], ITEM)
+
+    def _in_tiles(
+        self, tiles: GroupedData, arriving: VectorBlocks | None, work: Callable[[_TileTask], list[dict]], *kinds: str
     ) -> VectorBlocks:
-        """In each tile, add the spread items to the users, and return these or their spread to the items."""
-        grid = self.grid
-
-        def multiply(rows: list[dict]) -> pa.Table:
-            number, tile = rows[0]["tile"], Tile.of_row(next((row for row in rows if row.get("sizes")), {}))
-            sums = sum_terms(row for row in rows if row.get("ids"))
-            user_block, item_block = grid.blocks_of(number)
-            users = sums[EMBEDDING, user_block]
-            if from_items:
-                users = users.plus(tile.to_users(sums[EMBEDDING, item_block]))
-            block, result = (user_block, users) if to == USER else (item_block, tile.to_items(users))
-            return term_table([term(block, result, number)])
-
-        schema = from_arrow_schema(TERM_SCHEMA)
+        """Call ``work`` in each tile, with the blocks that meet there; it returns terms of ``kinds``."""
+        grid, schema = self.grid, from_arrow_schema(TERM_SCHEMA)
+
+        def on_tile(*tables: pa.Table) -> pa.Table:
+            return term_table(work(_TileTask(grid, [row for table in tables for row in table.to_pylist()])))
+
         if arriving is None:
-            terms = tiles.applyInArrow(lambda rows: multiply(rows.to_pylist()), schema)
+            terms = tiles.applyInArrow(lambda rows: on_tile(rows), schema)
         else:
             meeting = tiles.cogroup(grid.by_tile(arriving.to_tiles()))
-            terms = meeting.applyInArrow(lambda rows, more: multiply(rows.to_pylist() + more.to_pylist()), schema)
-        return VectorBlocks.of_terms(grid, terms, **{to: grid.tiles_per_block(to)})
+            terms = meeting.applyInArrow(lambda rows, more: on_tile(rows, more), schema)
+        return VectorBlocks.of_terms(grid, terms, **{kind: grid.tiles_per_block(kind) for kind in kinds})
+
+
+class _TileTask:
+    """One tile's edges and the vectors that were sent to it. Its methods return terms."""
+
+    def __init__(self, grid: Grid, rows: list[dict]):
+        self._number = rows[0]["tile"]
+        self._user_block, self._item_block = grid.blocks_of(self._number)
+        self._edges = Tile.of_row(next((row for row in rows if row.get("sizes")), {}))
+        self._sums = sum_terms(row for row in rows if row.get("ids"))
+        self._users, self._items = self._sums[EMBEDDING, self._user_block], self._sums[EMBEDDING, self._item_block]
+
+    def spread_items(self) -> dict:
+        return term(self._user_block, self._edges.to_users(self._items), self._number)
+
+    def spread_users(self) -> dict:
+        return term(self._item_block, self._edges.to_items(self._users), self._number)
+
+    def user_sum(self, depth: int) -> dict:
+        """The users' layers 0 to ``depth``, summed."""
+        return term(self._user_block, self._users_up_to(depth), self._number)
+
+    def item_sum(self, depth: int, role: str = EMBEDDING) -> dict:
+        """This tile's share of the items' layers 0 to ``depth``; the first tile contributes layer 0."""
+        share = self._edges.to_items(self._users_up_to(depth - 1))
+        return term(self._item_block, share.plus(self._items) if self._number == 0 else share, self._number, role)
+
+    def two_item_sums(self, depth: int) -> list[dict]:
+        """What the next stage needs: the item sums up to ``depth`` and up to the depth before."""
+        return [self.item_sum(each, role=f"up to {each}") for each in (depth - 1, depth) if each > 0]
+
+    def _users_up_to(self, depth: int) -> Vectors:
+        if depth == 0:
+            return self._users
+        items = self._items if depth == 1 else self._sums[f"up to {depth - 1}", self._item_block]
+        return self._users.plus(self._edges.to_users(items))
 
 
 def graph_under(vectors: DataFrame, ratings: DataFrame) -> tuple[TiledGraph, VectorBlocks]:

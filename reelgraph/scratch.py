@@ -50,16 +50,17 @@ class Scratch:
         enclosing = _enclosing.get()
         parent = enclosing.path if enclosing else shared_folder(spark)
         self.path = f"{parent}/reelgraph-scratch-{uuid.uuid4().hex}"
+        self._spark = spark
         self._files, self._location = storage.locate(spark, self.path)
         if not enclosing:
             self._files.mkdirs(self._location)
             self._files.deleteOnExit(self._location)
 
-    def table(self, frame: DataFrame, *partition_by: str, **options: str) -> DataFrame:
-        """Write ``frame`` and return a scan of what was written."""
+    def table(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Write ``frame`` and return a scan of what was written, in this folder's session."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
-        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+        frame.write.options(**storage.UNMARKED, **options).parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
 
     def measured_table(self, frame: DataFrame, *metrics: Column, **options: str) -> tuple[DataFrame, dict]:
         """Like ``table``, and evaluate the aggregates ``metrics`` in the same pass."""

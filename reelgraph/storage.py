@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# Writer options for tables that count as written only once their marker exists.
+# Writer options for tables that count as written only once their marker exists, and for the others.
 MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+UNMARKED = dict.fromkeys(MARKED, "false")
 
 
 def locate(spark: SparkSession, path: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators.nodes import PAIR
 from reelgraph.operators.validation import valid_ratings
-from reelgraph.sources.messages import EVENT, EVENT_DDL, parse_messages, usable_events
+from reelgraph.sources.messages import EVENT, EVENT_DDL, usable_events
 from reelgraph.sources.stores import KeyedTable
 from reelgraph.streaming.runner import ARCHIVE_BATCH
 
@@ -51,8 +51,8 @@ class LatestRatings:
         if not self._table.batches():
             self._upsert(ratings, "archive", "line_no", ARCHIVE_BATCH)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        self._upsert(parse_messages(messages), "stream", "message_id", batch_id)
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        self._upsert(events, "stream", "message_id", batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("record_no")

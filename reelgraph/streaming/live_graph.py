@@ -7,7 +7,6 @@ from reelgraph.operators.graph import degrees, with_weights
 from reelgraph.operators.joins import absent_from
 from reelgraph.operators.nodes import NODE, PAIR, with_both_ids
 from reelgraph.scratch import reusable
-from reelgraph.sources.messages import usable_events
 from reelgraph.sources.stores import KeyedTable
 from reelgraph.streaming.runner import ARCHIVE_BATCH
 
@@ -32,8 +31,8 @@ class LiveGraph:
         if not self._degrees.batches():
             self._merge(with_both_ids(ratings).withColumn("first_batch_no", F.expr("int(NULL)")), ARCHIVE_BATCH)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        self._merge(usable_events(messages).withColumnRenamed("batch_no", "first_batch_no"), batch_id)
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        self._merge(with_both_ids(events).withColumnRenamed("batch_no", "first_batch_no"), batch_id)
 
     def read(self) -> DataFrame:
         """One row per edge: ``user_id``, ``item_id``, ``first_batch_no``, ``weight``."""

@@ -10,7 +10,6 @@ from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING, ITEM, USER, as_nodes, of_kind
 from reelgraph.operators.ranking import top_items
 from reelgraph.scratch import reusable
-from reelgraph.sources.messages import parse_messages
 from reelgraph.sources.stores import FolderTable, KeyedTable
 from reelgraph.streaming.runner import ARCHIVE_BATCH
 
@@ -33,8 +32,8 @@ class LiveLists:
         if not self._seen.batches():
             self._seen.append(distinct_edges(ratings), ARCHIVE_BATCH)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        self._seen.append(distinct_edges(parse_messages(messages)), batch_id)
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        self._seen.append(distinct_edges(events), batch_id)
         active = reusable(self._seen.read([batch_id]).select("user_id").distinct())
         vectors = as_nodes(reusable(self._users.join(active, "user_id", "left_semi")), self._items)
         seen = distinct_edges(lookup(self._seen.read(), active, "user_id", "left_semi"))

@@ -1,14 +1,14 @@
 """Figures that are kept up to date while messages arrive."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators.joins import absent_from, lookup
-from reelgraph.operators.nodes import NODE, PAIR, count_kinds, endpoints, with_both_ids
-from reelgraph.scratch import Scratch, reusable
-from reelgraph.sources.messages import parse_messages, usable_events
+from reelgraph.operators.nodes import KINDS, NODE, PAIR, endpoints, with_both_ids
+from reelgraph.scratch import reusable
 from reelgraph.sources.stores import FolderTable, KeyedTable
-from reelgraph.sources.tables import report_table
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,21 +24,21 @@ class BatchLog:
         self._log = FolderTable(spark, f"{folder}/batch_log", _LOG_DDL)
         self._seen = FolderTable(spark, f"{folder}/seen_ids", "kind string, id bigint")
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        pairs, totals = Scratch(spark).measured_table(
-            parse_messages(messages).select("batch_no", *PAIR),
-            F.expr("min(batch_no) AS batch_no"),
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(user_id IS NULL OR item_id IS NULL) AS unusable"),
-        )
-        if not totals["messages"]:
-            return
-        ids = reusable(endpoints(with_both_ids(pairs)).distinct())
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        ids = reusable(endpoints(with_both_ids(events)).distinct())
         self._seen.append(absent_from(ids, self._seen.read_before(batch_id), NODE), batch_id)
-        row = [totals["batch_no"], totals["messages"], totals["unusable"]]
-        row += [*count_kinds(ids), *count_kinds(self._seen.read([batch_id]))]
-        self._log.append(report_table(spark, [row], _LOG_DDL), batch_id)
+
+        def count_by_kind(nodes: DataFrame, prefix: str) -> DataFrame:
+            return nodes.selectExpr(*(f"count_if(kind = '{kind}') AS {prefix}{kind}s" for kind in KINDS))
+
+        totals = events.selectExpr(
+            "min(batch_no) AS batch_no",
+            "count(*) AS messages",
+            "count_if(user_id IS NULL OR item_id IS NULL) AS unusable",
+        )
+        figures = [totals, count_by_kind(ids, ""), count_by_kind(self._seen.read([batch_id]), "new_")]
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+        self._log.append(stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns)), batch_id)
 
     def read(self) -> DataFrame:
         return self._log.query()
@@ -57,9 +57,9 @@ class DailyHitRate:
         self._days = KeyedTable(spark, f"{folder}/daily_hits", schema, ["epoch_day"], **sums)
         self._lists = lists
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        events = usable_events(messages).where("rated_at IS NOT NULL")
-        counted = events.groupBy(*PAIR, F.expr(f"{_day('rated_at')} AS epoch_day")).agg(
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        dated = with_both_ids(events).where("rated_at IS NOT NULL")
+        counted = dated.groupBy(*PAIR, F.expr(f"{_day('rated_at')} AS epoch_day")).agg(
             F.expr("count(*) AS messages"),
             F.expr(f"count_if({_day('unix_seconds(arrived_at)')} > {_day('rated_at')}) AS late_messages"),
         )

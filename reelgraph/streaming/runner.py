@@ -1,5 +1,6 @@
 """Starting a job on a stream of messages."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelgraph.scratch import Scratch
+from reelgraph.sources.messages import parse_messages
 from reelgraph.sources.topics import FolderTopic
 
+log = logging.getLogger(__name__)
+
 BatchJob = Callable[[DataFrame, int], None]
 
 # The batch id under which a table is filled from the archive, ahead of all micro-batches.
@@ -16,15 +20,21 @@ ARCHIVE_BATCH = -1
 
 
 def start(messages: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Call ``job(messages, batch_id)`` on each micro-batch, continuing from ``checkpoint``.
+    """Call ``job(events, batch_id)`` on each micro-batch that is not empty, continuing from ``checkpoint``.
 
+    The events are the parsed messages, unusable ones included, with the id of their micro-batch in
+    place of a missing ``batch_no``. They are written out first, so the source is read only once.
     The query ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
-    Messages without a recorded ``batch_no`` get the id of their micro-batch.
     """
+    spark = messages.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession):
-            job(batch.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch_id})")), batch_id)
+        numbered = batch.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch_id})"))
+        with Scratch(spark) as scratch:
+            events, count = scratch.counted_table(parse_messages(numbered))
+            log.info("batch %d: %d messages", batch_id, count)
+            if count:
+                job(events, batch_id)
 
     return _started(messages.writeStream.foreachBatch(on_batch), checkpoint, every)
 
@@ -43,7 +53,7 @@ def replay(recording: DataFrame, job: BatchJob, folder: str) -> None:
     """Run ``job`` on recorded messages as they first arrived: one micro-batch per ``batch_no``."""
     topic = FolderTopic(recording.sparkSession, f"{folder}/topic")
     for _ in topic.replay(recording):
-        catch_up(topic.stream(), job, f"{folder}/checkpoint")
+        catch_up(topic.stream(whole_backlog=True), job, f"{folder}/checkpoint")
 
 
 def _started(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
