@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph import defaults
 from reelgraph.operators import splits
-from reelgraph.operators.evaluation import Evaluation
+from reelgraph.operators.evaluation import judge_vectors
+from reelgraph.operators.metrics import mean_metrics
 from reelgraph.plans import loading, splitting, suggestions, training
 from reelgraph.plans.listing import all_jobs
 from reelgraph.sources.dictionaries import StoredDictionary
@@ -23,7 +24,7 @@ from reelgraph.sources.tables import write_table
 from reelgraph.sources.text_files import read_lines
 from reelgraph.sources.topics import FolderTopic, KafkaTopic, publish_lines
 from reelgraph.streaming import runner
-from reelgraph.streaming.ingest import RatingIngest, ingested_sides
+from reelgraph.streaming.ingest import RatingIngest, ingested_split
 from reelgraph.training.settings import TrainingSettings
 
 _KAFKA, _DATABASE = "kafka://", "jdbc:"
@@ -62,19 +63,19 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the graph model, and write the best epoch's vectors and the learning curve."""
-    _, history = training.train_and_record(*_train_and_test(spark, args), args.output, _settings(args))
+    _, history = training.train_and_record(_split(spark, args), args.output, _settings(args))
     return history.orderBy("epoch")
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Spread a saved model over the train graph, and report its four ranking metrics."""
     vectors = read_initial_vectors(spark, args.model)
-    return Evaluation.of_vectors(vectors, *_train_and_test(spark, args), args.layers).means(args.list_length)
+    return mean_metrics(judge_vectors(vectors, _split(spark, args), args.layers, args.list_length), args.list_length)
 
 
 def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write every user's best items under a saved model, with those of the train rows last."""
-    vectors, (seen, _) = ModelFolder(spark, args.model).vectors(FINAL), _train_and_test(spark, args)
+    vectors, (seen, _) = ModelFolder(spark, args.model).vectors(FINAL), splits.sides(_split(spark, args))
     return suggestions.write_lists(vectors, seen, args.output, args.list_length)
 
 
@@ -214,7 +215,7 @@ def _store(spark: SparkSession, location: str, args: Namespace) -> Store:
     return FolderStore(spark, location)
 
 
-def _train_and_test(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+def _split(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
-        return read_rating_files(spark, args.files[0]), read_rating_files(spark, args.files[1])
-    return ingested_sides(_store(spark, args.input, args))
+        return splits.as_split(*(read_rating_files(spark, path) for path in args.files))
+    return ingested_split(_store(spark, args.input, args))

@@ -22,6 +22,6 @@ def map_concurrently(spark: SparkSession, work: Callable, inputs: Iterable) -> l
         return [future.result() for future in futures]
 
 
-def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Call independent ``steps`` at the same time and return their results in order."""
-    return map_concurrently(spark, lambda step: step(), steps)
+    return tuple(map_concurrently(spark, lambda step: step(), steps))

@@ -30,11 +30,22 @@ class Vectors(NamedTuple):
         """Return the rows of ``ids``, in their order. The result must not be changed in place."""
         if np.array_equal(self.ids, ids):
             return self.values
-        places, found = find(self.ids, ids)
+        places = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         rows = self.values[places]
-        rows[~found] = 0.0
+        rows[self.ids[places] != ids] = 0.0
         return rows
 
+    def aligned_with(self, other: Vectors) -> np.ndarray:
+        """Return a matrix in the shape of ``other``'s, with the rows for its ids."""
+        return np.zeros_like(other.values) if self.is_empty else self.at(other.ids)
+
+    def where(self, chosen: np.ndarray) -> Vectors:
+        return Vectors(self.ids[chosen], self.values[chosen])
+
+    def times(self, factor: float) -> Vectors:
+        # Adding zero turns the -0.0 that scaling can produce into 0.0.
+        return self if factor == 1 else Vectors(self.ids, self.values * factor + 0.0)
+
     def plus(self, other: Vectors) -> Vectors:
         """Add two sets of vectors id by id."""
         if self.is_empty or other.is_empty:
@@ -43,10 +54,11 @@ class Vectors(NamedTuple):
         return Vectors(ids, self.at(ids) + other.at(ids))
 
 
-def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return where each wanted value stands in a non-empty sorted array, and whether it is there."""
-    places = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
-    return places, ascending[places] == wanted
+class Sides(NamedTuple):
+    """Vectors of users and of items, which may have the same ids."""
+
+    users: Vectors
+    items: Vectors
 
 
 def runs(length: int, size: int) -> Iterator[slice]:
@@ -85,7 +97,10 @@ def from_lists(column: pa.ChunkedArray) -> np.ndarray:
     lists = column.combine_chunks()
     if lists.null_count or len(lists.value_lengths().unique()) > 1:
         raise ValueError("vectors must not be null and must all have the same length")
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+    numbers = lists.flatten().to_numpy(zero_copy_only=False)
+    if not np.isfinite(numbers).all():
+        raise ValueError("vectors must hold only finite numbers")
+    return numbers.astype(np.float64).reshape(len(lists), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

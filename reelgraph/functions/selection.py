@@ -1,4 +1,8 @@
-"""Picking the best-scoring pairs of one tile, inside its task."""
+"""Picking the best-scoring pairs of one tile, inside its task.
+
+All pairs are first scored roughly, by a matrix product in single precision. Those that come within
+its rounding error of mattering are then scored in doubles, so every result is exact.
+"""
 
 from __future__ import annotations
 
@@ -8,68 +12,71 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelgraph.functions.matrices import Vectors, find, row_dots, runs
+from reelgraph.functions.matrices import Vectors, row_dots, runs
+from reelgraph.functions.pairs import Pairs
 
 # Scores are computed in slabs of about this many, so a tile's score matrix never exists whole.
 SLAB_SCORES = 1_000_000
 
-# Relative rounding error allowed to a matrix product. Closer calls are settled by ``row_dots``.
-_PRODUCT_ERROR = 1e-12
-
 _MAX_TASTES = 256
 _CLUSTERING_PASSES = 3
 _CALIBRATION_OWNERS = 128
 _OPTIMISM = 3.0
 
 
-class Pairs(NamedTuple):
-    """Ids of list owners and of candidates, pair by pair."""
-
-    owners: np.ndarray
-    candidates: np.ndarray
-
-
 class Lists(NamedTuple):
-    """The entries of ranked lists, as columns."""
+    """Ranked lists of one length: for each owner, a row of each of the three matrices."""
 
     owners: np.ndarray
-    ranks: np.ndarray
     candidates: np.ndarray
     scores: np.ndarray
     seen: np.ndarray
 
+    @classmethod
+    def without_entries(cls, owners: np.ndarray) -> Lists:
+        return cls(owners, *(np.empty((len(owners), 0), dtype) for dtype in (np.int64, float, bool)))
+
+    @classmethod
+    def joined(cls, parts: list[Lists]) -> Lists:
+        """Put the lists of different owners together, by ascending owner."""
+        owners, *matrices = map(np.concatenate, zip(*parts))
+        order = np.argsort(owners)
+        return cls(owners[order], *(matrix[order] for matrix in matrices))
+
 
 def best(owners: Vectors, candidates: Vectors, seen: Pairs, k: int, decimals: int | None = None) -> Lists:
     """Each owner's first ``k`` candidates: unseen first, then by score, then by ascending id."""
-    slack = _slack(owners, candidates) + (0.0 if decimals is None else 10.0**-decimals)
+    rough, places = _RoughScores(owners, candidates, seen), np.arange(min(k, len(candidates.ids)))
+    slack = (rough.error + (0.0 if decimals is None else 10.0**-decimals) / rough.units).astype(np.float32)
     found = []
-    for slab, scores in _open_scores(owners, candidates, seen):
-        rows, columns = np.nonzero(scores >= (_kth_best_or_less(scores, k) - slack[slab])[:, None])
-        was_seen, rows = np.isneginf(scores[rows, columns]), rows + slab.start
-        exact = row_dots(owners.values, rows, candidates.values, columns)
+    for slab, scores in rough.slabs():
+        rows, columns = _true_cells(scores >= (_kth_best_or_less(scores, k) - slack[slab])[:, None])
+        was_seen = np.isneginf(scores[rows, columns])
+        exact = row_dots(owners.values[slab], rows, candidates.values, columns)
+        # Adding zero turns -0.0 into 0.0.
         exact = (exact if decimals is None else exact.round(decimals)) + 0.0
-        ranks = np.arange(1, len(rows) + 1, dtype=np.int32) - np.searchsorted(rows, rows).astype(np.int32)
-        kept = np.lexsort((columns, -exact, was_seen, rows))[ranks <= k]
-        ids = owners.ids[rows[kept]], candidates.ids[columns[kept]]
-        found.append(Lists(ids[0], ranks[ranks <= k], ids[1], exact[kept], was_seen[kept]))
-    return _joined(found)
+        first_of_owner = np.searchsorted(rows, np.arange(len(scores)))
+        kept = np.lexsort((columns, -exact, was_seen, rows))[first_of_owner[:, None] + places]
+        found.append(Lists(owners.ids[slab], candidates.ids[columns[kept]], exact[kept], was_seen[kept]))
+    return Lists.joined(found)
 
 
 def count_ahead(
     owners: Vectors, candidates: Vectors, seen: Pairs, probes: Pairs, probe_scores: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For pairs sorted by owner, count the owner's unseen candidates that rank higher, and all."""
-    rows, slack = np.searchsorted(owners.ids, probes.owners), _slack(owners, candidates)
+    rough, rows = _RoughScores(owners, candidates, seen), np.searchsorted(owners.ids, probes.owners)
+    bars = (probe_scores / rough.units[rows]).astype(np.float32)[:, None]
     ahead, unseen = np.zeros((2, len(rows)), np.int64)
-    for slab, scores in _open_scores(owners, candidates, seen):
+    for slab, scores in rough.slabs():
         inside = np.arange(*np.searchsorted(rows, [slab.start, slab.stop]))
         unseen[inside] = np.isfinite(scores).sum(axis=1)[rows[inside] - slab.start]
         for run in runs(len(inside), len(scores)):
             these = inside[run]
-            rivals, bar, margin = scores[rows[these] - slab.start], probe_scores[these], slack[rows[these]]
-            clearly = rivals > (bar + margin)[:, None]
-            probe, column = np.nonzero((rivals >= (bar - margin)[:, None]) ^ clearly)
-            lead = row_dots(owners.values, rows[these[probe]], candidates.values, column) - bar[probe]
+            rivals = scores[rows[these] - slab.start]
+            clearly = rivals > bars[these] + rough.error
+            probe, column = _true_cells((rivals >= bars[these] - rough.error) ^ clearly)
+            lead = row_dots(owners.values, rows[these[probe]], candidates.values, column) - probe_scores[these[probe]]
             narrowly = (lead > 0) | ((lead == 0) & (candidates.ids[column] < probes.candidates[these[probe]]))
             ahead[these] = clearly.sum(axis=1, dtype=np.int32) + np.bincount(probe[narrowly], minlength=len(these))
     return ahead, unseen
@@ -87,66 +94,76 @@ def nearly_best(owners: Vectors, candidates: Vectors, seen: Pairs, k: int, recal
     promise = centres @ candidates.values.T + _OPTIMISM * scatter * np.linalg.norm(candidates.values, axis=1)
     depths = np.argsort(np.argsort(-promise, axis=1), axis=1)
 
-    sample = best(_subset(owners, np.sort(shuffled[-_CALIBRATION_OWNERS:])), candidates, seen, k)
-    needed = depths[taste_of[find(owners.ids, sample.owners)[0]], find(candidates.ids, sample.candidates)[0]]
-    shortlists = depths <= max(k, np.quantile(needed, recall))
+    sampled = np.sort(shuffled[-_CALIBRATION_OWNERS:])
+    wanted = np.searchsorted(candidates.ids, best(owners.where(sampled), candidates, seen, k).candidates)
+    shortlists = depths <= max(k, np.quantile(depths[taste_of[sampled, None], wanted], recall))
 
-    taste_of_seen = taste_of[find(owners.ids, seen.owners)[0]]
-    lists = _joined(
+    taste_of_seen = taste_of[np.searchsorted(owners.ids, seen.owners)].astype(np.int16)
+    order = np.argsort(taste_of_seen, kind="stable")
+    seen_by_taste = np.split(order, np.searchsorted(taste_of_seen[order], np.arange(1, len(centres))))
+    lists = Lists.joined(
         [
-            best(_subset(owners, taste_of == t), _subset(candidates, shortlist), _subset(seen, taste_of_seen == t), k)
-            for t, shortlist in enumerate(shortlists)
+            best(owners.where(taste_of == taste), candidates.where(shortlist), seen.where(seen_by_taste[taste]), k)
+            for taste, shortlist in enumerate(shortlists)
         ]
     )
     # Whoever has seen nearly all of a shortlist is ranked against everything.
-    exhausted = np.unique(lists.owners[lists.seen])
-    if not len(exhausted):
-        return lists
-    redone = best(_subset(owners, np.isin(owners.ids, exhausted)), candidates, seen, k)
-    return _joined([_subset(lists, ~np.isin(lists.owners, exhausted)), redone])
-
-
-def _open_scores(owners: Vectors, candidates: Vectors, seen: Pairs) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield slabs of owner rows with their scores, minus infinity where the pair was seen."""
-    (rows, known_row), (columns, known_column) = find(owners.ids, seen.owners), find(candidates.ids, seen.candidates)
-    width = len(candidates.ids)
-    cells = np.sort((rows * width + columns)[known_row & known_column])
-    for slab in runs(len(owners.ids), SLAB_SCORES // width):
-        scores = owners.values[slab] @ candidates.values.T
-        first, end = np.searchsorted(cells, [slab.start * width, slab.stop * width])
-        scores.ravel()[cells[first:end] - slab.start * width] = -np.inf
-        yield slab, scores
+    if (exhausted := lists.seen.any(axis=1)).any():
+        for column, redone in zip(lists, best(owners.where(exhausted), candidates, seen, k)):
+            column[exhausted] = redone
+    return lists
+
+
+class _RoughScores:
+    """Each owner's scores as multiples of the owner's entry in ``units``, right to within ``error``."""
+
+    def __init__(self, owners: Vectors, candidates: Vectors, seen: Pairs):
+        lengths, longest = _lengths(owners.values), np.linalg.norm(candidates.values, axis=1).max() or 1.0
+        self.units = lengths * longest
+        self.error = (owners.values.shape[1] + 4) * np.finfo(np.float32).eps
+        self._owners = (owners.values / lengths[:, None]).astype(np.float32)
+        self._candidates = (candidates.values / longest).astype(np.float32)
+        rows, columns = seen.between(owners.ids, candidates.ids).places(owners.ids, candidates.ids)
+        self._seen_cells = np.sort(rows * len(candidates.ids) + columns)
+
+    def slabs(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield stretches of owners with their scores, which are minus infinity for seen pairs."""
+        width = len(self._candidates)
+        for slab in runs(len(self._owners), SLAB_SCORES // width):
+            scores = self._owners[slab] @ self._candidates.T
+            first, end = np.searchsorted(self._seen_cells, [slab.start * width, slab.stop * width])
+            scores.ravel()[self._seen_cells[first:end] - slab.start * width] = -np.inf
+            yield slab, scores
 
 
 def _kth_best_or_less(scores: np.ndarray, k: int) -> np.ndarray:
     """A cheap, close lower bound on each row's k-th best: the k-th best of its stretches' maxima."""
     if scores.shape[1] <= k:
-        return np.full(len(scores), -np.inf)
+        return np.full(len(scores), -np.inf, scores.dtype)
     stretches = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
     return np.partition(np.maximum.reduceat(scores, stretches, axis=1), -k, axis=1)[:, -k]
 
 
-def _slack(owners: Vectors, candidates: Vectors) -> np.ndarray:
-    return _PRODUCT_ERROR * np.linalg.norm(owners.values, axis=1) * np.linalg.norm(candidates.values, axis=1).max()
+def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``np.nonzero`` of a matrix, at a fraction of its cost."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def _tastes(values: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cluster rows by direction; return each row's cluster and the clusters' mean directions."""
-    directions = _unit(values)
+    directions = _directions(values)
     centres = directions[seeds]
     for _ in range(_CLUSTERING_PASSES):
-        used, nearest = np.unique((directions @ _unit(centres).T).argmax(axis=1), return_inverse=True)
+        used, nearest = np.unique((directions @ _directions(centres).T).argmax(axis=1), return_inverse=True)
         centres = np.stack([directions[nearest == taste].mean(axis=0) for taste in range(len(used))])
     return nearest, centres
 
 
-def _unit(values: np.ndarray) -> np.ndarray:
-    return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _subset(columns, which: np.ndarray):
-    return type(columns)(*(column[which] for column in columns))
+def _directions(values: np.ndarray) -> np.ndarray:
+    return (values / _lengths(values)[:, None]).astype(np.float32)
 
 
-def _joined(parts: list[Lists]) -> Lists:
-    return Lists(*map(np.concatenate, zip(*parts)))
+def _lengths(values: np.ndarray) -> np.ndarray:
+    """The rows' lengths, with 1 for a zero row so that they can be divided by."""
+    lengths = np.linalg.norm(values, axis=1)
+    return np.where(lengths > 0, lengths, 1)

@@ -7,45 +7,50 @@ from typing import NamedTuple
 
 import numpy as np
 
+from reelgraph.defaults import DEGREE_EPSILON
 from reelgraph.functions.matrices import Vectors, weighted_sums
+from reelgraph.functions.pairs import Pairs
 
-# The arrays of a tile, each of which is stored as one binary column.
-TILE_ARRAYS = {
+# The arrays of a tile, each of which is stored as one binary column. A layer reads only the first six.
+EDGE_ARRAYS = {
     "user_ids": np.int64,
-    "user_factors": np.float64,
+    "user_degrees": np.float64,
     "item_ids": np.int64,
-    "item_factors": np.float64,
+    "item_degrees": np.float64,
     "sizes": np.int32,
     "items": np.int32,
-    "row_counts": np.int64,
 }
+TILE_ARRAYS = EDGE_ARRAYS | dict.fromkeys(["row_counts", "test_users", "test_items", "test_rows"], np.int64)
 
 
 class Tile(NamedTuple):
     """A sparse matrix in row order: user ``n`` has the next ``sizes[n]`` of the edges.
 
-    An edge is a place in ``item_ids``, and weighs the product of its two ends' factors.
-    ``row_counts`` says how often each edge was rated, and is needed only to draw triples.
+    An edge is a place in ``item_ids``, and was rated ``row_counts`` times. Degrees count the edges
+    of all tiles. The held-out pairs of the tile travel along, so that lists can be judged in place.
     """
 
     user_ids: np.ndarray
-    user_factors: np.ndarray
+    user_degrees: np.ndarray
     item_ids: np.ndarray
-    item_factors: np.ndarray
+    item_degrees: np.ndarray
     sizes: np.ndarray
     items: np.ndarray
     row_counts: np.ndarray
+    test_users: np.ndarray
+    test_items: np.ndarray
+    test_rows: np.ndarray
 
     @classmethod
-    def of_edges(
-        cls, users: np.ndarray, items: np.ndarray, row_counts: np.ndarray, user_factors: Vectors, item_factors: Vectors
-    ) -> Tile:
-        """Order the edges, which makes sums repeatable to the last bit however the rows arrived."""
-        user_ids, user_places, sizes = np.unique(users, return_inverse=True, return_counts=True)
-        item_ids, item_places = np.unique(items, return_inverse=True)
+    def of_pairs(cls, edges: Pairs, held_out: Pairs) -> Tile:
+        """Build a tile whose degrees count only its own edges so far.
+
+        The edges are put in order, which makes sums repeatable however the rows arrived.
+        """
+        user_ids, user_places, sizes = np.unique(edges.owners, return_inverse=True, return_counts=True)
+        item_ids, item_places, raters = np.unique(edges.candidates, return_inverse=True, return_counts=True)
         order = np.argsort(user_places * len(item_ids) + item_places)
-        factors = user_factors.at(user_ids), item_factors.at(item_ids)
-        return cls(user_ids, factors[0], item_ids, factors[1], sizes, item_places[order], row_counts[order])
+        return cls(user_ids, sizes, item_ids, raters, sizes, item_places[order], edges.rows[order], *held_out)
 
     @classmethod
     def of_row(cls, row: dict) -> Tile:
@@ -60,20 +65,29 @@ class Tile(NamedTuple):
         """Each edge's place in ``user_ids``."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    @property
+    def seen(self) -> Pairs:
+        return Pairs(self.user_ids[self.users], self.item_ids[self.items], self.row_counts)
+
+    @property
+    def held_out(self) -> Pairs:
+        return Pairs(self.test_users, self.test_items, self.test_rows)
+
     def to_users(self, items: Vectors) -> Vectors:
-        """Give each user the weighted sum of the vectors of the user's items."""
+        """Give each user the sum of the vectors of the user's items, weighted by both ends' degrees."""
         if items.is_empty or not len(self.items):
             return Vectors.empty()
-        sums = weighted_sums(self.users, self.items, self.item_factors[self.items], items.at(self.item_ids))
-        return Vectors(self.user_ids, sums * self.user_factors[:, None])
+        weights = _inverse_root(self.item_degrees)[self.items]
+        sums = weighted_sums(self.users, self.items, weights, items.at(self.item_ids))
+        return Vectors(self.user_ids, sums * _inverse_root(self.user_degrees)[:, None])
 
     def to_items(self, users: Vectors) -> Vectors:
-        """Give each item the weighted sum of the vectors of its users."""
+        """Give each item the sum of the vectors of its users, weighted by both ends' degrees."""
         if users.is_empty or not len(self.items):
             return Vectors.empty()
         places = self.users
-        sums = weighted_sums(self.items, places, self.user_factors[places], users.at(self.user_ids))
-        return Vectors(self.item_ids, sums * self.item_factors[:, None])
+        sums = weighted_sums(self.items, places, _inverse_root(self.user_degrees)[places], users.at(self.user_ids))
+        return Vectors(self.item_ids, sums * _inverse_root(self.item_degrees)[:, None])
 
     def draw_triples(self, catalogue: np.ndarray, per_user: float, random: np.random.Generator) -> np.ndarray:
         """Draw user, rated item and unrated item ids, as three rows, from a tile with all its users' edges.
@@ -87,7 +101,7 @@ class Tile(NamedTuple):
         users = np.sort(random.choice(eligible, math.ceil(per_user * len(eligible)), replace=per_user > 1))
 
         drawn_row = (np.cumsum(rows) - rows)[users] + random.integers(rows[users])
-        positives = self.items[np.searchsorted(np.cumsum(self.row_counts), drawn_row, "right")]
+        positives = self.item_ids[self.items[np.searchsorted(np.cumsum(self.row_counts), drawn_row, "right")]]
 
         # The n-th unrated item lies n places into the catalogue, plus one for each rated item that
         # has at most n unrated ones before it. Offsetting by user makes that one search for all.
@@ -95,4 +109,8 @@ class Tile(NamedTuple):
         rated_before = np.arange(len(owners)) - first_edge[owners]
         unrated_before = np.searchsorted(catalogue, self.item_ids)[self.items] - rated_before
         passed = np.searchsorted(owners * len(catalogue) + unrated_before, users * len(catalogue) + place, "right")
-        return np.stack([self.user_ids[users], self.item_ids[positives], catalogue[place + passed - first_edge[users]]])
+        return np.stack([self.user_ids[users], positives, catalogue[place + passed - first_edge[users]]])
+
+
+def _inverse_root(degrees: np.ndarray) -> np.ndarray:
+    return 1 / np.sqrt(degrees + DEGREE_EPSILON)

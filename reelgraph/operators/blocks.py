@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.functions.matrices import Vectors, from_lists, to_lists
-from reelgraph.operators.grid import Grid, dealt, merge_rounds
+from reelgraph.operators.grid import Grid, dealt, merge_levels
 from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, USER, count_kinds
-from reelgraph.scratch import Scratch
+from reelgraph.scratch import materialize
 
 TERM_SCHEMA = pa.schema(
     {
@@ -46,7 +46,9 @@ PACKED = {
 # A block's terms go to its tiles unsummed, which saves a stage, up to this many copies in all.
 LOOSE_COPIES = 16
 
-Sums = dict[tuple[str, int], Vectors]
+# The vectors of one block by role, and those of several blocks. What is absent reads as empty.
+Roles = dict[str, Vectors]
+Sums = dict[int, Roles]
 
 
 @dataclass(frozen=True)
@@ -113,9 +115,9 @@ class VectorBlocks:
     def as_role(self, role: str) -> VectorBlocks:
         return self._with(replace(each, role=role) for each in self.summands)
 
-    def of_role(self, role: str) -> VectorBlocks:
-        """Select one role of a written table."""
-        return self._with(_Summand(each.terms().where(f"role = '{role}'"), each.most_terms) for each in self.summands)
+    def of_role(self, *roles: str) -> VectorBlocks:
+        wanted = " OR ".join(f"role = '{role}'" for role in roles)
+        return self._with(_Summand(each.terms().where(wanted), each.most_terms) for each in self.summands)
 
     def of_kind(self, kind: str) -> VectorBlocks:
         return self._with(each.of_kind(kind, self.grid) for each in self.summands if kind in each.most_terms)
@@ -123,8 +125,7 @@ class VectorBlocks:
     def saved(self) -> VectorBlocks:
         """Compute the vectors once and return a scan of them."""
         compact = self._compacted()
-        terms = compact._terms()
-        return VectorBlocks.of_terms(self.grid, Scratch(terms.sparkSession).table(terms, **PACKED), **compact._most_terms())
+        return VectorBlocks.of_terms(self.grid, materialize(compact._terms(), **PACKED), **compact._most_terms())
 
     def to_tiles(self) -> DataFrame:
         """Return the terms with a ``tile`` column, once for every tile that their block meets."""
@@ -134,12 +135,16 @@ class VectorBlocks:
         sides = (self.grid.to_tiles(compact.of_kind(kind)._terms(), kind) for kind in compact._most_terms())
         return reduce(DataFrame.union, sides)
 
-    def per_block(self, work: Callable[[int, dict[str, Vectors]], pa.Table], schema: pa.Schema) -> DataFrame:
+    def to_first_tiles(self) -> DataFrame:
+        """Return the terms with a ``tile`` column, for only the first tile that their block meets."""
+        return self._compacted()._terms().selectExpr("*", f"{self.grid.first_tile_sql()} AS tile")
+
+    def per_block(self, work: Callable[[int, Roles], pa.Table], schema: pa.Schema) -> DataFrame:
         """Call ``work(block, vectors by role)`` in one task per block."""
 
         def on_block(terms: pa.Table) -> pa.Table:
-            sums = sum_terms(terms.to_pylist())
-            return work(terms["block"][0].as_py(), {role: vectors for (role, _), vectors in sums.items()})
+            ((block, roles),) = sum_terms(terms.to_pylist()).items()
+            return work(block, roles)
 
         blocks = dealt(self._compacted()._terms(), "block", sum(map(self.grid.blocks, self._most_terms())))
         return blocks.applyInArrow(on_block, from_arrow_schema(schema))
@@ -149,10 +154,10 @@ class VectorBlocks:
         grid, roles = self.grid, roles or (EMBEDDING,)
         schema = pa.schema({"kind": pa.string(), "id": pa.int64()} | dict.fromkeys(roles, pa.list_(pa.float64())))
 
-        def to_rows(block: int, sums: dict[str, Vectors]) -> pa.Table:
-            ids, values = sums[roles[0]]
-            matrices = (sums[role].at(ids) if role in sums else np.zeros_like(values) for role in roles)
-            return pa.table([pa.repeat(grid.kind_of(block), len(ids)), ids, *map(to_lists, matrices)], schema=schema)
+        def to_rows(block: int, vectors: Roles) -> pa.Table:
+            nodes = vectors[roles[0]]
+            columns = (to_lists(vectors[role].aligned_with(nodes)) for role in roles)
+            return pa.table([pa.repeat(grid.kind_of(block), len(nodes.ids)), nodes.ids, *columns], schema=schema)
 
         return self.per_block(to_rows, schema)
 
@@ -169,7 +174,7 @@ class VectorBlocks:
         """Sum the terms of each crowded side of a summand; its other side stays put."""
         summands = []
         for summand in self.summands:
-            crowded = [kind for kind, most in summand.most_terms.items() if is_crowded(self.grid, kind, most)]
+            crowded = [kind for kind, most in summand.most_terms.items() if _is_crowded(self.grid, kind, most)]
             if not crowded:
                 summands.append(summand)
                 continue
@@ -179,20 +184,20 @@ class VectorBlocks:
         return self._with(summands)
 
 
-def is_crowded(grid: Grid, kind: str, terms: int) -> bool:
+def _is_crowded(grid: Grid, kind: str, terms: int) -> bool:
     """Whether a block's terms are too many to send to all its tiles without summing them first."""
     return terms > 1 and terms * grid.tiles_per_block(kind) > LOOSE_COPIES
 
 
 def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:
-    """Reduce the terms of each block to one per role, in as many rounds as their number calls for."""
+    """Reduce the terms of each block to one per role, in as many levels as their number calls for."""
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = sum_terms(row for batch in batches for row in batch.to_pylist())
-        for (role, block), vectors in sums.items():
-            yield from term_table([term(block, vectors, key[1].as_py(), role)]).to_batches()
+        block, origin = (part.as_py() for part in key)
+        yield from term_table(term(block, vectors, origin, role) for role, vectors in sums[block].items()).to_batches()
 
-    for origins in merge_rounds(most_terms):
+    for origins in merge_levels(most_terms):
         regrouped = terms.withColumn("origin", F.expr(f"int(pmod(xxhash64(origin), {origins}))"))
         terms = regrouped.groupBy("block", "origin").applyInArrow(add_up, from_arrow_schema(TERM_SCHEMA))
     return terms
@@ -210,12 +215,10 @@ def term_table(terms: Iterable[dict]) -> pa.Table:
 
 
 def sum_terms(terms: Iterable[dict]) -> Sums:
-    """Add up the terms that a task received, by role and block. What did not arrive is empty."""
-    sums = defaultdict(Vectors.empty)
+    """Add up the terms that a task received, by block and role."""
+    sums = defaultdict(lambda: defaultdict(Vectors.empty))
     for row in terms:
-        ids = np.frombuffer(row["ids"], np.int64)
-        values = np.frombuffer(row["values"]).reshape(len(ids), -1)
-        # Adding zero turns the -0.0 that scaling can produce into 0.0.
-        vectors = Vectors(ids, values if row["scale"] == 1 else values * row["scale"] + 0.0)
-        sums[row["role"], row["block"]] = sums[row["role"], row["block"]].plus(vectors)
+        ids, roles = np.frombuffer(row["ids"], np.int64), sums[row["block"]]
+        vectors = Vectors(ids, np.frombuffer(row["values"]).reshape(len(ids), -1))
+        roles[row["role"]] = roles[row["role"]].plus(vectors.times(row["scale"]))
     return sums

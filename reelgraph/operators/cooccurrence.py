@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,9 +20,8 @@ from reelgraph.operators import grid
 from reelgraph.operators.blocks import TERM_SCHEMA, sum_terms, term, term_table, tree_sum
 from reelgraph.operators.graph import with_weights
 from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import PAIR
+from reelgraph.operators.nodes import EMBEDDING, PAIR
 from reelgraph.operators.positions import with_position
-from reelgraph.operators.ranking import merge_lists
 from reelgraph.scratch import materialize, reusable
 
 BAND_ITEMS = 1024
@@ -32,12 +31,10 @@ _EDGES_PER_RUN = 2048
 _ENTRY_SCHEMA = pa.schema(
     {
         "item_no": pa.int64(),
-        "rank": pa.int32(),
         "related_no": pa.int64(),
         "shared_users": pa.int64(),
         "weight": pa.float64(),
         "rounded_weight": pa.float64(),
-        "cell": pa.int32(),
     }
 )
 
@@ -51,7 +48,8 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     # A cell is an unordered pair of bands, numbered along the rows of a triangle.
     numbered = lookup(with_weights(edges).select(*PAIR, "weight"), items.drop("count"), "item_id")
-    banded = numbered.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band", f"explode(sequence(0, {bands - 1})) AS other")
+    every_band = f"explode(sequence(0, {bands - 1})) AS other"
+    banded = numbered.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band", every_band)
     cell = "greatest(band, other) * (greatest(band, other) + 1) DIV 2 + least(band, other)"
     task = f"int(({cell}) * {slices} + pmod(xxhash64(user_id), {slices})) AS task"
     routed = banded.selectExpr(task, "user_id", "item_no", "weight")
@@ -63,13 +61,15 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, cell_no), sums in sum_terms(batch.to_pylist()).items():
-                yield from _heaviest(sums, cell_no, BAND_ITEMS, k)
+            for cell_no, roles in sum_terms(batch.to_pylist()).items():
+                yield from _heaviest(roles[EMBEDDING], cell_no, BAND_ITEMS, k)
 
     tasks = grid.dealt(routed, "task", bands * (bands + 1) // 2 * slices)
     cells = tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
     entries = cells.mapInArrow(shortlist, from_arrow_schema(_ENTRY_SCHEMA))
-    lists = reusable(merge_lists(entries, "item_no", [F.desc("rounded_weight"), F.asc("related_no")], k, "cell", bands))
+    # An item has at most k entries per band.
+    heaviest_first = Window.partitionBy("item_no").orderBy(F.desc("rounded_weight"), "related_no")
+    lists = reusable(entries.withColumn("rank", F.row_number().over(heaviest_first)).where(f"rank <= {k}"))
     related = lookup(lists, items.selectExpr("item_no AS related_no", "item_id AS related_item_id"), "related_no")
     return related.join(items, "item_no").select("item_id", "rank", "related_item_id", "shared_users", "weight")
 
@@ -114,5 +114,4 @@ def _heaviest(sums: Vectors, cell: int, width: int, k: int) -> Iterator[pa.Recor
         other = leading[own, ranks]
         weight, shared = view[own, other].T
         ids = own + own_band * width, other + other_band * width
-        columns = [ids[0], ranks + 1, ids[1], shared, weight, rounded[own, other], np.full(len(own), cell)]
-        yield pa.record_batch(columns, schema=_ENTRY_SCHEMA)
+        yield pa.record_batch([*ids, shared, weight, rounded[own, other]], schema=_ENTRY_SCHEMA)

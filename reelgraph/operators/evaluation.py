@@ -1,55 +1,38 @@
-"""Setting a model's lists against held-out ratings."""
+"""Setting a model's lists against held-out ratings.
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+A *split* is a table of ratings with a ``side``, which is 'test' for the held-out ones. The result
+is one list per test user with its ``hit_ranks``, ready for the functions of ``metrics``.
+"""
 
 from pyspark.sql import DataFrame
 
 from reelgraph.defaults import LIST_LENGTH
 from reelgraph.operators.blocks import VectorBlocks
-from reelgraph.operators.graph import between_nodes, degrees, distinct_edges, pair_counts
-from reelgraph.operators.metrics import hit_ranks, mean_metrics
-from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, PAIR
-from reelgraph.operators.propagation import graph_under
-from reelgraph.operators.ranking import Seen, prepare, top_items
+from reelgraph.operators.graph import degrees, split_pair_counts
+from reelgraph.operators.metrics import with_hit_ranks
+from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE
+from reelgraph.operators.propagation import layer_mean
+from reelgraph.operators.ranking import item_lists, packed_for
+from reelgraph.operators.tiled_graph import TiledGraph, graph_under
 from reelgraph.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Evaluation:
-    """Vectors to score with, the distinct pairs ``seen`` in training, and the counted test pairs."""
-
-    scoring: VectorBlocks
-    seen: Seen
-    test_pairs: DataFrame
-
-    @classmethod
-    def of_vectors(cls, vectors: DataFrame, train: DataFrame, test: DataFrame, layers: int = 0) -> Evaluation:
-        """Spread ``vectors`` over ``layers`` of the train graph. Ratings without both vectors don't count."""
-        test_pairs = between_nodes(pair_counts(test), vectors)
-        if not layers:
-            return cls(*prepare(vectors, train), test_pairs)
-        graph, initial = graph_under(vectors, train)
-        return cls(graph.layer_mean(initial, layers), graph, test_pairs)
-
-    @classmethod
-    def of_popularity(cls, train: DataFrame, test: DataFrame) -> Evaluation:
-        """Rank by the number of train users: a model of one dimension, in which every user is 1."""
-        nodes = materialize(degrees(distinct_edges(train)))
-        vectors = nodes.selectExpr(*NODE, f"array(double(if(kind = '{ITEM}', degree, 1))) AS {EMBEDDING}")
-        return cls(*prepare(vectors, train), between_nodes(pair_counts(test), nodes))
+def judged_lists(scoring: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
+    """Judge packed vectors on the counted pairs of a split, or on the tiled graph of these."""
+    return with_hit_ranks(item_lists(scoring, pairs, k))
 
-    def lists(self, k: int = LIST_LENGTH) -> DataFrame:
-        return top_items(self.scoring, self.seen, k)
 
-    def hits(self, k: int = LIST_LENGTH) -> DataFrame:
-        return hit_ranks(self.lists(k), self.test_pairs)
+def judge_vectors(vectors: DataFrame, split: DataFrame, layers: int = 0, k: int = LIST_LENGTH) -> DataFrame:
+    """Judge ``vectors``, spread over ``layers`` of the train graph. Ratings without both vectors don't count."""
+    if not layers:
+        return judged_lists(packed_for(vectors, split), split_pair_counts(split), k)
+    graph, initial = graph_under(vectors, split, split_pair_counts)
+    return judged_lists(layer_mean(graph, initial, layers), graph, k)
 
-    def listed_or_held_out(self, users: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
-        """One row per pair with its ``rank``, null if unlisted, and ``test_rows``; lists only for ``users``."""
-        lists = self.lists(k) if users is None else self.lists(k).join(users, "user_id", "left_semi")
-        return lists.join(self.test_pairs, PAIR, "full").selectExpr(*PAIR, "rank", "coalesce(row_count, 0) AS test_rows")
 
-    def means(self, k: int = LIST_LENGTH) -> DataFrame:
-        return mean_metrics(self.hits(k), k)
+def judge_popularity(split: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Judge ranking by the number of train users: a model of one dimension, in which every user is 1."""
+    pairs = materialize(split_pair_counts(split))
+    nodes = materialize(degrees(pairs.where("row_count > 0")))
+    vectors = nodes.selectExpr(*NODE, f"array(double(if(kind = '{ITEM}', degree, 1))) AS {EMBEDDING}")
+    return judged_lists(packed_for(vectors, pairs), pairs, k)

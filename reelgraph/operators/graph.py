@@ -7,6 +7,7 @@ from reelgraph.defaults import DEGREE_EPSILON
 from reelgraph.operators.indexing import apply_dictionary, fit_dictionary
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import ITEM, NODE, PAIR, USER, count_kinds, endpoints, of_kind, with_both_ids
+from reelgraph.operators.splits import TEST
 from reelgraph.scratch import reusable
 
 
@@ -20,12 +21,13 @@ def pair_counts(ratings: DataFrame) -> DataFrame:
     return with_both_ids(ratings).groupBy(PAIR).agg(F.count("*").alias("row_count"))
 
 
-def between_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Keep the rows whose user and item are both among ``nodes``."""
-    kept = pairs
-    for kind in (ITEM, USER):
-        kept = lookup(kept, of_kind(nodes, kind), f"{kind}_id", "left_semi")
-    return kept.select(pairs.columns)
+def split_pair_counts(split: DataFrame) -> DataFrame:
+    """One row per pair of ratings that have a ``side``: ``row_count`` in train, and ``test_rows``."""
+    return (
+        with_both_ids(split)
+        .groupBy(PAIR)
+        .agg(F.expr(f"count_if(side != '{TEST}') AS row_count"), F.expr(f"count_if(side = '{TEST}') AS test_rows"))
+    )
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -44,6 +44,13 @@ class Grid:
         tiles = max(pairs / TILE_PAIRS, min(worthwhile, spark.sparkContext.defaultParallelism))
         return cls(max(2, math.ceil(users / BLOCK_NODES), math.ceil(tiles / item_blocks)), item_blocks)
 
+    @classmethod
+    def covering(cls, nodes: DataFrame, ratings: DataFrame) -> Grid:
+        """Size a grid for ``nodes`` and the pairs of ``ratings``, counting both in one job."""
+        kinds = nodes.select("kind").union(ratings.selectExpr("'pair'"))
+        counts = kinds.selectExpr(*(f"count_if(kind = '{kind}')" for kind in (USER, ITEM, "pair")))
+        return cls.sized_for(nodes.sparkSession, *counts.first())
+
     @property
     def tiles(self) -> int:
         return self.user_blocks * self.item_blocks
@@ -83,6 +90,16 @@ class Grid:
         """SQL for whether the column ``block`` is a block of ``kind``."""
         return f"block {'<' if kind == USER else '>='} {self.user_blocks}"
 
+    def first_tile_sql(self) -> str:
+        """SQL for the first of the tiles that the column ``block`` meets."""
+        return f"if({self.is_kind_sql(USER)}, block * {self.item_blocks}, block - {self.user_blocks})"
+
+    def tile_block_sql(self, kind: str) -> str:
+        """SQL for the block of ``kind`` that the column ``tile`` belongs to."""
+        if kind == USER:
+            return f"int(tile DIV {self.item_blocks})"
+        return f"{self.user_blocks} + tile % {self.item_blocks}"
+
     def with_tile(self, pairs: DataFrame) -> DataFrame:
         """Add the ``tile`` of each ``(user_id, item_id)`` row."""
         tile = f"{self.bucket_sql(USER, 'user_id')} * {self.item_blocks} + {self.bucket_sql(ITEM, 'item_id')}"
@@ -122,8 +139,8 @@ def replicate(rows: DataFrame, name: str, copies: int, first: str = "0", step: i
         rows, stride, first = rows.repartition("block", name), stride // FAN, name
 
 
-def merge_rounds(parts: int) -> list[int]:
-    """How many parts remain after each round, when ``parts`` are merged into one, a few at a time."""
+def merge_levels(parts: int) -> list[int]:
+    """How many parts remain at each level, when ``parts`` are merged into one, a few at a time."""
     remaining = []
     while parts > 1:
         parts = math.ceil(parts / FAN)

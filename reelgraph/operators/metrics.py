@@ -4,24 +4,31 @@ A user's ``test_rows`` count repeats, while an item can be a hit only once. Aver
 divided by ``test_rows`` even when these exceed the list length.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.operators.nodes import PAIR
 
-MEAN_METRICS = ["recall", "precision", "ndcg", "mean_ap"]
 
+class Means(NamedTuple):
+    """The unweighted means over the test users, which are None without any."""
+
+    test_users: int = 0
+    recall: float | None = None
+    precision: float | None = None
+    ndcg: float | None = None
+    mean_ap: float | None = None
+
+
+MEAN_METRICS = list(Means._fields[1:])
 
-def hit_ranks(lists: DataFrame, test_pairs: DataFrame) -> DataFrame:
-    """Reduce each test user to ``test_rows`` and ``hit_ranks``, from which all metrics follow.
 
-    ``test_pairs`` has one row per held-out pair, with its ``row_count``.
-    """
-    ranked = test_pairs.join(lists.select(*PAIR, "rank"), PAIR, "left")
-    return ranked.groupBy("user_id").agg(
-        F.expr("sum(row_count) AS test_rows"), F.expr("sort_array(collect_list(rank)) AS hit_ranks")
-    )
+def with_hit_ranks(lists: DataFrame) -> DataFrame:
+    """Drop the lists of users without test rows, and add ``hit_ranks``, from which all metrics follow."""
+    hit_ranks = "array_remove(transform(entries, (entry, place) -> if(entry.hit, place + 1, 0)), 0)"
+    return lists.where("test_rows IS DISTINCT FROM 0").selectExpr("*", f"{hit_ranks} AS hit_ranks")
 
 
 def user_metrics(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -30,14 +37,14 @@ def user_metrics(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def mean_columns(k: int = LIST_LENGTH) -> list[Column]:
-    """Aggregates over ``hit_ranks`` rows: ``test_users`` and the four unweighted means at ``k``."""
+    """The fields of ``Means`` at ``k``, as aggregates over the rows that have ``hit_ranks``."""
     formulas = _formulas(k)
     means = (f"avg({formulas[name.removeprefix('mean_')]}) AS {name}" for name in MEAN_METRICS)
-    return [F.expr(sql) for sql in ("count(*) AS test_users", *means)]
+    return [F.expr(sql) for sql in ("count(test_rows) AS test_users", *means)]
 
 
 def mean_metrics(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """One row with ``test_users`` and the four means, which are null without test users."""
+    """One row with the fields of ``Means``."""
     return hits.agg(*mean_columns(k))
 
 
@@ -46,9 +53,9 @@ def _formulas(k: int) -> dict[str, str]:
     ideal_ranks = f"sequence(1, least(test_rows, {k}))"
     precisions_at_hits = f"transform({ranks}, (place, earlier_hits) -> (earlier_hits + 1) / place)"
     return {
-        "hits": f"size({ranks})",
-        "recall": f"size({ranks}) / test_rows",
-        "precision": f"size({ranks}) / {k}",
+        "hits": f"array_size({ranks})",
+        "recall": f"array_size({ranks}) / test_rows",
+        "precision": f"array_size({ranks}) / {k}",
         "ndcg": f"{_discounted_gain(ranks)} / {_discounted_gain(ideal_ranks)}",
         "ap": f"aggregate({precisions_at_hits}, 0D, (total, share) -> total + share) / test_rows",
     }

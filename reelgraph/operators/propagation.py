@@ -1,162 +1,38 @@
-"""Spreading vectors over the degree-normalised graph: the model's only layers."""
+"""Spreading vectors over the degree-normalised graph: the model's only layers.
 
-from __future__ import annotations
+Users are by far the larger side. While the catalogue fits one block, a tile holds all the edges of
+its users, and their vectors need not travel between layers. With R the weighted user-item matrix,
+U the users' layer 0 and S(d) the sum of the items' layers 0 to d:
+
+    S(d) = S(1) + R'R S(d - 2),    and the users' layers 0 to d sum to U + R S(d - 1).
+
+So only these *item sums* are shuffled, and each stage takes them two layers deeper. User vectors
+are read twice, to start the sums and to finish the mean, whatever the number of layers.
+"""
 
 import math
-from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelgraph.concurrency import run_concurrently
 from reelgraph.defaults import DIMENSIONS, LAYERS, SEED
-from reelgraph.functions.matrices import Vectors
+from reelgraph.functions.matrices import Sides, Vectors
 from reelgraph.functions.randomness import as_fraction, random_bits
-from reelgraph.functions.tiles import TILE_ARRAYS, Tile
-from reelgraph.operators.blocks import PACKED, TERM_SCHEMA, VectorBlocks, is_crowded, sum_terms, term, term_table
-from reelgraph.operators.graph import between_nodes, degrees, distinct_edges, inverse_root
-from reelgraph.operators.grid import Grid
-from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, NODE, PAIR, USER, count_kinds
-from reelgraph.scratch import Scratch, materialize_counted
+from reelgraph.operators.blocks import VectorBlocks
+from reelgraph.operators.graph import inverse_root
+from reelgraph.operators.joins import lookup
+from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, USER, of_kind
+from reelgraph.operators.tiled_graph import TiledGraph, TileTask
+from reelgraph.scratch import materialize
 
-_TILE_SCHEMA = pa.schema({"tile": pa.int32()} | dict.fromkeys(TILE_ARRAYS, pa.binary()))
 
+def _up_to(depth: int) -> str:
+    """The role under which the item sums S(depth) travel."""
+    return f"layers up to {depth}"
 
-class TiledGraph:
-    """The normalised graph as a table with one row per tile, written once and used for many layers.
 
-    ``edges`` are distinct pairs, with a ``row_count`` if triples are to be drawn from them.
-    ``node_degrees`` reach the tiles block by block, so they are never joined to the edges.
-    """
-
-    def __init__(self, edges: DataFrame, node_degrees: DataFrame, grid: Grid):
-        factors = node_degrees.withColumn("factor", inverse_root(F.col("degree")))
-        user_factors, item_factors = (
-            grid.to_tiles(factors.where(f"kind = '{kind}'").selectExpr("*", f"{grid.block_sql(kind, 'id')} AS block"), kind)
-            for kind in KINDS
-        )
-        tiled_factors = user_factors.union(item_factors).select("tile", *NODE, "factor")
-        tiled_edges = grid.with_tile(edges.select(*PAIR, *{"row_count"}.intersection(edges.columns)))
-        meeting = grid.by_tile(tiled_edges).cogroup(grid.by_tile(tiled_factors))
-        packed = meeting.applyInArrow(_pack_tile, from_arrow_schema(_TILE_SCHEMA))
-        self.grid, self.tiles = grid, Scratch(edges.sparkSession).table(packed, **PACKED)
-        self._weighted = self.tiles.drop("row_counts")
-
-    def spread(self, vectors: VectorBlocks) -> VectorBlocks:
-        """One layer: every node with edges gets the weighted sum of its neighbours' vectors."""
-        return self.to_users(vectors) + self.to_items(vectors)
-
-    def to_users(self, vectors: VectorBlocks) -> VectorBlocks:
-        """The half of a layer in which users receive from items."""
-        tiles = self.grid.by_tile(self._weighted)
-        return self._in_tiles(tiles, vectors.of_kind(ITEM), lambda task: [task.spread_items()], USER)
-
-    def to_items(self, vectors: VectorBlocks) -> VectorBlocks:
-        """The half of a layer in which items receive from users."""
-        tiles = self.grid.by_tile(self._weighted)
-        return self._in_tiles(tiles, vectors.of_kind(USER), lambda task: [task.spread_users()], ITEM)
-
-    def layer_mean(self, initial: VectorBlocks, layers: int = LAYERS) -> VectorBlocks:
-        """The final vectors: the mean of layers 0 to ``layers``. ``initial`` should be saved.
-
-        The sum E + AE + AAE is formed as E + A(E + AE), so no layer has to be kept for later.
-        """
-        if layers and self.grid.keeps_users_whole:
-            total = self._layer_sum_in_place(initial, layers)
-        else:
-            total = initial
-            for _ in range(layers):
-                total = initial + self.spread(total)
-        return total.scaled(1 / (layers + 1))
-
-    def _layer_sum_in_place(self, initial: VectorBlocks, layers: int) -> VectorBlocks:
-        """Sum the layers while the users, by far the larger side, stay with their edges.
-
-        A task completes its users' sums from the item sums of one depth, and hands them straight on
-        to the items. Each stage thus goes two layers deeper, and only item sums travel between
-        stages, which all reuse the one shuffle of the edges and layer 0.
-        """
-        tiles = self.grid.by_tile(self._weighted.unionByName(initial.to_tiles(), allowMissingColumns=True))
-        sums = None
-        for depth in reversed(range(layers - 1, 0, -2)):
-            sums = self._in_tiles(tiles, sums, partial(_TileTask.two_item_sums, depth=depth), ITEM)
-
-        if not is_crowded(self.grid, ITEM, self.grid.tiles):
-            return self._in_tiles(tiles, sums, lambda task: [task.user_sum(layers), task.item_sum(layers)], *KINDS)
-        # The items' terms need a summing stage that the users' should not pass through.
-        users = self._in_tiles(tiles, sums, lambda task: [task.user_sum(layers)], USER)
-        return users + self._in_tiles(tiles, sums, lambda task: [task.item_sum(layers)], ITEM)
-
-    def _in_tiles(
-        self, tiles: GroupedData, arriving: VectorBlocks | None, work: Callable[[_TileTask], list[dict]], *kinds: str
-    ) -> VectorBlocks:
-        """Call ``work`` in each tile, with the blocks that meet there; it returns terms of ``kinds``."""
-        grid, schema = self.grid, from_arrow_schema(TERM_SCHEMA)
-
-        def on_tile(*tables: pa.Table) -> pa.Table:
-            return term_table(work(_TileTask(grid, [row for table in tables for row in table.to_pylist()])))
-
-        if arriving is None:
-            terms = tiles.applyInArrow(lambda rows: on_tile(rows), schema)
-        else:
-            meeting = tiles.cogroup(grid.by_tile(arriving.to_tiles()))
-            terms = meeting.applyInArrow(lambda rows, more: on_tile(rows, more), schema)
-        return VectorBlocks.of_terms(grid, terms, **{kind: grid.tiles_per_block(kind) for kind in kinds})
-
-
-class _TileTask:
-    """One tile's edges and the vectors that were sent to it. Its methods return terms."""
-
-    def __init__(self, grid: Grid, rows: list[dict]):
-        self._number = rows[0]["tile"]
-        self._user_block, self._item_block = grid.blocks_of(self._number)
-        self._edges = Tile.of_row(next((row for row in rows if row.get("sizes")), {}))
-        self._sums = sum_terms(row for row in rows if row.get("ids"))
-        self._users, self._items = self._sums[EMBEDDING, self._user_block], self._sums[EMBEDDING, self._item_block]
-
-    def spread_items(self) -> dict:
-        return term(self._user_block, self._edges.to_users(self._items), self._number)
-
-    def spread_users(self) -> dict:
-        return term(self._item_block, self._edges.to_items(self._users), self._number)
-
-    def user_sum(self, depth: int) -> dict:
-        """The users' layers 0 to ``depth``, summed."""
-        return term(self._user_block, self._users_up_to(depth), self._number)
-
-    def item_sum(self, depth: int, role: str = EMBEDDING) -> dict:
-        """This tile's share of the items' layers 0 to ``depth``; the first tile contributes layer 0."""
-        share = self._edges.to_items(self._users_up_to(depth - 1))
-        return term(self._item_block, share.plus(self._items) if self._number == 0 else share, self._number, role)
-
-    def two_item_sums(self, depth: int) -> list[dict]:
-        """What the next stage needs: the item sums up to ``depth`` and up to the depth before."""
-        return [self.item_sum(each, role=f"up to {each}") for each in (depth - 1, depth) if each > 0]
-
-    def _users_up_to(self, depth: int) -> Vectors:
-        if depth == 0:
-            return self._users
-        items = self._items if depth == 1 else self._sums[f"up to {depth - 1}", self._item_block]
-        return self._users.plus(self._edges.to_users(items))
-
-
-def graph_under(vectors: DataFrame, ratings: DataFrame) -> tuple[TiledGraph, VectorBlocks]:
-    """Build the graph of the ratings whose two ends have vectors, and pack the vectors on its grid."""
-    spark = ratings.sparkSession
-    (edges, pairs), nodes = run_concurrently(
-        spark,
-        lambda: materialize_counted(between_nodes(distinct_edges(ratings), vectors)),
-        lambda: count_kinds(vectors),
-    )
-    grid = Grid.sized_for(spark, *nodes, pairs)
-    graph, packed = run_concurrently(
-        spark, lambda: TiledGraph(edges, degrees(edges), grid), lambda: VectorBlocks.pack(vectors, grid).saved()
-    )
-    return graph, packed
+FIRST_SUMS = (_up_to(0), _up_to(1))
 
 
 def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
@@ -169,14 +45,97 @@ def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIO
     return nodes.withColumn("bits", random_bits(seed, "start", *NODE)).select(*NODE, embedding.alias(EMBEDDING))
 
 
-def _pack_tile(edges: pa.Table, factors: pa.Table) -> pa.Table:
-    if not len(edges):
-        return _TILE_SCHEMA.empty_table()
+def fold_in_users(edges: DataFrame, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """One layer for just the users who lack a vector: ``user_id``, ``degree``, ``embedding``.
+
+    Only edges to items with a vector count, but an item's degree includes the users who have one.
+    """
+    items = of_kind(vectors, ITEM, vector=EMBEDDING)
+    item_degrees = edges.groupBy("item_id").agg(F.count("*").alias("item_degree"))
+    new_edges = lookup(edges, of_kind(vectors, USER), "user_id", "left_anti")
+    received = lookup(new_edges, materialize(items.join(item_degrees, "item_id")), "item_id")
+
+    sums = ", ".join(f"sum(factor * vector[{place}])" for place in range(dimensions))
+    by_user = (
+        received.withColumn("factor", inverse_root(F.col("item_degree")))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("degree"), F.expr(f"array({sums}) AS sums"))
+    )
+    embedding = F.transform("sums", lambda total: total * inverse_root(F.col("degree")))
+    return by_user.select("user_id", "degree", embedding.alias(EMBEDDING))
+
+
+def spread(graph: TiledGraph, vectors: VectorBlocks) -> VectorBlocks:
+    """One layer: every node with edges gets the weighted sum of its neighbours' vectors."""
+
+    def to_users(task: TileTask) -> list[dict]:
+        return [task.user_term(task.edges.to_users(task.sides().items))]
+
+    def to_items(task: TileTask) -> list[dict]:
+        return [task.item_term(task.edges.to_items(task.sides().users))]
+
+    grid = graph.grid
+    user_terms = graph.along_edges(to_users, vectors.of_kind(ITEM).to_tiles())
+    item_terms = graph.along_edges(to_items, vectors.of_kind(USER).to_tiles())
+    users = VectorBlocks.of_terms(grid, user_terms, user=grid.tiles_per_block(USER))
+    return users + VectorBlocks.of_terms(grid, item_terms, item=grid.tiles_per_block(ITEM))
+
+
+def layer_mean(graph: TiledGraph, initial: VectorBlocks, layers: int = LAYERS) -> VectorBlocks:
+    """The final vectors: the mean of layers 0 to ``layers``. ``initial`` should be saved."""
+    if layers and graph.grid.keeps_users_whole:
+        return _layer_mean_in_place(graph, initial, layers)
+    # The sum E + AE + AAE is formed as E + A(E + AE), so no layer has to be kept for later.
+    total = initial
+    for _ in range(layers):
+        total = initial + spread(graph, total)
+    return total.scaled(1 / (layers + 1))
+
+
+def first_item_sums(graph: TiledGraph, initial: VectorBlocks, layers: int) -> VectorBlocks:
+    """S(0) and S(1) of ``initial``, in a stage of their own."""
+    terms = graph.along_edges(lambda task: start_item_sums(task, task.sides(), layers), initial.to_first_tiles())
+    return VectorBlocks.of_terms(graph.grid, terms, item=graph.grid.tiles)
+
+
+def start_item_sums(task: TileTask, initial: Sides, layers: int) -> list[dict]:
+    """A tile's terms of S(0) and S(1), given its users and its share of the item vectors."""
+    sums = [initial.items]
+    if layers:
+        sums.append(initial.items.plus(task.edges.to_items(initial.users)))
+    return [task.item_term(each, role) for each, role in zip(sums, FIRST_SUMS)]
+
+
+def last_item_sums(graph: TiledGraph, sums: VectorBlocks, layers: int) -> VectorBlocks:
+    """Go from S(0) and S(1) to S(layers - 1) and S(layers)."""
+    for depth in reversed(range(layers, 1, -2)):
+        depths = {depth - 1, depth} if depth == layers else {1, depth - 1, depth}
+        terms = graph.along_edges(partial(_deeper_item_sums, depths=depths), sums.to_tiles())
+        sums = VectorBlocks.of_terms(graph.grid, terms, item=graph.grid.tiles)
+    return sums
+
+
+def finish_layer_mean(task: TileTask, users: Vectors, layers: int) -> Sides:
+    """The final vectors of a tile's ``users`` and of all items, once the last item sums have arrived."""
+    user_sums = users.plus(task.edges.to_users(task.sides(_up_to(layers - 1)).items))
+    return Sides(*(sums.times(1 / (layers + 1)) for sums in (user_sums, task.sides(_up_to(layers)).items)))
+
+
+def _deeper_item_sums(task: TileTask, depths: set[int]) -> list[dict]:
+    """A tile's terms of S(d) for each of the depths; the first tile contributes S(1)."""
+    base = task.sides(_up_to(1)).items if task.number == 0 else Vectors.empty()
+    terms = []
+    for depth in depths:
+        there_and_back = task.edges.to_items(task.edges.to_users(task.sides(_up_to(depth - 2)).items))
+        terms.append(task.item_term(base.plus(there_and_back), _up_to(depth)))
+    return terms
+
 
-    def factors_of(kind: str) -> Vectors:
-        nodes = factors.filter(np.array(factors["kind"]) == kind).sort_by("id")
-        return Vectors(nodes["id"].to_numpy(), nodes["factor"].to_numpy())
+def _layer_mean_in_place(graph: TiledGraph, initial: VectorBlocks, layers: int) -> VectorBlocks:
+    def finish_users(task: TileTask) -> list[dict]:
+        return [task.user_term(finish_layer_mean(task, task.sides().users, layers).users)]
 
-    row_counts = edges["row_count"].to_numpy() if "row_count" in edges.column_names else np.ones(len(edges))
-    tile = Tile.of_edges(*(edges[end].to_numpy() for end in PAIR), row_counts, *map(factors_of, KINDS))
-    return pa.Table.from_pylist([{"tile": edges["tile"][0].as_py(), **tile.as_row()}], _TILE_SCHEMA)
+    sums = last_item_sums(graph, first_item_sums(graph, initial, layers), layers)
+    users = graph.along_edges(finish_users, (initial.of_kind(USER) + sums).to_tiles())
+    items = sums.of_role(_up_to(layers)).as_role(EMBEDDING).scaled(1 / (layers + 1))
+    return VectorBlocks.of_terms(graph.grid, users, user=1) + items

@@ -1,8 +1,9 @@
 """Ranking items for users, and users for items, by the dot product of their vectors.
 
-Scores exist only inside the task of a tile, which passes on ``k`` rows per list. Lists that span
-several tiles are then merged with a window. ``seen`` is a table of distinct pairs, or the
-tiled graph of these on the same grid as the vectors.
+Scores exist only inside the task of a tile, which passes on ``k`` entries per list. Lists that span
+several tiles are then merged. ``pairs`` says what was seen in training and what was held out: a
+table of distinct pairs, or the tiled graph of these on the same grid as the vectors. Pairs with an
+end that has no vector do not count.
 """
 
 from collections.abc import Callable
@@ -10,171 +11,197 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelgraph.concurrency import run_concurrently
 from reelgraph.defaults import LIST_LENGTH, SEED
-from reelgraph.functions.matrices import Vectors, find, row_dots
-from reelgraph.functions.selection import Lists, Pairs, best, count_ahead, nearly_best
-from reelgraph.functions.tiles import Tile
+from reelgraph.functions.matrices import Sides, Vectors, row_dots
+from reelgraph.functions.pairs import Pairs, seen_and_held_out
+from reelgraph.functions.selection import Lists, best, count_ahead, nearly_best
 from reelgraph.functions.vectors import dot
 from reelgraph.operators.blocks import VectorBlocks, sum_terms
-from reelgraph.operators.graph import distinct_edges
-from reelgraph.operators.grid import Grid, merge_rounds
-from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, PAIR, USER, count_kinds
-from reelgraph.operators.propagation import TiledGraph
+from reelgraph.operators.grid import Grid, merge_levels
+from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, PAIR, USER
+from reelgraph.operators.tiled_graph import TiledGraph, TileTask
 from reelgraph.scratch import materialize
 
 COSINE_DECIMALS = 9
 DEFAULT_RECALL = 0.96
 
-Seen = DataFrame | TiledGraph
-
 _SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 _COUNTED = pa.schema(dict.fromkeys([*PAIR, "ahead", "candidates"], pa.int64()))
 
 
-def prepare(vectors: DataFrame, ratings: DataFrame) -> tuple[VectorBlocks, DataFrame]:
-    """Turn vector rows and ratings into the first two arguments of the ranking functions."""
-    spark = vectors.sparkSession
-    nodes, rows = run_concurrently(spark, lambda: count_kinds(vectors), ratings.count)
-    return VectorBlocks.pack(vectors, Grid.sized_for(spark, *nodes, rows)), distinct_edges(ratings)
+class ListMaker:
+    """Makes the rows of ``item_lists`` inside a tile, or their counterpart with items as the owners."""
+
+    def __init__(self, k: int, owner_kind: str = USER, choose: Callable[..., Lists] = best):
+        if k < 1:
+            raise ValueError("a list needs at least one place")
+        self.k, self._choose, self._flipped = k, partial(choose, k=k), owner_kind == ITEM
+        self.owner_kind, self.candidate_kind = KINDS[::-1] if self._flipped else KINDS
+        entry = {f"{self.candidate_kind}_id": pa.int64(), "score": pa.float64(), "seen": pa.bool_(), "hit": pa.bool_()}
+        counts = dict.fromkeys([f"{owner_kind}_id", "seen_count", "test_rows"], pa.int64())
+        self.schema = pa.schema(counts | {"entries": pa.list_(pa.struct(entry)), "tile": pa.int32()})
+
+    def in_graph_tile(self, task: TileTask, vectors: Sides) -> pa.Table:
+        return self.in_tile(task.number, vectors, task.edges.seen, task.edges.held_out)
+
+    def in_tile(self, tile: int, vectors: Sides, seen: Pairs, held_out: Pairs) -> pa.Table:
+        seen, held_out = (pairs.between(vectors.users.ids, vectors.items.ids) for pairs in (seen, held_out))
+        if self._flipped:
+            return self._rows(tile, vectors.items, vectors.users, seen.flipped(), held_out.flipped())
+        return self._rows(tile, vectors.users, vectors.items, seen, held_out)
+
+    def _rows(self, tile: int, owners: Vectors, candidates: Vectors, seen: Pairs, held_out: Pairs) -> pa.Table:
+        if owners.is_empty:
+            return self.schema.empty_table()
+        lists = Lists.without_entries(owners.ids) if candidates.is_empty else self._choose(owners, candidates, seen)
+        count, length = lists.candidates.shape
+
+        width, (rows, columns) = len(candidates.ids), held_out.places(owners.ids, candidates.ids)
+        listed_cells = np.arange(count)[:, None] * width + np.searchsorted(candidates.ids, lists.candidates)
+        hits = np.isin(listed_cells, rows * width + columns, assume_unique=True)
+        test_rows = np.bincount(rows, held_out.rows, count).astype(np.int64)
+        seen_count = np.bincount(np.searchsorted(owners.ids, seen.owners), minlength=count)
+
+        fields = [matrix.ravel() for matrix in (lists.candidates, lists.scores, lists.seen, hits)]
+        entries = pa.StructArray.from_arrays(fields, type=self.schema.field("entries").type.value_type)
+        by_owner = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * length, entries)
+        return pa.table([owners.ids, seen_count, test_rows, by_owner, np.full(count, tile)], schema=self.schema)
 
 
-def top_items(vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH) -> DataFrame:
-    """Every user's first ``k`` items: ``user_id``, ``rank``, ``item_id``, ``score``, ``seen``.
+def packed_for(vectors: DataFrame, ratings: DataFrame) -> VectorBlocks:
+    """Pack vector rows on a grid that also suits the pairs of ``ratings``."""
+    return VectorBlocks.pack(vectors, Grid.covering(vectors, ratings))
 
-    Unseen items come first, by descending score and then ascending id. Seen items only fill up a
-    list that would otherwise be short, and keep their true score.
+
+def item_lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
+    """One row per user: ``user_id``, ``seen_count``, ``test_rows``, and the first ``k`` items as ``entries``.
+
+    An entry has ``item_id``, ``score``, ``seen``, and ``hit`` if the pair was held out. Unseen items
+    come first, by descending score and then ascending id. Seen items only fill up a list that would
+    otherwise be short, and keep their true score.
     """
-    return _lists(vectors, seen, USER, partial(best, k=k), k)
+    return _lists(vectors, pairs, ListMaker(k))
+
 
+def top_items(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
+    """The entries of ``item_lists`` as rows: ``user_id``, ``rank``, ``item_id``, ``score``, ``seen``."""
+    return as_rows(item_lists(vectors, pairs, k))
 
-def top_users(vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH) -> DataFrame:
+
+def top_users(vectors: VectorBlocks, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Every item's best ``k`` users among those who have not seen it."""
-    return _lists(vectors, seen, ITEM, partial(best, k=k), k).where("NOT seen").drop("seen")
+    return _unseen_rows(_lists(vectors, pairs, ListMaker(k, ITEM)))
 
 
 def approximate_top_items(
-    vectors: VectorBlocks, seen: Seen, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL, seed: int = SEED
+    vectors: VectorBlocks, pairs: DataFrame, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL, seed: int = SEED
 ) -> DataFrame:
     """``k`` unseen items per user with true scores, of which about ``recall`` are among the best ``k``."""
-    lists = _lists(vectors, seen, USER, partial(nearly_best, k=k, recall=recall, seed=seed), k)
-    return lists.where("NOT seen").drop("seen")
+    return _unseen_rows(_lists(vectors, pairs, ListMaker(k, choose=partial(nearly_best, recall=recall, seed=seed))))
 
 
 def nearest_items(item_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` nearest other items by cosine. Zero vectors have no direction and are left out."""
-    unit = materialize(
-        item_vectors.withColumn("norm", F.sqrt(dot(EMBEDDING, EMBEDDING)))
-        .where("norm > 0")
-        .selectExpr("item_id", f"zip_with({EMBEDDING}, array_repeat(norm, size({EMBEDDING})), (x, n) -> x / n) AS unit")
-    )
+    direction = f"zip_with({EMBEDDING}, array_repeat(norm, size({EMBEDDING})), (x, n) -> x / n)"
+    measured = item_vectors.withColumn("norm", F.sqrt(dot(EMBEDDING, EMBEDDING))).where("norm > 0")
+    unit = materialize(measured.selectExpr("item_id", f"{direction} AS {EMBEDDING}"))
     # Every item also plays the part of a user who has seen only that item.
-    on_both_sides = unit.selectExpr(f"explode(array{KINDS}) AS kind", "item_id AS id", f"unit AS {EMBEDDING}")
+    on_both_sides = VectorBlocks.pack(unit.selectExpr(f"explode(array{KINDS}) AS kind", "item_id AS id", EMBEDDING))
     itself = unit.selectExpr("item_id AS user_id", "item_id")
-    lists = _lists(VectorBlocks.pack(on_both_sides), itself, USER, partial(best, k=k, decimals=COSINE_DECIMALS), k)
-    return lists.where("NOT seen").drop("seen").toDF("item_id", "rank", "similar_item_id", "cosine")
-
+    lists = _lists(on_both_sides, itself, ListMaker(k, choose=partial(best, decimals=COSINE_DECIMALS)))
+    return _unseen_rows(lists).toDF("item_id", "rank", "similar_item_id", "cosine")
 
-def pair_scores(vectors: VectorBlocks, pairs: DataFrame) -> DataFrame:
-    """Score distinct pairs; those with an end that has no vector are dropped."""
 
-    def score(users: Vectors, items: Vectors, wanted: pa.Table) -> list[np.ndarray]:
-        user_ids, item_ids = _ids(wanted)
-        (rows, has_user), (columns, has_item) = find(users.ids, user_ids), find(items.ids, item_ids)
-        rows, columns = rows[has_user & has_item], columns[has_user & has_item]
-        return [users.ids[rows], items.ids[columns], row_dots(users.values, rows, items.values, columns)]
+def as_rows(lists: DataFrame) -> DataFrame:
+    """Unfold ``entries`` into one row per ``rank``, beside the first column, which names the owner."""
+    owner = lists.columns[0]
+    entries = lists.selectExpr(owner, "posexplode(entries) AS (place, entry)")
+    return entries.selectExpr(owner, "place + 1 AS rank", "entry.*").drop("hit")
 
-    return _per_tile(vectors, vectors.grid.with_tile(pairs.select(PAIR)), score, _SCORED).drop("tile")
 
-
-def full_ranks(vectors: VectorBlocks, seen: DataFrame, unseen_pairs: DataFrame) -> DataFrame:
-    """Each pair's ``rank`` among all its user's unseen items, and the number of these ``candidates``.
+def full_ranks(vectors: VectorBlocks, pairs: DataFrame) -> DataFrame:
+    """The ``rank`` of each pair without train rows among its user's unseen items, the ``candidates``.
 
     No ranking is built: every tile of the user counts the items that beat the pair's score.
     """
-
-    def count(users: Vectors, items: Vectors, pairs: pa.Table) -> list[np.ndarray]:
-        was_seen = _ids(pairs.filter(pairs["score"].is_null()))
-        probes = pairs.drop_null().sort_by("user_id")
-        ids = _ids(probes)
-        return [*ids, *count_ahead(users, items, was_seen, ids, probes["score"].to_numpy())]
-
     grid = vectors.grid
-    first_tile = f"{grid.bucket_sql(USER, 'user_id')} * {grid.item_blocks}"
-    user_tiles = f"explode(sequence({first_tile}, {first_tile} + {grid.item_blocks - 1})) AS tile"
-    probes = pair_scores(vectors, unseen_pairs).selectExpr("*", user_tiles)
-    pairs = probes.unionByName(grid.with_tile(seen.select(PAIR)), allowMissingColumns=True)
-    counts = _per_tile(vectors, pairs, count, _COUNTED)
+    tiled = grid.with_tile(pairs.select(*PAIR, "row_count"))
+    if grid.keeps_users_whole:
+        counts = _per_tile(vectors, tiled, _count_rivals, _COUNTED)
+        return counts.selectExpr(*PAIR, "ahead + 1 AS rank", "candidates")
+
+    # The pair's own tile works out the score, which then visits all tiles of the user.
+    scored = _per_tile(vectors, tiled.where("row_count = 0"), _score_pairs, _SCORED)
+    probes = scored.selectExpr("*", "0L AS row_count", f"{grid.block_sql(USER, 'user_id')} AS block")
+    visiting = grid.to_tiles(probes, USER).drop("block")
+    tiled = visiting.unionByName(tiled.where("row_count > 0"), allowMissingColumns=True)
+    counts = _per_tile(vectors, tiled, _count_rivals, _COUNTED)
     return counts.groupBy(PAIR).agg(F.expr("sum(ahead) + 1 AS rank"), F.expr("sum(candidates) AS candidates"))
 
 
-def as_arrays(lists: DataFrame, **arrays: str) -> DataFrame:
-    """Fold lists into one row per user, with an array ``name=column`` in rank order for each argument."""
-    entries = F.sort_array(F.collect_list(F.struct("rank", *arrays.values()))).alias("entries")
-    by_user = lists.groupBy("user_id").agg(entries)
-    return by_user.selectExpr("user_id", *(f"entries.{column} AS {name}" for name, column in arrays.items()))
+def _unseen_rows(lists: DataFrame) -> DataFrame:
+    return as_rows(lists).where("NOT seen").drop("seen")
 
 
-def merge_lists(entries: DataFrame, owner: str, order: list[Column], k: int, source: str, sources: int) -> DataFrame:
-    """Merge each owner's partial lists, told apart by ``source``, into one with a fresh ``rank``.
+def _lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, maker: ListMaker) -> DataFrame:
+    def in_tile(tile: int, sides: Sides, rows: pa.Table) -> pa.Table:
+        return maker.in_tile(tile, sides, *seen_and_held_out(rows))
 
-    With many sources the merge takes several rounds, so no window holds more than a few lists.
-    """
-    for groups in merge_rounds(sources):
-        lists = Window.partitionBy(owner, F.pmod(F.xxhash64(source), F.lit(groups))).orderBy(order)
-        entries = entries.withColumn("rank", F.row_number().over(lists)).where(f"rank <= {k}")
-    return entries.drop(source)
+    if isinstance(pairs, TiledGraph):
+        lists = pairs.per_tile(lambda task: maker.in_graph_tile(task, task.sides()), maker.schema, vectors.to_tiles())
+    else:
+        lists = _per_tile(vectors, vectors.grid.with_tile(pairs), in_tile, maker.schema)
+    for groups in merge_levels(vectors.grid.blocks(maker.candidate_kind)):
+        lists = _merged(lists, maker, groups)
+    return lists.drop("tile")
+
+
+def _merged(lists: DataFrame, maker: ListMaker, groups: int) -> DataFrame:
+    """Merge each owner's partial lists into at most ``groups``, so that no group gathers very many."""
+    one, other = (f"struct({e}.seen, -{e}.score, {e}.{maker.candidate_kind}_id)" for e in ("a", "b"))
+    in_order = f"array_sort(flatten(collect_list(entries)), (a, b) -> if({one} < {other}, -1, 1))"
+    return lists.groupBy(f"{maker.owner_kind}_id", F.expr(f"pmod(xxhash64(tile), {groups}) AS tile")).agg(
+        F.expr("sum(seen_count) AS seen_count"),
+        F.expr("sum(test_rows) AS test_rows"),
+        F.expr(f"slice({in_order}, 1, {maker.k}) AS entries"),
+    )
 
 
-def _lists(
-    vectors: VectorBlocks, seen: Seen, owner_kind: str, choose: Callable[[Vectors, Vectors, Pairs], Lists], k: int
+def _per_tile(
+    vectors: VectorBlocks, pairs: DataFrame, work: Callable[[int, Sides, pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
-    if k < 1:
-        raise ValueError("a list needs at least one place")
-    other_kind = ITEM if owner_kind == USER else USER
-    owner, other = f"{owner_kind}_id", f"{other_kind}_id"
-    schema = pa.schema(
-        {owner: pa.int64(), "rank": pa.int32(), other: pa.int64(), "score": pa.float64(), "seen": pa.bool_()}
-    )
+    """Call ``work(tile, vectors, pairs)`` in one task per tile, for pairs that are still rows."""
+    grid = vectors.grid
 
-    def rank(users: Vectors, items: Vectors, pairs: pa.Table) -> Lists:
-        user_ids, item_ids = _ids(pairs)
-        if owner_kind == USER:
-            return choose(users, items, Pairs(user_ids, item_ids))
-        return choose(items, users, Pairs(item_ids, user_ids))
+    def on_tile(key: tuple[pa.Scalar, ...], rows: pa.Table, terms: pa.Table) -> pa.Table:
+        tile, sums = key[0].as_py(), sum_terms(terms.to_pylist())
+        return work(tile, Sides(*(sums[block][EMBEDDING] for block in grid.blocks_of(tile))), rows)
 
-    if isinstance(seen, TiledGraph):
-        tiled = seen.tiles.select("tile", "user_ids", "item_ids", "sizes", "items")
-    else:
-        tiled = vectors.grid.with_tile(seen.select(PAIR))
-    entries = _per_tile(vectors, tiled, rank, schema)
-    order = [F.asc("seen"), F.desc("score"), F.asc(other)]
-    return merge_lists(entries, owner, order, k, "tile", vectors.grid.blocks(other_kind))
+    meeting = grid.by_tile(pairs).cogroup(grid.by_tile(vectors.to_tiles()))
+    return meeting.applyInArrow(on_tile, from_arrow_schema(schema))
 
 
-def _per_tile(vectors: VectorBlocks, pairs: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
-    """Call ``work(users, items, pairs)`` on each tile with both blocks; it returns ``schema``'s columns."""
-    grid, schema = vectors.grid, schema.append(pa.field("tile", pa.int32()))
+def _score_pairs(_: int, vectors: Sides, rows: pa.Table) -> pa.Table:
+    users, items = vectors
+    pairs = _as_pairs(rows).between(users.ids, items.ids)
+    user_places, item_places = pairs.places(users.ids, items.ids)
+    scores = row_dots(users.values, user_places, items.values, item_places)
+    return pa.table([pairs.owners, pairs.candidates, scores], schema=_SCORED)
 
-    def on_tile(key: tuple[pa.Scalar, ...], tile_pairs: pa.Table, terms: pa.Table) -> pa.Table:
-        sums = sum_terms(terms.to_pylist())
-        users, items = (sums[EMBEDDING, block] for block in grid.blocks_of(key[0].as_py()))
-        if users.is_empty or items.is_empty:
-            return schema.empty_table()
-        columns = work(users, items, tile_pairs)
-        return pa.table([*columns, pa.repeat(key[0], len(columns[0]))], schema=schema)
 
-    meeting = grid.by_tile(pairs).cogroup(grid.by_tile(vectors.to_tiles()))
-    return meeting.applyInArrow(on_tile, from_arrow_schema(schema))
+def _count_rivals(tile: int, vectors: Sides, rows: pa.Table) -> pa.Table:
+    if vectors.users.is_empty or vectors.items.is_empty:
+        return _COUNTED.empty_table()
+    was_seen = rows["row_count"].to_numpy() > 0
+    probes = rows.filter(~was_seen)
+    probes = (probes if "score" in rows.column_names else _score_pairs(tile, vectors, probes)).sort_by("user_id")
+    counts = count_ahead(*vectors, _as_pairs(rows.filter(was_seen)), _as_pairs(probes), probes["score"].to_numpy())
+    return pa.table([probes["user_id"], probes["item_id"], *counts], schema=_COUNTED)
 
 
-def _ids(pairs: pa.Table) -> Pairs:
-    """The user and item ids of a tile's pairs, which come as rows or as one packed row."""
-    if "user_id" in pairs.column_names:
-        return Pairs(*(pairs[end].to_numpy() for end in PAIR))
-    tile = Tile.of_row(pairs.to_pylist()[0] if len(pairs) else {})
-    return Pairs(tile.user_ids[tile.users], tile.item_ids[tile.items])
+def _as_pairs(rows: pa.Table) -> Pairs:
+    return seen_and_held_out(rows.select(PAIR))[0]

@@ -33,6 +33,12 @@ def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where(f"side != '{TEST}'").drop("side"), split.where(f"side = '{TEST}'").drop("side")
 
 
+def as_split(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
+    """The reverse of ``sides``: stack train and test rows, if any, under a ``side`` column."""
+    split = train.withColumn("side", F.lit(TRAIN))
+    return split if test is None else split.unionByName(test.withColumn("side", F.lit(TEST)))
+
+
 def with_fold(ratings: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``, which cuts the rows by ``line_no`` into equal stretches numbered from 1.
 
@@ -80,8 +86,3 @@ def with_cold_status(test: DataFrame, train: DataFrame) -> DataFrame:
         marked = lookup(marked, known, f"{kind}_id", "left")
     status = "CASE WHEN _user AND _item THEN 'kept' WHEN _item THEN 'cold_user' WHEN _user THEN 'cold_item' "
     return marked.select(*test.columns, F.expr(status + "ELSE 'cold_both' END").alias("status"))
-
-
-def without_cold(test: DataFrame, train: DataFrame) -> DataFrame:
-    """Keep the test rows whose user and item both occur in train; no model can score the others."""
-    return with_cold_status(test, train).where("status = 'kept'").drop("status")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelgraph.operators.graph import degrees, with_degrees
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import ITEM, NODE, USER, as_nodes, of_kind
-from reelgraph.scratch import Scratch, materialize, reusable
+from reelgraph.scratch import RollingScratch, materialize, reusable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,15 +62,12 @@ class _Iteration:
     """A table that is rewritten pass by pass, with a count of its rows that call for another pass."""
 
     def __init__(self, start: DataFrame, is_pending: str):
-        self._spark, self._is_pending = start.sparkSession, F.expr(is_pending)
-        self._scratch = Scratch(self._spark)
-        self.table, self.pending = self._scratch.counted_table(start, self._is_pending)
+        self._scratch, self._is_pending = RollingScratch(start.sparkSession), F.expr(is_pending)
+        self.table, self.pending = self._scratch.current.counted_table(start, self._is_pending)
 
     def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
-        previous, self._scratch = self._scratch, Scratch(self._spark)
-        with Scratch(self._spark):
-            self.table, self.pending = self._scratch.counted_table(step(self.table), self._is_pending)
-        previous.clear()
+        with self._scratch.next_pass() as tables:
+            self.table, self.pending = tables.counted_table(step(self.table), self._is_pending)
 
 
 def _contract_to_stars(links: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgraph.concurrency import run_concurrently
 from reelgraph.operators.blocks import VectorBlocks
+from reelgraph.operators.graph import distinct_edges
+from reelgraph.operators.grid import Grid
 from reelgraph.operators.nodes import EMBEDDING, NODE
-from reelgraph.operators.propagation import TiledGraph, graph_under
+from reelgraph.operators.propagation import layer_mean
+from reelgraph.operators.tiled_graph import TiledGraph
 from reelgraph.scratch import Scratch, output_folder
 from reelgraph.sources.tables import read_stored_vectors, read_table, report_table
 from reelgraph.training.adam import AdamState
 from reelgraph.training.batches import Batches
-from reelgraph.training.learner import Learner, StateFolder, train_on_logged
+from reelgraph.training.in_place import learner_for
 from reelgraph.training.loss import loss_and_gradient, step_losses, triple_scores
+from reelgraph.training.resuming import StateFolder, train_on_logged
 from reelgraph.training.settings import TrainingSettings
 
 
@@ -23,21 +28,21 @@ def score_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forward pass, and report each logged batch's ranking loss, penalty and total."""
     graph, stored, batches = _model_and_log(spark, data_dir)
-    return step_losses(batches, stored, graph.layer_mean(stored))
+    return step_losses(batches, stored, layer_mean(graph, stored))
 
 
 def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differentiate the loss of all logged triples by every stored vector, through all layers."""
     graph, stored, batches = _model_and_log(spark, data_dir)
-    _, gradient = loss_and_gradient(graph, batches, stored, graph.layer_mean(stored))
+    _, gradient = loss_and_gradient(graph, batches, stored, layer_mean(graph, stored))
     return (stored.scaled(0) + gradient).unpack().withColumnRenamed(EMBEDDING, "gradient")
 
 
 def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the first logged batch, and return the new weights with the optimiser's two moments."""
     graph, stored, batches = _model_and_log(spark, data_dir)
-    learner = Learner(graph, AdamState(stored), TrainingSettings())
-    for step_no in batches.step_numbers()[:1]:
+    learner = learner_for(batches, graph, AdamState(stored), TrainingSettings())
+    for step_no in batches.step_numbers[:1]:
         learner.step(batches.step(step_no))
     return learner.state.rows()
 
@@ -47,11 +52,11 @@ def replay_training_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     curve = []
     with Scratch(spark):
         graph, stored, batches = _model_and_log(spark, data_dir)
-        learner = Learner(graph, AdamState(stored), TrainingSettings())
-        for step_no in batches.step_numbers():
+        learner = learner_for(batches, graph, AdamState(stored), TrainingSettings())
+        for step_no in batches.step_numbers:
             before = learner.step(batches.step(step_no))
-            after = learner.losses(batches.step(step_no)).first()
-            curve.append((step_no, before.triples, before.total, after.loss))
+            after = learner.forward(batches.step(step_no)).loss
+            curve.append((step_no, before.triples, before.total, after.total))
     return report_table(spark, curve, "step_no int, triples bigint, loss_before double, loss_after double")
 
 
@@ -69,6 +74,12 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _model_and_log(spark: SparkSession, data_dir: str) -> tuple[TiledGraph, VectorBlocks, Batches]:
-    vectors = read_stored_vectors(spark, data_dir)
-    graph, stored = graph_under(vectors, read_table(spark, data_dir, "ratings"))
-    return graph, stored, Batches.of_logged(read_table(spark, data_dir, "train_triples"), vectors, graph.grid)
+    """Bring the rating graph, the stored vectors and the logged triples onto one grid."""
+    vectors, ratings = read_stored_vectors(spark, data_dir), read_table(spark, data_dir, "ratings")
+    grid = Grid.covering(vectors, ratings)
+    return run_concurrently(
+        spark,
+        lambda: TiledGraph.of_pairs(distinct_edges(ratings), grid, vectors),
+        lambda: VectorBlocks.pack(vectors, grid).saved(),
+        lambda: Batches.of_logged(read_table(spark, data_dir, "train_triples"), vectors, grid),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,10 +62,16 @@ class Scratch:
         frame.write.options(**storage.UNMARKED, **options).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
-    def measured_table(self, frame: DataFrame, *metrics: Column, **options: str) -> tuple[DataFrame, dict]:
-        """Like ``table``, and evaluate the aggregates ``metrics`` in the same pass."""
+    def measured_table(
+        self, frame: DataFrame, *metrics: Column, keep: Callable[[DataFrame], DataFrame] | None = None, **options: str
+    ) -> tuple[DataFrame, dict]:
+        """Like ``table``, and evaluate the aggregates ``metrics`` in the same pass.
+
+        ``keep`` may drop rows or columns after they have been measured.
+        """
         observation = Observation()
-        return self.table(frame.observe(observation, *metrics), **options), observation.get
+        measured = frame.observe(observation, *metrics)
+        return self.table(keep(measured) if keep else measured, **options), observation.get
 
     def counted_table(self, frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """Like ``table``, and count all rows, or those that meet ``where``, in the same pass."""
@@ -96,9 +102,31 @@ class Scratch:
         self.clear()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result."""
-    return Scratch(frame.sparkSession).table(frame)
+class RollingScratch:
+    """The intermediate tables of a loop in which each pass reads only those of the pass before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._lent = spark, False
+        self.current = Scratch(spark)
+
+    @contextmanager
+    def next_pass(self) -> Iterator[Scratch]:
+        """Take in the tables made inside the block, and then remove those of the previous pass."""
+        with Scratch(self._spark).collecting() as following:
+            yield following
+        if not self._lent:
+            self.current.clear()
+        self.current, self._lent = following, False
+
+    def lend(self) -> Scratch:
+        """Keep the current tables beyond the next pass; the borrower clears them."""
+        self._lent = True
+        return self.current
+
+
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result; ``options`` go to the Parquet writer."""
+    return Scratch(frame.sparkSession).table(frame, **options)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:

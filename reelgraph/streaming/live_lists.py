@@ -1,14 +1,12 @@
 """Suggestions that follow what a user has just rated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.operators.blocks import VectorBlocks
 from reelgraph.operators.graph import distinct_edges
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING, ITEM, USER, as_nodes, of_kind
-from reelgraph.operators.ranking import top_items
+from reelgraph.operators.ranking import as_rows, item_lists, packed_for
 from reelgraph.scratch import reusable
 from reelgraph.sources.stores import FolderTable, KeyedTable
 from reelgraph.streaming.runner import ARCHIVE_BATCH
@@ -21,7 +19,7 @@ class LiveLists:
     """
 
     def __init__(self, spark: SparkSession, folder: str, vectors: DataFrame, k: int = LIST_LENGTH):
-        list_schema = "user_id bigint, entries array<struct<rank: int, item_id: bigint, score: double>>"
+        list_schema = "user_id bigint, entries array<struct<item_id: bigint, score: double>>"
         self._lists = KeyedTable(spark, f"{folder}/lists", list_schema, ["user_id"])
         self._seen = FolderTable(spark, f"{folder}/seen", "user_id bigint, item_id bigint")
         self._users, self._items = (of_kind(vectors, kind, embedding=EMBEDDING) for kind in (USER, ITEM))
@@ -36,10 +34,11 @@ class LiveLists:
         self._seen.append(distinct_edges(events), batch_id)
         active = reusable(self._seen.read([batch_id]).select("user_id").distinct())
         vectors = as_nodes(reusable(self._users.join(active, "user_id", "left_semi")), self._items)
-        seen = distinct_edges(lookup(self._seen.read(), active, "user_id", "left_semi"))
-        entries = F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS entries")
-        self._lists.upsert(top_items(VectorBlocks.pack(vectors), seen, self._k).groupBy("user_id").agg(entries), batch_id)
+        seen = reusable(distinct_edges(lookup(self._seen.read(), active, "user_id", "left_semi")))
+        lists = item_lists(packed_for(vectors, seen), seen, self._k)
+        entries = "transform(entries, entry -> struct(entry.item_id, entry.score)) AS entries"
+        self._lists.upsert(lists.selectExpr("user_id", entries), batch_id)
 
     def read(self) -> DataFrame:
         """One row per user and rank: ``user_id``, ``rank``, ``item_id``, ``score``."""
-        return self._lists.read().selectExpr("user_id", "inline(entries)")
+        return as_rows(self._lists.read())

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from reelgraph.operators.propagation import graph_under
+from reelgraph.operators.propagation import layer_mean
+from reelgraph.operators.tiled_graph import graph_under
 from reelgraph.plans.logged_training import loss_gradient, replay_training_steps, resume_training
 from reelgraph.sources.tables import read_stored_vectors, read_table
 from tests import brute_force, tiny_data
@@ -34,7 +35,7 @@ def test_the_layer_mean_at_any_depth(spark, tiny_dir, block_nodes, layers):
     with shrunken_limits(spark, block_nodes, tile_pairs=80):
         graph, stored = graph_under(read_stored_vectors(spark, tiny_dir), read_table(spark, tiny_dir, "ratings"))
         assert graph.grid.keeps_users_whole == (block_nodes == 30)
-        final = by_node(graph.layer_mean(stored, layers).unpack(), "embedding")
+        final = by_node(layer_mean(graph, stored, layers).unpack(), "embedding")
     model = DenseModel(STORED, PAIRS, layers)
     np.testing.assert_allclose(model.matrix(final), model.mean @ model.matrix(STORED), atol=1e-12)
 

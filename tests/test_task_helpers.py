@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelgraph.functions.matrices import Vectors
-from reelgraph.functions.selection import Pairs, best, count_ahead, nearly_best
+from reelgraph.functions.pairs import Pairs
+from reelgraph.functions.selection import Lists, best, count_ahead, nearly_best
 from reelgraph.functions.tiles import Tile
 from tests.support import assert_within_chance
 
@@ -23,14 +24,18 @@ def coarse_vectors(count: int, seed: int) -> Vectors:
 
 
 def as_pairs(edges) -> Pairs:
-    return Pairs(*np.array(sorted(edges), np.int64).reshape(-1, 2).T)
+    """Takes pairs, or a mapping from pairs to their row counts."""
+    counted = sorted((*pair, rows) for pair, rows in Counter(edges).items())
+    return Pairs(*np.array(counted, np.int64).reshape(-1, 3).T)
 
 
 def tile_of(row_counts: dict[tuple[int, int], int]) -> Tile:
-    factors = Vectors(np.arange(31), np.arange(31) + 1.0)
-    users, items = np.array(list(row_counts), np.int64).reshape(-1, 2).T
-    tile = Tile.of_edges(users, items, np.array(list(row_counts.values())), factors, factors)
-    return Tile.of_row(tile.as_row())
+    shuffled = as_pairs(row_counts).where(np.random.default_rng(0).permutation(len(row_counts)))
+    return Tile.of_row(Tile.of_pairs(shuffled, held_out=as_pairs([])).as_row())
+
+
+def entries(lists: Lists) -> list[tuple]:
+    return [(owner, rank, *entry) for owner, *row in zip(*lists) for rank, entry in enumerate(zip(*row), 1)]
 
 
 @examples
@@ -38,10 +43,11 @@ def tile_of(row_counts: dict[tuple[int, int], int]) -> Tile:
 def test_a_tile_multiplies_like_a_dense_matrix(edges, seed):
     dense = np.zeros((8, 31))
     for user, item in edges:
-        dense[user, item] = (user + 1) * (item + 1)
+        dense[user, item] = 1
+    dense /= np.sqrt(np.outer(dense.sum(axis=1) + 1e-9, dense.sum(axis=0) + 1e-9))
     tile, users, items = tile_of(dict.fromkeys(edges, 1)), coarse_vectors(8, seed), coarse_vectors(31, seed)
-    assert np.array_equal(tile.to_users(items).at(users.ids), dense @ items.values)
-    assert np.array_equal(tile.to_items(users).at(items.ids), dense.T @ users.values)
+    np.testing.assert_allclose(tile.to_users(items).at(users.ids), dense @ items.values, rtol=0, atol=1e-14)
+    np.testing.assert_allclose(tile.to_items(users).at(items.ids), dense.T @ users.values, rtol=0, atol=1e-14)
 
 
 @examples
@@ -61,7 +67,8 @@ def test_a_tile_draws_with_the_stated_chances():
     tile = tile_of(row_counts | {(2, item): 1 for item in catalogue})
     users, liked, other = tile.draw_triples(np.array(catalogue), 12_000, np.random.default_rng(3))
     assert_within_chance(Counter(zip(users, liked)), {pair: 3000 * n for pair, n in row_counts.items() if n})
-    assert_within_chance(Counter(zip(users, other)), {(0, 4): 4000, (0, 5): 4000, (0, 7): 4000, (1, 1): 6000, (1, 9): 6000})
+    unrated = {(0, 4): 4000, (0, 5): 4000, (0, 7): 4000, (1, 1): 6000, (1, 9): 6000}
+    assert_within_chance(Counter(zip(users, other)), unrated)
 
 
 @examples
@@ -72,7 +79,20 @@ def test_the_best_equal_a_full_sort(seen, k, seed):
     for user, scores in enumerate(users.values @ items.values.T):
         order = sorted(((user, item) in seen, -score, item) for item, score in enumerate(scores))
         expected += [(user, rank, item, -score, was) for rank, (was, score, item) in enumerate(order[:k], 1)]
-    assert list(zip(*best(users, items, as_pairs(seen), k))) == expected
+    assert entries(best(users, items, as_pairs(seen), k)) == expected
+
+
+@pytest.mark.parametrize("size", [1e-60, 1.0, 1e60])
+def test_scores_that_only_doubles_tell_apart_are_ranked_rightly(size):
+    random = np.random.default_rng(4)
+    users = Vectors(np.arange(20), size * random.normal(size=(20, 64)))
+    items = Vectors(np.arange(500), size * (random.normal(size=64) + 1e-9 * random.normal(size=(500, 64))))
+    order = np.argsort(-users.values @ items.values.T, axis=1)
+    lists = best(users, items, as_pairs([]), 10)
+    assert np.array_equal(lists.candidates, order[:, :10])
+
+    tenth = as_pairs(zip(users.ids, order[:, 9]))
+    assert set(count_ahead(users, items, as_pairs([]), tenth, lists.scores[:, 9])[0]) == {9}
 
 
 @examples
@@ -81,7 +101,7 @@ def test_counted_rivals_equal_a_full_sort(seen, wanted, seed):
     users, items, probes = coarse_vectors(8, seed), coarse_vectors(31, seed + 1), as_pairs(wanted - seen)
     scores = users.values @ items.values.T
     ahead, unseen = count_ahead(users, items, as_pairs(seen), probes, scores[probes.owners, probes.candidates])
-    for user, item, rivals, candidates in zip(*probes, ahead, unseen):
+    for user, item, rivals, candidates in zip(probes.owners, probes.candidates, ahead, unseen):
         order = [each for _, each in sorted(zip(-scores[user], range(31))) if (user, each) not in seen]
         assert (rivals, candidates) == (order.index(item), len(order))
 
@@ -94,5 +114,5 @@ def test_shortlists_find_nearly_the_best(tastes):
     items = Vectors(np.arange(800), random.normal(size=(800, 16)))
     seen = as_pairs({(0, item) for item in range(797)} | {(user, user % 800) for user in range(2000)})
     exact, found = best(users, items, seen, 10), nearly_best(users, items, seen, 10, recall=0.96, seed=1)
-    assert Counter(found.owners[~found.seen]) == Counter(exact.owners[~exact.seen])
-    assert len(set(zip(found.owners, found.candidates)) & set(zip(exact.owners, exact.candidates))) > 0.92 * 20_000
+    assert np.array_equal(found.owners, exact.owners) and np.array_equal(found.seen, exact.seen)
+    assert sum(len(set(one) & set(other)) for one, other in zip(found.candidates, exact.candidates)) > 0.92 * 20_000
