@@ -23,8 +23,8 @@ from reelgraph.sources.stores import DatabaseStore, FolderStore, Store
 from reelgraph.sources.tables import write_table
 from reelgraph.sources.text_files import read_lines
 from reelgraph.sources.topics import FolderTopic, KafkaTopic, publish_lines
-from reelgraph.streaming import runner
 from reelgraph.streaming.ingest import RatingIngest, ingested_split
+from reelgraph.streaming.runner import Feed
 from reelgraph.training.settings import TrainingSettings
 
 _KAFKA, _DATABASE = "kafka://", "jdbc:"
@@ -57,8 +57,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     side = splits.pair_hash_side() if args.split == "pair" else splits.random_side("message_id", args.seed)
     dictionary = StoredDictionary(spark, f"{args.checkpoint}/dictionary") if args.index_scope == "stream" else None
     job = RatingIngest(_store(spark, args.destination, args), side, dictionary)
-    messages = _topic(spark, args.source, args).stream()
-    runner.start(messages, job, f"{args.checkpoint}/progress", args.every).awaitTermination()
+    _feed(spark, args).run(job, args.checkpoint)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,10 +107,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job on a folder of input tables."""
     job = all_jobs()[args.job]
-    if args.output is None:
-        return job(spark, args.data)
-    destination = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    return write_table(job(spark, args.data, **destination), f"{args.output}/result")
+    accepted = inspect.signature(job).parameters
+    arguments = {"output": args.output} if "output" in accepted else {}
+    if args.source:
+        if "feed" not in accepted:
+            raise SystemExit(f"{args.job} does not follow a topic")
+        arguments["feed"] = _feed(spark, args)
+    result = job(spark, args.data, **arguments)
+    return write_table(result, f"{args.output}/result") if args.output else result
 
 
 def _parser() -> ArgumentParser:
@@ -131,11 +134,10 @@ def _parser() -> ArgumentParser:
 
     add(publish, _connection_options, input=_FILES_HELP, destination=_TOPIC_HELP)
 
-    options = add(ingest, _connection_options, source=_TOPIC_HELP, destination=_STORE_HELP, checkpoint="a folder")
+    options = add(ingest, _feed_options, source=_TOPIC_HELP, destination=_STORE_HELP, checkpoint="a folder")
     options.add_argument("--split", choices=["random", "pair"], default="random", help="80/20 by message or by pair")
     options.add_argument("--index-scope", choices=["stream", "batch"], default="stream", help="where an index holds")
     options.add_argument("--seed", type=int, default=defaults.SEED)
-    options.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
 
     add(train, _input_options, _training_options, output="a folder for the model and its history")
 
@@ -157,7 +159,8 @@ def _parser() -> ArgumentParser:
         options.add_argument(f"--{name}", metavar="FILES", help=layout)
     options.add_argument("--encoding", default="UTF-8", help="of the film files")
 
-    options = add(run, data="the folder of input tables")
+    options = add(run, _feed_options, data="the folder of input tables")
+    options.add_argument("--source", help=f"a topic for a streaming job to follow: {_TOPIC_HELP}")
     options.add_argument("job", choices=all_jobs(), metavar="JOB")
     options.add_argument("--output", help="a folder for the job's tables and its result")
     purposes = (f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items())
@@ -171,6 +174,11 @@ def _connection_options(options: ArgumentParser) -> None:
         options.add_argument(f"--{name}-options", type=_json_file, default={}, metavar="FILE", help=meaning)
 
 
+def _feed_options(options: ArgumentParser) -> None:
+    options.add_argument("--every", metavar="INTERVAL", help="keep following the topic, such as every '1 minute'")
+    _connection_options(options)
+
+
 def _input_options(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=f"the destination of an ingest: {_STORE_HELP}")
@@ -209,6 +217,10 @@ def _topic(spark: SparkSession, location: str, args: Namespace) -> FolderTopic |
     return KafkaTopic(spark, servers, name, args.topic_options)
 
 
+def _feed(spark: SparkSession, args: Namespace) -> Feed:
+    return Feed(_topic(spark, args.source, args).stream(), args.every)
+
+
 def _store(spark: SparkSession, location: str, args: Namespace) -> Store:
     if location.startswith(_DATABASE):
         return DatabaseStore(spark, location, args.database_options)

@@ -92,9 +92,9 @@ def weighted_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray,
     return sums
 
 
-def from_lists(column: pa.ChunkedArray) -> np.ndarray:
+def from_lists(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View an Arrow column of equally long lists as a matrix of doubles."""
-    lists = column.combine_chunks()
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     if lists.null_count or len(lists.value_lengths().unique()) > 1:
         raise ValueError("vectors must not be null and must all have the same length")
     numbers = lists.flatten().to_numpy(zero_copy_only=False)

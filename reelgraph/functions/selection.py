@@ -18,7 +18,8 @@ from reelgraph.functions.pairs import Pairs
 # Scores are computed in slabs of about this many, so a tile's score matrix never exists whole.
 SLAB_SCORES = 1_000_000
 
-_MAX_TASTES = 256
+# More tastes give shorter shortlists, but cost more to find than they save.
+_MAX_TASTES = 16
 _CLUSTERING_PASSES = 3
 _CALIBRATION_OWNERS = 128
 _OPTIMISM = 3.0

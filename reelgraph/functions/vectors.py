@@ -4,14 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def total(values: Column) -> Column:
-    """Sum of an array's elements; 0 for an empty array."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """Dot product of two vectors of one length, in doubles even if they hold floats."""
-    return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+def norm(vector: Column | str) -> Column:
+    """A vector's length, in doubles even if it holds floats."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x))
 
 
 def softplus(x: Column) -> Column:

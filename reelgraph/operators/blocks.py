@@ -37,7 +37,6 @@ TERM_SCHEMA = pa.schema(
 # Parquet options for packed rows: a row group per large row, so that filters skip whole rows.
 PACKED = {
     "compression": "none",
-    "parquet.enable.dictionary": "false",
     "parquet.block.size": "65536",
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
@@ -98,13 +97,15 @@ class VectorBlocks:
             packed = {role: Vectors(ids[order], from_lists(rows[role])[order]) for role in roles}
             return term_table(term(block, each, role=role) for role, each in packed.items())
 
-        def side(kind: str) -> VectorBlocks:
-            block = f"{grid.block_sql(kind, 'id')} AS block"
-            rows = vectors.where(f"kind = '{kind}'").selectExpr(block, "bigint(id) AS id", *roles)
-            terms = dealt(rows, "block", grid.blocks(kind)).applyInArrow(pack_block, from_arrow_schema(TERM_SCHEMA))
-            return cls.of_terms(grid, terms, **{kind: 1})
+        def pack_kinds(*kinds: str) -> VectorBlocks:
+            block = f"if(kind = '{USER}', {grid.block_sql(USER, 'id')}, {grid.block_sql(ITEM, 'id')}) AS block"
+            rows = vectors.where(F.col("kind").isin(*kinds)).selectExpr(block, "bigint(id) AS id", *roles)
+            blocks = dealt(rows, "block", sum(map(grid.blocks, kinds)))
+            terms = blocks.applyInArrow(pack_block, from_arrow_schema(TERM_SCHEMA))
+            return cls.of_terms(grid, terms, **dict.fromkeys(kinds, 1))
 
-        return side(USER) + side(ITEM)
+        # On a wide grid the two kinds reach the tiles by separate routes, so they are packed apart.
+        return pack_kinds(USER, ITEM) if grid.is_narrow else pack_kinds(USER) + pack_kinds(ITEM)
 
     def __add__(self, other: VectorBlocks) -> VectorBlocks:
         return self._with(self.summands + other.summands)

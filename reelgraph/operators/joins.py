@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelgraph.scratch import is_small, materialize, reusable
 
+# A key counts as hot once it holds a quarter of a partition's fair share of the rows.
+_SHARES_PER_PARTITION = 4
+
 
 def partition_count(spark: SparkSession) -> int:
     """Return the number of partitions that the session is sized for."""
@@ -28,10 +31,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if is_small(table := materialize(table)):
         return rows.join(table, key, how)
 
-    hot = F.broadcast(materialize(_hot_keys(rows, key)))
-    salts = F.coalesce("_salts", F.lit(1))
+    shares = _SHARES_PER_PARTITION * partition_count(rows.sparkSession)
+    hot = F.broadcast(materialize(_hot_keys(rows, key, shares)))
+    copies = F.coalesce("_salts", F.lit(1))
+    # A null key matches nothing, so its rows may go to any task without a copy of the table's.
+    salts = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), shares).otherwise(copies)
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
 
 
@@ -46,9 +52,8 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(present, list(key), "left_anti")
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Find the keys with over a quarter of a partition's fair share: at most four per partition."""
-    shares = 4 * partition_count(rows.sparkSession)
+def _hot_keys(rows: DataFrame, key: list[str], shares: int) -> DataFrame:
+    """Find the keys that hold more than one of ``shares`` equal parts of the rows: fewer than ``shares``."""
     counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
     share = counts.agg(F.sum("_rows") / shares).scalar()
     return counts.select(*key, F.ceil(F.col("_rows") / share).alias("_salts")).where("_salts > 1")

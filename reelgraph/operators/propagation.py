@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.defaults import DIMENSIONS, LAYERS, SEED
 from reelgraph.functions.matrices import Sides, Vectors
-from reelgraph.functions.randomness import as_fraction, random_bits
+from reelgraph.functions.randomness import random_bits
 from reelgraph.operators.blocks import VectorBlocks
 from reelgraph.operators.graph import inverse_root
 from reelgraph.operators.joins import lookup
@@ -38,11 +38,10 @@ FIRST_SUMS = (_up_to(0), _up_to(1))
 def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
     """Draw starting vectors uniformly within the Glorot bound of a table of ``node_count`` rows."""
     bound = math.sqrt(6 / (node_count + dimensions))
-    embedding = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda place: (as_fraction(F.xxhash64("bits", place)) * 2 - 1) * bound,
-    )
-    return nodes.withColumn("bits", random_bits(seed, "start", *NODE)).select(*NODE, embedding.alias(EMBEDDING))
+    # A 64-bit hash is uniform within 2**63 of zero. Written out in full, the array is compiled.
+    numbers = ", ".join(f"xxhash64(bits, {place}) * {bound / 2**63!r}D" for place in range(dimensions))
+    seeded = nodes.withColumn("bits", random_bits(seed, "start", *NODE))
+    return seeded.selectExpr(*NODE, f"array({numbers}) AS {EMBEDDING}")
 
 
 def fold_in_users(edges: DataFrame, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:

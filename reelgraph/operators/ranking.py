@@ -19,7 +19,7 @@ from reelgraph.defaults import LIST_LENGTH, SEED
 from reelgraph.functions.matrices import Sides, Vectors, row_dots
 from reelgraph.functions.pairs import Pairs, seen_and_held_out
 from reelgraph.functions.selection import Lists, best, count_ahead, nearly_best
-from reelgraph.functions.vectors import dot
+from reelgraph.functions.vectors import norm
 from reelgraph.operators.blocks import VectorBlocks, sum_terms
 from reelgraph.operators.grid import Grid, merge_levels
 from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, PAIR, USER
@@ -107,7 +107,7 @@ def approximate_top_items(
 def nearest_items(item_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` nearest other items by cosine. Zero vectors have no direction and are left out."""
     direction = f"zip_with({EMBEDDING}, array_repeat(norm, size({EMBEDDING})), (x, n) -> x / n)"
-    measured = item_vectors.withColumn("norm", F.sqrt(dot(EMBEDDING, EMBEDDING))).where("norm > 0")
+    measured = item_vectors.withColumn("norm", norm(EMBEDDING)).where("norm > 0")
     unit = materialize(measured.selectExpr("item_id", f"{direction} AS {EMBEDDING}"))
     # Every item also plays the part of a user who has seen only that item.
     on_both_sides = VectorBlocks.pack(unit.selectExpr(f"explode(array{KINDS}) AS kind", "item_id AS id", EMBEDDING))

@@ -32,7 +32,8 @@ def rule_violations(ratings: DataFrame, profiles: DataFrame, films: DataFrame) -
     totals = [F.sum("rows").alias("rows"), F.min("first_line").alias("first_line")]
     rows = ratings.selectExpr("*", "1L AS rows", "line_no AS first_line")
     pairs = reusable(rows.groupBy(PAIR).agg(*totals))
-    users = reusable(pairs.where("user_id IS NOT NULL").groupBy("user_id").agg(*totals, F.count("item_id").alias("items")))
+    by_user = pairs.where("user_id IS NOT NULL").groupBy("user_id")
+    users = reusable(by_user.agg(*totals, F.count("item_id").alias("items")))
     items = pairs.where("item_id IS NOT NULL").groupBy("item_id").agg(*totals)
     repeated = reusable(pairs.where("rows > 1").selectExpr(*PAIR, "first_line AS original"))
 

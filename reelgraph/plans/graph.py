@@ -31,9 +31,8 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known user and item its degree and normalising factor, isolated ones included."""
     pairs = read_table(spark, data_dir, "ratings").select(PAIR).distinct()
     rated = endpoints(pairs, F.expr("bigint(user_id IS NOT NULL AND item_id IS NOT NULL) AS edges"))
-    listed = as_nodes(
-        read_table(spark, data_dir, "user_profiles").select("user_id"), read_table(spark, data_dir, "films").select("item_id")
-    )
+    profiles, films = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "films")
+    listed = as_nodes(profiles.select("user_id"), films.select("item_id"))
     counted = rated.union(listed.selectExpr("*", "0L")).groupBy(NODE).agg(F.sum("edges").alias("degree"))
     return counted.withColumn("inv_sqrt_degree", inverse_root(F.col("degree")))
 

@@ -11,7 +11,7 @@ from reelgraph.concurrency import run_concurrently
 from reelgraph.operators.splits import TEST, TRAIN, split_every_fifth
 from reelgraph.scratch import output_folder
 from reelgraph.sources import catalogue, profiles, summaries
-from reelgraph.sources.rating_files import FIELDS, typed_ratings, well_formed_ratings, with_status
+from reelgraph.sources.rating_files import FIELDS, loadable_and_rejected, typed_ratings, well_formed_ratings
 from reelgraph.sources.stores import FolderStore, Store
 from reelgraph.sources.tables import SCHEMAS, read_table, write_table
 from reelgraph.sources.text_files import read_lines
@@ -53,12 +53,11 @@ def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = N
     Returns one row per line with its ``status``; the four values are null unless it is 'ok'.
     """
     output = output_folder(spark, output)
-    lines = with_status(read_table(spark, data_dir, "rating_lines"))
-    good = well_formed_ratings(lines.where("status = 'ok'")).withColumn("rating", F.col("rating").cast("int"))
+    good, bad = loadable_and_rejected(read_table(spark, data_dir, "rating_lines"))
     loaded, quarantined = run_concurrently(
         spark,
-        lambda: write_table(good.drop("status"), f"{output}/ratings"),
-        lambda: write_table(lines.where("status != 'ok'"), f"{output}/quarantine"),
+        lambda: write_table(good, f"{output}/ratings"),
+        lambda: write_table(bad, f"{output}/quarantine"),
     )
     every_line = loaded.withColumn("status", F.lit("ok")).unionByName(quarantined, allowMissingColumns=True)
     return every_line.select("line_id", "delivery_id", "status", *FIELDS)
@@ -68,7 +67,8 @@ def load_user_profiles(spark: SparkSession, data_dir: str, output: str | None =
     """Load the profile lines into one typed row per user, flagging listed occupations and gaps."""
     parsed = profiles.parse_profiles(read_table(spark, data_dir, "user_lines"))
     checked = profiles.with_occupation_check(parsed, read_table(spark, data_dir, "lookup_lines"))
-    return write_table(checked.withColumn("complete", profiles.is_complete()), f"{output_folder(spark, output)}/profiles")
+    flagged = checked.withColumn("complete", profiles.is_complete())
+    return write_table(flagged, f"{output_folder(spark, output)}/profiles")
 
 
 def load_film_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ backward0 AS (SELECT 0 AS run, kind, id, place, x FROM direct),
 slopes AS (
     SELECT kind, id, place, forward0.x, coalesce(spread, 0) + 0.0001 * coalesce(share, 0) * forward0.x AS g
     FROM forward0 LEFT JOIN direct USING (kind, id, place)
-    LEFT JOIN (SELECT kind, id, place, sum(x) / 4 AS spread FROM backward_layers GROUP BY ALL) USING (kind, id, place))"""
+    LEFT JOIN (SELECT kind, id, place, sum(x) / 4 AS spread FROM backward_layers GROUP BY ALL)
+    USING (kind, id, place))"""
 
 TRIPLE_SCORES = f"""
 WITH {_STORED_TRIPLES}

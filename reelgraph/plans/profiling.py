@@ -108,7 +108,10 @@ def approx_dataset_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"users": "user_id", "items": "item_id", "edges": "xxhash64(user_id, item_id)"}
     sketched = rows.groupBy("batch_no").agg(
         F.expr(f"count_if({usable}) AS rows"),
-        *(F.expr(f"hll_sketch_agg(if({usable}, {of}, NULL), {_SKETCH_BITS}) AS {name}") for name, of in measures.items()),
+        *(
+            F.expr(f"hll_sketch_agg(if({usable}, {value}, NULL), {_SKETCH_BITS}) AS {name}")
+            for name, value in measures.items()
+        ),
     )
     so_far = Window.partitionBy("measure").orderBy(F.asc_nulls_first("batch_no"))
     grown = sketched.unpivot(["batch_no", "rows"], list(measures), "measure", "sketch").select(

@@ -24,7 +24,8 @@ WITH {_SIDED},
 debuts AS (
     SELECT kind, id, batch_no, count(*) AS n FROM {endpoints("train")} GROUP BY kind, id, batch_no
     QUALIFY batch_no = min(batch_no) OVER (PARTITION BY kind, id)),
-indices AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY batch_no, n DESC, id::VARCHAR) - 1 AS idx FROM debuts)
+indices AS (
+    SELECT *, row_number() OVER (PARTITION BY kind ORDER BY batch_no, n DESC, id::VARCHAR) - 1 AS idx FROM debuts)
 SELECT s.*, u.idx AS user_idx, i.idx AS item_idx
 FROM sided s JOIN indices u ON u.kind = 'user' AND u.id = user_id AND u.batch_no <= s.batch_no
 JOIN indices i ON i.kind = 'item' AND i.id = item_id AND i.batch_no <= s.batch_no

@@ -20,6 +20,9 @@ from reelgraph import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# These tables are read once or twice, which does not repay the time spent on building dictionaries.
+_WRITER_OPTIONS = {**storage.UNMARKED, "parquet.enable.dictionary": "false"}
+
 _enclosing: ContextVar[Scratch | None] = ContextVar("enclosing_scratch", default=None)
 
 
@@ -59,7 +62,7 @@ class Scratch:
     def table(self, frame: DataFrame, **options: str) -> DataFrame:
         """Write ``frame`` and return a scan of what was written, in this folder's session."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        frame.write.options(**storage.UNMARKED, **options).parquet(path)
+        frame.write.options(**_WRITER_OPTIONS, **options).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def measured_table(
@@ -134,10 +137,15 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return Scratch(frame.sparkSession).counted_table(frame)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Return the planner's size estimate, which for a scan is the size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(frame: DataFrame) -> bool:
     """Tell whether Spark's size estimate for ``frame`` is within its broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def reusable(frame: DataFrame) -> DataFrame:

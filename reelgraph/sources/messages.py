@@ -1,8 +1,11 @@
 """The rating message: a UTF-8 JSON object of four integers."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.functions.text import whole
 from reelgraph.operators.nodes import PAIR, with_both_ids
 from reelgraph.sources.tables import read_table
 
@@ -13,31 +16,35 @@ EVENT_SCHEMA = {"user_id": "bigint", "item_id": "bigint", "rating": "int", "rate
 EVENT = list(EVENT_SCHEMA)
 EVENT_DDL = ", ".join(f"{name} {dtype}" for name, dtype in EVENT_SCHEMA.items())
 
+# A published message is these texts with the four numbers between them.
+_LAYOUT = ['{"user_id": ', ', "item_id": ', ', "rating": ', ', "timestamp": ', "}"]
+
+# Numbers without sign or leading zero that are too short to overflow their type.
+_PLAIN_NUMBER = {"int": "(?:0|[1-9][0-9]{0,8})", "bigint": "(?:0|[1-9][0-9]{0,17})"}
+
 
 def encode_payload() -> Column:
     """The message for a row's four non-null event columns, as text."""
-    template = ", ".join(f'"{key}": %s' for key in PAYLOAD_SCHEMA)
-    return F.format_string(f"{{{template}}}", *EVENT)
+    pieces = [piece for text, name in zip(_LAYOUT, EVENT) for piece in (F.lit(text), F.col(name).cast("string"))]
+    return F.concat(*pieces, F.lit(_LAYOUT[-1]))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by the four event columns; works on streams and on tables.
 
     A missing or mistyped value nulls its own column. A payload that is not exactly one JSON object
-    nulls all four. ``from_json`` alone would accept text after the object, so the payload is parsed
-    as the first of two array elements and counts only if the second arrives intact.
+    nulls all four. Payloads in the publisher's own layout, which are nearly all, are cut up at half
+    the cost of the JSON parser.
     """
-    fields = ", ".join(f"{key}: {dtype}" for key, dtype in PAYLOAD_SCHEMA.items())
-    framed = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", {"allowSingleQuotes": "false"})
-    # Filters are not pushed through a generator, so each payload is parsed exactly once.
-    once = messages.withColumn("payload", F.explode(F.array(parsed)))
-    intact = "size(payload) = 2 AND get(payload, 1)._end"
-    columns = (
-        f"CAST(if({intact}, get(payload, 0).{key}, NULL) AS {EVENT_SCHEMA[name]}) AS {name}"
-        for key, name in zip(PAYLOAD_SCHEMA, EVENT)
-    )
-    return once.selectExpr("* EXCEPT (payload)", *columns)
+    text = F.col("payload").cast("string")
+    # Filters are not pushed through a generator, so each payload is matched or parsed exactly once.
+    once = messages.withColumn("_json", F.explode(F.array(F.when(~_is_in_own_layout(text), _parse_framed(text)))))
+    intact = "size(_json) = 2 AND get(_json, 1)._end"
+    columns = []
+    for key, (name, dtype), following in zip(PAYLOAD_SCHEMA, EVENT_SCHEMA.items(), _LAYOUT[1:]):
+        cut_out = f"TRY_CAST(substring_index(substring_index(string(payload), '{following}', 1), ' ', -1) AS {dtype})"
+        columns.append(f"CASE WHEN _json IS NULL THEN {cut_out} WHEN {intact} THEN get(_json, 0).{key} END AS {name}")
+    return once.selectExpr("* EXCEPT (payload, _json)", *columns)
 
 
 def usable_events(messages: DataFrame) -> DataFrame:
@@ -49,3 +56,20 @@ def read_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the archive and of all recorded messages, repeats included."""
     archive, messages = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_messages")
     return with_both_ids(archive).select(PAIR).union(usable_events(messages).select(PAIR))
+
+
+def _is_in_own_layout(text: Column) -> Column:
+    numbers = [*(_PLAIN_NUMBER[dtype] for dtype in PAYLOAD_SCHEMA.values()), ""]
+    return text.rlike(whole("".join(re.escape(fixed) + number for fixed, number in zip(_LAYOUT, numbers))))
+
+
+def _parse_framed(text: Column) -> Column:
+    """Parse the text as the first of two array elements; the result is never null.
+
+    ``from_json`` alone would accept anything after the object. Framed like this, such a payload
+    shows itself by a second element that does not arrive intact.
+    """
+    fields = ", ".join(f"{key}: {dtype}" for key, dtype in PAYLOAD_SCHEMA.items())
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_end":true}]'))
+    parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", {"allowSingleQuotes": "false"})
+    return F.coalesce(parsed, F.array())

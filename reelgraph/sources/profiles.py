@@ -19,9 +19,10 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
     fields = F.split("line_text", r"\|")
     user_id, age, *texts = (trimmed(F.get(fields, place)) for place in range(5))
     profile = F.struct(
-        unsigned(age, _AGE_DIGITS).cast("int").alias("age"), *(text.alias(name) for text, name in zip(texts, TEXT_FIELDS))
+        unsigned(age, _AGE_DIGITS).cast("int").alias("age"),
+        *(text.alias(name) for text, name in zip(texts, TEXT_FIELDS)),
     )
-    parsed = lines.where(F.size(fields) == 5).select("line_id", unsigned(user_id).alias("user_id"), profile.alias("row"))
+    parsed = lines.where(F.size(fields) == 5).withColumns({"user_id": unsigned(user_id), "row": profile})
     latest = parsed.where("user_id IS NOT NULL").groupBy("user_id").agg(F.max_by("row", "line_id").alias("row"))
     return latest.select("user_id", "row.*")
 
@@ -29,9 +30,8 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 def with_occupation_check(profiles: DataFrame, lookup_lines: DataFrame) -> DataFrame:
     """Add ``occupation_known``: whether the occupation is on the list, in any case."""
     listed = lookup_lines.where("list_name = 'occupation'").selectExpr("lower(trim(line_text)) AS _listed").distinct()
-    checked = lookup(
-        profiles.withColumn("_listed", F.lower("occupation")), listed.withColumn("_found", F.lit(True)), "_listed", "left"
-    )
+    lowered = profiles.withColumn("_listed", F.lower("occupation"))
+    checked = lookup(lowered, listed.withColumn("_found", F.lit(True)), "_listed", "left")
     return checked.select(*profiles.columns, F.col("_found").isNotNull().alias("occupation_known"))
 
 

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgraph.operators.nodes import PAIR
 from reelgraph.operators.validation import valid_ratings
@@ -35,28 +34,24 @@ class LatestRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        newest = "struct(rated_at, origin = 'stream', record_no)"
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/latest_ratings",
-            f"{EVENT_DDL}, origin string, record_no bigint, versions bigint",
-            PAIR,
-            **{name: f"max_by({name}, {newest})" for name in ("rating", "origin", "record_no")},
-            rated_at="max(rated_at)",
-            versions="sum(versions)",
-        )
+        # The fields stand in the order in which they decide, so the greatest record is the newest.
+        record = "struct<rated_at: bigint, from_stream: boolean, record_no: bigint, rating: int>"
+        schema = f"user_id bigint, item_id bigint, record {record}, versions bigint"
+        merge = {"record": "max(record)", "versions": "sum(versions)"}
+        self._table = KeyedTable(spark, f"{folder}/latest_ratings", schema, PAIR, **merge)
 
     def load_archive(self, ratings: DataFrame) -> None:
         """Fill the table from the ratings archive, unless it has been started before."""
         if not self._table.batches():
-            self._upsert(ratings, "archive", "line_no", ARCHIVE_BATCH)
+            self._upsert(ratings.selectExpr("*", "false AS from_stream", "line_no AS record_no"), ARCHIVE_BATCH)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        self._upsert(events, "stream", "message_id", batch_id)
+        self._upsert(events.selectExpr("*", "true AS from_stream", "message_id AS record_no"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("record_no")
+        origin = "if(record.from_stream, 'stream', 'archive') AS origin"
+        return self._table.read().selectExpr(*PAIR, "record.rating", "record.rated_at", origin, "versions")
 
-    def _upsert(self, records: DataFrame, origin: str, record_no: str, batch_id: int) -> None:
-        stamps = {"origin": F.lit(origin), "record_no": F.col(record_no), "versions": F.lit(1)}
-        self._table.upsert(valid_ratings(records).withColumns(stamps), batch_id)
+    def _upsert(self, records: DataFrame, batch_id: int) -> None:
+        record = "struct(rated_at, from_stream, record_no, rating) AS record"
+        self._table.upsert(valid_ratings(records).selectExpr(*PAIR, record, "1L AS versions"), batch_id)

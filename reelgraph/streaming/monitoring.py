@@ -64,10 +64,12 @@ class DailyHitRate:
             F.expr(f"count_if({_day('unix_seconds(arrived_at)')} > {_day('rated_at')}) AS late_messages"),
         )
         listed = lookup(reusable(counted), self._lists, "user_id")
-        self._days.upsert(listed.selectExpr("*", "if(array_contains(item_ids, item_id), messages, 0) AS hits"), batch_id)
+        hits = "if(array_contains(item_ids, item_id), messages, 0) AS hits"
+        self._days.upsert(listed.selectExpr("*", hits), batch_id)
 
     def read(self) -> DataFrame:
-        return self._days.read().selectExpr("epoch_day", "messages", "hits", "hits / messages AS hit_rate", "late_messages")
+        hit_rate = "hits / messages AS hit_rate"
+        return self._days.read().selectExpr("epoch_day", "messages", "hits", hit_rate, "late_messages")
 
 
 def _day(seconds: str) -> str:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,43 +20,56 @@ BatchJob = Callable[[DataFrame, int], None]
 ARCHIVE_BATCH = -1
 
 
-def start(messages: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Call ``job(events, batch_id)`` on each micro-batch that is not empty, continuing from ``checkpoint``.
+@dataclass(frozen=True)
+class Feed:
+    """A stream of messages, read until it has caught up, or on and on at an interval such as '1 minute'.
 
-    The events are the parsed messages, unusable ones included, with the id of their micro-batch in
-    place of a missing ``batch_no``. They are written out first, so the source is read only once.
-    The query ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
+    Progress is kept in ``folder/checkpoint``, so a run continues where the last one stopped.
     """
-    spark = messages.sparkSession
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch_id})"))
-        with Scratch(spark) as scratch:
-            events, count = scratch.counted_table(parse_messages(numbered))
-            log.info("batch %d: %d messages", batch_id, count)
-            if count:
-                job(events, batch_id)
+    messages: DataFrame
+    every: str | None = None
 
-    return _started(messages.writeStream.foreachBatch(on_batch), checkpoint, every)
+    def start(self, job: BatchJob, folder: str) -> StreamingQuery:
+        """Call ``job(events, batch_id)`` on each micro-batch that is not empty.
 
+        The events are the parsed messages, unusable ones included, with the id of their micro-batch
+        in place of a missing ``batch_no``. They are written out first, so the source is read once.
+        """
+        spark = self.messages.sparkSession
 
-def start_appending(rows: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table exactly once; the arguments are as for ``start``."""
-    return _started(rows.writeStream.format("parquet").option("path", table), checkpoint, every)
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            numbered = batch.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch_id})"))
+            with Scratch(spark) as scratch:
+                events, count = scratch.counted_table(parse_messages(numbered))
+                log.info("batch %d: %d messages", batch_id, count)
+                if count:
+                    job(events, batch_id)
 
+        return self._started(self.messages.writeStream.foreachBatch(on_batch), folder)
 
-def catch_up(messages: DataFrame, job: BatchJob, checkpoint: str) -> None:
-    """Run ``job`` on the messages that have arrived since ``checkpoint``, and wait for it."""
-    start(messages, job, checkpoint).awaitTermination()
+    def run(self, job: BatchJob, folder: str) -> None:
+        """Like ``start``, and wait for the end."""
+        self.start(job, folder).awaitTermination()
 
+    def append(self, transform: Callable[[DataFrame], DataFrame], folder: str, table: str) -> DataFrame:
+        """Append the transformed stream to ``folder/table`` exactly once, and at its end return a scan."""
+        rows, path = transform(self.messages), f"{folder}/{table}"
+        self._started(rows.writeStream.format("parquet").option("path", path), folder).awaitTermination()
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def replay(recording: DataFrame, job: BatchJob, folder: str) -> None:
-    """Run ``job`` on recorded messages as they first arrived: one micro-batch per ``batch_no``."""
-    topic = FolderTopic(recording.sparkSession, f"{folder}/topic")
-    for _ in topic.replay(recording):
-        catch_up(topic.stream(whole_backlog=True), job, f"{folder}/checkpoint")
+    def _started(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return writer.trigger(**trigger).start(outputMode="append", checkpointLocation=f"{folder}/checkpoint")
 
 
-def _started(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(**trigger).start()
+@dataclass(frozen=True)
+class Replay:
+    """Recorded messages, fed as they first arrived: one micro-batch per ``batch_no``."""
+
+    recording: DataFrame
+
+    def run(self, job: BatchJob, folder: str) -> None:
+        topic = FolderTopic(self.recording.sparkSession, f"{folder}/topic")
+        for _ in topic.replay(self.recording):
+            Feed(topic.stream(whole_backlog=True)).run(job, folder)

@@ -123,6 +123,6 @@ def expected_loss(vectors: dict, pairs) -> float:
     losses = []
     for user, liked in rated.items():
         if unrated := items - set(liked):
-            good, bad = (np.array([vectors["user", user] @ vectors["item", i] for i in each]) for each in (liked, unrated))
+            good, bad = ([vectors["item", item] for item in each] @ vectors["user", user] for each in (liked, unrated))
             losses.append(np.log1p(np.exp(bad[:, None] - good)).mean())
     return np.mean(losses)

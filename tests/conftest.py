@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(home / "checkpoints"))
+        session.sparkContext.setCheckpointDir(str(home / "checkpoints"))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

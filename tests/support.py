@@ -48,6 +48,14 @@ def text_lines(folder) -> list[str]:
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
 
 
+def forget_last_commit(folder) -> None:
+    """Leave a stream's checkpoint as if it had died just before it committed its last micro-batch."""
+    commits = Path(folder, "checkpoint", "commits")
+    last = max(int(record.name) for record in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def file_stamps(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -28,7 +28,7 @@ def core(pairs, min_user_degree: int, min_item_degree: int) -> list[tuple]:
     edges = set(pairs)
     while True:
         users, items = Counter(user for user, _ in edges), Counter(item for _, item in edges)
-        kept = {(user, item) for user, item in edges if users[user] >= min_user_degree and items[item] >= min_item_degree}
+        kept = {edge for edge in edges if users[edge[0]] >= min_user_degree and items[edge[1]] >= min_item_degree}
         if kept == edges:
             return [(user, item, users[user], items[item]) for user, item in edges]
         edges = kept

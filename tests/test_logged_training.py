@@ -3,10 +3,17 @@
 import numpy as np
 import pytest
 
+from reelgraph.operators.blocks import VectorBlocks
+from reelgraph.operators.graph import distinct_edges
+from reelgraph.operators.grid import Grid
 from reelgraph.operators.propagation import layer_mean
-from reelgraph.operators.tiled_graph import graph_under
+from reelgraph.operators.tiled_graph import TiledGraph, graph_under
 from reelgraph.plans.logged_training import loss_gradient, replay_training_steps, resume_training
 from reelgraph.sources.tables import read_stored_vectors, read_table
+from reelgraph.training.adam import AdamState
+from reelgraph.training.batches import Batches
+from reelgraph.training.in_place import learner_for
+from reelgraph.training.settings import TrainingSettings
 from tests import brute_force, tiny_data
 from tests.brute_force import DenseModel, by_node
 from tests.support import assert_same, file_stamps, shrunken_limits
@@ -48,6 +55,20 @@ def test_the_replayed_curve_follows_adam(spark, tiny_dir):
     assert_same(replay_training_steps(spark, tiny_dir), expected)
 
 
+@pytest.mark.parametrize(("layers", "grid"), [(0, Grid(2, 1)), (2, Grid(7, 1)), (1, Grid(2, 2))], ids=str)
+def test_two_updates_at_other_depths_and_on_other_grids(spark, tiny_dir, layers, grid):
+    vectors, settings = read_stored_vectors(spark, tiny_dir), TrainingSettings(layers=layers)
+    graph = TiledGraph.of_pairs(distinct_edges(read_table(spark, tiny_dir, "ratings")), grid, vectors)
+    batches = Batches.of_logged(read_table(spark, tiny_dir, "train_triples"), vectors, grid)
+    with shrunken_limits(spark):
+        learner = learner_for(batches, graph, AdamState(VectorBlocks.pack(vectors, grid).saved()), settings)
+        for step in STEPS[:2]:
+            learner.step(batches.step(step))
+        weights = by_node(learner.state.rows(), "embedding")
+    expected = DenseModel(STORED, PAIRS, layers).adam(MODEL.matrix(STORED), BATCHES[:2])[-1]
+    np.testing.assert_allclose(MODEL.matrix(weights), expected, atol=1e-9)
+
+
 def test_a_resumed_run_ends_where_an_unbroken_one_would(spark, tiny_dir, tmp_path):
     # What a run leaves behind when it dies while it writes a state.
     (tmp_path / "state/after=3").mkdir(parents=True)

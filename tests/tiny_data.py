@@ -73,10 +73,13 @@ def _ratings(draw: random.Random) -> list[tuple]:
     pairs = [(draw.choice(USERS), draw.choice(ITEMS[: draw.randint(3, len(ITEMS))])) for _ in range(230)]
     pairs += [(HOT_USER, item) for item in ITEMS * 4] + [(HOT_USER, 1)] * 70
     pairs += [(user, item) for user in (NEARLY_DONE_USER, 8) for item in ITEMS[1:] * 2]
-    pairs += [(None, 1), (None, 60), (2, None), (61, None), (None, None), (50, 500), (51, 500), (51, 501), (52, 502)] * 2
+    strays = [(None, 1), (None, 60), (2, None), (61, None), (None, None)]
+    strays += [(50, 500), (51, 500), (51, 501), (52, 502)]
+    pairs += strays * 2
     draw.shuffle(pairs)
     line_nos = sorted(draw.sample(range(-20, 700), len(pairs) - 2)) + [2**50, 2**62]
-    stars, times = [1, 2, 3, 4, 5] * 6 + [None, 0, 10], [1_704_067_200, 1_600_000_000] * 9 + [None, 0, 1_704_067_200_000]
+    stars = [1, 2, 3, 4, 5] * 6 + [None, 0, 10]
+    times = [1_704_067_200, 1_600_000_000] * 9 + [None, 0, 1_704_067_200_000]
     rows = [(line_no, *pair, draw.choice(stars), draw.choice(times)) for line_no, pair in zip(line_nos, pairs)]
     rows += [(705, 90, 1, 3, 0), (710, 1, 777, 3, 0), (715, 91, 778, 3, 0)]
     draw.shuffle(rows)
@@ -104,7 +107,8 @@ def _rating_lines(draw: random.Random) -> list[tuple]:
     good = [f"{draw.randint(1, 12)}\t{draw.randint(1, 26)}\t{draw.randint(1, 5)}\t1704067200" for _ in range(120)]
     bad = ["", "   ", "\t\t\t", "1,2,3,4", "1\t2\t3", "1\t2\t3\t4\t", "1\t 2\t3\t4", "1\t2\t2.5\t4", "-1\t2\t3\t4"]
     bad += ["1\t2\t3\t4 ", "1\t٢\t3\t4", f"{10**18}\t2\t3\t4", '"1"\t2\t3\t4']
-    unusual = ["007\t0900\t05\t0", "1\t2\t0\t4", f"1\t2\t{10**17}\t4", f"{10**17}\t900\t3\t4", "100\t2\t3\t4", "99\t2\t3\t4"]
+    unusual = ["007\t0900\t05\t0", "1\t2\t0\t4", f"1\t2\t{10**17}\t4", f"{10**17}\t900\t3\t4"]
+    unusual += ["100\t2\t3\t4", "99\t2\t3\t4"]
     return _numbered([(place % 3 + 1, text) for place, text in enumerate(good + good[:3] + bad + unusual)] + [(9, "")])
 
 
@@ -121,8 +125,8 @@ def _profiles(draw: random.Random) -> list[tuple]:
 
 def _films(draw: random.Random) -> list[tuple]:
     titles = ["Tide", " Tide ", "", None, "潮", "\tTabbed"]
-    dates = ["07-Mar-2011", " 7-mAR-2011 ", "29-Feb-2023", "29-Feb-2024", "2011-03-07", "", None, "1-Foo-2011", "0-Jan-1999"]
-    dates += ["7-March-2011", "1-Jan-1500", "01-Dec-99"]
+    dates = ["07-Mar-2011", " 7-mAR-2011 ", "29-Feb-2023", "29-Feb-2024", "2011-03-07", "", None]
+    dates += ["1-Foo-2011", "0-Jan-1999", "7-March-2011", "1-Jan-1500", "01-Dec-99"]
     return [
         (item, draw.choice(titles), dates[place % len(dates)], draw.choice(dates), draw.choice(titles))
         + tuple(draw.choice([0, 0, 0, 0, 1, 2, None]) if place and code < 18 else 0 for code in range(19))
