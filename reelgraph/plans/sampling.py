@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.defaults import BATCH_SIZE, SEED
-from reelgraph.functions.randomness import random_bits
-from reelgraph.operators.graph import distinct_edges
-from reelgraph.operators.nodes import PAIR, with_both_ids
-from reelgraph.operators.sampling import TripleSampler, UnratedItems, draw_rated, steps_per_epoch
+from reelgraph.operators.graph import pair_counts
+from reelgraph.operators.sampling import TripleSampler, draw_rated, draw_unrated, steps_per_epoch
+from reelgraph.scratch import Scratch
 from reelgraph.sources.tables import read_table
 
 
 def sample_epoch_triples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Draw one epoch of batches: 1024 users per step, each with one rated and one unrated item."""
-    sampler = TripleSampler(read_table(spark, data_dir, "ratings"))
-    steps = range(1, steps_per_epoch(sampler.row_count) + 1)
-    return sampler.draw(steps, BATCH_SIZE, seed).withColumn("slot", F.col("slot").cast("int"))
+    pairs, totals = Scratch(spark).measured_table(
+        pair_counts(read_table(spark, data_dir, "ratings")), F.expr("coalesce(sum(row_count), 0) AS rows")
+    )
+    steps = range(1, steps_per_epoch(totals["rows"]) + 1)
+    return TripleSampler(pairs).draw(steps, BATCH_SIZE, seed).withColumn("slot", F.col("slot").cast("int"))
 
 
 def sample_positive_items(spark: SparkSession, data_dir: str, draws: int = 5, seed: int = SEED) -> DataFrame:
@@ -25,6 +26,4 @@ def sample_positive_items(spark: SparkSession, data_dir: str, draws: int = 5, se
 
 def sample_negative_items(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Draw for every rating one item of the stored model that its user never rated."""
-    ratings = with_both_ids(read_table(spark, data_dir, "ratings")).select("line_no", *PAIR)
-    unrated = UnratedItems(distinct_edges(ratings), read_table(spark, data_dir, "item_vectors"))
-    return unrated.draw(ratings, random_bits(seed, "negative", "line_no"))
+    return draw_unrated(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "item_vectors"), seed)

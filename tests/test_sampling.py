@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reelgraph.operators.graph import pair_counts
 from reelgraph.operators.sampling import TripleSampler
 from reelgraph.operators.splits import random_side
 from reelgraph.plans import embeddings, sampling, splitting
@@ -23,7 +24,7 @@ for user_id, item_id in PAIRS:
 
 
 def test_triples_follow_the_stated_chances(spark, tiny_dir, either_size):
-    sampler = TripleSampler(read_table(spark, tiny_dir, "ratings"))
+    sampler = TripleSampler(pair_counts(read_table(spark, tiny_dir, "ratings")))
     triples = rows(sampler.draw(range(1, 41), 1024))
     assert [row[:2] for row in triples] == [(step, slot) for step in range(1, 41) for slot in range(1024)]
     assert all(one[2] <= other[2] for one, other in zip(triples, triples[1:]) if one[0] == other[0])
@@ -39,7 +40,7 @@ def test_triples_follow_the_stated_chances(spark, tiny_dir, either_size):
 
 
 def test_a_batch_has_distinct_users_if_there_are_enough(spark, tiny_dir):
-    sampler = TripleSampler(read_table(spark, tiny_dir, "ratings"))
+    sampler = TripleSampler(pair_counts(read_table(spark, tiny_dir, "ratings")))
     triples = rows(sampler.draw(range(300), batch_size=20))
     assert len({(step, user) for step, _, user, *_ in triples}) == 300 * 20
     assert_within_chance(Counter(row[2] for row in triples), dict.fromkeys(RATED, len(triples) / len(RATED)))
