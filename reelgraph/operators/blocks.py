@@ -187,7 +187,8 @@ class VectorBlocks:
 
 def _is_crowded(grid: Grid, kind: str, terms: int) -> bool:
     """Whether a block's terms are too many to send to all its tiles without summing them first."""
-    return terms > 1 and terms * grid.tiles_per_block(kind) > LOOSE_COPIES
+    has_large_blocks = not grid.keeps_users_whole
+    return terms > 1 and (has_large_blocks or terms * grid.tiles_per_block(kind) > LOOSE_COPIES)
 
 
 def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:

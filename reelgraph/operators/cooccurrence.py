@@ -8,110 +8,73 @@ accumulator. Every user counts in full, and no pair of a user's items becomes a
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.functions.matrices import Vectors, runs
+from reelgraph.functions.bands import BandPair
 from reelgraph.operators import grid
 from reelgraph.operators.blocks import TERM_SCHEMA, sum_terms, term, term_table, tree_sum
-from reelgraph.operators.graph import with_weights
+from reelgraph.operators.graph import edge_weight
 from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import EMBEDDING, PAIR
+from reelgraph.operators.nodes import EMBEDDING
 from reelgraph.operators.positions import with_position
 from reelgraph.scratch import materialize, reusable
 
 BAND_ITEMS = 1024
-WEIGHT_DECIMALS = 12
 
-_EDGES_PER_RUN = 2048
 _ENTRY_SCHEMA = pa.schema(
-    {
-        "item_no": pa.int64(),
-        "related_no": pa.int64(),
-        "shared_users": pa.int64(),
-        "weight": pa.float64(),
-        "rounded_weight": pa.float64(),
-    }
+    dict.fromkeys(["item_no", "related_no", "shared_users"], pa.int64())
+    | dict.fromkeys(["weight", "rounded_weight"], pa.float64())
 )
 
 
 def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's ``k`` heaviest: ``item_id``, ``rank``, ``related_item_id``, ``shared_users``, ``weight``."""
-    items = materialize(with_position(edges.groupBy("item_id").count(), ["item_id"], "item_no"))
-    band_sizes = items.groupBy(F.expr(f"item_no DIV {BAND_ITEMS}")).agg(F.sum("count").alias("edges"))
-    bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
-    slices = math.ceil(2 * fullest / grid.TILE_PAIRS)
-
-    # A cell is an unordered pair of bands, numbered along the rows of a triangle.
-    numbered = lookup(with_weights(edges).select(*PAIR, "weight"), items.drop("count"), "item_id")
-    every_band = f"explode(sequence(0, {bands - 1})) AS other"
-    banded = numbered.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band", every_band)
-    cell = "greatest(band, other) * (greatest(band, other) + 1) DIV 2 + least(band, other)"
-    task = f"int(({cell}) * {slices} + pmod(xxhash64(user_id), {slices})) AS task"
-    routed = banded.selectExpr(task, "user_id", "item_no", "weight")
-
-    def sum_slice(rows: pa.Table) -> pa.Table:
-        cell_no, slice_no = divmod(rows["task"][0].as_py(), slices)
-        sums = _shared_weights(rows, _bands_of(cell_no), BAND_ITEMS)
-        return term_table([term(cell_no, sums, slice_no)])
+    """Each item's ``k`` heaviest: ``item_id``, ``rank``, ``related_item_id``, ``shared_users``, ``weight``.
 
-    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cell_no, roles in sum_terms(batch.to_pylist()).items():
-                yield from _heaviest(roles[EMBEDDING], cell_no, BAND_ITEMS, k)
+    ``edges`` is scanned several times, so pass a stored table of distinct pairs.
+    """
+    counted = edges.groupBy("item_id").agg(F.count("*").alias("item_degree"))
+    items = materialize(with_position(counted, ["item_id"], "item_no"))
 
-    tasks = grid.dealt(routed, "task", bands * (bands + 1) // 2 * slices)
-    cells = tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
-    entries = cells.mapInArrow(shortlist, from_arrow_schema(_ENTRY_SCHEMA))
     # An item has at most k entries per band.
+    entries = _heaviest_per_cell(_cell_sums(edges, items), k)
     heaviest_first = Window.partitionBy("item_no").orderBy(F.desc("rounded_weight"), "related_no")
     lists = reusable(entries.withColumn("rank", F.row_number().over(heaviest_first)).where(f"rank <= {k}"))
+
     related = lookup(lists, items.selectExpr("item_no AS related_no", "item_id AS related_item_id"), "related_no")
     return related.join(items, "item_no").select("item_id", "rank", "related_item_id", "shared_users", "weight")
 
 
-def _bands_of(cell: int) -> tuple[int, int]:
-    high = (math.isqrt(8 * cell + 1) - 1) // 2
-    return cell - high * (high + 1) // 2, high
-
-
-def _shared_weights(rows: pa.Table, bands: tuple[int, int], width: int) -> Vectors:
-    """Sum weight and shared users per pair of items, keyed by ``left place * width + right place``."""
-    rows = rows.sort_by("user_id")
-    users, weights = rows["user_id"].to_numpy(), rows["weight"].to_numpy()
-    band, place = np.divmod(rows["item_no"].to_numpy(), width)
-    lefts, rights = (np.flatnonzero(band == each) for each in bands)
-    first, end = (np.searchsorted(users[rights], users[lefts], side) for side in ("left", "right"))
-
-    weight, shared = np.zeros((2, width * width))
-    for run in runs(len(lefts), _EDGES_PER_RUN):
-        partners = end[run] - first[run]
-        left = np.repeat(lefts[run], partners)
-        right = rights[np.arange(len(left)) + np.repeat(end[run] - np.cumsum(partners), partners)]
-        keys = place[left] * width + place[right]
-        np.add.at(weight, keys, weights[left] * weights[right])
-        np.add.at(shared, keys, 1.0)
-    if bands[0] == bands[1]:
-        shared[:: width + 1] = 0
-    keys = np.flatnonzero(shared)
-    return Vectors(keys, np.column_stack([weight[keys], shared[keys]]))
-
-
-def _heaviest(sums: Vectors, cell: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Yield the ``k`` heaviest partners within a cell, for the items of both its bands."""
-    dense = np.zeros((width * width, 2))
-    dense[sums.ids] = sums.values
-    square, (low, high) = dense.reshape(width, width, 2), _bands_of(cell)
-    views = {(low, high): square} if low == high else {(low, high): square, (high, low): square.swapaxes(0, 1)}
-    for (own_band, other_band), view in views.items():
-        rounded = np.where(view[..., 1] > 0, view[..., 0].round(WEIGHT_DECIMALS), -1.0)
-        leading = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-        own, ranks = np.nonzero(np.take_along_axis(rounded, leading, axis=1) >= 0)
-        other = leading[own, ranks]
-        weight, shared = view[own, other].T
-        ids = own + own_band * width, other + other_band * width
-        yield pa.record_batch([*ids, shared, weight, rounded[own, other]], schema=_ENTRY_SCHEMA)
+def _cell_sums(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """One term per pair of bands that share a user. An edge goes only to the bands that its user reaches."""
+    items = items.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band")
+    band_sizes = items.groupBy("band").agg(F.sum("item_degree").alias("edges"))
+    bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
+    slices = math.ceil(2 * fullest / grid.TILE_PAIRS)
+
+    banded = lookup(edges, items, "item_id")
+    users = banded.groupBy("user_id").agg(F.count("*").alias("user_degree"), F.collect_set("band").alias("bands"))
+    copied = lookup(banded, materialize(users), "user_id").withColumn("other", F.explode("bands"))
+    task = F.expr(f"int({grid.triangle_sql('band', 'other')} * {slices} + pmod(xxhash64(user_id), {slices}))")
+    routed = copied.select(task.alias("task"), "user_id", "item_no", edge_weight().alias("weight"))
+
+    def sum_slice(rows: pa.Table) -> pa.Table:
+        cell, slice_no = divmod(rows["task"][0].as_py(), slices)
+        columns = (column.to_numpy() for column in rows.drop("task").sort_by("user_id").columns)
+        return term_table([term(cell, BandPair(cell, BAND_ITEMS).shared_weights(*columns), slice_no)])
+
+    tasks = grid.dealt(routed, "task", math.comb(bands + 1, 2) * slices)
+    return tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
+
+
+def _heaviest_per_cell(cell_sums: DataFrame, k: int) -> DataFrame:
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell, roles in sum_terms(batch.to_pylist()).items():
+                for columns in BandPair(cell, BAND_ITEMS).heaviest(roles[EMBEDDING], k):
+                    yield pa.record_batch(columns, schema=_ENTRY_SCHEMA)
+
+    return cell_sums.mapInArrow(shortlist, from_arrow_schema(_ENTRY_SCHEMA))

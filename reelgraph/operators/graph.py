@@ -40,6 +40,11 @@ def inverse_root(degree: Column) -> Column:
     return 1 / F.sqrt(degree + DEGREE_EPSILON)
 
 
+def edge_weight() -> Column:
+    """The product of the normalising factors for the columns ``user_degree`` and ``item_degree``."""
+    return inverse_root(F.col("user_degree")) * inverse_root(F.col("item_degree"))
+
+
 def with_degrees(edges: DataFrame, node_degrees: DataFrame) -> DataFrame:
     """Add ``user_degree`` and ``item_degree``, dropping edges with an end that has no degree."""
     joined = edges
@@ -49,11 +54,10 @@ def with_degrees(edges: DataFrame, node_degrees: DataFrame) -> DataFrame:
 
 
 def with_weights(edges: DataFrame, node_degrees: DataFrame | None = None) -> DataFrame:
-    """Add both degrees and ``weight``, the product of the two ends' normalising factors."""
+    """Add both degrees and ``weight``; the degrees are counted unless they are given."""
     if node_degrees is None:
         node_degrees = reusable(degrees(edges))
-    weight = inverse_root(F.col("user_degree")) * inverse_root(F.col("item_degree"))
-    return with_degrees(edges, node_degrees).withColumn("weight", weight)
+    return with_degrees(edges, node_degrees).withColumn("weight", edge_weight())
 
 
 def symmetric_adjacency(ratings: DataFrame) -> DataFrame:

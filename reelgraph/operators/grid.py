@@ -127,7 +127,11 @@ def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
 
 
 def replicate(rows: DataFrame, name: str, copies: int, first: str = "0", step: int = 1) -> DataFrame:
-    """Repeat each row of a ``block``, numbering the copies in ``name`` from the SQL ``first`` by ``step``."""
+    """Repeat each row of a ``block``, numbering the copies in ``name`` from the SQL ``first`` by ``step``.
+
+    Many copies are made like a tree: a few widely spaced ones first, which are shuffled apart and
+    then each fill in the numbers up to the next.
+    """
     last, stride = f"{first} + {(copies - 1) * step}", step
     while stride * FAN < copies * step:
         stride *= FAN
@@ -139,6 +143,12 @@ def replicate(rows: DataFrame, name: str, copies: int, first: str = "0", step: i
         rows, stride, first = rows.repartition("block", name), stride // FAN, name
 
 
+def triangle_sql(one: str, other: str) -> str:
+    """SQL that numbers the unordered pairs of two numbers from 0, along the rows of a triangle."""
+    high, low = f"greatest({one}, {other})", f"least({one}, {other})"
+    return f"({high} * ({high} + 1) DIV 2 + {low})"
+
+
 def merge_levels(parts: int) -> list[int]:
     """How many parts remain at each level, when ``parts`` are merged into one, a few at a time."""
     remaining = []

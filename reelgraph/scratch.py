@@ -49,9 +49,9 @@ class Scratch:
     removes them all on leaving, which keeps loops and endless streams from filling the disk.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         enclosing = _enclosing.get()
-        parent = enclosing.path if enclosing else shared_folder(spark)
+        parent = parent or (enclosing.path if enclosing else shared_folder(spark))
         self.path = f"{parent}/reelgraph-scratch-{uuid.uuid4().hex}"
         self._spark = spark
         self._files, self._location = storage.locate(spark, self.path)

@@ -13,14 +13,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob as ``line_id``, ``delivery_id``, ``line_text``.
 
     ``line_id`` is unique and ascends, with gaps, by file name and place in the file. ``delivery_id``
-    numbers the files. Only the list of input splits is sorted for this, not the lines.
+    numbers the files. Only the list of input splits is sorted for this, not the lines. The lines are
+    written out first, because Spark cuts files differently once the number of executors changes.
     """
     split = ["file", "offset"]
-    lines = spark.read.text(path).selectExpr(
-        "value AS line_text",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS offset",
-        f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS row_no",
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "value AS line_text",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS offset",
+            f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS row_no",
+        ),
+        **{"parquet.enable.dictionary#file": "true"},
     )
     splits = materialize(lines.select(split).distinct())
     files = with_position(splits.select("file").distinct(), ["file"], "delivery_id")

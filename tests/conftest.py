@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 from tests import tiny_data
 from tests.support import shrunken_limits
 
+# The tests run thousands of tiny jobs, so their time goes to fixed costs rather than to data.
+QUICK_JVM_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_SMALL_JOBS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +26,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {QUICK_JVM_WARM_UP}")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_SMALL_JOBS)
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
