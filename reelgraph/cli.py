@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph import defaults
 from reelgraph.operators import splits
-from reelgraph.operators.evaluation import judge_vectors
+from reelgraph.operators.evaluation import evaluate_vectors
 from reelgraph.operators.metrics import mean_metrics
+from reelgraph.operators.nodes import PAIR
 from reelgraph.plans import loading, splitting, suggestions, training
 from reelgraph.plans.listing import all_jobs
 from reelgraph.sources.dictionaries import StoredDictionary
@@ -69,7 +70,7 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Spread a saved model over the train graph, and report its four ranking metrics."""
     vectors = read_initial_vectors(spark, args.model)
-    return mean_metrics(judge_vectors(vectors, _split(spark, args), args.layers, args.list_length), args.list_length)
+    return mean_metrics(evaluate_vectors(vectors, _split(spark, args), args.layers, args.list_length), args.list_length)
 
 
 def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,6 +184,7 @@ def _input_options(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=f"the destination of an ingest: {_STORE_HELP}")
     source.add_argument("--files", nargs=2, metavar=("BASE", "TEST"), help="two sets of rating files")
+    source.add_argument("--tables", nargs=3, metavar=("URL", "TRAIN", "TEST"), help="any two with user_id and item_id")
     _connection_options(options)
 
 
@@ -228,6 +230,16 @@ def _store(spark: SparkSession, location: str, args: Namespace) -> Store:
 
 
 def _split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The train and the test rows. Empty input is refused, lest it replace a good model or good lists."""
     if args.files:
-        return splits.as_split(*(read_rating_files(spark, path) for path in args.files))
-    return ingested_split(_store(spark, args.input, args))
+        split = splits.as_split(*(read_rating_files(spark, path) for path in args.files))
+    elif args.tables:
+        url, *tables = args.tables
+        database = DatabaseStore(spark, url, args.database_options)
+        ids = [f"bigint({end}) AS {end}" for end in PAIR]
+        split = splits.as_split(*(database.scan(table, "user_id").selectExpr(*ids) for table in tables))
+    else:
+        split = ingested_split(_store(spark, args.input, args))
+    if split.isEmpty():
+        raise SystemExit("the input holds no ratings")
+    return split

@@ -27,7 +27,7 @@ class Tile(NamedTuple):
     """A sparse matrix in row order: user ``n`` has the next ``sizes[n]`` of the edges.
 
     An edge is a place in ``item_ids``, and was rated ``row_counts`` times. Degrees count the edges
-    of all tiles. The held-out pairs of the tile travel along, so that lists can be judged in place.
+    of all tiles. The held-out pairs of the tile travel along, so that lists can be evaluated in place.
     """
 
     user_ids: np.ndarray

@@ -17,22 +17,22 @@ from reelgraph.operators.tiled_graph import TiledGraph, graph_under
 from reelgraph.scratch import materialize
 
 
-def judged_lists(scoring: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
-    """Judge packed vectors on the counted pairs of a split, or on the tiled graph of these."""
+def evaluate_blocks(scoring: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
+    """Evaluate packed vectors on the counted pairs of a split, or on the tiled graph of these."""
     return with_hit_ranks(item_lists(scoring, pairs, k))
 
 
-def judge_vectors(vectors: DataFrame, split: DataFrame, layers: int = 0, k: int = LIST_LENGTH) -> DataFrame:
-    """Judge ``vectors``, spread over ``layers`` of the train graph. Ratings without both vectors don't count."""
+def evaluate_vectors(vectors: DataFrame, split: DataFrame, layers: int = 0, k: int = LIST_LENGTH) -> DataFrame:
+    """Evaluate ``vectors``, spread over ``layers`` of the train graph. Ratings without both vectors don't count."""
     if not layers:
-        return judged_lists(packed_for(vectors, split), split_pair_counts(split), k)
+        return evaluate_blocks(packed_for(vectors, split), split_pair_counts(split), k)
     graph, initial = graph_under(vectors, split, split_pair_counts)
-    return judged_lists(layer_mean(graph, initial, layers), graph, k)
+    return evaluate_blocks(layer_mean(graph, initial, layers), graph, k)
 
 
-def judge_popularity(split: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Judge ranking by the number of train users: a model of one dimension, in which every user is 1."""
+def evaluate_popularity(split: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Evaluate ranking by the number of train users: a model of one dimension, in which every user is 1."""
     pairs = materialize(split_pair_counts(split))
     nodes = materialize(degrees(pairs.where("row_count > 0")))
     vectors = nodes.selectExpr(*NODE, f"array(double(if(kind = '{ITEM}', degree, 1))) AS {EMBEDDING}")
-    return judged_lists(packed_for(vectors, pairs), pairs, k)
+    return evaluate_blocks(packed_for(vectors, pairs), pairs, k)

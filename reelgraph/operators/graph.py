@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.defaults import DEGREE_EPSILON
-from reelgraph.operators.indexing import apply_dictionary, fit_dictionary
-from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import ITEM, NODE, PAIR, USER, count_kinds, endpoints, of_kind, with_both_ids
+from reelgraph.operators.indexing import with_index
+from reelgraph.operators.joins import with_node_columns
+from reelgraph.operators.nodes import NODE, PAIR, USER, endpoints, with_both_ids
 from reelgraph.operators.splits import TEST
-from reelgraph.scratch import reusable
+from reelgraph.scratch import Scratch, materialize
 
 
 def distinct_edges(ratings: DataFrame) -> DataFrame:
@@ -47,24 +47,17 @@ def edge_weight() -> Column:
 
 def with_degrees(edges: DataFrame, node_degrees: DataFrame) -> DataFrame:
     """Add ``user_degree`` and ``item_degree``, dropping edges with an end that has no degree."""
-    joined = edges
-    for kind in (ITEM, USER):
-        joined = lookup(joined, of_kind(node_degrees, kind, **{f"{kind}_degree": "degree"}), f"{kind}_id")
-    return joined.select(*edges.columns, "user_degree", "item_degree")
-
-
-def with_weights(edges: DataFrame, node_degrees: DataFrame | None = None) -> DataFrame:
-    """Add both degrees and ``weight``; the degrees are counted unless they are given."""
-    if node_degrees is None:
-        node_degrees = reusable(degrees(edges))
-    return with_degrees(edges, node_degrees).withColumn("weight", edge_weight())
+    return with_node_columns(edges, node_degrees, "degree")
 
 
 def symmetric_adjacency(ratings: DataFrame) -> DataFrame:
     """Both directions of every edge, ``(src, dst, weight)``; items are numbered on after the users."""
-    dictionary = fit_dictionary(with_both_ids(ratings))
-    users, _ = count_kinds(dictionary)
-    edges = apply_dictionary(with_weights(reusable(distinct_edges(ratings))).select(*PAIR, "weight"), dictionary)
+    pairs = materialize(pair_counts(ratings))
+    totals = [F.sum("row_count").alias("row_count"), F.count("*").alias("degree")]
+    nodes, users = Scratch(ratings.sparkSession).counted_table(
+        with_index(endpoints(pairs, "row_count").groupBy(NODE).agg(*totals)), where=F.col("kind") == USER
+    )
+    edges = with_node_columns(pairs.select(PAIR), nodes, "idx", "degree")
     user, item = F.col("user_idx"), F.col("item_idx") + users
     directions = (F.struct(src.alias("src"), dst.alias("dst")) for src, dst in ((user, item), (item, user)))
-    return edges.select(F.inline(F.array(*directions)), "weight")
+    return edges.select(F.inline(F.array(*directions)), edge_weight().alias("weight"))

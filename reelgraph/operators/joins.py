@@ -1,10 +1,11 @@
-"""A join for fact rows in which one user, item or pair may hold a large share of all rows."""
+"""Joins for fact rows in which one user, item or pair may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.operators.nodes import ITEM, USER, of_kind
 from reelgraph.scratch import is_small, materialize, reusable
 
 # A key counts as hot once it holds a quarter of a partition's fair share of the rows.
@@ -41,6 +42,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
 
 
+def with_node_columns(pairs: DataFrame, nodes: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Look up both ends of each row in ``nodes``, adding ``user_<column>`` and ``item_<column>``."""
+    joined = pairs
+    for kind in (ITEM, USER):
+        table = of_kind(nodes, kind, **{f"{kind}_{column}": column for column in columns})
+        joined = lookup(joined, table, f"{kind}_id", how)
+    return joined.selectExpr(*pairs.columns, *(f"{kind}_{column}" for column in columns for kind in (USER, ITEM)))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose key a much larger table lacks; both have few rows per key.
 

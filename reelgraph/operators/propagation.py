@@ -24,7 +24,7 @@ from reelgraph.operators.graph import inverse_root
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, USER, of_kind
 from reelgraph.operators.tiled_graph import TiledGraph, TileTask
-from reelgraph.scratch import materialize
+from reelgraph.scratch import Scratch
 
 
 def _up_to(depth: int) -> str:
@@ -44,17 +44,20 @@ def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIO
     return seeded.selectExpr(*NODE, f"array({numbers}) AS {EMBEDDING}")
 
 
-def fold_in_users(edges: DataFrame, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def fold_in_users(edges: DataFrame, vectors: DataFrame) -> DataFrame:
     """One layer for just the users who lack a vector: ``user_id``, ``degree``, ``embedding``.
 
     Only edges to items with a vector count, but an item's degree includes the users who have one.
     """
-    items = of_kind(vectors, ITEM, vector=EMBEDDING)
     item_degrees = edges.groupBy("item_id").agg(F.count("*").alias("item_degree"))
+    items, shape = Scratch(edges.sparkSession).measured_table(
+        of_kind(vectors, ITEM, vector=EMBEDDING).join(item_degrees, "item_id"),
+        F.expr("coalesce(max(size(vector)), 1) AS dimensions"),
+    )
     new_edges = lookup(edges, of_kind(vectors, USER), "user_id", "left_anti")
-    received = lookup(new_edges, materialize(items.join(item_degrees, "item_id")), "item_id")
+    received = lookup(new_edges, items, "item_id")
 
-    sums = ", ".join(f"sum(factor * vector[{place}])" for place in range(dimensions))
+    sums = ", ".join(f"sum(factor * vector[{place}])" for place in range(shape["dimensions"]))
     by_user = (
         received.withColumn("factor", inverse_root(F.col("item_degree")))
         .groupBy("user_id")

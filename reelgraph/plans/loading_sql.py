@@ -4,15 +4,15 @@ from reelgraph.plans.shared_sql import GENRES, SPLIT, WELL_FORMED_LINES
 
 LINE_STATUSES = f"""
 WITH {WELL_FORMED_LINES},
-judged AS (
+checked AS (
     SELECT line_id, l.delivery_id,
         CASE WHEN trim(line_text, ' ') = '' THEN 'blank'
             WHEN len(string_split(line_text, chr(9))) != 4 THEN 'field_count'
             WHEN rating IS NULL THEN 'not_integer'
             WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_range' ELSE 'ok' END AS status
     FROM rating_lines l LEFT JOIN well_formed USING (line_id))
-SELECT j.*, user_id, item_id, rating::INT AS rating, rated_at
-FROM judged j LEFT JOIN (SELECT * FROM well_formed WHERE rating BETWEEN 1 AND 5) USING (line_id)
+SELECT c.*, user_id, item_id, rating::INT AS rating, rated_at
+FROM checked c LEFT JOIN (SELECT * FROM well_formed WHERE rating BETWEEN 1 AND 5) USING (line_id)
 """
 
 TYPED_PROFILES = """

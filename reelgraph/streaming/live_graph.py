@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators.graph import degrees, with_weights
+from reelgraph.operators.graph import degrees, edge_weight, with_degrees
 from reelgraph.operators.joins import absent_from
 from reelgraph.operators.nodes import NODE, PAIR, with_both_ids
 from reelgraph.scratch import reusable
@@ -36,8 +36,8 @@ class LiveGraph:
 
     def read(self) -> DataFrame:
         """One row per edge: ``user_id``, ``item_id``, ``first_batch_no``, ``weight``."""
-        weighted = with_weights(self._edges.read(), reusable(self._degrees.read()))
-        return weighted.select(*PAIR, "first_batch_no", "weight")
+        edges = with_degrees(self._edges.read(), reusable(self._degrees.read()))
+        return edges.select(*PAIR, "first_batch_no", edge_weight().alias("weight"))
 
     def _merge(self, pairs: DataFrame, batch_id: int) -> None:
         self._edges.upsert(pairs, batch_id)

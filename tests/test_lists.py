@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.errors import PythonException
 
-from reelgraph.operators.evaluation import judge_vectors
+from reelgraph.operators.evaluation import evaluate_vectors
 from reelgraph.operators.metrics import user_metrics
 from reelgraph.plans import suggestions
 from tests import tiny_data
@@ -22,7 +22,7 @@ def test_the_four_metrics_at_four(spark):
     held_out = {1: [1, 3, 6], 2: [1, 1, 3], 3: [5], 4: [1, 2, 3, 4, 5, 6], 5: [1, 99], 6: [99], 7: [1]}
     split = [(user, item, "test") for user in held_out for item in held_out[user]]
     split += [(5, item, "train") for item in (1, 2, 3)]
-    judged = judge_vectors(
+    evaluated = evaluate_vectors(
         spark.createDataFrame(vectors, "kind string, id bigint, embedding array<double>"),
         spark.createDataFrame(split, "user_id bigint, item_id bigint, side string"),
         k=4,
@@ -35,7 +35,7 @@ def test_the_four_metrics_at_four(spark):
         (4, 6, 4, 4 / 6, 1.0, 1.0, 4 / 6),
         (5, 1, 1, 1.0, 0.25, gain(4) / gain(1), 0.25),
     ]
-    assert_same(user_metrics(judged, k=4), expected)
+    assert_same(user_metrics(evaluated, k=4), expected)
 
 
 def test_without_items_every_user_gets_an_empty_list(spark, tmp_path):

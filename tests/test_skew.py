@@ -67,7 +67,7 @@ def test_a_block_reaches_each_of_its_tiles_once_through_several_shuffles(spark,
         assert rows(tiles) == [(tile,) for tile in range(wide.tiles) if block in wide.blocks_of(tile)]
 
 
-def test_judging_lists_joins_nothing_and_reads_only_the_ids(spark, tiny_dir, capsys):
+def test_evaluating_lists_joins_nothing_and_reads_only_the_ids(spark, tiny_dir, capsys):
     plan = plan_of(evaluation.user_ranking_metrics(spark, tiny_dir), capsys)
     assert "Join" not in plan and "Cartesian" not in plan and "SinglePartition" not in plan
     assert "ReadSchema: struct<line_no:bigint,user_id:bigint,item_id:bigint>" in plan
