@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config(map=QUICK_SMALL_JOBS)
         .getOrCreate()
     )
