@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     anchors = materialize(edges.groupBy("user_id").agg(F.min("item_id").alias("low")))
     links = lookup(edges, anchors, "user_id").selectExpr("item_id AS high", "low").where("high > low").distinct()
-    stars = _contract_to_stars(links).toDF("item_id", "root")
+    stars = contract_to_stars(links).toDF("item_id", "root")
 
     items = edges.select("item_id").distinct().join(stars, "item_id", "left")
     item_roots = materialize(items.selectExpr("item_id", "coalesce(root, item_id) AS root"))
@@ -70,7 +70,7 @@ class _Iteration:
             self.table, self.pending = tables.counted_table(step(self.table), self._is_pending)
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire ``(high, low)`` links until every node points at the lowest node of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
