@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm.corpus import read_corpus_table, text_or_empty
+from reelgraph.llm.decontamination import Decontaminator
+from reelgraph.llm.embedding_dedup import embedding_components
+from reelgraph.llm.jaccard_join import JaccardJoin
 from reelgraph.llm.line_dedup import drop_common_lines
 from reelgraph.llm.packing import pack_sequences, sequence_pieces
 from reelgraph.llm.quality import fit_quality_model
+from reelgraph.llm.suffix_dedup import remove_repeats
 from reelgraph.llm.token_store import write_token_store
 from reelgraph.llm.tokenizing import tokenizer_file
 from reelgraph.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -43,6 +47,40 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin().components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.95 or more, and keep the lowest id of each group."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 400 bytes that occur twice, and report what each document loses and keeps."""
+    n_bytes = F.octet_length(text_or_empty()).cast("bigint")
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, as they are or with other numbers, names or units."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontaminator().mark(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size(F.array_distinct("leaks.item_id")).cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        "leaks",
+    )
+
+
 def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the long lines that five or more documents share, and report what each document loses and keeps."""
     return drop_common_lines(read_corpus_table(spark, data_dir, "documents")).select(
@@ -64,7 +102,11 @@ def stored_token_ids(
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and report where each piece of a document lies."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    return piece_report(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, and return one row per piece of a document with a checksum of its ids."""
     pieces = sequence_pieces(pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID))
     digest = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
