@@ -94,17 +94,19 @@ class JaccardJoin:
         Partners differ in at most 100 - ``percent`` percent of the larger set. So among slightly more
         than that many of their lowest hashes, they have that slight excess in common.
         """
-        outer = Scratch(texts.sparkSession)
+        outer, sketch_percent = Scratch(texts.sparkSession), 100 - self.percent + _SCREEN_PERCENT
         with Scratch(texts.sparkSession):
-            sketches = shingle_sets(texts, self.width, 100 - self.percent + _SCREEN_PERCENT)
+            sketches = shingle_sets(texts, self.width, sketch_percent)
             sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), **LARGE_ROWS)
             rows = outer.table(sketches.drop("shingles"))
             by_set = rows.where("size > 0").groupBy("digest", "size")
             nodes = outer.table(by_set.agg(F.min("node").alias("node"), _lowest_key().alias("key")))
 
-            postings = sketches.select("node", F.explode("shingles").alias("shingle"))
-            shared = postings.join(_shared_shingles(postings), "shingle", "left_semi").groupBy("node").count()
-            promising = nodes.join(shared, "node").where(100 * F.col("count") >= _SCREEN_PERCENT * F.col("size"))
+            postings = sketches.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+            owners = postings.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+            unshared = owners.groupBy("node").agg(F.count("*").alias("unshared"))
+            shared = F.expr(f"(size * {sketch_percent} + 99) DIV 100 - coalesce(unshared, 0)")
+            promising = nodes.join(unshared, "node", "left").where(100 * shared >= _SCREEN_PERCENT * F.col("size"))
             return rows, nodes, outer.table(promising.select("key", "node"))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ class JaccardJoin:
         """
         postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
         from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-        ranked = postings.join(_shared_shingles(postings), "shingle")
+        ranked = postings.join(materialize(postings.groupBy("shingle").count().where("count > 1")), "shingle")
         ranked = ranked.select("node", "size", "shingle", (F.row_number().over(from_the_end) + 1).alias("reach"))
         return ranked.where(F.expr("100L * reach") >= self.percent * F.col("size"))
 
@@ -214,10 +216,6 @@ def _two_subsets(entries: DataFrame) -> DataFrame:
     return both.select("node", "component", "size", signature, "later.reach")
 
 
-def _shared_shingles(postings: DataFrame) -> DataFrame:
-    return materialize(postings.groupBy("shingle").count().where("count > 1"))
-
-
 def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Add each node's ``component``; a node without a label is its own."""
     if labels is None:
