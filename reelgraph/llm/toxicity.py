@@ -39,16 +39,17 @@ LEXICON = {
     grammar.STOP: ". ! ? ;",
 }
 
-# A learned term is a word, or the first letters of a family of words followed by an asterisk.
+# A learned term is a word, or the first letters of a family of longer words followed by an asterisk.
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:'(?:t|re|ll)\b)?"
 _TOKEN = rf'{_WORD}|[.!?;,:"«»“”„]'
 _CLAUSES = "array<struct<clause: string, weight: double>>"
-_MIN_SUPPORT, _MIN_PRECISION, _VOTES = 3, 0.9, 2
+_MIN_SUPPORT, _MIN_PRECISION = 3, 0.75
+_VOTES, _MIN_VOTERS = 2, 2
 _LONGEST_WORD = 40
 _NO_EVIDENCE = 0.02
-_UNFITTED = Calibration(0.0, (1.5,))
+_UNFITTED = Calibration(0.0, (1.5, 0.0))
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,11 @@ class ToxicityModel:
         Whole texts are read and nothing is shuffled. Null and empty texts score as clean ones do.
         """
         clauses = self.clauses()
-        return docs.withColumns({"clauses": clauses, "score": self.calibration.probability([_evidence(clauses)])})
+        return docs.withColumns({"clauses": clauses, "score": self.calibration.probability(_evidence(clauses))})
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """Keep the rows that score below ``threshold``, as they are."""
-        return docs.where(self.calibration.probability([_evidence(self.clauses())]) < threshold)
+        return docs.where(self.calibration.probability(_evidence(self.clauses())) < threshold)
 
     def clauses(self) -> Column:
         machine, insults, result = grammar.compose(), self.learned_insults, DataType.fromDDL(_CLAUSES)
@@ -109,7 +110,8 @@ class ClauseReader:
     def _symbol(self, token: str) -> int:
         if token in self._symbols or token[: STEM_LENGTHS[0]] not in self._stem_openings:
             return self._symbols.get(token, grammar.WORD)
-        return grammar.INSULT if any(f"{token[:size]}*" in self._symbols for size in STEM_LENGTHS) else grammar.WORD
+        stems = (f"{token[:size]}*" for size in STEM_LENGTHS if size < len(token))
+        return grammar.INSULT if any(stem in self._symbols for stem in stems) else grammar.WORD
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> ToxicityModel:
@@ -120,11 +122,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000
     with workspace(docs.sparkSession):
         sample = labelled_texts(docs, labels, per_label)
         model = ToxicityModel(_learn_insults(sample))
-        return replace(model, calibration=_UNFITTED.fitted(sample, [_evidence(model.clauses())], firmness=1.0))
+        return replace(model, calibration=_UNFITTED.fitted(sample, _evidence(model.clauses()), firmness=1.0))
 
 
-def _evidence(clauses: Column) -> Column:
-    return F.log(F.aggregate(clauses, F.lit(_NO_EVIDENCE), lambda total, clause: total + clause.weight))
+def _evidence(clauses: Column) -> list[Column]:
+    """The logarithms of the clauses' summed weight, and of that weight per kilobyte of text."""
+    weight = F.aggregate(clauses, F.lit(0.0), lambda total, clause: total + clause.weight)
+    return [F.log(weight + _NO_EVIDENCE), F.log1p(1000 * weight / (F.length(text_bytes()) + 1))]
 
 
 def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
@@ -137,26 +141,23 @@ def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
         return ()
     lowered = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    words = F.filter(words, lambda word: F.length(word) <= _LONGEST_WORD)
+    used = sample.withColumn("voter", F.xxhash64("text")).withColumn("word", F.explode(words)).drop("text")
+    used = used.withColumn("term", F.explode(_terms(F.col("word")))).where("term IS NOT NULL")
 
-    terms = sample.select("label", "weight", F.explode(F.array_distinct(F.flatten(F.transform(words, _terms)))))
-    tallies = terms.groupBy(F.col("col").alias("term")).agg(
-        F.sum("label").alias("support"), (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("precision")
-    )
+    precision = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    tallies = used.groupBy("term").agg(F.sum("label").alias("support"), precision.alias("precision"))
     telling = materialize(tallies.where((F.col("support") >= _MIN_SUPPORT) & (F.col("precision") >= _MIN_PRECISION)))
 
-    toxic = sample.where("label = 1").select(F.xxhash64("text").alias("voter"), "text")
-    used = toxic.select("voter", F.explode(words).alias("word")).withColumn("term", F.explode(_terms(F.col("word"))))
     # Each clean holder costs a term as much as the toxic ones that the required precision sets against it.
     net_support = F.col("support") * (1 - _MIN_PRECISION / F.col("precision"))
     merit = F.struct(F.round(net_support, 9).alias("net_support"), F.length("term").alias("letters"), "term")
-    best = used.join(telling, "term").groupBy("voter", "word").agg(F.max(merit).alias("merit"))
+    best = used.where("label = 1").join(telling, "term").groupBy("voter", "word").agg(F.max(merit).alias("merit"))
     rank = F.dense_rank().over(Window.partitionBy("voter").orderBy(F.desc("merit")))
-    elected = best.withColumn("rank", rank).where(F.col("rank") <= _VOTES).select("merit.term").distinct()
-    return tuple(sorted(row.term for row in elected.collect()))
+    votes = best.withColumn("rank", rank).where(F.col("rank") <= _VOTES).select("voter", "merit.term").distinct()
+    return tuple(sorted(row.term for row in votes.groupBy("term").count().where(f"count >= {_MIN_VOTERS}").collect()))
 
 
 def _terms(word: Column) -> Column:
-    """The word and its stems; where it is too short for a stem, the word again."""
-    stems = (F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS)
-    return F.array(word, *(stem.otherwise(word) for stem in stems))
+    """The word, unless it is overlong, and its stems; null where it is too short for one."""
+    stems = (F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS)
+    return F.array(F.when(F.length(word) <= _LONGEST_WORD, word), *stems)
