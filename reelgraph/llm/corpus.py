@@ -30,6 +30,7 @@ LARGE_ROWS = {
 
 _WORKING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -109,7 +110,8 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Run the passes of one operator, and yield the place for the tables that outlast them.
 
     Each pass ends in a table in the shared checkpoint folder, so its shuffle files are released as
-    soon as it is written. All other tables made inside the block are removed on leaving it.
+    soon as it is written. All other tables made inside the block are removed on leaving it. Python
+    workers get small batches, however long the texts are.
 
     Spark splits a hot key of a join only if both sides come straight from a shuffle. That is why the
     operators write an aggregate out before they join it back to the rows that it counts.

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.llm.corpus import attach, row_key, unused_name, workspace
+from reelgraph.llm.sieve import sifted
 from reelgraph.llm.templates import NUMBER, SLOT, with_template
 from reelgraph.scratch import Scratch, materialize
 
-# The sieve is a Bloom filter of this many 64-bit words, which bounds its broadcast whatever the benchmark's size.
-SIEVE_WORDS = 1 << 20
-
 _OCCURRENCE = ["key", "item", "item_tokens", "occurrence"]
 _NO_LEAKS = "array<struct<item_id: bigint, first_token: int, coverage: double, changed_slots: bigint>>"
 
@@ -102,31 +100,20 @@ class Decontaminator:
 
 def _document_windows(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
     """Scan all texts once, without a shuffle, for the windows that start as one of the benchmark does."""
-    marks = items.select(*_sieve_place(F.lit(0), lengths[0]))
-    sieve = marks.groupBy("sieve_word").agg(F.bit_or("sieve_bits").alias("marked"))
+
+    def opening(start: Column) -> Column:
+        return F.xxhash64(*(F.col("template")[start + offset] for offset in range(lengths[0])))
 
     last = F.size("template") - lengths[0]
     texts = with_template(docs.select(row_key().alias("key"), "text"))
     starts = texts.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    sifted = starts.select("*", *_sieve_place(F.col("position"), lengths[0])).join(F.broadcast(sieve), "sieve_word")
-    sifted = _cut(sifted.where("(sieve_bits & marked) = sieve_bits"), F.col("position"), F.lit(lengths[-1]))
-    suspects = materialize(sifted.select("key", "position", "template", "values").distinct())
+    passed = sifted(starts, items, opening(F.lit(0)), row_hash=opening(F.col("position")))
+    suspects = materialize(_cut(passed, F.col("position"), F.lit(lengths[-1])).distinct())
 
     sized = suspects.withColumn("length", F.explode(F.lit(lengths))).where("length <= size(template)")
     return _with_hash(_cut(sized, F.lit(0), F.col("length")))
 
 
-def _sieve_place(start: Column, tokens: int) -> tuple[Column, Column]:
-    """Pick a word of the sieve, and three bits in it, by the template's tokens from ``start`` on."""
-    opening = F.xxhash64(*(F.col("template")[start + offset] for offset in range(tokens)))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(opening, shift).bitwiseAND(63).cast("int"))
-        for shift in (40, 46, 52)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    return F.pmod(opening, F.lit(SIEVE_WORDS)).alias("sieve_word"), bits.alias("sieve_bits")
-
-
 def _cut(texts: DataFrame, start: Column, length: Column) -> DataFrame:
     return texts.withColumns({name: F.slice(name, start + 1, length) for name in ("template", "values")})
 
