@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.llm.corpus import attach, row_key, unused_name, workspace
-from reelgraph.llm.sieve import sifted
+from reelgraph.llm.sieve import sifted, without_keys
 from reelgraph.llm.templates import NUMBER, SLOT, with_template
 from reelgraph.scratch import Scratch, materialize
 
@@ -55,7 +55,7 @@ class Decontaminator:
         """Keep the rows without a leak, as they are."""
         key = unused_name(docs, "key")
         leaking = self._leaks(docs, benchmark).select(F.col("key").alias(key))
-        return docs.withColumn(key, row_key()).join(leaking, key, "left_anti").drop(key)
+        return without_keys(docs.withColumn(key, row_key()), leaking, key).drop(key)
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         with workspace(docs.sparkSession) as lasting:
