@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.corpus import LARGE_ROWS, keyed_bytes, list_array, partition_starts, slices
+from reelgraph.llm.corpus import LARGE_ROWS, keyed_bytes, list_array, partition_starts, slices, workspace
 from reelgraph.llm.samples import bounded_sample
 from reelgraph.llm.tokenizing import ID_TYPE, TEXT_BYTES_PER_CALL, SharedEncoder
 from reelgraph.sources.tables import report_table
@@ -79,7 +79,8 @@ def write_token_store(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("key.doc_id", "data")
     bounds = {"first_doc_id": F.array_min("entries.doc_id"), "last_doc_id": F.array_max("entries.doc_id")}
     blocks = ordered.mapInArrow(compress, _BLOCKS).withColumns(bounds)
-    blocks.write.options(**LARGE_ROWS).parquet(f"{folder}/blocks")
+    with workspace(spark):
+        blocks.write.options(**LARGE_ROWS).parquet(f"{folder}/blocks")
 
     starts = partition_starts(spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks"))
     manifest = report_table(spark, [(dictionary, digest, encoder.dtype.str, starts)], _MANIFEST)
