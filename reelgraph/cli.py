@@ -23,8 +23,9 @@ from reelgraph.sources.rating_files import read_rating_files
 from reelgraph.sources.stores import DatabaseStore, FolderStore, Store
 from reelgraph.sources.tables import write_table
 from reelgraph.sources.text_files import read_lines
-from reelgraph.sources.topics import FolderTopic, KafkaTopic, publish_lines
+from reelgraph.sources.topics import MAX_BATCH_BYTES, FolderTopic, KafkaTopic, publish_lines
 from reelgraph.streaming.ingest import RatingIngest, ingested_split
+from reelgraph.streaming.relay import Relay
 from reelgraph.streaming.runner import Feed
 from reelgraph.training.settings import TrainingSettings
 
@@ -61,6 +62,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _feed(spark, args).run(job, args.checkpoint)
 
 
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Carry the rating files that are new since the last run through a topic into one table."""
+    carrier = Relay(_topic(spark, args.topic, args), args.destination, args.checkpoint)
+    carrier.publish(read_lines(spark, args.input, stable_deliveries=True))
+    carrier.catch_up()
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the graph model, and write the best epoch's vectors and the learning curve."""
     _, history = training.train_and_record(_split(spark, args), args.output, _settings(args))
@@ -80,8 +88,9 @@ def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def chain(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish, ingest, train and suggest in one go; a rerun after a stop doubles no rows."""
-    return training.lines_to_lists(read_lines(spark, args.input), args.output, _settings(args))
+    """Publish, ingest, train and suggest in one go; a rerun adds only the files that are new."""
+    lines = read_lines(spark, args.input, stable_deliveries=True)
+    return training.lines_to_lists(lines, args.output, _settings(args), args.max_batch_bytes)
 
 
 def folds(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +130,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelgraph", description=__doc__)
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
+    meaning = "the most that a micro-batch reads of a folder topic"
+    parser.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, metavar="BYTES", help=meaning)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *optional: Callable[[ArgumentParser], None], **required: str) -> ArgumentParser:
@@ -140,6 +151,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--index-scope", choices=["stream", "batch"], default="stream", help="where an index holds")
     options.add_argument("--seed", type=int, default=defaults.SEED)
 
+    add(relay, _connection_options, input=_FILES_HELP, topic=_TOPIC_HELP, destination="a folder", checkpoint="a folder")
     add(train, _input_options, _training_options, output="a folder for the model and its history")
 
     options = add(evaluate, _input_options, _list_options, model="a saved model, or a folder of stored vectors")
@@ -185,6 +197,8 @@ def _input_options(options: ArgumentParser) -> None:
     source.add_argument("--input", help=f"the destination of an ingest: {_STORE_HELP}")
     source.add_argument("--files", nargs=2, metavar=("BASE", "TEST"), help="two sets of rating files")
     source.add_argument("--tables", nargs=3, metavar=("URL", "TRAIN", "TEST"), help="any two with user_id and item_id")
+    meaning = "an evenly spread numeric column by which --tables are read in parallel (default: %(default)s)"
+    options.add_argument("--partition-column", default="item_id", metavar="COLUMN", help=meaning)
     _connection_options(options)
 
 
@@ -214,7 +228,7 @@ def _settings(args: Namespace) -> TrainingSettings:
 
 def _topic(spark: SparkSession, location: str, args: Namespace) -> FolderTopic | KafkaTopic:
     if not location.startswith(_KAFKA):
-        return FolderTopic(spark, location)
+        return FolderTopic(spark, location, args.max_batch_bytes)
     servers, _, name = location.removeprefix(_KAFKA).partition("/")
     return KafkaTopic(spark, servers, name, args.topic_options)
 
@@ -237,7 +251,7 @@ def _split(spark: SparkSession, args: Namespace) -> DataFrame:
         url, *tables = args.tables
         database = DatabaseStore(spark, url, args.database_options)
         ids = [f"bigint({end}) AS {end}" for end in PAIR]
-        split = splits.as_split(*(database.scan(table, "user_id").selectExpr(*ids) for table in tables))
+        split = splits.as_split(*(database.scan(table, args.partition_column).selectExpr(*ids) for table in tables))
     else:
         split = ingested_split(_store(spark, args.input, args))
     if split.isEmpty():

@@ -18,6 +18,7 @@ LEARNING_RATE = 0.005
 EPOCHS = 30
 BATCH_SIZE = 1024
 PENALTY = 0.0001
+ADAM_EPSILON = 1e-8
 
 # Length of a list of suggestions.
 LIST_LENGTH = 10

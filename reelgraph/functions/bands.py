@@ -43,6 +43,12 @@ class BandPair:
         keys = np.flatnonzero(shared)
         return Vectors(keys, np.column_stack([weight[keys], shared[keys]]))
 
+    def weights_into(self, band: int, sums: Vectors) -> tuple[int, np.ndarray]:
+        """Return the cell's other band, and the matrix of weights from its items to those of ``band``."""
+        square = np.zeros((self._width, self._width))
+        square.ravel()[sums.ids] = sums.values[:, 0]
+        return (self._low, square) if band == self._high else (self._high, square.T)
+
     def heaviest(self, sums: Vectors, k: int) -> Iterator[list[np.ndarray]]:
         """For the items of each band, yield their ``k`` heaviest partners in the other one.
 

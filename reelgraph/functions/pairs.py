@@ -24,6 +24,14 @@ class Pairs(NamedTuple):
     def where(self, chosen: np.ndarray) -> Pairs:
         return Pairs(*(column[chosen] for column in self))
 
+    def plus(self, other: Pairs) -> Pairs:
+        """Join two sets of pairs, adding up the rows of those in both. The result is sorted."""
+        owners, candidates, rows = map(np.concatenate, zip(self, other))
+        both = Pairs(owners, candidates, rows).where(np.lexsort((candidates, owners)))
+        is_first = np.ones(len(rows), bool)
+        is_first[1:] = (both.owners[1:] != both.owners[:-1]) | (both.candidates[1:] != both.candidates[:-1])
+        return both.where(is_first)._replace(rows=np.add.reduceat(both.rows, np.flatnonzero(is_first)))
+
     def between(self, owner_ids: np.ndarray, candidate_ids: np.ndarray) -> Pairs:
         """Keep the pairs whose two ends are among the given ids."""
         return self.where(np.isin(self.owners, owner_ids) & np.isin(self.candidates, candidate_ids))
@@ -36,8 +44,7 @@ class Pairs(NamedTuple):
 def seen_and_held_out(pairs: pa.Table) -> tuple[Pairs, Pairs]:
     """Read distinct pairs as those that have train rows and those that have test rows.
 
-    The counts are optional: a pair has ``row_count`` 1 and ``test_rows`` 0 unless it says
-    otherwise. A ``draw_weight`` takes the place of the row count when positives are drawn.
+    The counts are optional: a pair has ``row_count`` 1 and ``test_rows`` 0 unless it says otherwise.
     """
 
     def counts(name: str, default: np.ndarray) -> np.ndarray:
@@ -45,5 +52,4 @@ def seen_and_held_out(pairs: pa.Table) -> tuple[Pairs, Pairs]:
 
     users, items = pairs["user_id"].to_numpy(), pairs["item_id"].to_numpy()
     train_rows, test_rows = counts("row_count", np.ones_like(users)), counts("test_rows", np.zeros_like(users))
-    seen = Pairs(users, items, counts("draw_weight", train_rows)).where(train_rows > 0)
-    return seen, Pairs(users, items, test_rows).where(test_rows > 0)
+    return tuple(Pairs(users, items, rows).where(rows > 0) for rows in (train_rows, test_rows))

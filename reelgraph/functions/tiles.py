@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +64,11 @@ class Tile(NamedTuple):
         """Each edge's place in ``user_ids``."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    @property
+    def weights(self) -> np.ndarray:
+        """Each edge's weight."""
+        return _inverse_root(self.user_degrees)[self.users] * _inverse_root(self.item_degrees)[self.items]
+
     @property
     def seen(self) -> Pairs:
         return Pairs(self.user_ids[self.users], self.item_ids[self.items], self.row_counts)
@@ -89,28 +93,6 @@ class Tile(NamedTuple):
         sums = weighted_sums(self.items, places, _inverse_root(self.user_degrees)[places], users.at(self.user_ids))
         return Vectors(self.item_ids, sums * _inverse_root(self.item_degrees)[:, None])
 
-    def draw_triples(self, catalogue: np.ndarray, per_user: float, random: np.random.Generator) -> np.ndarray:
-        """Draw user, rated item and unrated item ids, as three rows, from a tile with all its users' edges.
-
-        ``catalogue`` holds the ascending ids of all items. Users are drawn uniformly, ``per_user``
-        times each on average, and without replacement if that is at most once.
-        """
-        first_edge = np.cumsum(self.sizes) - self.sizes
-        rows, unrated = np.add.reduceat(self.row_counts, first_edge), len(catalogue) - self.sizes
-        eligible = np.flatnonzero((rows > 0) & (unrated > 0))
-        users = np.sort(random.choice(eligible, math.ceil(per_user * len(eligible)), replace=per_user > 1))
-
-        drawn_row = (np.cumsum(rows) - rows)[users] + random.integers(rows[users])
-        positives = self.item_ids[self.items[np.searchsorted(np.cumsum(self.row_counts), drawn_row, "right")]]
-
-        # The n-th unrated item lies n places into the catalogue, plus one for each rated item that
-        # has at most n unrated ones before it. Offsetting by user makes that one search for all.
-        owners, place = self.users, random.integers(unrated[users])
-        rated_before = np.arange(len(owners)) - first_edge[owners]
-        unrated_before = np.searchsorted(catalogue, self.item_ids)[self.items] - rated_before
-        passed = np.searchsorted(owners * len(catalogue) + unrated_before, users * len(catalogue) + place, "right")
-        return np.stack([self.user_ids[users], positives, catalogue[place + passed - first_edge[users]]])
-
 
 def _inverse_root(degrees: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(degrees + DEGREE_EPSILON)

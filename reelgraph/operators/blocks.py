@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,6 +45,9 @@ PACKED = {
 # A block's terms go to its tiles unsummed, which saves a stage, up to this many copies in all.
 LOOSE_COPIES = 16
 
+# No more terms of a block and role than this leave the cluster; more are summed on it first.
+COLLECTED_TERMS = 8
+
 # The vectors of one block by role, and those of several blocks. What is absent reads as empty.
 Roles = dict[str, Vectors]
 Sums = dict[int, Roles]
@@ -128,6 +131,28 @@ class VectorBlocks:
         compact = self._compacted()
         return VectorBlocks.of_terms(self.grid, materialize(compact._terms(), **PACKED), **compact._most_terms())
 
+    def item_roles(self) -> Roles:
+        """Fetch the items' vectors by role. The catalogue must fit one block, which bounds their size."""
+        if not self.grid.keeps_users_whole:
+            raise ValueError("a catalogue of several blocks is too large to fetch")
+        items = self.of_kind(ITEM)
+        if not (count := items._most_terms()[ITEM]):
+            return as_roles([])
+        terms = items._terms() if count <= COLLECTED_TERMS else tree_sum(items._terms(), count)
+        return as_roles(terms.toArrow().to_pylist())
+
+    @classmethod
+    def of_items(cls, spark: SparkSession, grid: Grid, items: Vectors) -> VectorBlocks:
+        """Hand the one block of items back to the cluster."""
+        shared = spark.sparkContext.broadcast([term(grid.user_blocks, items)])
+        one_task, schema = spark.range(1, numPartitions=1), from_arrow_schema(TERM_SCHEMA)
+
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                yield from term_table(shared.value).to_batches()
+
+        return cls.of_terms(grid, one_task.mapInArrow(emit, schema), item=1)
+
     def to_tiles(self) -> DataFrame:
         """Return the terms with a ``tile`` column, once for every tile that their block meets."""
         compact = self._compacted()
@@ -224,3 +249,13 @@ def sum_terms(terms: Iterable[dict]) -> Sums:
         vectors = Vectors(ids, np.frombuffer(row["values"]).reshape(len(ids), -1))
         roles[row["role"]] = roles[row["role"]].plus(vectors.times(row["scale"]))
     return sums
+
+
+def as_terms(roles: Roles, block: int = 0, origin: int = 0) -> list[dict]:
+    """Pack the roles of one block, leaving out the empty ones."""
+    return [term(block, vectors, origin, role) for role, vectors in roles.items() if not vectors.is_empty]
+
+
+def as_roles(terms: list[dict]) -> Roles:
+    """Add up terms that all belong to one block."""
+    return sum_terms(terms)[terms[0]["block"] if terms else 0]

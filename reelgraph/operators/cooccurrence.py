@@ -36,11 +36,10 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     ``edges`` is scanned several times, so pass a stored table of distinct pairs.
     """
-    counted = edges.groupBy("item_id").agg(F.count("*").alias("item_degree"))
-    items = materialize(with_position(counted, ["item_id"], "item_no"))
+    items = numbered_items(edges)
 
     # An item has at most k entries per band.
-    entries = _heaviest_per_cell(_cell_sums(edges, items), k)
+    entries = _heaviest_per_cell(cell_sums(edges, items, BAND_ITEMS), k)
     heaviest_first = Window.partitionBy("item_no").orderBy(F.desc("rounded_weight"), "related_no")
     lists = reusable(entries.withColumn("rank", F.row_number().over(heaviest_first)).where(f"rank <= {k}"))
 
@@ -48,9 +47,15 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return related.join(items, "item_no").select("item_id", "rank", "related_item_id", "shared_users", "weight")
 
 
-def _cell_sums(edges: DataFrame, items: DataFrame) -> DataFrame:
+def numbered_items(edges: DataFrame) -> DataFrame:
+    """Store the items of ``edges`` with their ``item_degree``, and their ``item_no`` by ascending id."""
+    counted = edges.groupBy("item_id").agg(F.count("*").alias("item_degree"))
+    return materialize(with_position(counted, ["item_id"], "item_no"))
+
+
+def cell_sums(edges: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """One term per pair of bands that share a user. An edge goes only to the bands that its user reaches."""
-    items = items.selectExpr("*", f"item_no DIV {BAND_ITEMS} AS band")
+    items = items.selectExpr("*", f"item_no DIV {width} AS band")
     band_sizes = items.groupBy("band").agg(F.sum("item_degree").alias("edges"))
     bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
     slices = math.ceil(2 * fullest / grid.TILE_PAIRS)
@@ -64,7 +69,7 @@ def _cell_sums(edges: DataFrame, items: DataFrame) -> DataFrame:
     def sum_slice(rows: pa.Table) -> pa.Table:
         cell, slice_no = divmod(rows["task"][0].as_py(), slices)
         columns = (column.to_numpy() for column in rows.drop("task").sort_by("user_id").columns)
-        return term_table([term(cell, BandPair(cell, BAND_ITEMS).shared_weights(*columns), slice_no)])
+        return term_table([term(cell, BandPair(cell, width).shared_weights(*columns), slice_no)])
 
     tasks = grid.dealt(routed, "task", math.comb(bands + 1, 2) * slices)
     return tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)

@@ -37,10 +37,13 @@ class Grid:
     item_blocks: int
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, users: int, items: int, pairs: int = 0) -> Grid:
-        """Choose the coarsest grid that bounds every task and keeps the cores usefully busy."""
+    def sized_for(cls, spark: SparkSession, users: int, items: int, pairs: int = 0, repeated: bool = False) -> Grid:
+        """Choose the coarsest grid that bounds every task and keeps the cores usefully busy.
+
+        Tiles that stay cached for ``repeated`` passes cost less per task, and so may be smaller.
+        """
         item_blocks = max(1, math.ceil(items / BLOCK_NODES))
-        worthwhile = max(pairs / _MIN_TASK_PAIRS, users * items / _MIN_TASK_SCORES)
+        worthwhile = max(pairs / _MIN_TASK_PAIRS * (2 if repeated else 1), users * items / _MIN_TASK_SCORES)
         tiles = max(pairs / TILE_PAIRS, min(worthwhile, spark.sparkContext.defaultParallelism))
         return cls(max(2, math.ceil(users / BLOCK_NODES), math.ceil(tiles / item_blocks)), item_blocks)
 

@@ -4,8 +4,11 @@ A user's ``test_rows`` count repeats, while an item can be a hit only once. Aver
 divided by ``test_rows`` even when these exceed the list length.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,12 @@ class Means(NamedTuple):
     ndcg: float | None = None
     mean_ap: float | None = None
 
+    @classmethod
+    def of_sums(cls, sums: Sequence[float]) -> "Means":
+        """Take the means from the total of several ``metric_sums``."""
+        users, *totals = map(float, sums)
+        return cls(int(users), *(total / users for total in totals)) if users else cls()
+
 
 MEAN_METRICS = list(Means._fields[1:])
 
@@ -48,6 +57,19 @@ def mean_metrics(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return hits.agg(*mean_columns(k))
 
 
+def metric_sums(lists: pa.Table, k: int) -> list[float]:
+    """Inside a task, count the test users among equally long lists and sum their four metrics."""
+    lists = lists.filter(lists["test_rows"].to_numpy() > 0)
+    if not len(lists):
+        return [0.0] * len(Means._fields)
+    test_rows, discounts = lists["test_rows"].to_numpy(), 1 / np.log1p(np.arange(1, k + 1))
+    hits = np.array(lists["entries"].combine_chunks().flatten().field("hit")).reshape(len(lists), -1)
+    found, ranks = hits.sum(axis=1), np.arange(1, hits.shape[1] + 1)
+    ndcg = hits @ discounts[ranks - 1] / np.cumsum(discounts)[np.minimum(test_rows, k) - 1]
+    precisions = (hits * hits.cumsum(axis=1) / ranks).sum(axis=1)
+    return [len(lists), (found / test_rows).sum(), found.sum() / k, ndcg.sum(), (precisions / test_rows).sum()]
+
+
 def _formulas(k: int) -> dict[str, str]:
     ranks = f"filter(hit_ranks, place -> place <= {k})"
     ideal_ranks = f"sequence(1, least(test_rows, {k}))"

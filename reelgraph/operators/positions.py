@@ -1,11 +1,18 @@
 """Row numbers and order statistics that need neither a table nor a group to fit one task."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.scratch import materialize, reusable
+from reelgraph.scratch import materialize
+from reelgraph.sources.tables import report_table
+
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+ROW_BITS = 33
 
 _DIGIT_BITS = 12
 
@@ -15,25 +22,39 @@ def with_position(
 ) -> DataFrame:
     """Add the bigint column ``name`` that numbers rows from ``first`` in ``order``, anew in each group.
 
-    A range sort spreads even one huge group over many tasks. Each task numbers its own run of a
-    group, and the sizes of the earlier runs are added on. The sorted rows are written out first,
-    because range bounds are sampled and could differ between two computations.
+    A range sort spreads even one huge group over many tasks, and is the only shuffle. Each task
+    numbers its own runs of groups. Only its first run can continue an earlier one, so one offset
+    per task is all that remains to be broadcast. The sorted rows are written out first, because
+    range bounds are sampled and could differ between two computations.
     """
-    numbered = materialize(
-        rows.repartitionByRange(*within, *order)
-        .sortWithinPartitions(*within, *order)
-        .withColumns(
-            {
-                "_group": F.struct(*within) if within else F.lit(0),
-                "_range": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    run_sizes = numbered.groupBy("_group", "_range").agg(F.count("*").alias("size"), F.min("_serial").alias("start"))
-    rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_range")) - F.col("size")
-    shifts = reusable(run_sizes.select("_group", "_range", (first + rows_before - F.col("start")).alias("_shift")))
-    return numbered.join(shifts, ["_group", "_range"]).select(*rows.columns, F.expr("_serial + _shift").alias(name))
+    serial = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
+    in_run = F.arrow_udf(_places_in_runs, "bigint").asNondeterministic()(F.struct(*within)) if within else serial
+    ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    numbered = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_serial": serial, "_place": in_run}))
+
+    ends = (end(column, "_serial") for end in (F.min_by, F.max_by) for column in within)
+    ranges = numbered.groupBy("_range").agg(F.max_by("_place", "_serial") + 1, *ends)
+    offsets, open_group, open_rows = [], None, 0
+    for number, last_run, *groups in sorted(ranges.collect()):
+        head, tail = groups[: len(within)], groups[len(within) :]
+        offsets.append((number, open_rows if head == open_group else 0))
+        open_group, open_rows = tail, last_run + (open_rows if tail == open_group else 0)
+    shifted = numbered.join(F.broadcast(report_table(rows.sparkSession, offsets, "_range int, _offset bigint")), "_range")
+    return shifted.select(*rows.columns, F.expr(f"{first} + _place + if(_place = _serial, _offset, 0)").alias(name))
+
+
+def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count from 0 within each run of equal structs, across the batches of a task."""
+    last_group, last_place = None, 0
+    for groups in batches:
+        steps = np.arange(len(groups))
+        starts_run = steps < 0
+        for field in groups.flatten():
+            starts_run[1:] |= np.diff(pc.dictionary_encode(field, null_encoding="encode").indices.to_numpy()) != 0
+        carried = last_place + 1 if groups[0].as_py() == last_group else 0
+        places = steps - np.maximum.accumulate(np.where(starts_run, steps, -carried))
+        last_group, last_place = groups[-1].as_py(), places[-1]
+        yield pa.array(places)
 
 
 def order_statistics(rows: DataFrame, column: str, positions: Callable[[int], Iterable[int]]) -> list[int]:

@@ -6,12 +6,12 @@ U the users' layer 0 and S(d) the sum of the items' layers 0 to d:
 
     S(d) = S(1) + R'R S(d - 2),    and the users' layers 0 to d sum to U + R S(d - 1).
 
-So only these *item sums* are shuffled, and each stage takes them two layers deeper. User vectors
-are read twice, to start the sums and to finish the mean, whatever the number of layers.
+So only these *item sums* travel: a pass broadcasts them to a scan of the tiles, and takes them two
+layers deeper. User vectors meet their tiles once, to start the sums, whatever the number of layers.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +19,16 @@ from pyspark.sql import functions as F
 from reelgraph.defaults import DIMENSIONS, LAYERS, SEED
 from reelgraph.functions.matrices import Sides, Vectors
 from reelgraph.functions.randomness import random_bits
-from reelgraph.operators.blocks import VectorBlocks
+from reelgraph.functions.tiles import Tile
+from reelgraph.operators.blocks import Roles, VectorBlocks
 from reelgraph.operators.graph import inverse_root
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING, ITEM, NODE, USER, of_kind
 from reelgraph.operators.tiled_graph import TiledGraph, TileTask
 from reelgraph.scratch import Scratch
 
-
-def _up_to(depth: int) -> str:
-    """The role under which the item sums S(depth) travel."""
-    return f"layers up to {depth}"
-
-
-FIRST_SUMS = (_up_to(0), _up_to(1))
+# The roles of the item sums S(layers - 1) and S(layers).
+EARLIER, LAST = "earlier sums", "last sums"
 
 
 def random_vectors(nodes: DataFrame, node_count: int, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
@@ -77,9 +73,12 @@ def spread(graph: TiledGraph, vectors: VectorBlocks) -> VectorBlocks:
         return [task.item_term(task.edges.to_items(task.sides().users))]
 
     grid = graph.grid
-    user_terms = graph.along_edges(to_users, vectors.of_kind(ITEM).to_tiles())
+    if grid.keeps_users_whole:
+        users = graph.from_items(_to_users, vectors.item_roles(), USER)
+    else:
+        user_terms = graph.along_edges(to_users, vectors.of_kind(ITEM).to_tiles())
+        users = VectorBlocks.of_terms(grid, user_terms, user=grid.tiles_per_block(USER))
     item_terms = graph.along_edges(to_items, vectors.of_kind(USER).to_tiles())
-    users = VectorBlocks.of_terms(grid, user_terms, user=grid.tiles_per_block(USER))
     return users + VectorBlocks.of_terms(grid, item_terms, item=grid.tiles_per_block(ITEM))
 
 
@@ -94,50 +93,42 @@ def layer_mean(graph: TiledGraph, initial: VectorBlocks, layers: int = LAYERS) -
     return total.scaled(1 / (layers + 1))
 
 
-def first_item_sums(graph: TiledGraph, initial: VectorBlocks, layers: int) -> VectorBlocks:
-    """S(0) and S(1) of ``initial``, in a stage of their own."""
-    terms = graph.along_edges(lambda task: start_item_sums(task, task.sides(), layers), initial.to_first_tiles())
-    return VectorBlocks.of_terms(graph.grid, terms, item=graph.grid.tiles)
+def item_sums(items: Vectors, from_users: Vectors, layers: int, over_tiles: Callable[..., Roles]) -> Roles:
+    """Go from the items' layers 0 and 1 to the last two item sums.
 
-
-def start_item_sums(task: TileTask, initial: Sides, layers: int) -> list[dict]:
-    """A tile's terms of S(0) and S(1), given its users and its share of the item vectors."""
-    sums = [initial.items]
-    if layers:
-        sums.append(initial.items.plus(task.edges.to_items(initial.users)))
-    return [task.item_term(each, role) for each, role in zip(sums, FIRST_SUMS)]
+    ``over_tiles(work, roles)`` must return the sum of ``work(tile, roles)`` over all tiles.
+    """
+    sums = {-1: Vectors.empty(), 0: items, 1: items.plus(from_users)}
+    for first in range(2, layers + 1, 2):
+        depths = range(first, min(first + 1, layers) + 1)
+        returned = over_tiles(_there_and_back, {str(depth): sums[depth - 2] for depth in depths})
+        sums |= {depth: sums[1].plus(returned[str(depth)]) for depth in depths}
+    return {EARLIER: sums[layers - 1], LAST: sums[layers]}
 
 
-def last_item_sums(graph: TiledGraph, sums: VectorBlocks, layers: int) -> VectorBlocks:
-    """Go from S(0) and S(1) to S(layers - 1) and S(layers)."""
-    for depth in reversed(range(layers, 1, -2)):
-        depths = {depth - 1, depth} if depth == layers else {1, depth - 1, depth}
-        terms = graph.along_edges(partial(_deeper_item_sums, depths=depths), sums.to_tiles())
-        sums = VectorBlocks.of_terms(graph.grid, terms, item=graph.grid.tiles)
-    return sums
+def finish_layer_mean(tile: Tile, users: Vectors, sums: Roles, layers: int) -> Sides:
+    """The final vectors of a tile's ``users`` and of all items, given the last two item sums."""
+    return Sides(*(total.times(1 / (layers + 1)) for total in (users.plus(tile.to_users(sums[EARLIER])), sums[LAST])))
 
 
-def finish_layer_mean(task: TileTask, users: Vectors, layers: int) -> Sides:
-    """The final vectors of a tile's ``users`` and of all items, once the last item sums have arrived."""
-    user_sums = users.plus(task.edges.to_users(task.sides(_up_to(layers - 1)).items))
-    return Sides(*(sums.times(1 / (layers + 1)) for sums in (user_sums, task.sides(_up_to(layers)).items)))
+def _to_users(tile: Tile, items: Roles) -> Roles:
+    return {role: tile.to_users(vectors) for role, vectors in items.items()}
 
 
-def _deeper_item_sums(task: TileTask, depths: set[int]) -> list[dict]:
-    """A tile's terms of S(d) for each of the depths; the first tile contributes S(1)."""
-    base = task.sides(_up_to(1)).items if task.number == 0 else Vectors.empty()
-    terms = []
-    for depth in depths:
-        there_and_back = task.edges.to_items(task.edges.to_users(task.sides(_up_to(depth - 2)).items))
-        terms.append(task.item_term(base.plus(there_and_back), _up_to(depth)))
-    return terms
+def _there_and_back(tile: Tile, items: Roles) -> Roles:
+    return {role: tile.to_items(users) for role, users in _to_users(tile, items).items()}
 
 
 def _layer_mean_in_place(graph: TiledGraph, initial: VectorBlocks, layers: int) -> VectorBlocks:
-    def finish_users(task: TileTask) -> list[dict]:
-        return [task.user_term(finish_layer_mean(task, task.sides().users, layers).users)]
-
-    sums = last_item_sums(graph, first_item_sums(graph, initial, layers), layers)
-    users = graph.along_edges(finish_users, (initial.of_kind(USER) + sums).to_tiles())
-    items = sums.of_role(_up_to(layers)).as_role(EMBEDDING).scaled(1 / (layers + 1))
-    return VectorBlocks.of_terms(graph.grid, users, user=1) + items
+    def first_layers(task: TileTask) -> list[dict]:
+        users, items = task.sides()
+        return [task.item_term(items), task.item_term(task.edges.to_items(users), USER)]
+
+    def over_tiles(work: Callable[[Tile, Roles], Roles], items: Roles) -> Roles:
+        return graph.from_items(work, items, ITEM).item_roles()
+
+    first = graph.along_edges(first_layers, initial.to_first_tiles())
+    first = VectorBlocks.of_terms(graph.grid, first, item=graph.grid.tiles).item_roles()
+    sums = item_sums(first[EMBEDDING], first[USER], layers, over_tiles)
+    users = initial.of_kind(USER) + graph.from_items(_to_users, {EMBEDDING: sums[EARLIER]}, USER)
+    return (users + VectorBlocks.of_items(graph.tiles.sparkSession, graph.grid, sums[LAST])).scaled(1 / (layers + 1))

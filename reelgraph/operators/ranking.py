@@ -34,12 +34,18 @@ _COUNTED = pa.schema(dict.fromkeys([*PAIR, "ahead", "candidates"], pa.int64()))
 
 
 class ListMaker:
-    """Makes the rows of ``item_lists`` inside a tile, or their counterpart with items as the owners."""
+    """Makes the rows of ``item_lists`` inside a tile, or their counterpart with items as the owners.
 
-    def __init__(self, k: int, owner_kind: str = USER, choose: Callable[..., Lists] = best):
+    If ``choose`` compares scores at some ``decimals`` but returns them whole, merging must know that.
+    """
+
+    def __init__(
+        self, k: int, owner_kind: str = USER, choose: Callable[..., Lists] = best, decimals: int | None = None
+    ):
         if k < 1:
             raise ValueError("a list needs at least one place")
         self.k, self._choose, self._flipped = k, partial(choose, k=k), owner_kind == ITEM
+        self.compared_score = "{}.score" if decimals is None else f"round({{}}.score, {decimals})"
         self.owner_kind, self.candidate_kind = KINDS[::-1] if self._flipped else KINDS
         entry = {f"{self.candidate_kind}_id": pa.int64(), "score": pa.float64(), "seen": pa.bool_(), "hit": pa.bool_()}
         counts = dict.fromkeys([f"{owner_kind}_id", "seen_count", "test_rows"], pa.int64())
@@ -84,7 +90,7 @@ def item_lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LI
     come first, by descending score and then ascending id. Seen items only fill up a list that would
     otherwise be short, and keep their true score.
     """
-    return _lists(vectors, pairs, ListMaker(k))
+    return chosen_lists(vectors, pairs, ListMaker(k))
 
 
 def top_items(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIST_LENGTH) -> DataFrame:
@@ -94,14 +100,15 @@ def top_items(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, k: int = LIS
 
 def top_users(vectors: VectorBlocks, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Every item's best ``k`` users among those who have not seen it."""
-    return _unseen_rows(_lists(vectors, pairs, ListMaker(k, ITEM)))
+    return unseen_rows(chosen_lists(vectors, pairs, ListMaker(k, ITEM)))
 
 
 def approximate_top_items(
     vectors: VectorBlocks, pairs: DataFrame, k: int = LIST_LENGTH, recall: float = DEFAULT_RECALL, seed: int = SEED
 ) -> DataFrame:
     """``k`` unseen items per user with true scores, of which about ``recall`` are among the best ``k``."""
-    return _unseen_rows(_lists(vectors, pairs, ListMaker(k, choose=partial(nearly_best, recall=recall, seed=seed))))
+    maker = ListMaker(k, choose=partial(nearly_best, recall=recall, seed=seed))
+    return unseen_rows(chosen_lists(vectors, pairs, maker))
 
 
 def nearest_items(item_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -112,8 +119,8 @@ def nearest_items(item_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     # Every item also plays the part of a user who has seen only that item.
     on_both_sides = VectorBlocks.pack(unit.selectExpr(f"explode(array{KINDS}) AS kind", "item_id AS id", EMBEDDING))
     itself = unit.selectExpr("item_id AS user_id", "item_id")
-    lists = _lists(on_both_sides, itself, ListMaker(k, choose=partial(best, decimals=COSINE_DECIMALS)))
-    return _unseen_rows(lists).toDF("item_id", "rank", "similar_item_id", "cosine")
+    lists = chosen_lists(on_both_sides, itself, ListMaker(k, choose=partial(best, decimals=COSINE_DECIMALS)))
+    return unseen_rows(lists).toDF("item_id", "rank", "similar_item_id", "cosine")
 
 
 def as_rows(lists: DataFrame) -> DataFrame:
@@ -143,11 +150,14 @@ def full_ranks(vectors: VectorBlocks, pairs: DataFrame) -> DataFrame:
     return counts.groupBy(PAIR).agg(F.expr("sum(ahead) + 1 AS rank"), F.expr("sum(candidates) AS candidates"))
 
 
-def _unseen_rows(lists: DataFrame) -> DataFrame:
+def unseen_rows(lists: DataFrame) -> DataFrame:
+    """Like ``as_rows``, without the seen entries that fill up a short list."""
     return as_rows(lists).where("NOT seen").drop("seen")
 
 
-def _lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, maker: ListMaker) -> DataFrame:
+def chosen_lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, maker: ListMaker) -> DataFrame:
+    """Let ``maker`` choose in every tile, and merge the lists of each owner."""
+
     def in_tile(tile: int, sides: Sides, rows: pa.Table) -> pa.Table:
         return maker.in_tile(tile, sides, *seen_and_held_out(rows))
 
@@ -162,7 +172,8 @@ def _lists(vectors: VectorBlocks, pairs: DataFrame | TiledGraph, maker: ListMake
 
 def _merged(lists: DataFrame, maker: ListMaker, groups: int) -> DataFrame:
     """Merge each owner's partial lists into at most ``groups``, so that no group gathers very many."""
-    one, other = (f"struct({e}.seen, -{e}.score, {e}.{maker.candidate_kind}_id)" for e in ("a", "b"))
+    score = maker.compared_score.format
+    one, other = (f"struct({e}.seen, -{score(e)}, {e}.{maker.candidate_kind}_id)" for e in ("a", "b"))
     in_order = f"array_sort(flatten(collect_list(entries)), (a, b) -> if({one} < {other}, -1, 1))"
     return lists.groupBy(f"{maker.owner_kind}_id", F.expr(f"pmod(xxhash64(tile), {groups}) AS tile")).agg(
         F.expr("sum(seen_count) AS seen_count"),

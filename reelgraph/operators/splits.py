@@ -71,7 +71,7 @@ def split_all_but_n(ratings: DataFrame, start: int, stop: int, max_test: int = 0
 
     With a positive ``max_test`` the test set fills in file order and later candidates stay in base.
     """
-    split = reusable(with_user_position(ratings)).withColumn("side", holdout_side(start, stop))
+    split = with_user_position(ratings).withColumn("side", holdout_side(start, stop))
     first_excess = order_statistics(sides(split)[1], "line_no", lambda _: [max_test]) if max_test > 0 else []
     if not first_excess:
         return split

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial, reduce
 
 import numpy as np
@@ -12,15 +12,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.concurrency import run_concurrently
 from reelgraph.functions.matrices import Sides, Vectors
-from reelgraph.functions.pairs import seen_and_held_out
+from reelgraph.functions.pairs import Pairs, seen_and_held_out
 from reelgraph.functions.tiles import EDGE_ARRAYS, TILE_ARRAYS, Tile
-from reelgraph.operators.blocks import PACKED, TERM_SCHEMA, VectorBlocks, sum_terms, term, term_table
+from reelgraph.operators.blocks import (
+    PACKED,
+    TERM_SCHEMA,
+    Roles,
+    VectorBlocks,
+    as_roles,
+    as_terms,
+    sum_terms,
+    term,
+    term_table,
+)
 from reelgraph.operators.graph import distinct_edges
 from reelgraph.operators.grid import Grid
 from reelgraph.operators.nodes import EMBEDDING, ITEM, KINDS, USER
 from reelgraph.scratch import Scratch
 
-_TILE_SCHEMA = pa.schema({"tile": pa.int32()} | dict.fromkeys(TILE_ARRAYS, pa.binary()))
+TILE_SCHEMA = pa.schema({"tile": pa.int32()} | dict.fromkeys(TILE_ARRAYS, pa.binary()))
+_PAIR_SCHEMA = pa.schema(dict.fromkeys(["user_id", "item_id", "row_count"], pa.int64()))
+_SHARE_SCHEMA = pa.schema({"kind": pa.string()} | dict.fromkeys(["id", "degree", "rows"], pa.int64()))
 
 
 class TiledGraph:
@@ -36,17 +48,45 @@ class TiledGraph:
         With ``nodes``, only the pairs between these count. Node ids and degrees reach the tiles
         block by block, so nothing is joined to the edges and no hot node needs special care.
         """
-        schema, by_tile = from_arrow_schema(_TILE_SCHEMA), grid.by_tile(grid.with_tile(pairs))
+        schema, by_tile = from_arrow_schema(TILE_SCHEMA), grid.by_tile(grid.with_tile(pairs))
         if nodes is None:
             packed = by_tile.applyInArrow(lambda rows: _pack_tile(rows, None), schema)
         else:
             packed = by_tile.cogroup(grid.by_tile(_ids_by_tile(nodes, grid))).applyInArrow(_pack_tile, schema)
+        return cls._with_degrees(grid, packed)
 
-        lasting = Scratch(pairs.sparkSession)
-        with Scratch(pairs.sparkSession) as drafts:
+    def with_pairs(self, pairs: DataFrame) -> TiledGraph:
+        """Return a graph that also has these counted pairs. Only they are shuffled as rows."""
+        by_tile = self.grid.by_tile(self.grid.with_tile(pairs))
+        added = by_tile.applyInArrow(lambda rows: _pack_tile(rows, None), from_arrow_schema(TILE_SCHEMA))
+        return self._with_degrees(self.grid, self.per_tile(_merge_tiles, TILE_SCHEMA, added))
+
+    @classmethod
+    def _with_degrees(cls, grid: Grid, packed: DataFrame) -> TiledGraph:
+        """Write tiles whose degrees count their own edges, with the degrees of the whole graph."""
+        lasting = Scratch(packed.sparkSession)
+        with Scratch(packed.sparkSession) as drafts:
             draft = cls(grid, drafts.table(packed, **PACKED))
             degrees = draft._degrees(USER) + draft._degrees(ITEM)
-            return cls(grid, lasting.table(draft.per_tile(_set_degrees, _TILE_SCHEMA, degrees.to_tiles()), **PACKED))
+            return cls(grid, lasting.table(draft.per_tile(_set_degrees, TILE_SCHEMA, degrees.to_tiles()), **PACKED))
+
+    def pairs(self) -> DataFrame:
+        """The edges as rows: ``user_id``, ``item_id``, ``row_count``."""
+        return _scan(self.tiles, lambda _, tile: pa.table(list(tile.seen), schema=_PAIR_SCHEMA), _PAIR_SCHEMA)
+
+    def node_shares(self) -> DataFrame:
+        """What each tile adds to the ``degree`` and the train ``rows`` of its nodes (``kind``, ``id``)."""
+        return _scan(self.tiles, _node_shares, _SHARE_SCHEMA)
+
+    def from_items(self, work: Callable[[Tile, Roles], Roles], items: Roles, kind: str) -> VectorBlocks:
+        """Broadcast the one block of ``items`` to a scan of the tiles; ``work`` returns vectors of ``kind``."""
+        grid, shared = self.grid, self.tiles.sparkSession.sparkContext.broadcast(as_terms(items))
+
+        def in_tile(number: int, tile: Tile) -> pa.Table:
+            block = grid.blocks_of(number)[KINDS.index(kind)]
+            return term_table(as_terms(work(tile, as_roles(shared.value)), block, number))
+
+        return VectorBlocks.of_terms(grid, _scan(self._edges, in_tile, TERM_SCHEMA), **{kind: grid.tiles_per_block(kind)})
 
     def per_tile(self, work: Callable[[TileTask], pa.Table], schema: pa.Schema, *arriving: DataFrame) -> DataFrame:
         """Call ``work`` in one task per tile; ``arriving`` are further rows with a ``tile``, mostly terms."""
@@ -112,6 +152,28 @@ def _per_tile(grid: Grid, work: Callable[[TileTask], pa.Table], schema: pa.Schem
     return by_tile.applyInArrow(lambda rows: work(TileTask(grid, rows.to_pylist())), from_arrow_schema(schema))
 
 
+def _scan(tiles: DataFrame, work: Callable[[int, Tile], pa.Table], schema: pa.Schema) -> DataFrame:
+    def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from work(row["tile"], Tile.of_row(row)).to_batches()
+
+    return tiles.mapInArrow(on_tiles, from_arrow_schema(schema))
+
+
+def _node_shares(_: int, tile: Tile) -> pa.Table:
+    def side(kind: str, ids: np.ndarray, places: np.ndarray) -> pa.Table:
+        rows = np.bincount(places, tile.row_counts).astype(np.int64)
+        return pa.table([pa.repeat(kind, len(ids)), ids, np.bincount(places), rows], schema=_SHARE_SCHEMA)
+
+    return pa.concat_tables([side(USER, tile.user_ids, tile.users), side(ITEM, tile.item_ids, tile.items)])
+
+
+def _merge_tiles(task: TileTask) -> pa.Table:
+    tiles = [Tile.of_row(row) for row in task.rows_with("sizes")]
+    seen, held_out = (reduce(Pairs.plus, each) for each in zip(*((tile.seen, tile.held_out) for tile in tiles)))
+    return _tile_table(task.number, Tile.of_pairs(seen, held_out))
+
+
 def _ids_by_tile(nodes: DataFrame, grid: Grid) -> DataFrame:
     """Repeat each node's ``id``, with ``is_user``, for the tiles of its block."""
 
@@ -124,7 +186,7 @@ def _ids_by_tile(nodes: DataFrame, grid: Grid) -> DataFrame:
 
 def _pack_tile(pairs: pa.Table, nodes: pa.Table | None) -> pa.Table:
     if not len(pairs):
-        return _TILE_SCHEMA.empty_table()
+        return TILE_SCHEMA.empty_table()
     edges, held_out = seen_and_held_out(pairs)
     if nodes is not None:
         ids, is_user = nodes["id"].to_numpy(), np.array(nodes["is_user"], bool)
@@ -139,4 +201,4 @@ def _set_degrees(task: TileTask) -> pa.Table:
 
 
 def _tile_table(number: int, tile: Tile) -> pa.Table:
-    return pa.Table.from_pylist([{"tile": number, **tile.as_row()}], _TILE_SCHEMA)
+    return pa.Table.from_pylist([{"tile": number, **tile.as_row()}], TILE_SCHEMA)

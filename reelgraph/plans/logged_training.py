@@ -1,6 +1,9 @@
 """Jobs that score and train the stored vectors on logged triples, so anyone can repeat the figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgraph.concurrency import run_concurrently
 from reelgraph.operators.blocks import VectorBlocks
@@ -12,8 +15,8 @@ from reelgraph.operators.tiled_graph import TiledGraph
 from reelgraph.scratch import Scratch, output_folder
 from reelgraph.sources.tables import read_stored_vectors, read_table, report_table
 from reelgraph.training.adam import AdamState
-from reelgraph.training.batches import Batches
-from reelgraph.training.in_place import learner_for
+from reelgraph.training.batches import Batches, with_known_ids
+from reelgraph.training.learner import Learner
 from reelgraph.training.loss import loss_and_gradient, step_losses, triple_scores
 from reelgraph.training.resuming import StateFolder, train_on_logged
 from reelgraph.training.settings import TrainingSettings
@@ -33,16 +36,16 @@ def ranking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differentiate the loss of all logged triples by every stored vector, through all layers."""
-    graph, stored, batches = _model_and_log(spark, data_dir)
+    graph, stored, batches = _model_and_log(spark, data_dir, lambda log: log.withColumn("step_no", F.lit(0)))
     _, gradient = loss_and_gradient(graph, batches, stored, layer_mean(graph, stored))
     return (stored.scaled(0) + gradient).unpack().withColumnRenamed(EMBEDDING, "gradient")
 
 
 def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the first logged batch, and return the new weights with the optimiser's two moments."""
-    graph, stored, batches = _model_and_log(spark, data_dir)
-    learner = learner_for(batches, graph, AdamState(stored), TrainingSettings())
-    for step_no in batches.step_numbers[:1]:
+    graph, stored, batches = _model_and_log(spark, data_dir, _first_step)
+    learner = Learner(graph, AdamState(stored), TrainingSettings())
+    for step_no in batches.step_numbers():
         learner.step(batches.step(step_no))
     return learner.state.rows()
 
@@ -52,8 +55,8 @@ def replay_training_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     curve = []
     with Scratch(spark):
         graph, stored, batches = _model_and_log(spark, data_dir)
-        learner = learner_for(batches, graph, AdamState(stored), TrainingSettings())
-        for step_no in batches.step_numbers:
+        learner = Learner(graph, AdamState(stored), TrainingSettings())
+        for step_no in batches.step_numbers():
             before = learner.step(batches.step(step_no))
             after = learner.forward(batches.step(step_no)).loss
             curve.append((step_no, before.triples, before.total, after.total))
@@ -73,13 +76,19 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
     return saved.rows.select(*NODE, EMBEDDING) if saved else stored.unpack()
 
 
-def _model_and_log(spark: SparkSession, data_dir: str) -> tuple[TiledGraph, VectorBlocks, Batches]:
-    """Bring the rating graph, the stored vectors and the logged triples onto one grid."""
+def _first_step(log: DataFrame) -> DataFrame:
+    return log.where(F.col("step_no") == log.agg(F.min("step_no")).scalar())
+
+
+def _model_and_log(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame] = lambda log: log
+) -> tuple[TiledGraph, VectorBlocks, Batches]:
+    """Bring the rating graph, the stored vectors and what ``choose`` makes of the usable triples onto one grid."""
     vectors, ratings = read_stored_vectors(spark, data_dir), read_table(spark, data_dir, "ratings")
     grid = Grid.covering(vectors, ratings)
     return run_concurrently(
         spark,
         lambda: TiledGraph.of_pairs(distinct_edges(ratings), grid, vectors),
         lambda: VectorBlocks.pack(vectors, grid).saved(),
-        lambda: Batches.of_logged(read_table(spark, data_dir, "train_triples"), vectors, grid),
+        lambda: Batches.of_logged(choose(with_known_ids(read_table(spark, data_dir, "train_triples"), vectors)), grid),
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.defaults import BATCH_SIZE, SEED
-from reelgraph.operators.graph import pair_counts
-from reelgraph.operators.sampling import TripleSampler, draw_rated, draw_unrated, steps_per_epoch
+from reelgraph.operators.graph import degrees, pair_counts
+from reelgraph.operators.nodes import ITEM, USER, of_kind
+from reelgraph.operators.sampling import TripleSampler, draw_rated, draw_unrated, numbered_users, steps_per_epoch
 from reelgraph.scratch import Scratch
 from reelgraph.sources.tables import read_table
 
@@ -15,8 +16,11 @@ def sample_epoch_triples(spark: SparkSession, data_dir: str, seed: int = SEED) -
     pairs, totals = Scratch(spark).measured_table(
         pair_counts(read_table(spark, data_dir, "ratings")), F.expr("coalesce(sum(row_count), 0) AS rows")
     )
+    nodes, item_count = Scratch(spark).counted_table(degrees(pairs), F.col("kind") == ITEM)
+    users = numbered_users(of_kind(nodes, USER, degree="degree"), item_count)
     steps = range(1, steps_per_epoch(totals["rows"]) + 1)
-    return TripleSampler(pairs).draw(steps, BATCH_SIZE, seed).withColumn("slot", F.col("slot").cast("int"))
+    triples = TripleSampler(pairs, of_kind(nodes, ITEM), users).draw(steps, BATCH_SIZE, seed, independent=True)
+    return triples.withColumn("slot", F.col("slot").cast("int"))
 
 
 def sample_positive_items(spark: SparkSession, data_dir: str, draws: int = 5, seed: int = SEED) -> DataFrame:

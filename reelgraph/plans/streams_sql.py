@@ -6,6 +6,7 @@ from reelgraph.plans.shared_sql import (
     PAIR_BUCKET,
     RANKED,
     STORED_SCORING,
+    WELL_FORMED_LINES,
     WHOLE_RUN,
     edge_weight,
     endpoints,
@@ -85,3 +86,10 @@ SELECT epoch_day, count(*) AS messages, count(rank) AS hits, hits / messages AS
     count(*) FILTER (arrival_day > epoch_day) AS late_messages
 FROM dated LEFT JOIN (SELECT * FROM ranked WHERE rank <= 10) USING (user_id, item_id) GROUP BY epoch_day
 """
+
+RELAYED_RATINGS = f"""
+WITH {WELL_FORMED_LINES}
+SELECT TRY_CAST(user_id AS INT)::BIGINT AS user_id, TRY_CAST(item_id AS INT)::BIGINT AS item_id,
+    TRY_CAST(rating AS INT) AS rating, rated_at, if(delivery_id % 2 = 0, 1, 2) AS run_no
+FROM well_formed
+"""

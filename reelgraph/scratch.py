@@ -7,11 +7,13 @@ multiply with every join of an iterative job.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelgraph-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{_folder_of_this_process().name}"
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder while Spark runs on this machine alone, and goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="reelgraph-", ignore_cleanup_errors=True)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Return the caller's output folder, or a new one that lasts beyond the session."""
+    """Return the caller's output folder, or a new one in the shared folder."""
     return output or f"{shared_folder(spark)}/reelgraph-output-{uuid.uuid4().hex}"
 
 

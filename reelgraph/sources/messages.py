@@ -39,7 +39,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     # Filters are not pushed through a generator, so each payload is matched or parsed exactly once.
     once = messages.withColumn("_json", F.explode(F.array(F.when(~_is_in_own_layout(text), _parse_framed(text)))))
-    intact = "size(_json) = 2 AND get(_json, 1)._end"
+    intact = "size(_json) = 2 AND get(_json, 1)._end = sha2(payload, 256)"
     columns = []
     for key, (name, dtype), following in zip(PAYLOAD_SCHEMA, EVENT_SCHEMA.items(), _LAYOUT[1:]):
         cut_out = f"TRY_CAST(substring_index(substring_index(string(payload), '{following}', 1), ' ', -1) AS {dtype})"
@@ -67,9 +67,10 @@ def _parse_framed(text: Column) -> Column:
     """Parse the text as the first of two array elements; the result is never null.
 
     ``from_json`` alone would accept anything after the object. Framed like this, such a payload
-    shows itself by a second element that does not arrive intact.
+    shows itself by a second element that does not arrive intact. That element holds the hash of the
+    payload, so a sender cannot supply it.
     """
     fields = ", ".join(f"{key}: {dtype}" for key, dtype in PAYLOAD_SCHEMA.items())
-    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", {"allowSingleQuotes": "false"})
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_end":"'), F.sha2(text, 256), F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<{fields}, _end: string>>", {"allowSingleQuotes": "false"})
     return F.coalesce(parsed, F.array())

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.operators.positions import with_position
+from reelgraph.operators.positions import ROW_BITS, with_position
 from reelgraph.scratch import materialize
 
-# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, stable_deliveries: bool = False) -> DataFrame:
     """Read a file, folder or glob as ``line_id``, ``delivery_id``, ``line_text``.
 
     ``line_id`` is unique and ascends, with gaps, by file name and place in the file. ``delivery_id``
-    numbers the files. Only the list of input splits is sorted for this, not the lines. The lines are
-    written out first, because Spark cuts files differently once the number of executors changes.
+    numbers the files or, with ``stable_deliveries``, is a hash of the path, which further files do not
+    shift. Only the list of input splits is sorted for this, not the lines. The lines are written out
+    first, because Spark cuts files differently once the number of executors changes.
     """
     split = ["file", "offset"]
     lines = materialize(
@@ -22,12 +20,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line_text",
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS offset",
-            f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS row_no",
+            f"monotonically_increasing_id() & {(1 << ROW_BITS) - 1} AS row_no",
         ),
         **{"parquet.enable.dictionary#file": "true"},
     )
     splits = materialize(lines.select(split).distinct())
-    files = with_position(splits.select("file").distinct(), ["file"], "delivery_id")
+    files = splits.select("file").distinct()
+    if stable_deliveries:
+        files = files.selectExpr("file", "xxhash64(file) AS delivery_id")
+    else:
+        files = with_position(files, ["file"], "delivery_id")
     numbered = materialize(with_position(splits, split, "split_no").join(files, "file"))
-    line_id = f"shiftleft(split_no, {_ROW_BITS}) + row_no AS line_id"
+    line_id = f"shiftleft(split_no, {ROW_BITS}) + row_no AS line_id"
     return lines.join(numbered, split).selectExpr(line_id, "delivery_id", "line_text")

@@ -25,6 +25,16 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/{SUCCESS_MARKER}")
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    files, location = locate(spark, pattern)
+    return bool(len(files.globStatus(location) or []))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    files, location = locate(spark, path)
+    files.createNewFile(location)
+
+
 def numbered_folders(spark: SparkSession, parent: str, key: str, complete: bool = True) -> list[int]:
     """List, ascending, the numbers N of the folders ``parent/key=N``.
 
@@ -36,10 +46,28 @@ def numbered_folders(spark: SparkSession, parent: str, key: str, complete: bool
     return sorted(int(folder.getName().removeprefix(f"{key}=")) for folder in folders)
 
 
-def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Rename a staged folder to ``target``. A target that already exists is left as it is."""
+def move_into_place(spark: SparkSession, staged: str, target: str) -> bool:
+    """Rename a staged folder to ``target``, unless that exists already; tell whether it was moved."""
     files, destination = locate(spark, target)
-    if not files.exists(destination):
-        files.mkdirs(destination.getParent())
-        if not files.rename(locate(spark, staged)[1], destination):
-            raise OSError(f"could not move {staged} to {target}")
+    if files.exists(destination):
+        return False
+    files.mkdirs(destination.getParent())
+    if not files.rename(locate(spark, staged)[1], destination):
+        raise OSError(f"could not move {staged} to {target}")
+    return True
+
+
+class RecentFolders:
+    """The versions of something that this run writes. A reader may still be on the last but one."""
+
+    KEPT = 2
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def add(self, path: str) -> None:
+        """Note a folder that was just written in full, and remove the older ones noted here."""
+        self._paths = [*(earlier for earlier in self._paths if earlier != path), path]
+        while len(self._paths) > self.KEPT:
+            files, location = locate(self._spark, self._paths.pop(0))
+            files.delete(location, True)

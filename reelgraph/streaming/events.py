@@ -15,9 +15,9 @@ from reelgraph.streaming.runner import ARCHIVE_BATCH
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """Pass each distinct event of a stream on once.
 
-    There is no watermark, since a resend may come at any time; the state holds every event, so use
-    the RocksDB state store. Copies are thinned before the shuffle, because the stateful operator
-    has no partial step and would send a flood of resends to one task.
+    There is no watermark, since a resend may come at any time; the state holds every event, which is
+    why ``Feed.append`` keeps it on disk. Copies are thinned before the shuffle, because the stateful
+    operator has no partial step and would send a flood of resends to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ class LiveGraph:
         earliest = "if(count(first_batch_no) = count(*), min(first_batch_no), NULL)"
         edge_schema = "user_id bigint, item_id bigint, first_batch_no int"
         degree_schema = "kind string, id bigint, degree bigint"
-        self._edges = KeyedTable(spark, f"{folder}/edges", edge_schema, PAIR, first_batch_no=earliest)
+        self._edges = KeyedTable(spark, f"{folder}/edges", edge_schema, PAIR, "user_id", first_batch_no=earliest)
         self._degrees = KeyedTable(spark, f"{folder}/degrees", degree_schema, NODE, degree="sum(degree)")
 
     def load_archive(self, ratings: DataFrame) -> None:
@@ -41,5 +41,6 @@ class LiveGraph:
 
     def _merge(self, pairs: DataFrame, batch_id: int) -> None:
         self._edges.upsert(pairs, batch_id)
-        new_edges = absent_from(self._edges.changes_of(batch_id), self._edges.versions(before=batch_id), PAIR)
+        arrived = self._edges.changes_of(batch_id)
+        new_edges = absent_from(arrived, self._edges.versions(before=batch_id, near=arrived), PAIR)
         self._degrees.upsert(degrees(new_edges), batch_id)

@@ -21,7 +21,7 @@ class LiveLists:
     def __init__(self, spark: SparkSession, folder: str, vectors: DataFrame, k: int = LIST_LENGTH):
         list_schema = "user_id bigint, entries array<struct<item_id: bigint, score: double>>"
         self._lists = KeyedTable(spark, f"{folder}/lists", list_schema, ["user_id"])
-        self._seen = FolderTable(spark, f"{folder}/seen", "user_id bigint, item_id bigint")
+        self._seen = FolderTable(spark, f"{folder}/seen", "user_id bigint, item_id bigint", clustered_by="user_id")
         self._users, self._items = (of_kind(vectors, kind, embedding=EMBEDDING) for kind in (USER, ITEM))
         self._k = k
 
@@ -34,7 +34,7 @@ class LiveLists:
         self._seen.append(distinct_edges(events), batch_id)
         active = reusable(self._seen.read([batch_id]).select("user_id").distinct())
         vectors = as_nodes(reusable(self._users.join(active, "user_id", "left_semi")), self._items)
-        seen = reusable(distinct_edges(lookup(self._seen.read(), active, "user_id", "left_semi")))
+        seen = reusable(distinct_edges(lookup(self._seen.read(near=active), active, "user_id", "left_semi")))
         lists = item_lists(packed_for(vectors, seen), seen, self._k)
         entries = "transform(entries, entry -> struct(entry.item_id, entry.score)) AS entries"
         self._lists.upsert(lists.selectExpr("user_id", entries), batch_id)

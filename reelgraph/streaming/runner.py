@@ -1,10 +1,11 @@
 """Starting a job on a stream of messages."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +20,9 @@ BatchJob = Callable[[DataFrame, int], None]
 # The batch id under which a table is filled from the archive, ahead of all micro-batches.
 ARCHIVE_BATCH = -1
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,9 +57,14 @@ class Feed:
         self.start(job, folder).awaitTermination()
 
     def append(self, transform: Callable[[DataFrame], DataFrame], folder: str, table: str) -> DataFrame:
-        """Append the transformed stream to ``folder/table`` exactly once, and at its end return a scan."""
+        """Append the transformed stream to ``folder/table`` exactly once, and at its end return a scan.
+
+        Any state is kept in RocksDB, off the heap, unless the session names a state store itself.
+        """
         rows, path = transform(self.messages), f"{folder}/{table}"
-        self._started(rows.writeStream.format("parquet").option("path", path), folder).awaitTermination()
+        with _state_on_disk(rows.sparkSession):
+            query = self._started(rows.writeStream.format("parquet").option("path", path), folder)
+        query.awaitTermination()
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def _started(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
@@ -70,6 +79,27 @@ class Replay:
     recording: DataFrame
 
     def run(self, job: BatchJob, folder: str) -> None:
-        topic = FolderTopic(self.recording.sparkSession, f"{folder}/topic")
-        for _ in topic.replay(self.recording):
-            Feed(topic.stream(whole_backlog=True)).run(job, folder)
+        topic = FolderTopic(self.recording.sparkSession, f"{folder}/topic", max_batch_bytes=None)
+        query = None
+        try:
+            for _ in topic.replay(self.recording):
+                query = query or Feed(topic.stream(), every="50 milliseconds").start(job, folder)
+                # The first wait may be ended by a poll that began before the messages were delivered.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            if query:
+                query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need to hold only that long."""
+    is_unset = spark.conf.get(_STATE_STORE, None) is None
+    if is_unset:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_STORE)

@@ -82,6 +82,7 @@ def shrunken_limits(spark, block_nodes: int = 9, tile_pairs: int = 40):
         patch.setattr("reelgraph.operators.grid.TILE_PAIRS", tile_pairs)
         patch.setattr("reelgraph.operators.grid.FAN", 3)
         patch.setattr("reelgraph.operators.blocks.LOOSE_COPIES", 6)
+        patch.setattr("reelgraph.operators.blocks.COLLECTED_TERMS", 2)
         patch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", 7)
         patch.setattr("reelgraph.operators.sampling.CHUNK_ITEMS", 4)
         yield

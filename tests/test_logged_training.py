@@ -11,8 +11,8 @@ from reelgraph.operators.tiled_graph import TiledGraph, graph_under
 from reelgraph.plans.logged_training import loss_gradient, replay_training_steps, resume_training
 from reelgraph.sources.tables import read_stored_vectors, read_table
 from reelgraph.training.adam import AdamState
-from reelgraph.training.batches import Batches
-from reelgraph.training.in_place import learner_for
+from reelgraph.training.batches import Batches, with_known_ids
+from reelgraph.training.learner import Learner
 from reelgraph.training.settings import TrainingSettings
 from tests import brute_force, tiny_data
 from tests.brute_force import DenseModel, by_node
@@ -59,9 +59,9 @@ def test_the_replayed_curve_follows_adam(spark, tiny_dir):
 def test_two_updates_at_other_depths_and_on_other_grids(spark, tiny_dir, layers, grid):
     vectors, settings = read_stored_vectors(spark, tiny_dir), TrainingSettings(layers=layers)
     graph = TiledGraph.of_pairs(distinct_edges(read_table(spark, tiny_dir, "ratings")), grid, vectors)
-    batches = Batches.of_logged(read_table(spark, tiny_dir, "train_triples"), vectors, grid)
+    batches = Batches.of_logged(with_known_ids(read_table(spark, tiny_dir, "train_triples"), vectors), grid)
     with shrunken_limits(spark):
-        learner = learner_for(batches, graph, AdamState(VectorBlocks.pack(vectors, grid).saved()), settings)
+        learner = Learner(graph, AdamState(VectorBlocks.pack(vectors, grid).saved()), settings)
         for step in STEPS[:2]:
             learner.step(batches.step(step))
         weights = by_node(learner.state.rows(), "embedding")
@@ -76,6 +76,7 @@ def test_a_resumed_run_ends_where_an_unbroken_one_would(spark, tiny_dir, tmp_pat
 
     resumed = by_node(resume_training(spark, tiny_dir, str(tmp_path)), "embedding")
     np.testing.assert_allclose(MODEL.matrix(resumed), TRAIL[-1], atol=1e-9)
+    assert {folder.name for folder in (tmp_path / "state").iterdir()} == {"after=3", "after=10"}
 
     written = file_stamps(tmp_path)
     again = by_node(resume_training(spark, tiny_dir, str(tmp_path)), "embedding")

@@ -1,11 +1,15 @@
 """Publishing and parsing rating messages. The broken payloads are made up for the tests."""
 
 import json
+from hashlib import sha256
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
+from reelgraph.cli import main
 from reelgraph.sources.messages import parse_messages
-from reelgraph.sources.topics import FolderTopic, from_kafka_records, publish_lines, stream_recording
+from reelgraph.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, publish_lines, stream_recording
 from tests.support import rows
 from tests.tiny_data import NEW_YEAR, payload
 
@@ -28,6 +32,8 @@ READINGS = [
     (payload(1, 2) * 2, NOTHING),
     (payload(1, 2) + b"," + payload(1, 2), NOTHING),
     (b"[" + payload(1, 2) + b"]", NOTHING),
+    (payload(1, 2) + b',{"_end":true}] junk', NOTHING),
+    (payload(1, 2) + b',{"_end":"' + sha256(payload(1, 2)).hexdigest().encode() + b'"}] junk', NOTHING),
     (b"7", NOTHING),
     (b"null", NOTHING),
     (b"", NOTHING),
@@ -68,6 +74,33 @@ def test_equal_offsets_of_two_kafka_partitions_are_different_messages(spark):
     assert rows(parse_messages(from_kafka_records(table)).select("message_id", "user_id")) == [(5, 0), (2**48 + 5, 1)]
 
 
+def test_what_the_kafka_connector_is_given(spark, tmp_path, monkeypatch):
+    given = {}
+
+    def note_options(self, **options):
+        given.update(options)
+        return self
+
+    record = [(0, 5, NEW_YEAR, b"0:3", payload(1, 2))]
+    records = spark.createDataFrame(record, "partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: given.update(sent=self._df.collect()))
+    monkeypatch.setattr(DataStreamReader, "options", note_options)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: records)
+
+    (tmp_path / "ratings.tsv").write_text("1\t2\t3\t4\n")
+    (tmp_path / "kafka.json").write_text('{"kafka.security.protocol": "SSL"}')
+    topic = f"--destination kafka://a.invalid:1,b.invalid:2/stars --topic-options {tmp_path}/kafka.json"
+    main(f"publish --input {tmp_path}/ratings.tsv {topic}".split())
+    assert [row.asDict() for row in given["sent"]] == [{"key": None, "value": payload(1, 2, 3, 4)}]
+    assert (given["kafka.bootstrap.servers"], given["topic"]) == ("a.invalid:1,b.invalid:2", "stars")
+    assert given["kafka.security.protocol"] == "SSL"
+
+    given.clear()
+    assert KafkaTopic(spark, "a.invalid:1", "stars").stream(keyed=True, from_start=True).first().key == "0:3"
+    assert given == {"kafka.bootstrap.servers": "a.invalid:1", "subscribe": "stars", "startingOffsets": "earliest"}
+
+
 def test_a_missing_recording_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_recording(spark, str(tmp_path))

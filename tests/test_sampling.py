@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelgraph.operators.graph import pair_counts
-from reelgraph.operators.sampling import TripleSampler
+from reelgraph.operators.graph import degrees, pair_counts
+from reelgraph.operators.nodes import ITEM, USER, of_kind
+from reelgraph.operators.sampling import TripleSampler, numbered_users
 from reelgraph.operators.splits import random_side
 from reelgraph.plans import embeddings, sampling, splitting
 from reelgraph.sources.tables import read_table
 from tests import brute_force, tiny_data
-from tests.support import assert_same, assert_within_chance, rows
+from tests.support import assert_same, assert_within_chance, rows, shrunken_limits
 
 TABLES = tiny_data.odd_tables()
 PAIRS = brute_force.complete_pairs(TABLES["ratings"])
@@ -23,9 +24,23 @@ for user_id, item_id in PAIRS:
     RATED[user_id].append(item_id)
 
 
-def test_triples_follow_the_stated_chances(spark, tiny_dir, either_size):
-    sampler = TripleSampler(pair_counts(read_table(spark, tiny_dir, "ratings")))
-    triples = rows(sampler.draw(range(1, 41), 1024))
+def sampler_of(spark, folder: str) -> TripleSampler:
+    pairs = pair_counts(read_table(spark, folder, "ratings"))
+    users = numbered_users(of_kind(degrees(pairs), USER, degree="degree"), len(ITEMS))
+    return TripleSampler(pairs, of_kind(degrees(pairs), ITEM), users)
+
+
+def test_every_route_draws_the_same_triples(spark, tiny_dir):
+    def drawn(**limits: int) -> list[tuple]:
+        with shrunken_limits(spark, **limits):
+            return rows(sampler_of(spark, tiny_dir).draw(range(1, 3), 1024))
+
+    assert drawn(block_nodes=1000, tile_pairs=10_000) == drawn(block_nodes=1000, tile_pairs=40) == drawn(block_nodes=9)
+
+
+def test_triples_follow_the_stated_chances(spark, tiny_dir):
+    sampler = sampler_of(spark, tiny_dir)
+    triples = rows(sampler.draw(range(1, 41), 1024, independent=True))
     assert [row[:2] for row in triples] == [(step, slot) for step in range(1, 41) for slot in range(1024)]
     assert all(one[2] <= other[2] for one, other in zip(triples, triples[1:]) if one[0] == other[0])
 
@@ -40,7 +55,7 @@ def test_triples_follow_the_stated_chances(spark, tiny_dir, either_size):
 
 
 def test_a_batch_has_distinct_users_if_there_are_enough(spark, tiny_dir):
-    sampler = TripleSampler(pair_counts(read_table(spark, tiny_dir, "ratings")))
+    sampler = sampler_of(spark, tiny_dir)
     triples = rows(sampler.draw(range(300), batch_size=20))
     assert len({(step, user) for step, _, user, *_ in triples}) == 300 * 20
     assert_within_chance(Counter(row[2] for row in triples), dict.fromkeys(RATED, len(triples) / len(RATED)))

@@ -9,18 +9,23 @@ from reelgraph import storage
 from reelgraph.scratch import RollingScratch, Scratch, materialize, shared_folder
 
 
-def cluster(**conf: str):
+def cluster(master: str = "yarn", **conf: str):
     """As much of a cluster's session as ``shared_folder`` looks at."""
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
 def test_a_cluster_uses_the_folder_that_it_names():
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///checkpoints/"})) == "hdfs:///checkpoints"
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster())
+        shared_folder(cluster(master))
+
+
+def test_one_machine_makes_do_with_a_folder_of_its_own():
+    assert shared_folder(cluster("local[2]")) == shared_folder(cluster("local"))
 
 
 def test_a_block_removes_its_own_tables_and_no_others(spark):

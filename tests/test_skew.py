@@ -41,9 +41,12 @@ def test_a_salted_lookup_shares_out_the_hot_key(spark, skewed, as_if_huge):
         assert largest_share(lookup(skewed, table, "key", "left")) < 1 / 12
 
 
-def test_positions_equal_those_of_a_window(skewed, as_if_huge):
+def test_positions_equal_those_of_a_window_and_need_no_second_shuffle(spark, skewed, as_if_huge, capsys):
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
-    assert_same(with_position(skewed, [F.desc("id")], "place", within=["key"], first=1), expected)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        numbered = with_position(skewed, [F.desc("id")], "place", within=["key"], first=1)
+    assert plan_of(numbered, capsys).count("Exchange") == plan_of(numbered, capsys).count("BroadcastExchange") == 1
+    assert_same(numbered, expected)
 
 
 def test_order_statistics_equal_a_sort(spark):

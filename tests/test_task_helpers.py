@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelgraph.functions.draws import Urn
 from reelgraph.functions.matrices import Vectors
 from reelgraph.functions.pairs import Pairs
 from reelgraph.functions.selection import Lists, best, count_ahead, nearly_best
 from reelgraph.functions.tiles import Tile
+from reelgraph.training.in_place import triples_in_tile
 from tests.support import assert_within_chance
 
 examples = settings(deadline=None, database=None, max_examples=150)
@@ -34,6 +36,10 @@ def tile_of(row_counts: dict[tuple[int, int], int]) -> Tile:
     return Tile.of_row(Tile.of_pairs(shuffled, held_out=as_pairs([])).as_row())
 
 
+def numbered(users) -> Vectors:
+    return Vectors(np.array(sorted(users), np.int64), np.arange(len(users), dtype=float)[:, None])
+
+
 def entries(lists: Lists) -> list[tuple]:
     return [(owner, rank, *entry) for owner, *row in zip(*lists) for rank, entry in enumerate(zip(*row), 1)]
 
@@ -55,22 +61,32 @@ def test_a_tile_multiplies_like_a_dense_matrix(edges, seed):
 def test_a_tile_draws_only_valid_triples(edges, seed):
     catalogue = np.unique([item for _, item in edges])
     eligible = {user for user, _ in edges if any((user, item) not in edges for item in catalogue)}
-    triples = tile_of(dict.fromkeys(edges, 1)).draw_triples(catalogue, 1.0, np.random.default_rng(seed))
+    urn = Urn(seed, 1, len(eligible), len(eligible))
+    triples = triples_in_tile(tile_of(dict.fromkeys(edges, 1)), numbered(eligible), catalogue, urn)
     assert list(triples[0]) == sorted(eligible)
     assert all((user, liked) in edges and (user, other) not in edges for user, liked, other in triples.T)
 
 
 def test_a_tile_draws_with_the_stated_chances():
     # User 2 has rated everything, and user 3 is not to be drawn.
-    row_counts = {(0, 1): 3, (0, 9): 1, (1, 4): 1, (1, 5): 1, (1, 7): 2, (3, 1): 0}
+    row_counts = {(0, 1): 3, (0, 9): 1, (1, 4): 1, (1, 5): 1, (1, 7): 2}
     catalogue = [1, 4, 5, 7, 9]
-    tile = tile_of(row_counts | {(2, item): 1 for item in catalogue})
-    users, liked, other = tile.draw_triples(np.array(catalogue), 12_000, np.random.default_rng(3))
-    assert_within_chance(Counter(zip(users, liked)), {pair: 3000 * n for pair, n in row_counts.items() if n})
+    tile = tile_of(row_counts | {(3, 1): 1} | {(2, item): 1 for item in catalogue})
+    users, liked, other = triples_in_tile(tile, numbered([0, 1]), np.array(catalogue), Urn(3, 1, 24_000, 2))
+    assert_within_chance(Counter(zip(users, liked)), {pair: 3000 * n for pair, n in row_counts.items()})
     unrated = {(0, 4): 4000, (0, 5): 4000, (0, 7): 4000, (1, 1): 6000, (1, 9): 6000}
     assert_within_chance(Counter(zip(users, other)), unrated)
 
 
+@examples
+@given(seeds, st.integers(0, 99), st.integers(1, 300), st.integers(1, 300))
+def test_an_urn_gives_the_same_tickets_by_slot_and_by_user(seed, step_no, size, users):
+    urn = Urn(seed, step_no, size, users)
+    owners, tickets = urn.tickets_of(np.arange(users))
+    assert sorted(tickets) == sorted(set(urn.tickets_in(np.arange(size)))) and len(tickets) == size
+    assert np.array_equal(owners, tickets % users)
+
+
 @examples
 @given(edge_sets, st.integers(1, 35), seeds)
 def test_the_best_equal_a_full_sort(seen, k, seed):

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from reelgraph.operators.splits import split_all_but_n
-from reelgraph.plans import embeddings, loading, profiling, splitting
+from reelgraph.plans import embeddings, evaluation, loading, profiling, splitting
 from reelgraph.sources.rating_files import read_rating_files
-from tests import tiny_data
+from tests import brute_force, tiny_data
 from tests.support import rows, session_setting, text_lines
 
 TABLES = tiny_data.odd_tables()
@@ -56,7 +57,7 @@ def test_the_test_set_fills_in_file_order(spark, max_test, held_out):
 
 
 def test_files_are_read_in_order_however_they_are_cut_into_tasks(spark, tmp_path):
-    (tmp_path / "a.tsv").write_text("".join(f"{user}\t1\t5\t0\n" for user in range(100)))
+    (tmp_path / "a.tsv").write_text("user\titem\trating\ttime\n" + "".join(f"{user}\t1\t5\t0\n" for user in range(100)))
     (tmp_path / "b.tsv").write_text("".join(f"{user}\t\tx\t0\r\n\r\n" for user in range(100, 300)))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         ratings = [row[1:] for row in rows(read_rating_files(spark, str(tmp_path)))]
@@ -80,7 +81,8 @@ def test_the_summary_describes_the_cleaned_data(spark, tiny_dir, tmp_path):
 
 def test_a_new_model_replaces_all_four_tables_and_nothing_else(spark, tiny_dir, tmp_path):
     def tables() -> set[str]:
-        return {str(folder.relative_to(tmp_path / "model")) for folder in (tmp_path / "model").glob("*/*")}
+        latest = max((tmp_path / "model").iterdir())
+        return {str(folder.relative_to(latest)) for folder in latest.glob("*/*")}
 
     embeddings.export_final_embeddings(spark, tiny_dir, str(tmp_path))
     assert tables() == {f"stage={stage}/kind={kind}" for stage in ("initial", "final") for kind in ("user", "item")}
@@ -91,3 +93,16 @@ def test_a_new_model_replaces_all_four_tables_and_nothing_else(spark, tiny_dir,
     assert rows(model) == [("user", 1, [4.0, 8.0], [1.0, 2.0])]
     assert tables() == {"stage=initial/kind=user", "stage=final/kind=user"}
     assert (tmp_path / "user_vectors.parquet").exists()
+
+
+def test_the_cold_start_filter_writes_just_the_kept_ratings(spark, tiny_dir, tmp_path):
+    kept = {row[0] for row in rows(splitting.cold_start_filter(spark, tiny_dir, str(tmp_path))) if row[-1] == "kept"}
+    assert kept and rows(pq.read_table(tmp_path / "test")) == [row for row in IN_FILE_ORDER if row[0] in kept]
+
+
+def test_the_best_depth_is_the_one_that_is_saved(spark, tiny_dir, tmp_path):
+    depth = evaluation.keep_best_layer_depth(spark, tiny_dir, str(tmp_path)).where("best").first().depth
+    stored, (train, _) = brute_force.stored_vectors(TABLES), brute_force.every_fifth(TABLES["ratings"])
+    saved = pq.read_table(tmp_path / "model/version=1/stage=final").to_pylist()
+    model, final = brute_force.DenseModel(stored, train, depth), {(r["kind"], r["id"]): r["embedding"] for r in saved}
+    np.testing.assert_allclose(model.matrix(final), model.mean @ model.matrix(stored), atol=1e-12)
