@@ -13,9 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.corpus import LARGE_ROWS, list_array, partition_starts, slices, text_bytes
+from reelgraph.llm.corpus import LARGE_ROWS, list_array, partition_starts, slices, text_bytes, workspace
 from reelgraph.llm.tokenizing import ID_TYPE, TEXT_BYTES_PER_CALL, SharedEncoder
-from reelgraph.scratch import materialize
 
 _BLOCKS = (
     "partition bigint, tokens_before bigint, n_tokens bigint, ids binary, "
@@ -44,7 +43,8 @@ def pack_sequences(
     if length < 1:
         raise ValueError("a sequence must hold at least one token")
     encoder = SharedEncoder(docs.sparkSession, tokenizer_path, end_id)
-    blocks = materialize(_token_blocks(docs, encoder), compression="zstd", **LARGE_ROWS)
+    with workspace(docs.sparkSession) as lasting:
+        blocks = lasting.table(_token_blocks(docs, encoder), **LARGE_ROWS)
     starts, stored_type = partition_starts(blocks), encoder.dtype
 
     def windows(whole: bool) -> DataFrame:

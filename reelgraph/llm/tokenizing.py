@@ -1,14 +1,15 @@
 """Token ids from a ``tokenizers`` file, for batches of texts inside tasks.
 
 The library encodes about a megabyte per second and core, and most of that goes to words that it
-has met before. So texts are cut where its pre-tokenizer cuts anyway, each distinct piece goes
-through the library once per worker, and Arrow puts the ids back together.
+has met before. So texts are cut where its pre-tokenizer cuts anyway, a worker asks the library only
+for the pieces that its cache lacks, and numpy puts the ids back together.
 """
 
 import os
+import re
 import string
 from collections.abc import Sequence
-from itertools import compress
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,21 +21,30 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_CALL = 4 << 20
 
-_CACHED_PIECES = 900_000
-_CACHED_PIECE_BYTES = 48
-_PIECES_PER_CALL = 10_000
-_END = b"\xff"  # occurs in no UTF-8 text
+# The cache takes about 170 MB: slots for a piece shorter than a key, and a pool of their ids.
+SLOT_BITS = 22
+POOL_IDS = 16 << 20
+_KEY_BYTES = 24
+_PIECES_AT_ONCE = 1 << 14
+_MIXER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
 
-_VISIBLE, _OPENS, _LETTER, _STOP = 1, 2, 4, 8
+# This byte occurs in no UTF-8 text. It ends each text, and fills up the keys of the cache.
+_END = b"\xff"
+_KEY_FILL = np.frombuffer(b"".join(bytes(size).ljust(_KEY_BYTES, _END) for size in range(_KEY_BYTES + 1)), np.uint64)
+
+_FLAGS = _VISIBLE, _OPENS, _LETTER, _LETTER_LEAD, _LETTER_TAIL, _STOP = 1, 2, 4, 8, 16, 32
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"  # first bytes of all white space outside ASCII
 _BYTE_FLAGS = bytes(
     _VISIBLE * (0x20 < byte < 0x7F)
     + _OPENS * (0x20 < byte < 0x7F or (0xC2 <= byte <= 0xF4 and byte not in _WHITE_SPACE_LEADS))
     + _LETTER * (chr(byte) in string.ascii_letters)
+    + _LETTER_LEAD * (0xC3 <= byte <= 0xC8 or byte in (0xD0, 0xD1))
+    + _LETTER_TAIL * (byte not in "×÷İ".encode())  # two signs, and a letter that lower-cases to end in a mark
     + _STOP * (chr(byte) in ".,;:!?")
     for byte in range(256)
 )
-_PROBE = "It's one,  two.\nÉté: 3.5 km?!\n\n  Ende;x \t\n a.b c!\n中文 d ".encode()
+_LATIN_AND_CYRILLIC = [letter for letter in map(chr, chain(range(0x250), range(0x400, 0x480))) if letter.isalpha()]
+_PROBE = "It's one,  twoFold.\nÉté: 3.5 km Straße?!\n\n  Ende;x \t\n a.b c!\n中文 Да ".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,48 +60,79 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._known = {_END: np.array([end_id], self.dtype).tobytes()}
-        pieces = _pieces(_PROBE, np.union1d(np.flatnonzero(_safe_cuts(_PROBE)), [0, len(_PROBE)])).to_pylist()
-        self.cuts_texts = [b"".join(self._tokenize(pieces))] == self._tokenize([_PROBE])
+        self._spelling = _letter_spellings(self._tokenizer)
+        self._is_plain_word = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+").fullmatch
+        self._clear()
+
+        cuts = np.union1d(np.flatnonzero(_safe_cuts(_PROBE)), [0, len(_PROBE)])
+        in_pieces = chain.from_iterable(self._piece_ids(_PROBE[start:end]) for start, end in zip(cuts, cuts[1:]))
+        self.cuts_texts = list(in_pieces) == self._text_ids(_PROBE.decode())
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of one or more texts in a row, as ``dtype``, and how many belong to each."""
-        data = _END.join([*texts, b""])
+        if not self.cuts_texts:
+            each = [[*self._text_ids(text.decode(errors="replace")), self._end_id] for text in texts]
+            return np.fromiter(chain.from_iterable(each), self.dtype), np.array([len(ids) for ids in each])
+
+        data = _END.join([*texts, bytes(_KEY_BYTES)])
         ends = np.cumsum([len(text) + 1 for text in texts])
-        is_cut = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data)
         is_cut[0] = is_cut[ends - 1] = is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
-
-        pieces = _pieces(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
-        _, offsets, ids = encoded.buffers()
-        id_ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, ends)] // self.dtype.itemsize
-        return np.frombuffer(ids, self.dtype, id_ends[-1]), np.diff(id_ends, prepend=0)
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = list(compress(range(len(found)), (ids is None for ids in found)))
-        if len(self._known) + len(missing) > _CACHED_PIECES:
-            # Frequent pieces were met early, so the newest entries are the ones to give up.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._tokenize([pieces[place] for place in places]), strict=True):
-                found[place] = ids
-                if len(pieces[place]) <= _CACHED_PIECE_BYTES and len(self._known) < _CACHED_PIECES:
-                    self._known[pieces[place]] = ids
-        return found
-
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
+        runs = (cuts[first : first + _PIECES_AT_ONCE + 1] for first in range(0, len(cuts) - 1, _PIECES_AT_ONCE))
+        ids, counts = map(np.concatenate, zip(*(self._encode_pieces(data, run) for run in runs), strict=True))
+        return ids, np.diff(np.cumsum(counts)[np.searchsorted(cuts, ends) - 1], prepend=0)
+
+    def _clear(self) -> None:
+        """A slot holds the three words of a piece's key, then the offset and the number of its ids in the pool."""
+        self._slots, self._pool, self._used = np.zeros((1 << SLOT_BITS, 4), np.uint64), np.empty(0, self.dtype), 0
+
+    def _encode_pieces(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._used > POOL_IDS:
+            self._clear()
+        sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
+        keys = np.ndarray(len(data) - _KEY_BYTES, f"V{_KEY_BYTES}", data, strides=1)[cuts[:-1]]
+        keys = keys.view(np.uint64).reshape(-1, 3) | _KEY_FILL.reshape(-1, 3).take(sizes, axis=0)
+        mixed = np.uint64(0)
+        for word in keys.T:
+            mixed = (mixed ^ (mixed >> 32) ^ word) * _MIXER
+        slots = (mixed >> (64 - SLOT_BITS)).astype(np.intp)
+
+        held = self._slots.take(slots, axis=0)
+        differing = (held[:, 0] ^ keys[:, 0]) | (held[:, 1] ^ keys[:, 1]) | (held[:, 2] ^ keys[:, 2])
+        missing = np.flatnonzero((differing != 0) | (sizes == _KEY_BYTES))
+        pieces = [data[start:end] for start, end in zip(cuts[missing].tolist(), cuts[missing + 1].tolist())]
+        self._slots[slots[missing]] = held[missing] = np.column_stack([keys[missing], self._pooled(pieces)])
+
+        offsets, counts = (held[:, 3] >> 32).astype(np.intp), (held[:, 3] & 0xFFFFFFFF).astype(np.intp)
+        ends = np.cumsum(counts)
+        return self._pool.take(np.repeat(offsets + counts - ends, counts) + np.arange(ends[-1])), counts
+
+    def _pooled(self, pieces: list[bytes]) -> np.ndarray:
+        """Add the ids of ``pieces`` to the pool, and return each one's offset and count in one number."""
+        places, fresh = dict.fromkeys(pieces), []
+        for piece in places:
+            ids = self._piece_ids(piece)
+            places[piece] = (self._used + len(fresh)) << 32 | len(ids)
+            fresh += ids
+        if (used := self._used + len(fresh)) > len(self._pool):
+            self._pool = np.resize(self._pool, used + used // 2)
+        self._pool[self._used : used], self._used = fresh, used
+        return np.fromiter(map(places.get, pieces), np.uint64, len(pieces))
+
+    def _piece_ids(self, piece: bytes) -> list[int]:
+        """A word of plain letters goes straight to the tokenizer's model, which is three times as fast."""
+        if self._is_plain_word(text := piece.decode(errors="replace")):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return [self._end_id] if piece == _END else self._text_ids(text)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class SharedEncoder:
@@ -109,16 +150,26 @@ class SharedEncoder:
         return held["encoder"].encode(texts.to_pylist())
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """Ask what normalizer and pre-tokenizer make of a leading space, and of each letter that they leave in its word."""
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    spelled = {letter: words(f"a{letter}a") for letter in _LATIN_AND_CYRILLIC}
+    inside_words = {ord(letter): found[0][1:-1] for letter, found in spelled.items() if len(found) == 1}
+    return inside_words | {ord(" "): words(" a")[-1][:-1]}
+
+
 def _safe_cuts(data: bytes) -> np.ndarray:
     """Mark the offsets before a space that leads a word, between a word and its stop, and after a lone line end."""
     codes, flags = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_BYTE_FLAGS), np.uint8)
-    visible, opens, letter, stop = (flags & flag > 0 for flag in (_VISIBLE, _OPENS, _LETTER, _STOP))
+    visible, opens, letter, lead, tail, stop = (flags & flag > 0 for flag in _FLAGS)
+    letter[1:] |= lead[:-1] & tail[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] |= (codes[:-1] == ord(" ")) & opens[1:]
     is_cut[1:-1] |= letter[:-1] & stop[1:]
     is_cut[2:-1] |= visible[:-2] & (codes[1:-1] == ord("\n")) & opens[2:]
     return is_cut
-
-
-def _pieces(data: bytes, cuts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
