@@ -5,9 +5,9 @@ batch is merge-anti-joined with the runs, which are never shuffled again, and th
 left become a run of level 0. Whenever a level has ``fanout`` runs they are merged into one run of
 the next, so a batch meets only logarithmically many.
 
-    level=L/run=K    the hashes first seen in batches K * fanout**L up to (K + 1) * fanout**L
-    repeats/batch=N  the tallies of batch N for hashes that an earlier batch had brought
-    settings         the number of buckets and the fanout
+    level=L/run=K              the hashes first seen in batches K * fanout**L up to (K + 1) * fanout**L
+    repeats/batch=N/attempt=A  the tallies of batch N for hashes that an earlier batch had brought
+    settings                   the number of buckets and the fanout
 """
 
 import uuid
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelgraph import storage
 from reelgraph.operators.joins import partition_count
 from reelgraph.scratch import Scratch
-from reelgraph.sources.tables import report_table, write_table
+from reelgraph.sources.tables import report_table
 
 _TALLIES = "line_hash binary, holders bigint, keeper bigint"
 _SETTINGS = "buckets int, fanout int"
@@ -34,8 +34,11 @@ class LineIndex:
             raise ValueError("the fanout must be at least 2")
         self._spark, self.folder, self._made = spark, folder, set()
         settings = f"{folder}/settings"
-        if not storage.is_complete(spark, settings):
-            write_table(report_table(spark, [(buckets or partition_count(spark), fanout)], _SETTINGS), settings)
+        if not storage.exists(spark, settings):
+            with Scratch(spark, folder) as staging:
+                chosen = report_table(spark, [(buckets or partition_count(spark), fanout)], _SETTINGS)
+                chosen.write.parquet(f"{staging.path}/settings")
+                storage.move_into_place(spark, f"{staging.path}/settings", settings)
         self.buckets, self.fanout = spark.read.schema(_SETTINGS).parquet(settings).first()
 
     def runs(self) -> list[tuple[int, int]]:
@@ -62,7 +65,7 @@ class LineIndex:
         with Scratch(self._spark, self.folder) as staging:
             batch = self._write(tallies.repartition(self.buckets, "line_hash"), f"{staging.path}/batch")
             fresh = self._write(self.unseen(batch), f"{staging.path}/run")
-            write_table(_anti_join(batch, fresh), f"{self.folder}/repeats/batch={number}")
+            _anti_join(batch, fresh).write.parquet(self._repeats(number, later=1))
             self._publish(f"{staging.path}/run", 0, number)
         self._compact()
 
@@ -74,8 +77,8 @@ class LineIndex:
         """Return ``line_hash`` and ``keeper``, the largest holder, of the lines with ``min_docs`` or more holders."""
         if not (runs := self.runs()):
             return self._spark.createDataFrame([], _TALLIES).drop("holders")
-        repeats = self._spark.read.schema(f"{_TALLIES}, batch int").parquet(f"{self.folder}/repeats")
-        later = repeats.where(F.col("batch") < self.batch_count()).groupBy("line_hash")
+        later = self._spark.read.schema(_TALLIES).parquet(*map(self._repeats, range(self.batch_count())))
+        later = later.groupBy("line_hash")
         later = later.agg(F.sum("holders").alias("later_holders"), F.max("keeper").alias("later_keeper"))
         totals = self._union(runs).join(later.hint("merge"), "line_hash", "left")
         common = totals.where(F.col("holders") + F.coalesce("later_holders", F.lit(0)) >= min_docs)
@@ -98,6 +101,12 @@ class LineIndex:
     def _path(self, level: int, number: int) -> str:
         return f"{self.folder}/level={level}/run={number}"
 
+    def _repeats(self, batch: int, later: int = 0) -> str:
+        """The folder of a batch's last attempt, which is the one that succeeded, or of a ``later`` one."""
+        parent = f"{self.folder}/repeats/batch={batch}"
+        attempts = storage.numbered_folders(self._spark, parent, "attempt", complete=False)
+        return f"{parent}/attempt={max(attempts, default=0) + later}"
+
     def _publish(self, staged: str, level: int, number: int) -> None:
         storage.move_into_place(self._spark, staged, self._path(level, number))
         self._made.add((level, number))
