@@ -19,7 +19,6 @@ from reelgraph.llm.decontamination import Decontaminator
 from reelgraph.llm.jaccard_join import JaccardJoin
 from reelgraph.llm.line_dedup import drop_common_lines
 from reelgraph.scratch import Scratch, output_folder
-from reelgraph.sources.tables import write_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, write each result to ``<output>/<stage>``, and return the last."""
+    """Apply the stages to ``documents``, write each result to ``<output>/<stage>``, and return the last.
+
+    ``output`` must not hold the results of an earlier run.
+    """
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output)
     for name, stage in STAGES:
         with Scratch(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
 
