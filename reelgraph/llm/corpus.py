@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators.joins import partition_count
 from reelgraph.scratch import Scratch, estimated_bytes
 
 SCHEMAS = {
@@ -36,18 +35,18 @@ _WORKING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_SPREAD_BYTES = range(1 << 20, 24 << 20)
+# A file of this size is worth sharing out, yet usually a single row group.
+_ONE_ROW_GROUP = range(1 << 20, 128 << 20)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` under its declared schema.
 
-    A file of a few megabytes is one row group, which one core would work through alone, so such a
-    table is dealt out first.
+    Documents that all lie in one row group are dealt out first, lest one core work through them alone.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name == "documents" and estimated_bytes(table) in _SPREAD_BYTES:
-        return table.repartition(min(partition_count(spark), spark.sparkContext.defaultParallelism))
+    if name == "documents" and estimated_bytes(table) in _ONE_ROW_GROUP and len(table.inputFiles()) == 1:
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 

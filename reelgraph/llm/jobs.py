@@ -70,14 +70,14 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document which benchmark items it holds, as they are or with other numbers, names or units."""
+    """Tell for every document whether it holds benchmark items, as they are or with other numbers, names or units."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return Decontaminator().mark(docs, benchmark).select(
         "doc_id",
         "contaminated",
         F.size(F.array_distinct("leaks.item_id")).cast("bigint").alias("n_items"),
         F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
-        "leaks",
+        F.exists("leaks", lambda leak: leak.changed_slots > 0).alias("reparameterised"),
     )
 
 

@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             if pieces is None:
                 break
         by_document = reduce(DataFrame.unionByName, spans).groupBy("key")
-        by_document = by_document.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        by_document = by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         removed = lasting.table(by_document.select("key", _merged(F.col("spans")).alias("removed")))
 
     docs = attach(docs, removed)
@@ -65,7 +65,8 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[
     """
     outer = Scratch(pieces.sparkSession)
     with Scratch(pieces.sparkSession):
-        segments = materialize(_segments(pieces, window, anchor_bytes).withColumn("id", F.monotonically_increasing_id()))
+        segments = _segments(pieces, window, anchor_bytes)
+        segments = materialize(segments.withColumn("id", F.monotonically_increasing_id()))
         variants = segments.groupBy("anchor", "digest", "length")
         variants = materialize(variants.agg(F.sum("weight").alias("copies"), F.min("id").alias("first")))
         anchors = variants.groupBy("anchor").agg(
@@ -148,9 +149,9 @@ def _segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "data", 1 << 20):
             rows = [
-                (row, start, end, xxh3_64_intdigest(text[at : at + anchor_bytes]) >> 1, xxh3_128_digest(text[start:end]))
+                (row, low, high, xxh3_64_intdigest(text[at : at + anchor_bytes]) >> 1, xxh3_128_digest(text[low:high]))
                 for row, text in enumerate(part["data"].to_pylist())
-                for start, end, at in anchor_runs(text, window, anchor_bytes)
+                for low, high, at in anchor_runs(text, window, anchor_bytes)
             ]
             if rows:
                 *numbers, digests = zip(*rows, strict=True)
@@ -164,20 +165,20 @@ def _segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Fuse sorted spans that overlap or touch."""
-
-    def extend(runs: Column, span: Column) -> Column:
-        last = F.element_at(runs, -1)
-        fused = last.withField("end", F.greatest(last.end, span.end))
-        return F.when(span.start > last.end, F.array_append(runs, span)).otherwise(
-            F.array_append(F.slice(runs, 1, F.size(runs) - 1), fused)
-        )
-
-    return F.aggregate(spans, F.slice(spans, 1, 1).cast("array<struct<start: int, end: int>>"), extend)
+    """Fuse spans that overlap or touch. Among sorted starts and ends, a gap is an end before the next start."""
+    ends, starts = F.array_prepend(F.sort_array(spans.end), -1), F.array_append(F.sort_array(spans.start), 2**31 - 1)
+    gaps = F.filter(F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda gap: gap.end < gap.start)
+    count = F.size(gaps) - 1
+    return F.arrays_zip(F.slice(gaps.start, 1, count).alias("start"), F.slice(gaps.end, 2, count).alias("end"))
 
 
 def _outside(data: Column, runs: Column) -> Column:
     """Join the bytes of ``data`` before, between and after sorted runs."""
-    starts, ends = F.array_prepend(runs.end, 0), F.array_append(runs.start, F.length(data))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def cut(whole: Column) -> Column:
+        starts, ends = F.array_prepend(runs.end, 0), F.array_append(runs.start, F.length(whole))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.array_join(gaps, "").cast("binary")
+
+    # As a lambda's argument, the text is computed once rather than once per gap.
+    return F.transform(F.array(data), cut)[0]

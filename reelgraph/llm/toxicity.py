@@ -46,7 +46,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+(?:'(?:t|re|ll)\b)?"
 _TOKEN = rf'{_WORD}|[.!?;,:"«»“”„]'
 _CLAUSES = "array<struct<clause: string, weight: double>>"
 _MIN_SUPPORT, _MIN_PRECISION = 3, 0.75
-_VOTES, _MIN_VOTERS = 2, 2
+_VOTES, _MIN_VOTERS, _MIN_SHARE_OF_BEST = 2, 2, 0.025
 _LONGEST_WORD = 40
 _NO_EVIDENCE = 0.02
 _UNFITTED = Calibration(0.0, (1.5, 0.0))
@@ -151,10 +151,18 @@ def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
     # Each clean holder costs a term as much as the toxic ones that the required precision sets against it.
     net_support = F.col("support") * (1 - _MIN_PRECISION / F.col("precision"))
     merit = F.struct(F.round(net_support, 9).alias("net_support"), F.length("term").alias("letters"), "term")
-    best = used.where("label = 1").join(telling, "term").groupBy("voter", "word").agg(F.max(merit).alias("merit"))
-    rank = F.dense_rank().over(Window.partitionBy("voter").orderBy(F.desc("merit")))
-    votes = best.withColumn("rank", rank).where(F.col("rank") <= _VOTES).select("voter", "merit.term").distinct()
-    return tuple(sorted(row.term for row in votes.groupBy("term").count().where(f"count >= {_MIN_VOTERS}").collect()))
+    options = used.where("label = 1").join(telling, "term")
+    options = options.where(F.expr("term = word") | ~F.col("word").isin(LEXICON[grammar.INSULT].split()))
+    best = options.groupBy("voter", "word").agg(F.max(merit).alias("merit"))
+
+    by_merit, own_support = Window.partitionBy("voter").orderBy(F.desc("merit")), F.col("merit.net_support")
+    is_rival = own_support >= _MIN_SHARE_OF_BEST * F.first(own_support).over(by_merit)
+    votes = best.withColumn("is_vote", (F.dense_rank().over(by_merit) <= _VOTES) & is_rival)
+    votes = votes.where("is_vote").select("voter", "merit.term").distinct()
+    elected = {row.term for row in votes.groupBy("term").count().where(f"count >= {_MIN_VOTERS}").collect()}
+    # A stem that begins a better one owes its support to that one.
+    looser = {f"{term[:size]}*" for term in elected if term[-1] == "*" for size in STEM_LENGTHS if size < len(term) - 1}
+    return tuple(sorted(elected - looser))
 
 
 def _terms(word: Column) -> Column:
