@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reelgraph.llm.components import component_labels
 from reelgraph.llm.corpus import LARGE_ROWS, keyed_bytes, row_key, unused_name, workspace
 from reelgraph.llm.shingles import shingle_sets
+from reelgraph.llm.sieve import sifted, without_keys
 from reelgraph.scratch import Scratch, materialize, materialize_counted
 
 CROWDED_LIST = 32
@@ -62,12 +63,14 @@ class JaccardJoin:
         """Keep one row of each component, one with its lowest id, and all rows without words."""
         key = unused_name(docs, "key")
         with workspace(docs.sparkSession) as lasting:
-            firsts = self._grouped(docs).where("key = first").groupBy(F.col("key").alias(key))
-            firsts = lasting.table(firsts.agg(F.expr("count_if(n_shingles > 0) > 1").alias("is_repeated")))
+            worded = self._grouped(docs).where("n_shingles > 0")
+            by_key = worded.groupBy("key", F.expr("key = first AS is_first")).count()
+            surplus = lasting.table(by_key.where("NOT is_first OR count > 1").withColumnRenamed("key", key))
         keyed = docs.withColumn(key, row_key())
-        kept = keyed.join(firsts.where("NOT is_repeated"), key, "left_semi")
-        if not (repeated := firsts.where("is_repeated")).isEmpty():
-            kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+        kept = without_keys(keyed, surplus, key)
+        if not (repeated := surplus.where("is_first")).isEmpty():
+            copies = sifted(keyed, repeated, F.xxhash64(key)).join(repeated, key, "left_semi")
+            kept = kept.unionByName(copies.dropDuplicates([key]))
         return kept.drop(key)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ class JaccardJoin:
         texts = keyed_bytes(docs)
         with workspace(docs.sparkSession) as lasting:
             rows, nodes, promising = self._screen(texts)
-            their_texts = texts.join(promising, "key").dropDuplicates(["node"]).drop("key")
+            their_texts = sifted(texts, promising, F.xxhash64("key")).join(promising, "key")
+            their_texts = their_texts.drop("key").dropDuplicates(["node"])
             sets = materialize(shingle_sets(their_texts, self.width).drop("digest"), **LARGE_ROWS)
 
             prefixes = materialize(self._prefixes(sets))
@@ -102,7 +106,8 @@ class JaccardJoin:
             by_set = rows.where("size > 0").groupBy("digest", "size")
             nodes = outer.table(by_set.agg(F.min("node").alias("node"), _lowest_key().alias("key")))
 
-            postings = sketches.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+            copies = materialize(rows.select("node").join(nodes, "node", "left_anti"))
+            postings = without_keys(sketches, copies, "node").select("node", F.explode("shingles").alias("shingle"))
             owners = postings.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
             unshared = owners.groupBy("node").agg(F.count("*").alias("unshared"))
             shared = F.expr(f"(size * {sketch_percent} + 99) DIV 100 - coalesce(unshared, 0)")
@@ -153,7 +158,8 @@ class JaccardJoin:
         singles = singles.withColumn("votes", F.when(is_small, 0).otherwise(1))
         subsets = _two_subsets(entries.where(is_small)).withColumn("votes", F.lit(2))
         hits = self._scan_lists(singles.unionByName(subsets))
-        return hits.groupBy("node", "other").agg(F.sum("votes").alias("votes")).where("votes >= 2").drop("votes")
+        pairs = hits.groupBy("node", "other").agg(F.sum("votes").alias("votes"))
+        return materialize(pairs.where("votes >= 2").drop("votes"))
 
     def _scan_lists(self, entries: DataFrame) -> DataFrame:
         """Match probing entries with the entries of smaller sets in other components under the same signature.
@@ -186,18 +192,21 @@ class JaccardJoin:
         return overlap.cast("bigint") * (100 + self.percent) >= both_sizes * self.percent
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        both = pairs.join(sets, "node").join(sets.toDF("other", "other_size", "other_shingles"), "other")
+        both = pairs
+        for end, its_sets in (("node", sets), ("other", sets.toDF("other", "other_size", "other_shingles"))):
+            both = both.join(sifted(its_sets, pairs, F.xxhash64(end)), end)
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
         return both.where(self._is_enough(overlap, F.col("size") + F.col("other_size"))).select("node", "other")
 
 
 def cheapest_boundary(entries: DataFrame) -> int:
-    """Choose the largest small size so that subsets enumerated plus list entries scanned are fewest.
+    """Choose the largest small size so that enumerating subsets and scanning lists cost least together.
 
     ``entries`` has a row per ``node`` and prefix shingle, with the set's ``size`` and the ``length`` of the
     shingle's list. One row per size class, at most a few hundred, leaves the cluster.
     """
-    costs = entries.groupBy("node", "size").agg(F.expr("count(*) * (count(*) - 1) / 2 - sum(length - 1) AS extra"))
+    extra = F.expr("count(*) * (count(*) - 1) / 2 - sum(length - 1)")
+    costs = entries.groupBy("node", "size").agg(extra.alias("extra"))
     size_class = F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)
     best, total = (0.0, 0), 0.0
     for _, size, extra in sorted(costs.groupBy(size_class).agg(F.max("size"), F.sum("extra")).collect()):
