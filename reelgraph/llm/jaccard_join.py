@@ -31,6 +31,8 @@ LIST_BLOCK = 256
 
 # The screen reads this many percent of a set beyond the share in which a partner may differ.
 _SCREEN_PERCENT = 5
+# A subset is a row that passes four shuffles, while a scanned list entry is one comparison inside a join.
+_ENTRIES_PER_SUBSET = 20
 _SIZE_CLASSES_PER_DOUBLING = 4
 _MEMBER = ("node", "component", "size", "reach")
 
@@ -205,7 +207,7 @@ def cheapest_boundary(entries: DataFrame) -> int:
     ``entries`` has a row per ``node`` and prefix shingle, with the set's ``size`` and the ``length`` of the
     shingle's list. One row per size class, at most a few hundred, leaves the cluster.
     """
-    extra = F.expr("count(*) * (count(*) - 1) / 2 - sum(length - 1)")
+    extra = F.expr(f"{_ENTRIES_PER_SUBSET} * count(*) * (count(*) - 1) / 2 - sum(length - 1)")
     costs = entries.groupBy("node", "size").agg(extra.alias("extra"))
     size_class = F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)
     best, total = (0.0, 0), 0.0

@@ -94,7 +94,7 @@ def test_subsets_are_enumerated_only_where_that_is_cheaper_than_scanning(spark):
         prefix = "explode(sequence(1, size DIV 5 + 1))"
         return cheapest_boundary(sets.selectExpr("size AS node", "size", prefix, f"{list_length} AS length"))
 
-    assert [boundary(length) for length in (2, 3, 20, 500)] == [0, 10, 50, 1000]
+    assert [boundary(length) for length in (2, 30, 200, 5000)] == [0, 10, 50, 1000]
 
 
 @settings(deadline=None, database=None)
