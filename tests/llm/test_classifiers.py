@@ -79,7 +79,8 @@ def test_quality_is_judged_on_the_whole_text(spark):
 
     docs = documents(spark, [(n, (bad, good)[n % 2](n, 100)) for n in range(80)] + [(90, None), (None, "x")])
     model = fit_quality_model(docs, labels(spark, [*((n, n % 2) for n in range(80)), (90, None), (None, 1)]))
-    texts = [good(100, 60), bad(101, 60), good(102, 900) + bad(103, 30_000), bad(104, 900) + good(105, 30_000), "", None]
+    texts = [good(100, 60), bad(101, 60), good(102, 900) + bad(103, 30_000), bad(104, 900) + good(105, 30_000)]
+    texts += ["", None]
     scored = model.score(documents(spark, list(enumerate(texts))).withColumn("score", F.lit("replaced")))
     scores = [score for _, score in rows(scored.select("doc_id", "score"))]
     assert [score > 0.5 for score in scores[:4]] == [True, False, False, True]
@@ -106,7 +107,8 @@ def test_calibration_recovers_a_logistic_curve(spark):
     draw = np.random.default_rng(0)
     measures = draw.normal(size=4000)
     outcomes = draw.random(4000) < 1 / (1 + np.exp(1 - 2 * measures))
-    sample = report_table(spark, zip(outcomes.astype(int), np.ones(4000), measures), "label int, weight double, x double")
+    observations = zip(outcomes.astype(int), np.ones(4000), measures)
+    sample = report_table(spark, observations, "label int, weight double, x double")
     curve = Calibration(0.0, (-9.0,)).fitted(sample, [F.col("x")])
     assert (curve.intercept, *curve.slopes) == pytest.approx((-1, 2), abs=0.2)
 

@@ -26,7 +26,7 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
     units = exact / np.linalg.norm(exact, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
     groups = components_of(len(units), np.argwhere(np.triu(linked)).tolist())
-    return [(number, int(linked[number].sum()), min(group), number == min(group)) for number, group in enumerate(groups)]
+    return [(n, int(linked[n].sum()), min(group), n == min(group)) for n, group in enumerate(groups)]
 
 
 def test_clumps_chains_and_odd_rows_equal_all_pairs(spark, monkeypatch):
