@@ -39,7 +39,8 @@ def with_position(
         head, tail = groups[: len(within)], groups[len(within) :]
         offsets.append((number, open_rows if head == open_group else 0))
         open_group, open_rows = tail, last_run + (open_rows if tail == open_group else 0)
-    shifted = numbered.join(F.broadcast(report_table(rows.sparkSession, offsets, "_range int, _offset bigint")), "_range")
+    offsets = report_table(rows.sparkSession, offsets, "_range int, _offset bigint")
+    shifted = numbered.join(F.broadcast(offsets), "_range")
     return shifted.select(*rows.columns, F.expr(f"{first} + _place + if(_place = _serial, _offset, 0)").alias(name))
 
 

@@ -93,15 +93,15 @@ def layer_mean(graph: TiledGraph, initial: VectorBlocks, layers: int = LAYERS) -
     return total.scaled(1 / (layers + 1))
 
 
-def item_sums(items: Vectors, from_users: Vectors, layers: int, over_tiles: Callable[..., Roles]) -> Roles:
+def item_sums(items: Vectors, from_users: Vectors, layers: int, two_layers: Callable[[Roles], Roles]) -> Roles:
     """Go from the items' layers 0 and 1 to the last two item sums.
 
-    ``over_tiles(work, roles)`` must return the sum of ``work(tile, roles)`` over all tiles.
+    ``two_layers`` multiplies each role by R'R, as the sum of ``there_and_back`` over all tiles does.
     """
     sums = {-1: Vectors.empty(), 0: items, 1: items.plus(from_users)}
     for first in range(2, layers + 1, 2):
         depths = range(first, min(first + 1, layers) + 1)
-        returned = over_tiles(_there_and_back, {str(depth): sums[depth - 2] for depth in depths})
+        returned = two_layers({str(depth): sums[depth - 2] for depth in depths})
         sums |= {depth: sums[1].plus(returned[str(depth)]) for depth in depths}
     return {EARLIER: sums[layers - 1], LAST: sums[layers]}
 
@@ -115,7 +115,8 @@ def _to_users(tile: Tile, items: Roles) -> Roles:
     return {role: tile.to_users(vectors) for role, vectors in items.items()}
 
 
-def _there_and_back(tile: Tile, items: Roles) -> Roles:
+def there_and_back(tile: Tile, items: Roles) -> Roles:
+    """A tile's share of two layers, from the items to its users and back."""
     return {role: tile.to_items(users) for role, users in _to_users(tile, items).items()}
 
 
@@ -124,11 +125,11 @@ def _layer_mean_in_place(graph: TiledGraph, initial: VectorBlocks, layers: int)
         users, items = task.sides()
         return [task.item_term(items), task.item_term(task.edges.to_items(users), USER)]
 
-    def over_tiles(work: Callable[[Tile, Roles], Roles], items: Roles) -> Roles:
-        return graph.from_items(work, items, ITEM).item_roles()
+    def two_layers(items: Roles) -> Roles:
+        return graph.from_items(there_and_back, items, ITEM).item_roles()
 
     first = graph.along_edges(first_layers, initial.to_first_tiles())
     first = VectorBlocks.of_terms(graph.grid, first, item=graph.grid.tiles).item_roles()
-    sums = item_sums(first[EMBEDDING], first[USER], layers, over_tiles)
+    sums = item_sums(first[EMBEDDING], first[USER], layers, two_layers)
     users = initial.of_kind(USER) + graph.from_items(_to_users, {EMBEDDING: sums[EARLIER]}, USER)
     return (users + VectorBlocks.of_items(graph.tiles.sparkSession, graph.grid, sums[LAST])).scaled(1 / (layers + 1))

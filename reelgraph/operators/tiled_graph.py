@@ -86,7 +86,8 @@ class TiledGraph:
             block = grid.blocks_of(number)[KINDS.index(kind)]
             return term_table(as_terms(work(tile, as_roles(shared.value)), block, number))
 
-        return VectorBlocks.of_terms(grid, _scan(self._edges, in_tile, TERM_SCHEMA), **{kind: grid.tiles_per_block(kind)})
+        terms = _scan(self._edges, in_tile, TERM_SCHEMA)
+        return VectorBlocks.of_terms(grid, terms, **{kind: grid.tiles_per_block(kind)})
 
     def per_tile(self, work: Callable[[TileTask], pa.Table], schema: pa.Schema, *arriving: DataFrame) -> DataFrame:
         """Call ``work`` in one task per tile; ``arriving`` are further rows with a ``tile``, mostly terms."""

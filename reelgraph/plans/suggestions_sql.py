@@ -50,7 +50,8 @@ listed AS (
     FROM scored SEMI JOIN seen USING (user_id) WHERE NOT scored.seen QUALIFY rank <= 10),
 summed AS (
     SELECT id, list(x ORDER BY place) AS embedding
-    FROM (SELECT id, place, sum(x) AS x FROM forward_layers WHERE kind = 'item' AND layer < 3 GROUP BY ALL) GROUP BY id),
+    FROM (SELECT id, place, sum(x) AS x FROM forward_layers WHERE kind = 'item' AND layer < 3 GROUP BY ALL)
+    GROUP BY id),
 terms AS (
     SELECT listed.*, w.item_id AS rated_id, weight / 4 * list_dot_product(summed.embedding, f.embedding) AS term
     FROM listed JOIN weighted w USING (user_id) JOIN summed ON summed.id = w.item_id
@@ -81,7 +82,8 @@ people AS (
     SELECT DISTINCT user_id, floor(age / 10) AS decade, nullif(lower(trim(occupation, ' ')), '') AS occupation
     FROM user_profiles),
 overall AS (SELECT item_id, count(user_id) AS raters FROM films LEFT JOIN counting USING (item_id) GROUP BY item_id),
-among_peers AS (SELECT decade, occupation, item_id, count(*) AS n FROM counting JOIN people USING (user_id) GROUP BY ALL),
+among_peers AS (
+    SELECT decade, occupation, item_id, count(*) AS n FROM counting JOIN people USING (user_id) GROUP BY ALL),
 offers AS (
     SELECT user_id, item_id, coalesce(n, 0) AS peer_raters, raters
     FROM (FROM people ANTI JOIN counting USING (user_id)) CROSS JOIN overall

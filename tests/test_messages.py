@@ -81,8 +81,8 @@ def test_what_the_kafka_connector_is_given(spark, tmp_path, monkeypatch):
         given.update(options)
         return self
 
-    record = [(0, 5, NEW_YEAR, b"0:3", payload(1, 2))]
-    records = spark.createDataFrame(record, "partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    records = spark.createDataFrame([(0, 5, NEW_YEAR, b"0:3", payload(1, 2))], schema)
     monkeypatch.setattr(DataFrameWriter, "options", note_options)
     monkeypatch.setattr(DataFrameWriter, "save", lambda self: given.update(sent=self._df.collect()))
     monkeypatch.setattr(DataStreamReader, "options", note_options)
