@@ -6,7 +6,6 @@ A tile passes on only a count and one link per vector, so even a huge clump neve
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from reelgraph.scratch import Scratch
 
-_TRAINING_PARTITIONS = 4
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -26,10 +24,10 @@ class Forest:
 def fit_forest(sample: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int) -> Forest:
     """Train on a bounded ``sample`` with numeric ``features`` and both values of ``label``.
 
-    The sample is put in a fixed order and partitioning, so a seed gives the same forest on any cluster.
+    The sample is put in a fixed order, so a seed gives the same forest on any cluster.
     """
     spark, columns = sample.sparkSession, ["label", *features]
-    rows = sample.select(columns).coalesce(1).sortWithinPartitions(columns).repartition(_TRAINING_PARTITIONS)
+    rows = sample.select(columns).coalesce(1).sortWithinPartitions(columns)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     assembled = assembled.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(assembled)
