@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 
 # Ids leave the operators as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_CALL = 4 << 20
+TEXT_BYTES_PER_CALL = 1 << 20
 
-# The cache takes about 170 MB: slots for a piece shorter than a key, and a pool of their ids.
-SLOT_BITS = 22
+# The cache takes about 100 MB: slots for a piece shorter than a key, and a pool of their ids.
+SLOT_BITS = 21
 POOL_IDS = 16 << 20
 _KEY_BYTES = 24
 _PIECES_AT_ONCE = 1 << 14
