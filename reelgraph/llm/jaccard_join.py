@@ -159,7 +159,7 @@ class JaccardJoin:
         singles = entries.select("node", "component", "size", F.col("shingle").alias("signature"), "reach")
         singles = singles.withColumn("votes", F.when(is_small, 0).otherwise(1))
         subsets = _two_subsets(entries.where(is_small)).withColumn("votes", F.lit(2))
-        hits = self._scan_lists(singles.unionByName(subsets))
+        hits = self._scan_lists(materialize(singles.unionByName(subsets)))
         pairs = hits.groupBy("node", "other").agg(F.sum("votes").alias("votes"))
         return materialize(pairs.where("votes >= 2").drop("votes"))
 
@@ -172,12 +172,13 @@ class JaccardJoin:
         listed = entries.where(self._may_link("", ""))
         summaries = listed.groupBy("signature", F.col("component").alias("other_component"))
         summaries = materialize(summaries.agg(F.min("size").alias("best_size"), F.max("reach").alias("best_reach")))
-        blocks = materialize(summaries.groupBy("signature").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks")))
+        blocks = summaries.groupBy("signature").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks"))
+        long_lists, count = materialize(blocks.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
 
-        own_block = F.pmod(F.xxhash64("other_component"), F.col("blocks"))
-        summaries = summaries.join(blocks, "signature").withColumn("block", own_block).drop("blocks")
-        probes = entries.where("votes > 0").join(blocks, "signature")
-        probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        own_block = F.pmod(F.xxhash64("other_component"), count)
+        summaries = summaries.join(long_lists, "signature", "left").withColumn("block", own_block).drop("blocks")
+        probes = entries.where("votes > 0").join(long_lists, "signature", "left")
+        probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
         promising = probes.join(summaries, ["signature", "block"])
         promising = promising.where(F.expr("component != other_component AND best_size <= size"))
 
