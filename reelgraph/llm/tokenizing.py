@@ -34,13 +34,14 @@ _KEY_FILL = np.frombuffer(b"".join(bytes(size).ljust(_KEY_BYTES, _END) for size
 
 _FLAGS = _VISIBLE, _OPENS, _LETTER, _LETTER_LEAD, _LETTER_TAIL, _STOP = 1, 2, 4, 8, 16, 32
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"  # first bytes of all white space outside ASCII
+_STOPS = set(string.punctuation) - set("'|<>[]/_")  # the others may belong to a contraction or a special token
 _BYTE_FLAGS = bytes(
     _VISIBLE * (0x20 < byte < 0x7F)
     + _OPENS * (0x20 < byte < 0x7F or (0xC2 <= byte <= 0xF4 and byte not in _WHITE_SPACE_LEADS))
     + _LETTER * (chr(byte) in string.ascii_letters)
     + _LETTER_LEAD * (0xC3 <= byte <= 0xC8 or byte in (0xD0, 0xD1))
     + _LETTER_TAIL * (byte not in "×÷İ".encode())  # two signs, and a letter that lower-cases to end in a mark
-    + _STOP * (chr(byte) in ".,;:!?")
+    + _STOP * (chr(byte) in _STOPS)
     for byte in range(256)
 )
 _LATIN_AND_CYRILLIC = [letter for letter in map(chr, chain(range(0x250), range(0x400, 0x480))) if letter.isalpha()]
