@@ -13,6 +13,9 @@ Three steps come before it, none of which loses a link:
   spares most of the corpus the exact shingle counts.
 - The members of a crowded list are compared with its most central member. A large group of near
   copies thereby becomes one component, and pairs inside a component are never formed.
+
+Texts that just miss such a group still share its lists. The bitmap filter of Sandes, Teodoro and Melo
+(2017) rules most of those pairs out while a list is scanned, so they are neither shuffled nor verified.
 """
 
 from dataclasses import dataclass
@@ -34,7 +37,8 @@ _SCREEN_PERCENT = 5
 # A subset is a row that passes four shuffles, while a scanned list entry is one comparison inside a join.
 _ENTRIES_PER_SUBSET = 20
 _SIZE_CLASSES_PER_DOUBLING = 4
-_MEMBER = ("node", "component", "size", "reach")
+_PARITY_WORDS = 8
+_MEMBER = ("node", "component", "size", "reach", "parity")
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ class JaccardJoin:
 
             prefixes = materialize(self._prefixes(sets))
             crowds = self._merge_crowds(prefixes, sets)
-            links = self._verified(self._candidates(_labelled(prefixes, crowds)), sets)
+            links = self._verified(self._candidates(_labelled(prefixes, crowds), parity_bitmaps(sets)), sets)
             labels = component_labels(links if crowds is None else links.union(crowds))
 
             nodes = materialize(_labelled(nodes, labels))
@@ -149,8 +153,8 @@ class JaccardJoin:
             loose = materialize(loose.join(settled, "node", "left_anti"))
         return None if links is None else component_labels(links)
 
-    def _candidates(self, prefixes: DataFrame) -> DataFrame:
-        """Pair the nodes of different components whose prefixes share two shingles."""
+    def _candidates(self, prefixes: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        """Pair the nodes of different components whose prefixes share two shingles and whose bitmaps are close."""
         lengths = prefixes.groupBy("shingle").agg(F.count_distinct("component").alias("length"))
         entries = materialize(prefixes.join(materialize(lengths.where("length > 1")), "shingle"))
         is_small = F.col("size") <= (cheapest_boundary(entries) if self.boundary is None else self.boundary)
@@ -159,7 +163,7 @@ class JaccardJoin:
         singles = entries.select("node", "component", "size", F.col("shingle").alias("signature"), "reach")
         singles = singles.withColumn("votes", F.when(is_small, 0).otherwise(1))
         subsets = _two_subsets(entries.where(is_small)).withColumn("votes", F.lit(2))
-        hits = self._scan_lists(materialize(singles.unionByName(subsets)))
+        hits = self._scan_lists(materialize(singles.unionByName(subsets).join(bitmaps, "node")))
         pairs = hits.groupBy("node", "other").agg(F.sum("votes").alias("votes"))
         return materialize(pairs.where("votes >= 2").drop("votes"))
 
@@ -185,7 +189,10 @@ class JaccardJoin:
         members = listed.select("signature", *(F.col(name).alias(f"other_{name}") for name in _MEMBER))
         met = promising.where(self._may_link("", "best_")).join(members, ["signature", "other_component"])
         smaller = F.expr("other_size < size OR (other_size = size AND other_node < node)")
-        return met.where(smaller & self._may_link("", "other_")).selectExpr("node", "other_node AS other", "votes")
+        both_sizes = F.col("size") + F.col("other_size")
+        most_overlap = (both_sizes - least_difference(F.col("parity"), F.col("other_parity"))) / 2
+        hits = met.where(smaller & self._may_link("", "other_") & self._is_enough(most_overlap, both_sizes))
+        return hits.selectExpr("node", "other_node AS other", "votes")
 
     def _may_link(self, one: str, other: str) -> Column:
         """Tell whether the columns ``size`` and ``reach`` under two prefixes allow enough overlap."""
@@ -218,6 +225,22 @@ def cheapest_boundary(entries: DataFrame) -> int:
     return best[1]
 
 
+def parity_bitmaps(sets: DataFrame) -> DataFrame:
+    """Return each ``node`` with its ``parity``, a bitmap in which each of its ``shingles`` has flipped one bit."""
+    word, bit = F.expr(f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})"), F.expr("shiftleft(1L, int(shingle & 63))")
+    words = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_PARITY_WORDS))
+    postings = sets.select("node", F.explode("shingles").alias("shingle"))
+    return postings.groupBy("node").agg(F.array(*words).alias("parity"))
+
+
+def least_difference(parity: Column, other: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has: those in common flip the same bits in both.
+
+    For sets of over a thousand shingles the bound is too loose to rule a pair out.
+    """
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(_PARITY_WORDS))
+
+
 def _two_subsets(entries: DataFrame) -> DataFrame:
     """Hash each two prefix shingles of a set into one signature, with the reach of the later one."""
     prefix = F.sort_array(F.collect_list(F.struct("reach", "shingle"))).alias("prefix")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from reelgraph.llm import jobs, jobs_sql
 from reelgraph.llm.components import component_labels, lowest_reachable
-from reelgraph.llm.jaccard_join import JaccardJoin, cheapest_boundary
+from reelgraph.llm.jaccard_join import JaccardJoin, cheapest_boundary, least_difference, parity_bitmaps
 from reelgraph.llm.shingles import shingle_set
 from tests.llm.texts import documents, keeps_other_columns, over_documents, prose, words
 from tests.support import assert_same, rows
@@ -97,6 +97,16 @@ def test_subsets_are_enumerated_only_where_that_is_cheaper_than_scanning(spark):
     assert [boundary(length) for length in (2, 30, 200, 5000)] == [0, 10, 50, 1000]
 
 
+def test_bitmaps_never_overstate_a_difference_and_show_most_of_a_small_one(spark):
+    shingles, shifts = shingle_set(prose("bitmap", 4004).encode(), 5).tolist(), [0, 1, 10, 25, 2000]
+    windows = [(shift, shingles[shift : shift + 2000]) for shift in shifts]
+    bitmaps = parity_bitmaps(spark.createDataFrame(windows, "node bigint, shingles array<bigint>"))
+    paired = bitmaps.withColumn("first", bitmaps.where("node = 0").select("parity").scalar())
+    bounds = dict(paired.select("node", least_difference(paired["parity"], paired["first"])).collect())
+    assert all(bounds[shift] <= 2 * shift for shift in shifts)
+    assert all(bounds[shift] >= 1.5 * shift for shift in shifts[:-1])
+
+
 @settings(deadline=None, database=None)
 @given(*[st.text("aAbé \n\x0b\xa0", max_size=40)] * 2)
 def test_hashed_sets_overlap_as_the_real_ones_do(one, other):
