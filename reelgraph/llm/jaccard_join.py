@@ -171,11 +171,19 @@ class JaccardJoin:
         """Match probing entries with the entries of smaller sets in other components under the same signature.
 
         A probe first meets one summary per component, so it never walks through its own component.
+        The summary of a lone member has its bitmap, so two loose texts are told apart already there.
         Long lists are cut into blocks, and each block gets a copy of the probes.
         """
         listed = entries.where(self._may_link("", ""))
         summaries = listed.groupBy("signature", F.col("component").alias("other_component"))
-        summaries = materialize(summaries.agg(F.min("size").alias("best_size"), F.max("reach").alias("best_reach")))
+        merged_parity = F.array(*(F.bit_or(F.col("parity")[word]) for word in range(_PARITY_WORDS)))
+        summaries = materialize(
+            summaries.agg(
+                F.min("size").alias("best_size"),
+                F.max("reach").alias("best_reach"),
+                F.when(F.count("*") == 1, merged_parity).alias("best_parity"),
+            )
+        )
         blocks = summaries.groupBy("signature").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks"))
         long_lists, count = materialize(blocks.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
 
@@ -185,19 +193,24 @@ class JaccardJoin:
         probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
         promising = probes.join(summaries, ["signature", "block"])
         promising = promising.where(F.expr("component != other_component AND best_size <= size"))
+        promising = promising.where(self._may_link("", "best_") & (F.isnull("best_parity") | self._is_close("best_")))
 
         members = listed.select("signature", *(F.col(name).alias(f"other_{name}") for name in _MEMBER))
-        met = promising.where(self._may_link("", "best_")).join(members, ["signature", "other_component"])
+        met = promising.join(members, ["signature", "other_component"])
         smaller = F.expr("other_size < size OR (other_size = size AND other_node < node)")
-        both_sizes = F.col("size") + F.col("other_size")
-        most_overlap = (both_sizes - least_difference(F.col("parity"), F.col("other_parity"))) / 2
-        hits = met.where(smaller & self._may_link("", "other_") & self._is_enough(most_overlap, both_sizes))
+        hits = met.where(smaller & self._may_link("", "other_") & self._is_close("other_"))
         return hits.selectExpr("node", "other_node AS other", "votes")
 
     def _may_link(self, one: str, other: str) -> Column:
         """Tell whether the columns ``size`` and ``reach`` under two prefixes allow enough overlap."""
         return self._is_enough(F.least(f"{one}reach", f"{other}reach"), F.col(f"{one}size") + F.col(f"{other}size"))
 
+    def _is_close(self, other: str) -> Column:
+        """Tell whether the columns ``size`` and ``parity``, and those under a prefix, allow enough overlap."""
+        both_sizes = F.col("size") + F.col(f"{other}size")
+        most_overlap = (both_sizes - least_difference(F.col("parity"), F.col(f"{other}parity"))) / 2
+        return self._is_enough(most_overlap, both_sizes)
+
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap.cast("bigint") * (100 + self.percent) >= both_sizes * self.percent
 
