@@ -94,6 +94,12 @@ def test_unrated_items_are_drawn_from_the_model(spark, tmp_path, either_size):
     assert_within_chance(Counter((user, item) for _, user, _, item in drawn), expected)
 
 
+def test_sharing_out_a_block_leaves_its_unrated_items_as_they_are(spark, tiny_dir):
+    expected = rows(sampling.sample_negative_items(spark, tiny_dir))
+    with shrunken_limits(spark, block_nodes=1000, tile_pairs=10):
+        assert expected and rows(sampling.sample_negative_items(spark, tiny_dir)) == expected
+
+
 def test_starting_vectors_are_uniform_within_the_bound(spark, tiny_dir):
     drawn = embeddings.init_embeddings(spark, tiny_dir)
     vectors = brute_force.by_node(drawn, "embedding")
