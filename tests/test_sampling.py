@@ -13,7 +13,7 @@ from reelgraph.operators.splits import random_side
 from reelgraph.plans import embeddings, sampling, splitting
 from reelgraph.sources.tables import read_table
 from tests import brute_force, tiny_data
-from tests.support import assert_same, assert_within_chance, rows, shrunken_limits
+from tests.support import assert_same, assert_within_chance, rows, session_setting, shrunken_limits
 
 TABLES = tiny_data.odd_tables()
 PAIRS = brute_force.complete_pairs(TABLES["ratings"])
@@ -63,6 +63,14 @@ def test_a_batch_has_distinct_users_if_there_are_enough(spark, tiny_dir):
     assert rows(sampler.draw(range(300), batch_size=20, seed=1)) != triples
 
 
+@pytest.mark.parametrize("threshold", ["100", "10m"], ids=["many users", "few users"])
+def test_the_draws_are_never_broadcast(spark, tiny_dir, capsys, threshold):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        sampler_of(spark, tiny_dir).draw(range(1, 3)).explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "Join [user_no" in line)
+    assert "BuildLeft" not in join
+
+
 def test_who_rated_everything_is_never_drawn(spark, tmp_path):
     ratings = [(1, 1, 10, 3, 0), (2, 1, 11, 3, 0), (3, 2, 10, 3, 0), (4, None, 12, 3, 0)]
     triples = rows(sampling.sample_epoch_triples(spark, tiny_data.write(tmp_path, ratings=ratings)))
