@@ -220,7 +220,7 @@ def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:
     """Reduce the terms of each block to one per role, in as many levels as their number calls for."""
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum_terms(row for batch in batches for row in batch.to_pylist())
+        sums = sum_terms(one_by_one(batches))
         block, origin = (part.as_py() for part in key)
         yield from term_table(term(block, vectors, origin, role) for role, vectors in sums[block].items()).to_batches()
 
@@ -230,6 +230,13 @@ def tree_sum(terms: DataFrame, most_terms: int) -> DataFrame:
     return terms
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Yield packed rows, copying only one of them out of its batch at a time."""
+    for batch in batches:
+        for place in range(len(batch)):
+            yield from batch.slice(place, 1).to_pylist()
+
+
 def term(block: int, vectors: Vectors, origin: int = 0, role: str = EMBEDDING) -> dict:
     """Pack vectors as one term. ``origin`` tells apart the tasks that contribute to a block."""
     ids, values = vectors.ids.tobytes(), vectors.values.tobytes()

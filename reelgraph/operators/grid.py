@@ -21,6 +21,11 @@ from reelgraph.operators.nodes import ITEM, USER
 BLOCK_NODES = 50_000
 TILE_PAIRS = 4_000_000
 
+# Every tile gets a copy of an item block, so only large item blocks call for tiles that large.
+# With a small catalogue, tiles shrink in proportion, down to these sizes.
+LEAN_BLOCK_USERS = 8_000
+LEAN_TILE_PAIRS = 500_000
+
 # No task copies a row, or merges partial results, more often than this; more takes several shuffles.
 FAN = 64
 
@@ -44,8 +49,10 @@ class Grid:
         """
         item_blocks = max(1, math.ceil(items / BLOCK_NODES))
         worthwhile = max(pairs / _MIN_TASK_PAIRS * (2 if repeated else 1), users * items / _MIN_TASK_SCORES)
-        tiles = max(pairs / TILE_PAIRS, min(worthwhile, spark.sparkContext.defaultParallelism))
-        return cls(max(2, math.ceil(users / BLOCK_NODES), math.ceil(tiles / item_blocks)), item_blocks)
+        block_users = min(BLOCK_NODES, max(LEAN_BLOCK_USERS, items))
+        tile_pairs = min(TILE_PAIRS, max(LEAN_TILE_PAIRS, TILE_PAIRS * items / BLOCK_NODES))
+        tiles = max(pairs / tile_pairs, min(worthwhile, spark.sparkContext.defaultParallelism))
+        return cls(max(2, math.ceil(users / block_users), math.ceil(tiles / item_blocks)), item_blocks)
 
     @classmethod
     def covering(cls, nodes: DataFrame, ratings: DataFrame) -> Grid:

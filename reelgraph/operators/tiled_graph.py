@@ -21,6 +21,7 @@ from reelgraph.operators.blocks import (
     VectorBlocks,
     as_roles,
     as_terms,
+    one_by_one,
     sum_terms,
     term,
     term_table,
@@ -155,7 +156,7 @@ def _per_tile(grid: Grid, work: Callable[[TileTask], pa.Table], schema: pa.Schem
 
 def _scan(tiles: DataFrame, work: Callable[[int, Tile], pa.Table], schema: pa.Schema) -> DataFrame:
     def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in one_by_one(batches):
             yield from work(row["tile"], Tile.of_row(row)).to_batches()
 
     return tiles.mapInArrow(on_tiles, from_arrow_schema(schema))

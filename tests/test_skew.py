@@ -63,6 +63,13 @@ def test_a_grid_bounds_every_task(spark, users, items, pairs):
     assert pairs / sized.tiles <= grid.TILE_PAIRS
 
 
+@pytest.mark.parametrize(("users", "pairs"), [(6 * 10**5, 4 * 10**7), (10**7, 10**7), (10**5, 10**8)])
+def test_tiles_stay_small_with_a_small_catalogue(spark, users, pairs):
+    sized = Grid.sized_for(spark, users, 3000, pairs)
+    assert sized.keeps_users_whole
+    assert users / sized.user_blocks <= 8000 and pairs / sized.tiles <= 500_000
+
+
 def test_a_block_reaches_each_of_its_tiles_once_through_several_shuffles(spark, as_if_huge):
     wide = Grid(user_blocks=29, item_blocks=4)
     for kind, block in (("user", 5), ("item", 31)):
