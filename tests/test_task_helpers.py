@@ -56,6 +56,17 @@ def test_a_tile_multiplies_like_a_dense_matrix(edges, seed):
     np.testing.assert_allclose(tile.to_items(users).at(items.ids), dense.T @ users.values, rtol=0, atol=1e-14)
 
 
+@examples
+@given(edge_sets, st.integers(0, 30), st.integers(1, 31))
+def test_path_weights_are_the_upper_half_of_two_dense_layers(edges, first, width):
+    dense, band = np.zeros((8, 31)), slice(first, min(31, first + width))
+    for user, item in edges:
+        dense[user, item] = 1
+    dense /= np.sqrt(np.outer(dense.sum(axis=1) + 1e-9, dense.sum(axis=0) + 1e-9))
+    weights = tile_of(dict.fromkeys(edges, 1)).path_weights(np.arange(31), band)
+    np.testing.assert_allclose(weights.values, np.triu(dense.T @ dense)[band], rtol=0, atol=1e-14)
+
+
 @examples
 @given(edge_sets.filter(bool), seeds)
 def test_a_tile_draws_only_valid_triples(edges, seed):
