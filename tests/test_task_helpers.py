@@ -1,5 +1,6 @@
 """The numpy helpers that run inside tasks, against dense matrices and full sorts."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from reelgraph.functions.matrices import Vectors
 from reelgraph.functions.pairs import Pairs
 from reelgraph.functions.selection import Lists, best, count_ahead, nearly_best
 from reelgraph.functions.tiles import Tile
+from reelgraph.training.adam import STATE_ROLES, AdamUpdate
 from reelgraph.training.in_place import triples_in_tile
 from tests.support import assert_within_chance
 
@@ -78,6 +80,16 @@ def test_a_tile_draws_only_valid_triples(edges, seed):
     assert all((user, liked) in edges and (user, other) not in edges for user, liked, other in triples.T)
 
 
+def test_an_update_needs_little_memory_beside_its_result():
+    ones = Vectors(np.arange(5000), np.ones((5000, 64)))
+    tracemalloc.start()
+    moved = AdamUpdate(1, 0.5, 1e-8).apply(dict.fromkeys(STATE_ROLES, ones), ones)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3.5 * ones.values.nbytes
+    np.testing.assert_allclose(moved["embedding"].values, 1 - 0.5 * 10 / (np.sqrt(1000) + 1e-8), rtol=1e-12)
+
+
 def test_a_tile_draws_with_the_stated_chances():
     # User 2 has rated everything, and user 3 is not to be drawn.
     row_counts = {(0, 1): 3, (0, 9): 1, (1, 4): 1, (1, 5): 1, (1, 7): 2}
