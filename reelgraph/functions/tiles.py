@@ -77,6 +77,12 @@ class Tile(NamedTuple):
     def held_out(self) -> Pairs:
         return Pairs(self.test_users, self.test_items, self.test_rows)
 
+    def of_users(self, run: slice) -> Tile:
+        """Keep the edges of a run of the users. Degrees and held-out pairs stay as they are."""
+        edges = slice(self.sizes[: run.start].sum(), self.sizes[: run.stop].sum())
+        users = {name: getattr(self, name)[run] for name in ("user_ids", "user_degrees", "sizes")}
+        return self._replace(**users, items=self.items[edges], row_counts=self.row_counts[edges])
+
     def to_users(self, items: Vectors) -> Vectors:
         """Give each user the sum of the vectors of the user's items, weighted by both ends' degrees."""
         if items.is_empty or not len(self.items):

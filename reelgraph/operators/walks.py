@@ -3,7 +3,8 @@
 With R the weighted user-item matrix, the scores are R (R'R). The item-to-item weights R'R come in
 cells of two bands (see ``cooccurrence``). One task takes a block of users and one band of
 candidates, and multiplies the users' edges with that band's cells. No path and no score
-becomes a row, apart from the best few per user and band.
+becomes a row, apart from the best few per user and band. A block's edges are packed into one row
+before they are copied to the bands.
 """
 
 import math
@@ -18,18 +19,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelgraph.defaults import LIST_LENGTH
 from reelgraph.functions.bands import WEIGHT_DECIMALS, BandPair
 from reelgraph.functions.matrices import runs
+from reelgraph.functions.pairs import Pairs
+from reelgraph.functions.tiles import EDGE_ARRAYS, Tile
 from reelgraph.operators import cooccurrence, grid
 from reelgraph.operators.blocks import PACKED, as_roles
-from reelgraph.operators.graph import edge_weight
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING
-from reelgraph.scratch import Scratch, materialize, reusable
+from reelgraph.scratch import materialize, reusable
 
 # Bounds on one task: the scores of its users take 130 MB, and the weights into its band 200 MB.
 BLOCK_USERS = 16_000
 BAND_WEIGHTS = 8_000_000
 
+# Every block of users needs its own copy of all weights, so a task scores up to so many such sets of users in turn.
+_TURNS = 4
+
 _USERS_AT_ONCE = 1024
+_BLOCK = pa.schema({"block": pa.int32()} | dict.fromkeys(EDGE_ARRAYS, pa.binary()))
 _ENTRIES = pa.schema(
     dict.fromkeys(["user_id", "item_no"], pa.int64()) | dict.fromkeys(["score", "rounded_score"], pa.float64())
 )
@@ -43,22 +49,16 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     items = cooccurrence.numbered_items(edges)
     item_count = max(1, items.count())
     width = min(cooccurrence.BAND_ITEMS, math.ceil(BAND_WEIGHTS / item_count))
-    users, totals = Scratch(edges.sparkSession).measured_table(
-        edges.groupBy("user_id").agg(F.count("*").alias("user_degree")),
-        F.expr("count(*) AS users"),
-        F.expr("coalesce(sum(user_degree), 0) AS edges"),
-    )
+    user_count, edge_count = edges.agg(F.count_distinct("user_id"), F.count("*")).first()
     bands = math.ceil(item_count / width)
-    blocks = max(1, math.ceil(totals["users"] / BLOCK_USERS), math.ceil(totals["edges"] / grid.TILE_PAIRS))
-
-    weighted = lookup(lookup(edges, items, "item_id"), users, "user_id").withColumn("weight", edge_weight())
-    steps = weighted.selectExpr(
-        f"int(pmod(xxhash64(user_id), {blocks})) AS user_block",
-        f"explode(sequence(0, {bands - 1})) AS band",
-        "user_id",
-        "item_no",
-        "weight",
-    )
+    turns, cores = math.ceil(user_count / BLOCK_USERS), edges.sparkSession.sparkContext.defaultParallelism
+    busy = min(turns, math.ceil(cores / bands))
+    blocks = max(1, busy, math.ceil(turns / _TURNS), math.ceil(edge_count / grid.TILE_PAIRS))
+
+    block = f"int(pmod(xxhash64(user_id), {blocks})) AS block"
+    numbered = lookup(edges, items, "item_id").selectExpr(block, "user_id", "item_no", "item_degree")
+    packed = grid.dealt(numbered, "block", blocks).applyInArrow(_pack_block, from_arrow_schema(_BLOCK))
+    steps = grid.replicate(packed, "band", bands).withColumnRenamed("block", "user_block")
     cells = materialize(cooccurrence.cell_sums(edges, items, width), **PACKED)
     cells = cells.withColumn("high", F.expr("int((sqrt(8D * block + 1) - 1) / 2)"))
     cells = cells.withColumn("band", F.expr("explode(array_distinct(array(high, int(block - high * (high + 1) / 2))))"))
@@ -75,9 +75,24 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return lookup(lists, items, "item_no").select("user_id", "rank", "item_id", "score")
 
 
-def _best_in_band(edges: pa.Table, cells: pa.Table, band: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
-    user_ids, users = np.unique(edges["user_id"].to_numpy(), return_inverse=True)
-    (bands, places), weights = np.divmod(edges["item_no"].to_numpy(), width), edges["weight"].to_numpy()
+def _pack_block(edges: pa.Table) -> pa.Table:
+    pairs = Pairs(*(edges[name].to_numpy() for name in ("user_id", "item_no")), np.ones(len(edges), np.int64))
+    tile = Tile.of_pairs(pairs, held_out=pairs.where(slice(0)))
+    degrees = np.empty(len(tile.item_ids))
+    degrees[np.searchsorted(tile.item_ids, pairs.candidates)] = edges["item_degree"].to_numpy()
+    row = tile._replace(item_degrees=degrees).as_row()
+    return pa.Table.from_pylist([{"block": edges["block"][0].as_py(), **row}], _BLOCK)
+
+
+def _best_in_band(block: pa.Table, cells: pa.Table, band: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
+    edges = Tile.of_row(next(iter(block.to_pylist()), {}))
+    for turn in runs(len(edges.user_ids), BLOCK_USERS):
+        yield from _best_for_users(edges.of_users(turn), cells, band, width, k)
+
+
+def _best_for_users(edges: Tile, cells: pa.Table, band: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
+    user_ids, users, weights = edges.user_ids, edges.users, edges.weights
+    bands, places = np.divmod(edges.item_ids[edges.items], width)
     scores = np.zeros((len(user_ids), width))
     for number in np.argsort(cells["block"].to_numpy()):
         (cell,) = cells.slice(number, 1).to_pylist()

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.errors import PythonException
 
+from reelgraph.operators import grid
 from reelgraph.operators.evaluation import evaluate_vectors
 from reelgraph.operators.metrics import user_metrics
 from reelgraph.plans import suggestions
@@ -47,3 +48,19 @@ def test_vectors_that_are_not_finite_are_refused(spark, tmp_path):
     folder = tiny_data.write(tmp_path, user_vectors=[(1, [math.nan])], item_vectors=[(1, [1.0])])
     with pytest.raises(PythonException, match="finite"):
         suggestions.suggest_top10(spark, folder).collect()
+
+
+def test_several_sets_of_users_share_one_copy_of_the_path_weights(spark, tmp_path, monkeypatch):
+    pairs = [(user, (user * step) % 23) for user in range(80) for step in (1, 3, 7)]
+    folder = tiny_data.write(tmp_path, ratings=[(line_no, *pair, 3, 0) for line_no, pair in enumerate(pairs)])
+    expected, copies, replicate = rows(suggestions.three_hop_suggestions(spark, folder)), {}, grid.replicate
+
+    def counted(table, name: str, count: int):
+        copies[name] = count
+        return replicate(table, name, count)
+
+    monkeypatch.setattr(grid, "replicate", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr("reelgraph.operators.walks.BLOCK_USERS", 5)
+    assert_same(suggestions.three_hop_suggestions(spark, folder), expected)
+    assert expected and copies["user_block"] == 4
