@@ -12,6 +12,7 @@ from reelgraph.llm import jobs, jobs_sql
 from reelgraph.llm.components import component_labels, lowest_reachable
 from reelgraph.llm.jaccard_join import JaccardJoin, cheapest_boundary, least_difference, parity_bitmaps
 from reelgraph.llm.shingles import shingle_set
+from reelgraph.scratch import materialize
 from tests.llm.texts import documents, keeps_other_columns, over_documents, prose, words
 from tests.support import assert_same, rows
 
@@ -71,6 +72,22 @@ def test_any_boundary_gives_the_components_of_all_pairs(spark, monkeypatch, boun
     assert_same(JaccardJoin(boundary=boundary).components(documents(spark, CORPUS)), all_pairs(CORPUS))
 
 
+def test_only_entries_of_crowded_lists_are_carried_to_the_next_leaders(spark, monkeypatch):
+    crowd = [f"{prose('crowd', 100)} {ending}" for ending in words("endings", 40)]
+    couples = [f"{prose(couple, 100)} {ending}" for couple in range(30) for ending in ("one", "other")]
+    corpus, carried = list(enumerate(crowd + couples)), []
+
+    def noted(frame, **options):
+        table = materialize(frame, **options)
+        if set(table.columns) == {"node", "size", "shingle", "reach"}:
+            carried.append(table.select("node").distinct().count())
+        return table
+
+    monkeypatch.setattr("reelgraph.llm.jaccard_join.materialize", noted)
+    assert_same(JaccardJoin().components(documents(spark, corpus)), all_pairs(corpus))
+    assert carried == [len(corpus), 0]
+
+
 def test_one_row_of_each_group_stays(spark):
     near = prose(1, 60)
     corpus = [(5, near), (3, f"{near} more"), (None, near), (7, "same"), (7, "same"), (8, None), (8, None), (9, "")]
