@@ -110,6 +110,14 @@ def test_an_urn_gives_the_same_tickets_by_slot_and_by_user(seed, step_no, size,
     assert np.array_equal(owners, tickets % users)
 
 
+@pytest.mark.parametrize("number", [sign * 2**bits + by for bits in (7, 15, 31) for sign in (1, -1) for by in (-1, 0)])
+def test_a_narrowed_tile_is_smaller_and_loses_nothing(number):
+    tile = tile_of({(number, 1): 1, (2, number): abs(number)})
+    assert tile.narrowed().widened().as_row() == tile.as_row()
+    assert [each.dtype for each in tile.narrowed().widened()] == [each.dtype for each in tile]
+    assert sum(each.nbytes for each in tile.narrowed()) < sum(each.nbytes for each in tile)
+
+
 @examples
 @given(edge_sets, st.integers(1, 35), seeds)
 def test_the_best_equal_a_full_sort(seen, k, seed):
