@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus in which every stage has something to remove."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from reelgraph.llm.corpus import SCHEMAS
@@ -35,6 +36,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(pieces.select("doc_id").distinct()) == [row[:1] for row in rows(stages[-1])]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic_documents, corpus_pipeline.pack_documents])
+def test_no_python_pass_is_left_to_the_large_batches_of_the_session(spark, tmp_path, capsys, stage):
+    for name in ("documents", "labels"):
+        report_table(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = stage(spark, documents(spark, [(1, prose(1, 40))]), str(tmp_path))
+    result.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert [row.doc_id for row in result.collect()] == [1]
+
+
 def test_cutting_lines_leaves_columns_with_the_names_of_its_results_alone(spark):
     docs = documents(spark, [(1, "text")]).selectExpr("*", "'mine' AS n_lines", "'mine' AS dropped_lines")
     cleaned = corpus_pipeline.drop_shared_lines(spark, docs, "unused")
