@@ -70,6 +70,17 @@ def test_odd_rows_lose_the_bytes_that_counting_says(spark, monkeypatch, shard_by
     assert keeps_other_columns(cleaned)
 
 
+def test_a_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: passages of over 50 words, each in two documents, and one document without any.
+    passages = {size: " ".join(f"{size % 7}w{n}" for n in range(300))[:size] for size in (300, 399, 400, 900)}
+    planted = [(end + passage + end, size * (size >= 400)) for size, passage in passages.items() for end in "<>"]
+    planted.append((prose("clean", 200), 0))
+    documents(spark, [(n, text) for n, (text, _) in enumerate(planted)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.repeated_bytes_report(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert all(len(passage.split()) > 50 for passage in passages.values())
+    assert_same(report, [(n, len(text.encode()), removed) for n, (text, removed) in enumerate(planted)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
