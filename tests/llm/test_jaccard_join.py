@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelgraph.llm import jobs, jobs_sql
+from reelgraph.llm import jaccard_join, jobs, jobs_sql
 from reelgraph.llm.components import component_labels, lowest_reachable
 from reelgraph.llm.jaccard_join import JaccardJoin, cheapest_boundary, least_difference, parity_bitmaps
 from reelgraph.llm.shingles import shingle_set
@@ -88,6 +88,29 @@ def test_only_entries_of_crowded_lists_are_carried_to_the_next_leaders(spark, mo
     assert carried == [len(corpus), 0]
 
 
+def test_a_crowd_has_nodes_labelled_and_not_all_their_entries(spark, monkeypatch):
+    crowd = [f"{prose('crowd', 100)} {ending}" for ending in words("endings", 40)]
+    couples = [f"{prose(couple, 100)} {ending}" for couple in range(30) for ending in ("one", "other")]
+    corpus, labelled, joined = list(enumerate(crowd + couples)), jaccard_join._labelled, []
+
+    def noted(nodes, labels):
+        joined.append(0 if labels is None else nodes.count())
+        return labelled(nodes, labels)
+
+    monkeypatch.setattr(jaccard_join, "_labelled", noted)
+    assert_same(JaccardJoin().components(documents(spark, corpus)), all_pairs(corpus))
+    assert joined == [len(corpus), len(corpus)]
+
+
+def test_a_component_counts_once_in_the_length_of_a_list(spark):
+    lists = {10: [1, 2, 3], 11: [2, 3, 7], 12: [1, 2, 4, 5, 7, 8], 13: [1], 14: [7, 8], 15: [3, 4]}
+    entries = [(node, shingle) for shingle, nodes in lists.items() for node in nodes]
+    prefixes = spark.createDataFrame(entries, "node bigint, shingle bigint")
+    crowds = spark.createDataFrame([(2, 1), (3, 1), (5, 4)], "node bigint, component bigint")
+    assert dict(rows(jaccard_join.list_lengths(prefixes, crowds))) == {10: 1, 11: 2, 12: 4, 13: 1, 14: 2, 15: 2}
+    assert rows(jaccard_join.list_lengths(prefixes, None)) == [(shingle, len(each)) for shingle, each in lists.items()]
+
+
 def test_one_row_of_each_group_stays(spark):
     near = prose(1, 60)
     corpus = [(5, near), (3, f"{near} more"), (None, near), (7, "same"), (7, "same"), (8, None), (8, None), (9, "")]
