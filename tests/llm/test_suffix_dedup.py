@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelgraph.llm import jobs
 from reelgraph.llm.induced_sorting import permuted_lcp, suffix_array
 from reelgraph.llm.suffix_dedup import anchor_runs, remove_repeats
+from reelgraph.scratch import Scratch
 from tests.llm.texts import documents, keeps_other_columns, prose, sample_rows
 from tests.support import assert_same
 
@@ -81,6 +82,37 @@ def test_a_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
     assert_same(report, [(n, len(text.encode()), removed) for n, (text, removed) in enumerate(planted)])
 
 
+def test_only_texts_with_segments_to_compare_are_sorted_to_fetch_them(spark, monkeypatch):
+    quoting = [f"{prose(-n, 20)} {prose(f'passage {n % 3}', 30)} {prose(f'end {n}', 20)}" for n in range(101, 107)]
+    corpus = list(enumerate([*quoting, *(prose(n, 70) for n in range(50)), *[prose("copy", 70)] * 20]))
+    docs, sorted_ids = documents(spark, corpus), set()
+    drop_duplicates = type(docs).dropDuplicates
+
+    def noted(frame, subset):
+        sorted_ids.update(row.doc_id for row in frame.select("key.doc_id").collect())
+        return drop_duplicates(frame, subset)
+
+    monkeypatch.setattr(type(docs), "dropDuplicates", noted)
+    assert_same(remove_repeats(docs, min_bytes=40).select("doc_id", "kept", F.size("removed")), by_counting(corpus, 40))
+    assert sorted_ids == set(range(len(quoting)))
+
+
+def test_texts_without_repeats_leave_nothing_in_the_shared_folder_or_the_cache(spark, monkeypatch):
+    corpus, stored, write = [(n, prose(n, 70)) for n in range(50)], [], Scratch.table
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noted(scratch, frame, **options):
+        table = write(scratch, frame, **options)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", noted)
+    cleaned = remove_repeats(documents(spark, corpus), min_bytes=60)
+    assert_same(cleaned.select("doc_id", "kept", F.size("removed")), by_counting(corpus, 60))
+    assert set(stored) == {0}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
