three_hop_suggestions: copy only the item weights to user blocks

Symptom: three_hop_suggestions shuffled 150 MB for 4 MB of ratings, and 600 MB for 44 MB before it had scored a user.
Evidence: On 44 MB, 269 MB were the item-to-item cells copied to each block of users. Every weight carried a key and a count of shared users that scoring never reads, and pairs within a band came twice.
Fix: The summing task drops the counts and the mirrored half, and gives items related to most of a band a plain row instead of a key per weight. Sparse items keep their keys, so no cell grows. Nothing new is broadcast and the rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1209 -> 1089 s, shuffle 5.89 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.12 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 8472 -> 6381 s, shuffle 39.53 -> 20.90 GB, spill 1.06 -> 0.00 GB, read 9.47 -> 6.63 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 1253 -> 1017 s, shuffle 4.78 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.87 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -15,6 +15,9 @@ WEIGHT_DECIMALS = 12
 
 _EDGES_PER_RUN = 2048
 
+# The roles of a cell's weights once they are parted from the counts of shared users.
+_ROWS, _SCATTERED = "rows", "scattered"
+
 
 class BandPair:
     """One cell. Its sums are vectors (weight, shared users), keyed by ``low place * width + high place``."""
@@ -43,10 +46,30 @@ class BandPair:
         keys = np.flatnonzero(shared)
         return Vectors(keys, np.column_stack([weight[keys], shared[keys]]))
 
-    def weights_into(self, band: int, sums: Vectors) -> tuple[int, np.ndarray]:
-        """Return the cell's other band, and the matrix of weights from its items to those of ``band``."""
-        square = np.zeros((self._width, self._width))
+    def weights_alone(self, sums: Vectors) -> dict[str, Vectors]:
+        """Drop the counts from ``sums``, and within one band the weights that only mirror others.
+
+        A low item that is related to over half of the high band gets a whole row, which is smaller
+        than a key for each weight. The results of several tasks can be added up role by role.
+        """
+        width = self._width
+        square = np.zeros((width, width))
         square.ravel()[sums.ids] = sums.values[:, 0]
+        if self._low == self._high:
+            square = np.triu(square)
+        filled = np.flatnonzero(2 * np.count_nonzero(square, axis=1) > width)
+        rows = Vectors(filled, square[filled])
+        square[filled] = 0
+        keys = np.flatnonzero(square)
+        return {_ROWS: rows, _SCATTERED: Vectors(keys, square.ravel()[keys, None])}
+
+    def weights_into(self, band: int, weights: dict[str, Vectors]) -> tuple[int, np.ndarray]:
+        """Return the cell's other band, and its ``weights_alone`` as a matrix from that band's items to ``band``'s."""
+        square, rows, scattered = np.zeros((self._width, self._width)), weights[_ROWS], weights[_SCATTERED]
+        square[rows.ids] = rows.values.reshape(-1, self._width)
+        square.ravel()[scattered.ids] += scattered.values.ravel()
+        if self._low == self._high:
+            square += square.T
         return (self._low, square) if band == self._high else (self._high, square.T)
 
     def heaviest(self, sums: Vectors, k: int) -> Iterator[list[np.ndarray]]:

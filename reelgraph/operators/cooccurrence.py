@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelgraph.defaults import LIST_LENGTH
 from reelgraph.functions.bands import BandPair
 from reelgraph.operators import grid
-from reelgraph.operators.blocks import TERM_SCHEMA, sum_terms, term, term_table, tree_sum
+from reelgraph.operators.blocks import TERM_SCHEMA, as_terms, sum_terms, term_table, tree_sum
 from reelgraph.operators.graph import edge_weight
 from reelgraph.operators.joins import lookup
 from reelgraph.operators.nodes import EMBEDDING
@@ -53,8 +53,11 @@ def numbered_items(edges: DataFrame) -> DataFrame:
     return materialize(with_position(counted, ["item_id"], "item_no"))
 
 
-def cell_sums(edges: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """One term per pair of bands that share a user. An edge goes only to the bands that its user reaches."""
+def cell_sums(edges: DataFrame, items: DataFrame, width: int, with_counts: bool = True) -> DataFrame:
+    """One term per role and pair of bands that share a user. An edge goes only to the bands that its user reaches.
+
+    Unless ``with_counts`` is set, the terms hold ``BandPair.weights_alone``.
+    """
     items = items.selectExpr("*", f"item_no DIV {width} AS band")
     band_sizes = items.groupBy("band").agg(F.sum("item_degree").alias("edges"))
     bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
@@ -69,7 +72,9 @@ def cell_sums(edges: DataFrame, items: DataFrame, width: int) -> DataFrame:
     def sum_slice(rows: pa.Table) -> pa.Table:
         cell, slice_no = divmod(rows["task"][0].as_py(), slices)
         columns = (column.to_numpy() for column in rows.drop("task").sort_by("user_id").columns)
-        return term_table([term(cell, BandPair(cell, width).shared_weights(*columns), slice_no)])
+        pair = BandPair(cell, width)
+        sums = pair.shared_weights(*columns)
+        return term_table(as_terms({EMBEDDING: sums} if with_counts else pair.weights_alone(sums), cell, slice_no))
 
     tasks = grid.dealt(routed, "task", math.comb(bands + 1, 2) * slices)
     return tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)

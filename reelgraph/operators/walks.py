@@ -24,7 +24,6 @@ from reelgraph.functions.tiles import EDGE_ARRAYS, Tile
 from reelgraph.operators import cooccurrence, grid
 from reelgraph.operators.blocks import PACKED, as_roles
 from reelgraph.operators.joins import lookup
-from reelgraph.operators.nodes import EMBEDDING
 from reelgraph.scratch import materialize, reusable
 
 # Bounds on one task: the scores of its users take 130 MB, and the weights into its band 200 MB.
@@ -59,7 +58,7 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     numbered = lookup(edges, items, "item_id").selectExpr(block, "user_id", "item_no", "item_degree")
     packed = grid.dealt(numbered, "block", blocks).applyInArrow(_pack_block, from_arrow_schema(_BLOCK))
     steps = grid.replicate(packed, "band", bands).withColumnRenamed("block", "user_block")
-    cells = materialize(cooccurrence.cell_sums(edges, items, width), **PACKED)
+    cells = materialize(cooccurrence.cell_sums(edges, items, width, with_counts=False), **PACKED)
     cells = cells.withColumn("high", F.expr("int((sqrt(8D * block + 1) - 1) / 2)"))
     cells = cells.withColumn("band", F.expr("explode(array_distinct(array(high, int(block - high * (high + 1) / 2))))"))
     cells = grid.replicate(cells, "user_block", blocks)
@@ -93,10 +92,10 @@ def _best_in_band(block: pa.Table, cells: pa.Table, band: int, width: int, k: in
 def _best_for_users(edges: Tile, cells: pa.Table, band: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
     user_ids, users, weights = edges.user_ids, edges.users, edges.weights
     bands, places = np.divmod(edges.item_ids[edges.items], width)
-    scores = np.zeros((len(user_ids), width))
-    for number in np.argsort(cells["block"].to_numpy()):
-        (cell,) = cells.slice(number, 1).to_pylist()
-        source, onward = BandPair(cell["block"], width).weights_into(band, as_roles([cell])[EMBEDDING])
+    scores, cell_of_term = np.zeros((len(user_ids), width)), cells["block"].to_numpy()
+    for cell in np.unique(cell_of_term).tolist():
+        terms = cells.filter(cell_of_term == cell).to_pylist()
+        source, onward = BandPair(cell, width).weights_into(band, as_roles(terms))
         first_steps = np.flatnonzero(bands == source)
         walkers, rows = np.unique(users[first_steps], return_inverse=True)
         rated = np.zeros((len(walkers), width))

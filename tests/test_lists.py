@@ -8,9 +8,9 @@ from pyspark.errors import PythonException
 from reelgraph.operators import grid
 from reelgraph.operators.evaluation import evaluate_vectors
 from reelgraph.operators.metrics import user_metrics
-from reelgraph.plans import suggestions
+from reelgraph.plans import suggestions, suggestions_sql
 from tests import tiny_data
-from tests.support import assert_same, rows
+from tests.support import assert_same, duck, rows
 
 
 def gain(*ranks: int) -> float:
@@ -64,3 +64,28 @@ def test_several_sets_of_users_share_one_copy_of_the_path_weights(spark, tmp_pat
     monkeypatch.setattr("reelgraph.operators.walks.BLOCK_USERS", 5)
     assert_same(suggestions.three_hop_suggestions(spark, folder), expected)
     assert expected and copies["user_block"] == 4
+
+
+@pytest.mark.parametrize(("rated", "bytes_per_pair"), [(50, 14), (2, 16)], ids=["dense", "sparse"])
+def test_users_get_each_path_weight_once_and_without_its_count(spark, tmp_path, monkeypatch, rated, bytes_per_pair):
+    pairs = [(user, (user + step) % 60) for user in range(60) for step in range(rated)]
+    folder = tiny_data.write(tmp_path, ratings=[(line_no, *pair, 3, 0) for line_no, pair in enumerate(pairs)])
+    copied, replicate = {}, grid.replicate
+
+    def noted(table, name: str, count: int):
+        copied[name] = table
+        return replicate(table, name, count)
+
+    monkeypatch.setattr(grid, "replicate", noted)
+    monkeypatch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", 60)
+    assert_same(suggestions.three_hop_suggestions(spark, folder), duck(folder, suggestions_sql.THREE_HOP_TOP_TEN))
+    related_pairs = min(math.comb(60, 2), 60 * (rated - 1))
+    (size,) = copied["user_block"].selectExpr("sum(length(ids) + length(values))").first()
+    assert size <= bytes_per_pair * related_pairs
+
+
+def test_paths_through_popular_and_rare_items_with_odd_ratings(spark, tmp_path, either_size):
+    pairs = [(user, item) for user in range(40) for item in range(-3, 20) if user % (item + 5) == item % 2]
+    pairs += pairs[::4] + [(None, 1), (2, None), (None, None), (70, 2**40), (71, 2**40), (71, 4), (72, 900)]
+    folder = tiny_data.write(tmp_path, ratings=[(line_no, *pair, None, 0) for line_no, pair in enumerate(pairs)])
+    assert_same(suggestions.three_hop_suggestions(spark, folder), duck(folder, suggestions_sql.THREE_HOP_TOP_TEN))
