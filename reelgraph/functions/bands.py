two_hop_related_items: shuffle edges as lists per user and band

Symptom: two_hop_related_items wrote and read 254 MB of shuffle for 44 MB of ratings, and a repeat of that run exceeded a 3,000 MB executor.
Evidence: Every edge was shuffled to meet its user's degree (50 MB) and then copied, with its user and weight, to every band that the user reaches (10.4 million rows, 160 MB).
Fix: Edges are grouped once into a list per user and band, never longer than the band, and these lists are joined and copied. A task gets its two bands' item degrees once and applies the same edge weight itself. No broadcast is forced and the rows are the same. three_hop_suggestions shares the operator and reads the same lists.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 700 -> 646 s, shuffle 3.01 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.82 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 270 MB; at 6 GB of input CPU 3586 -> 1886 s, shuffle 19.35 -> 10.24 GB, spill 1.06 -> 0.00 GB, read 6.39 -> 5.01 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1311 -> 1311 MB; with hot keys, at 1 GB of input CPU 485 -> 365 s, shuffle 2.11 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.61 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -8,6 +8,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelgraph.functions.matrices import Vectors, runs
 
@@ -19,6 +21,22 @@ _EDGES_PER_RUN = 2048
 _ROWS, _SCATTERED = "rows", "scattered"
 
 
+def unlisted(lists: pa.Table, degrees: pa.Table, width: int) -> dict[str, np.ndarray]:
+    """Turn lists of ``places`` in a ``band`` into edges: ``item_no``, ``item_degree`` and the lists' other columns.
+
+    ``degrees`` has one row for each such ``band``, with its ``item_degrees`` by place.
+    """
+    sizes, places = pc.list_value_length(lists["places"]).to_numpy(), pc.list_flatten(lists["places"]).to_numpy()
+    bands, degrees = lists["band"].to_numpy().astype(np.int64), degrees.sort_by("band")
+    others = lists.drop(["band", "places"])
+    edges = {name: np.repeat(others[name].to_numpy(), sizes) for name in others.column_names}
+    edges["item_no"] = np.repeat(bands * width, sizes) + places
+    # Only the last band can be narrower than the others.
+    starts = np.searchsorted(degrees["band"].to_numpy(), bands) * width
+    edges["item_degree"] = pc.list_flatten(degrees["item_degrees"]).to_numpy()[np.repeat(starts, sizes) + places]
+    return edges
+
+
 class BandPair:
     """One cell. Its sums are vectors (weight, shared users), keyed by ``low place * width + high place``."""
 

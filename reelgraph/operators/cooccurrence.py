@@ -3,10 +3,14 @@
 A self-join on the user would emit the square of a heavy user's degree as rows. Here items are cut
 into bands, and a task sums the weights between two bands over a slice of the users in a fixed-size
 accumulator. Every user counts in full, and no pair of a user's items becomes a row.
+
+Edges are copied to many such tasks, so they travel as one short list per user and band. A task gets
+each degree once, and works out the edges' weights itself.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.functions.bands import BandPair
+from reelgraph.functions.bands import BandPair, unlisted
 from reelgraph.operators import grid
 from reelgraph.operators.blocks import TERM_SCHEMA, as_terms, sum_terms, term_table, tree_sum
 from reelgraph.operators.graph import edge_weight
@@ -31,6 +35,18 @@ _ENTRY_SCHEMA = pa.schema(
 )
 
 
+class BandedEdges(NamedTuple):
+    """A graph whose items are known by their ``band``, and by their place among its ``width`` items.
+
+    ``lists`` has the ``places`` that a ``user_id`` rated in a ``band``, and ``degrees`` has the
+    ``item_degrees`` of each ``band``, in the order of the places.
+    """
+
+    lists: DataFrame
+    degrees: DataFrame
+    width: int
+
+
 def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` heaviest: ``item_id``, ``rank``, ``related_item_id``, ``shared_users``, ``weight``.
 
@@ -39,7 +55,7 @@ def related_items(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     items = numbered_items(edges)
 
     # An item has at most k entries per band.
-    entries = _heaviest_per_cell(cell_sums(edges, items, BAND_ITEMS), k)
+    entries = _heaviest_per_cell(cell_sums(banded_edges(edges, items, BAND_ITEMS)), k)
     heaviest_first = Window.partitionBy("item_no").orderBy(F.desc("rounded_weight"), "related_no")
     lists = reusable(entries.withColumn("rank", F.row_number().over(heaviest_first)).where(f"rank <= {k}"))
 
@@ -53,31 +69,46 @@ def numbered_items(edges: DataFrame) -> DataFrame:
     return materialize(with_position(counted, ["item_id"], "item_no"))
 
 
-def cell_sums(edges: DataFrame, items: DataFrame, width: int, with_counts: bool = True) -> DataFrame:
-    """One term per role and pair of bands that share a user. An edge goes only to the bands that its user reaches.
+def banded_edges(edges: DataFrame, items: DataFrame, width: int) -> BandedEdges:
+    """Store ``edges`` as lists by user and band. No list is longer than ``width``, however heavy its user."""
+    band = F.expr(f"int(item_no DIV {width})")
+    places = F.expr(f"sort_array(collect_list(smallint(item_no % {width}))) AS places")
+    degrees = F.expr("sort_array(collect_list(struct(item_no, item_degree))).item_degree AS item_degrees")
+    # A user's edges lie in all partitions, so lists that were begun before the shuffle would only make it larger.
+    numbered = lookup(edges, items, "item_id").select("user_id", "item_no").repartition("user_id", band)
+    lists = materialize(numbered.groupBy("user_id", band.alias("band")).agg(places))
+    return BandedEdges(lists, items.groupBy(band.alias("band")).agg(degrees), width)
+
+
+def cell_sums(edges: BandedEdges, with_counts: bool = True) -> DataFrame:
+    """One term per role and pair of bands that share a user. A list goes only to the bands that its user reaches.
 
     Unless ``with_counts`` is set, the terms hold ``BandPair.weights_alone``.
     """
-    items = items.selectExpr("*", f"item_no DIV {width} AS band")
-    band_sizes = items.groupBy("band").agg(F.sum("item_degree").alias("edges"))
+    lists, degrees, width = edges
+    # Even a list of one edge takes the room of two.
+    band_sizes = lists.groupBy("band").agg(F.expr("sum(greatest(size(places), 2)) AS edges"))
     bands, fullest = band_sizes.selectExpr("greatest(count(*), 1)", "coalesce(max(edges), 1)").first()
     slices = math.ceil(2 * fullest / grid.TILE_PAIRS)
 
-    banded = lookup(edges, items, "item_id")
-    users = banded.groupBy("user_id").agg(F.count("*").alias("user_degree"), F.collect_set("band").alias("bands"))
-    copied = lookup(banded, materialize(users), "user_id").withColumn("other", F.explode("bands"))
-    task = F.expr(f"int({grid.triangle_sql('band', 'other')} * {slices} + pmod(xxhash64(user_id), {slices}))")
-    routed = copied.select(task.alias("task"), "user_id", "item_no", edge_weight().alias("weight"))
-
-    def sum_slice(rows: pa.Table) -> pa.Table:
-        cell, slice_no = divmod(rows["task"][0].as_py(), slices)
-        columns = (column.to_numpy() for column in rows.drop("task").sort_by("user_id").columns)
-        pair = BandPair(cell, width)
-        sums = pair.shared_weights(*columns)
+    def to_tasks(rows: DataFrame, *columns: str) -> DataFrame:
+        task = f"int({grid.triangle_sql('band', 'other')} * {slices} + pmod(xxhash64(user_id), {slices})) AS task"
+        return rows.withColumn("other", F.explode("bands")).selectExpr(task, "band", *columns)
+
+    by_user = lists.groupBy("user_id")
+    users = materialize(by_user.agg(F.expr("sum(size(places)) AS user_degree"), F.collect_set("band").alias("bands")))
+    routed = to_tasks(lookup(lists, users, "user_id"), "user_id", "user_degree", "places")
+    routed_degrees = to_tasks(users.withColumn("band", F.explode("bands"))).distinct().join(degrees, "band")
+
+    def sum_slice(key: tuple[pa.Scalar, ...], own_lists: pa.Table, own_degrees: pa.Table) -> pa.Table:
+        cell, slice_no = divmod(key[0].as_py(), slices)
+        pair, own = BandPair(cell, width), unlisted(own_lists.drop("task").sort_by("user_id"), own_degrees, width)
+        sums = pair.shared_weights(own["user_id"], own["item_no"], edge_weight(own))
         return term_table(as_terms({EMBEDDING: sums} if with_counts else pair.weights_alone(sums), cell, slice_no))
 
-    tasks = grid.dealt(routed, "task", math.comb(bands + 1, 2) * slices)
-    return tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
+    tasks = math.comb(bands + 1, 2) * slices
+    meeting = grid.dealt(routed, "task", tasks).cogroup(grid.dealt(routed_degrees, "task", tasks))
+    return tree_sum(meeting.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
 
 
 def _heaviest_per_cell(cell_sums: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The user-item graph as tables of edges and degrees."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,19 @@ def degrees(edges: DataFrame) -> DataFrame:
     return endpoints(edges).groupBy(NODE).agg(F.count("*").alias("degree"))
 
 
-def inverse_root(degree: Column) -> Column:
+def inverse_root(degree: Column | np.ndarray) -> Column | np.ndarray:
     """A node's normalising factor, which stays finite for an isolated node."""
-    return 1 / F.sqrt(degree + DEGREE_EPSILON)
+    sqrt = F.sqrt if isinstance(degree, Column) else np.sqrt
+    return 1 / sqrt(degree + DEGREE_EPSILON)
 
 
-def edge_weight() -> Column:
-    """The product of the normalising factors for the columns ``user_degree`` and ``item_degree``."""
-    return inverse_root(F.col("user_degree")) * inverse_root(F.col("item_degree"))
+def edge_weight(arrays: dict[str, np.ndarray] | None = None) -> Column | np.ndarray:
+    """The product of the normalising factors for the columns ``user_degree`` and ``item_degree``.
+
+    Inside a task, pass these columns as ``arrays``.
+    """
+    column = F.col if arrays is None else arrays.get
+    return inverse_root(column("user_degree")) * inverse_root(column("item_degree"))
 
 
 def with_degrees(edges: DataFrame, node_degrees: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgraph.defaults import LIST_LENGTH
-from reelgraph.functions.bands import WEIGHT_DECIMALS, BandPair
+from reelgraph.functions.bands import WEIGHT_DECIMALS, BandPair, unlisted
 from reelgraph.functions.matrices import runs
 from reelgraph.functions.pairs import Pairs
 from reelgraph.functions.tiles import EDGE_ARRAYS, Tile
@@ -48,17 +48,23 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     items = cooccurrence.numbered_items(edges)
     item_count = max(1, items.count())
     width = min(cooccurrence.BAND_ITEMS, math.ceil(BAND_WEIGHTS / item_count))
-    user_count, edge_count = edges.agg(F.count_distinct("user_id"), F.count("*")).first()
+    banded = cooccurrence.banded_edges(edges, items, width)
+    sizes = banded.lists.selectExpr("count(DISTINCT user_id)", "coalesce(sum(size(places)), 0)")
+    user_count, edge_count = sizes.first()
     bands = math.ceil(item_count / width)
     turns, cores = math.ceil(user_count / BLOCK_USERS), edges.sparkSession.sparkContext.defaultParallelism
     busy = min(turns, math.ceil(cores / bands))
     blocks = max(1, busy, math.ceil(turns / _TURNS), math.ceil(edge_count / grid.TILE_PAIRS))
 
-    block = f"int(pmod(xxhash64(user_id), {blocks})) AS block"
-    numbered = lookup(edges, items, "item_id").selectExpr(block, "user_id", "item_no", "item_degree")
-    packed = grid.dealt(numbered, "block", blocks).applyInArrow(_pack_block, from_arrow_schema(_BLOCK))
+    def pack(key: tuple[pa.Scalar, ...], lists: pa.Table, degrees: pa.Table) -> pa.Table:
+        return _pack_block(key[0].as_py(), unlisted(lists.drop("block"), degrees, width))
+
+    rated = banded.lists.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {blocks}))"))
+    degrees = grid.replicate(banded.degrees, "block", blocks)
+    rated, degrees = (grid.dealt(each, "block", blocks) for each in (rated, degrees))
+    packed = rated.cogroup(degrees).applyInArrow(pack, from_arrow_schema(_BLOCK))
     steps = grid.replicate(packed, "band", bands).withColumnRenamed("block", "user_block")
-    cells = materialize(cooccurrence.cell_sums(edges, items, width, with_counts=False), **PACKED)
+    cells = materialize(cooccurrence.cell_sums(banded, with_counts=False), **PACKED)
     cells = cells.withColumn("high", F.expr("int((sqrt(8D * block + 1) - 1) / 2)"))
     cells = cells.withColumn("band", F.expr("explode(array_distinct(array(high, int(block - high * (high + 1) / 2))))"))
     cells = grid.replicate(cells, "user_block", blocks)
@@ -74,13 +80,13 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return lookup(lists, items, "item_no").select("user_id", "rank", "item_id", "score")
 
 
-def _pack_block(edges: pa.Table) -> pa.Table:
-    pairs = Pairs(*(edges[name].to_numpy() for name in ("user_id", "item_no")), np.ones(len(edges), np.int64))
+def _pack_block(block: int, edges: dict[str, np.ndarray]) -> pa.Table:
+    pairs = Pairs(edges["user_id"], edges["item_no"], np.ones_like(edges["item_no"]))
     tile = Tile.of_pairs(pairs, held_out=pairs.where(slice(0)))
     degrees = np.empty(len(tile.item_ids))
-    degrees[np.searchsorted(tile.item_ids, pairs.candidates)] = edges["item_degree"].to_numpy()
+    degrees[np.searchsorted(tile.item_ids, pairs.candidates)] = edges["item_degree"]
     row = tile._replace(item_degrees=degrees).as_row()
-    return pa.Table.from_pylist([{"block": edges["block"][0].as_py(), **row}], _BLOCK)
+    return pa.Table.from_pylist([{"block": block, **row}], _BLOCK)
 
 
 def _best_in_band(block: pa.Table, cells: pa.Table, band: int, width: int, k: int) -> Iterator[pa.RecordBatch]:
