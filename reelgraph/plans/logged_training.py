@@ -43,7 +43,7 @@ def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the first logged batch, and return the new weights with the optimiser's two moments."""
-    graph, stored, batches = _model_and_log(spark, data_dir, _first_step)
+    graph, stored, batches = _model_and_log(spark, data_dir, first_only=True)
     learner = Learner(graph, AdamState(stored), TrainingSettings())
     for step_no in batches.step_numbers():
         learner.step(batches.step(step_no))
@@ -77,18 +77,37 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _first_step(log: DataFrame) -> DataFrame:
-    return log.where(F.col("step_no") == log.agg(F.min("step_no")).scalar())
+    (first,) = log.agg(F.min("step_no")).first()
+    return log.where(F.col("step_no") == F.lit(first))
+
+
+def _first_batch(log: DataFrame, vectors: DataFrame, grid: Grid) -> Batches:
+    """The lowest step with usable triples. Later steps are looked up only if the log's first has none."""
+    batch = Batches.of_logged(with_known_ids(_first_step(log), vectors), grid)
+    return batch if batch.logged else Batches.of_logged(_first_step(with_known_ids(log, vectors)), grid)
 
 
 def _model_and_log(
-    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame] = lambda log: log
+    spark: SparkSession,
+    data_dir: str,
+    choose: Callable[[DataFrame], DataFrame] = lambda log: log,
+    first_only: bool = False,
 ) -> tuple[TiledGraph, VectorBlocks, Batches]:
-    """Bring the rating graph, the stored vectors and what ``choose`` makes of the usable triples onto one grid."""
+    """Bring the rating graph, the stored vectors and what ``choose`` makes of the usable triples onto one grid.
+
+    With ``first_only``, the triples are instead those of the first batch.
+    """
     vectors, ratings = read_stored_vectors(spark, data_dir), read_table(spark, data_dir, "ratings")
     grid = Grid.covering(vectors, ratings)
+
+    def to_batches(log: DataFrame) -> Batches:
+        if first_only:
+            return _first_batch(log, vectors, grid)
+        return Batches.of_logged(choose(with_known_ids(log, vectors)), grid)
+
     return run_concurrently(
         spark,
         lambda: TiledGraph.of_pairs(distinct_edges(ratings), grid, vectors),
         lambda: VectorBlocks.pack(vectors, grid).saved(),
-        lambda: Batches.of_logged(choose(with_known_ids(read_table(spark, data_dir, "train_triples"), vectors)), grid),
+        lambda: to_batches(read_table(spark, data_dir, "train_triples")),
     )

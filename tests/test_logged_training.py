@@ -6,9 +6,11 @@ import pytest
 from reelgraph.operators.blocks import VectorBlocks
 from reelgraph.operators.graph import distinct_edges
 from reelgraph.operators.grid import Grid
+from reelgraph.operators.joins import lookup
 from reelgraph.operators.propagation import layer_mean
 from reelgraph.operators.tiled_graph import TiledGraph, graph_under
-from reelgraph.plans.logged_training import loss_gradient, replay_training_steps, resume_training
+from reelgraph.plans.logged_training import adam_step, loss_gradient, replay_training_steps, resume_training
+from reelgraph.plans.logged_training_sql import FIRST_ADAM_UPDATE
 from reelgraph.sources.tables import read_stored_vectors, read_table
 from reelgraph.training.adam import AdamState
 from reelgraph.training.batches import Batches, with_known_ids
@@ -16,7 +18,7 @@ from reelgraph.training.learner import Learner
 from reelgraph.training.settings import TrainingSettings
 from tests import brute_force, tiny_data
 from tests.brute_force import DenseModel, by_node
-from tests.support import assert_same, file_stamps, shrunken_limits
+from tests.support import assert_same, duck, file_stamps, shrunken_limits
 
 TABLES = tiny_data.odd_tables()
 STORED, PAIRS = brute_force.stored_vectors(TABLES), brute_force.complete_pairs(TABLES["ratings"])
@@ -88,3 +90,31 @@ def test_without_triples_nothing_moves(spark, tmp_path):
     folder = tiny_data.write(tmp_path, **TABLES | {"train_triples": []})
     assert replay_training_steps(spark, folder).isEmpty()
     assert np.array_equal(MODEL.matrix(by_node(resume_training(spark, folder), "embedding")), TRAIL[0])
+
+
+def test_one_update_looks_up_only_the_triples_of_its_step(spark, tmp_path, monkeypatch, either_size):
+    log = [row for row in TABLES["train_triples"] if row[1] in STEPS]
+    folder, steps = tiny_data.write(tmp_path, **TABLES | {"train_triples": log}), set()
+
+    def noted(triples, *arguments):
+        steps.update(row.step_no for row in triples.collect())
+        return lookup(triples, *arguments)
+
+    monkeypatch.setattr("reelgraph.training.batches.lookup", noted)
+    assert_same(adam_step(spark, folder), duck(folder, FIRST_ADAM_UPDATE))
+    assert steps == {STEPS[0]}
+
+
+@pytest.mark.parametrize(
+    "triples",
+    [
+        [(None, 1, 2, 5), (-4, 1, 5, 2), (-4, 1, 5, 2), (-4, None, 5, 2), (0, 1, 2, 5)],
+        [(1, 4, 5, 2), (2, 1, None, 2), (3, 1, 5, 6), (4, 1, 5, 2), (5, 1, 2, 5)],
+        [(1, 4, 5, 2), (None, 1, 5, 2)],
+    ],
+    ids=["nulls and repeats", "early steps unusable", "no step usable"],
+)
+def test_one_update_takes_the_lowest_step_with_usable_triples(spark, tmp_path, triples):
+    # User 4 and item 6 have no vector.
+    folder = tiny_data.write(tmp_path, **TABLES | {"train_triples": [(n, *row) for n, row in enumerate(triples)]})
+    assert_same(adam_step(spark, folder), duck(folder, FIRST_ADAM_UPDATE))
