@@ -46,7 +46,7 @@ def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
     graph, stored, batches = _model_and_log(spark, data_dir, first_only=True)
     learner = Learner(graph, AdamState(stored), TrainingSettings())
     for step_no in batches.step_numbers():
-        learner.step(batches.step(step_no))
+        learner.step(batches.step(step_no), save=False)
     return learner.state.rows()
 
 

@@ -11,6 +11,7 @@ from reelgraph.operators.propagation import layer_mean
 from reelgraph.operators.tiled_graph import TiledGraph, graph_under
 from reelgraph.plans.logged_training import adam_step, loss_gradient, replay_training_steps, resume_training
 from reelgraph.plans.logged_training_sql import FIRST_ADAM_UPDATE
+from reelgraph.scratch import Scratch
 from reelgraph.sources.tables import read_stored_vectors, read_table
 from reelgraph.training.adam import AdamState
 from reelgraph.training.batches import Batches, with_known_ids
@@ -118,3 +119,26 @@ def test_one_update_takes_the_lowest_step_with_usable_triples(spark, tmp_path, t
     # User 4 and item 6 have no vector.
     folder = tiny_data.write(tmp_path, **TABLES | {"train_triples": [(n, *row) for n, row in enumerate(triples)]})
     assert_same(adam_step(spark, folder), duck(folder, FIRST_ADAM_UPDATE))
+
+
+def test_one_update_returns_its_state_without_storing_it(spark, tiny_dir, monkeypatch):
+    stored_roles, table = set(), Scratch.table
+
+    def noted(scratch, frame, **options):
+        stored = table(scratch, frame, **options)
+        if "role" in stored.columns:
+            stored_roles.update(row.role for row in stored.select("role").collect())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", noted)
+    assert_same(adam_step(spark, tiny_dir), duck(tiny_dir, FIRST_ADAM_UPDATE))
+    assert "embedding" in stored_roles and "first_moment" not in stored_roles
+
+
+def test_mapped_blocks_are_unpacked_in_the_task_that_maps_them(spark, tiny_dir, capsys):
+    stored = VectorBlocks.pack(read_stored_vectors(spark, tiny_dir), Grid(2, 2)).saved()
+    doubled = stored.mapped(lambda roles: {"embedding": roles["embedding"].times(2)})
+    doubled.unpack().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    for blocks in (doubled, doubled.saved()):
+        assert_same(blocks.unpack("embedding", "absent"), stored.scaled(2).unpack("embedding", "absent"))
