three_hop_suggestions: multiply users' edges in short runs

Symptom: three_hop_suggestions exceeded a 3,000 MB executor while scoring 44 MB of ratings, even with its smaller shuffles.
Evidence: The scoring stage reached 2,832 MB in one run and 3,101 MB in its repeat. Beside 130 MB of scores, each task held three temporary matrices of the same size.
Fix: The product is formed for 1,024 users at a time, as the ranking already is. Blocks, bands and rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1209 -> 1089 s, shuffle 5.89 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.12 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 8472 -> 6381 s, shuffle 39.53 -> 20.90 GB, spill 1.06 -> 0.00 GB, read 9.47 -> 6.63 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 1253 -> 1017 s, shuffle 4.78 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.87 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -104,9 +104,11 @@ def _best_for_users(edges: Tile, cells: pa.Table, band: int, width: int, k: int)
         source, onward = BandPair(cell, width).weights_into(band, as_roles(terms))
         first_steps = np.flatnonzero(bands == source)
         walkers, rows = np.unique(users[first_steps], return_inverse=True)
-        rated = np.zeros((len(walkers), width))
-        rated[rows, places[first_steps]] = weights[first_steps]
-        scores[walkers] += rated @ onward
+        for run in runs(len(walkers), _USERS_AT_ONCE):
+            inside = slice(*np.searchsorted(rows, [run.start, run.stop]))
+            steps, rated = first_steps[inside], np.zeros((run.stop - run.start, width))
+            rated[rows[inside] - run.start, places[steps]] = weights[steps]
+            scores[walkers[run]] += rated @ onward
     scores[users[bands == band], places[bands == band]] = 0
 
     for run in runs(len(scores), _USERS_AT_ONCE):

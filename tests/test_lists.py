@@ -1,11 +1,17 @@
 """Ranked lists and their metrics, on cases worked out by hand."""
 
 import math
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from reelgraph.operators import grid
+from reelgraph.functions.bands import BandPair
+from reelgraph.functions.pairs import Pairs
+from reelgraph.functions.tiles import Tile
+from reelgraph.operators import grid, walks
+from reelgraph.operators.blocks import as_terms, term_table
 from reelgraph.operators.evaluation import evaluate_vectors
 from reelgraph.operators.metrics import user_metrics
 from reelgraph.plans import suggestions, suggestions_sql
@@ -89,3 +95,25 @@ def test_paths_through_popular_and_rare_items_with_odd_ratings(spark, tmp_path,
     pairs += pairs[::4] + [(None, 1), (2, None), (None, None), (70, 2**40), (71, 2**40), (71, 4), (72, 900)]
     folder = tiny_data.write(tmp_path, ratings=[(line_no, *pair, None, 0) for line_no, pair in enumerate(pairs)])
     assert_same(suggestions.three_hop_suggestions(spark, folder), duck(folder, suggestions_sql.THREE_HOP_TOP_TEN))
+
+
+def test_scoring_paths_takes_little_more_memory_than_the_scores():
+    count, width = 12_000, 256
+    users = np.repeat(np.arange(count), 2)
+    pairs = Pairs(users, (users + np.arange(len(users)) % 2) % width, np.ones_like(users))
+    edges, cell = Tile.of_pairs(pairs, pairs.where(slice(0))), BandPair(0, width)
+    sums = cell.shared_weights(edges.users, edges.item_ids[edges.items], edges.weights)
+    cells = term_table(as_terms(cell.weights_alone(sums)))
+
+    tracemalloc.start()
+    try:
+        scores = np.concatenate([batch["score"] for batch in walks._best_for_users(edges, cells, 0, width, 10)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * count * width * scores.itemsize
+
+    rated = np.zeros((count, width))
+    rated[edges.users, edges.items] = edges.weights
+    paths = np.where(rated > 0, 0, rated @ (rated.T @ rated))
+    np.testing.assert_allclose(scores.reshape(count, 2), -np.sort(-paths)[:, :2])
