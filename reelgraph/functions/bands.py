two_hop_related_items: send degrees in the shuffle of the lists

Symptom: With edges as lists, the largest task of two_hop_related_items on 4 MB of ratings grew from 42 to 51 MB.
Evidence: The item degrees reached each task through a shuffle and a sort of their own, and that sort reserved a whole memory page for one or two rows.
Fix: Lists and degrees are stacked and grouped together, also where three_hop_suggestions packs its blocks. The rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 700 -> 646 s, shuffle 3.01 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.82 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 270 MB; at 6 GB of input CPU 3586 -> 1886 s, shuffle 19.35 -> 10.24 GB, spill 1.06 -> 0.00 GB, read 6.39 -> 5.01 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1311 -> 1311 MB; with hot keys, at 1 GB of input CPU 485 -> 365 s, shuffle 2.11 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.61 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -21,14 +21,15 @@ _EDGES_PER_RUN = 2048
 _ROWS, _SCATTERED = "rows", "scattered"
 
 
-def unlisted(lists: pa.Table, degrees: pa.Table, width: int) -> dict[str, np.ndarray]:
+def unlisted(rows: pa.Table, width: int) -> dict[str, np.ndarray]:
     """Turn lists of ``places`` in a ``band`` into edges: ``item_no``, ``item_degree`` and the lists' other columns.
 
-    ``degrees`` has one row for each such ``band``, with its ``item_degrees`` by place.
+    Beside the lists, ``rows`` has one row for each such ``band``, with its ``item_degrees`` by place.
     """
+    lists, degrees = (rows.filter(rows[column].is_valid()) for column in ("places", "item_degrees"))
     sizes, places = pc.list_value_length(lists["places"]).to_numpy(), pc.list_flatten(lists["places"]).to_numpy()
     bands, degrees = lists["band"].to_numpy().astype(np.int64), degrees.sort_by("band")
-    others = lists.drop(["band", "places"])
+    others = lists.drop(["band", "places", "item_degrees"])
     edges = {name: np.repeat(others[name].to_numpy(), sizes) for name in others.column_names}
     edges["item_no"] = np.repeat(bands * width, sizes) + places
     # Only the last band can be narrower than the others.

@@ -100,15 +100,15 @@ def cell_sums(edges: BandedEdges, with_counts: bool = True) -> DataFrame:
     routed = to_tasks(lookup(lists, users, "user_id"), "user_id", "user_degree", "places")
     routed_degrees = to_tasks(users.withColumn("band", F.explode("bands"))).distinct().join(degrees, "band")
 
-    def sum_slice(key: tuple[pa.Scalar, ...], own_lists: pa.Table, own_degrees: pa.Table) -> pa.Table:
-        cell, slice_no = divmod(key[0].as_py(), slices)
-        pair, own = BandPair(cell, width), unlisted(own_lists.drop("task").sort_by("user_id"), own_degrees, width)
+    def sum_slice(rows: pa.Table) -> pa.Table:
+        cell, slice_no = divmod(rows["task"][0].as_py(), slices)
+        pair, own = BandPair(cell, width), unlisted(rows.drop("task").sort_by("user_id"), width)
         sums = pair.shared_weights(own["user_id"], own["item_no"], edge_weight(own))
         return term_table(as_terms({EMBEDDING: sums} if with_counts else pair.weights_alone(sums), cell, slice_no))
 
-    tasks = math.comb(bands + 1, 2) * slices
-    meeting = grid.dealt(routed, "task", tasks).cogroup(grid.dealt(routed_degrees, "task", tasks))
-    return tree_sum(meeting.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
+    both = routed.unionByName(routed_degrees, allowMissingColumns=True)
+    tasks = grid.dealt(both, "task", math.comb(bands + 1, 2) * slices)
+    return tree_sum(tasks.applyInArrow(sum_slice, from_arrow_schema(TERM_SCHEMA)), slices)
 
 
 def _heaviest_per_cell(cell_sums: DataFrame, k: int) -> DataFrame:

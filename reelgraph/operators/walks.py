@@ -56,13 +56,12 @@ def three_hop_lists(edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     busy = min(turns, math.ceil(cores / bands))
     blocks = max(1, busy, math.ceil(turns / _TURNS), math.ceil(edge_count / grid.TILE_PAIRS))
 
-    def pack(key: tuple[pa.Scalar, ...], lists: pa.Table, degrees: pa.Table) -> pa.Table:
-        return _pack_block(key[0].as_py(), unlisted(lists.drop("block"), degrees, width))
+    def pack(rows: pa.Table) -> pa.Table:
+        return _pack_block(rows["block"][0].as_py(), unlisted(rows.drop("block"), width))
 
     rated = banded.lists.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {blocks}))"))
-    degrees = grid.replicate(banded.degrees, "block", blocks)
-    rated, degrees = (grid.dealt(each, "block", blocks) for each in (rated, degrees))
-    packed = rated.cogroup(degrees).applyInArrow(pack, from_arrow_schema(_BLOCK))
+    both = rated.unionByName(grid.replicate(banded.degrees, "block", blocks), allowMissingColumns=True)
+    packed = grid.dealt(both, "block", blocks).applyInArrow(pack, from_arrow_schema(_BLOCK))
     steps = grid.replicate(packed, "band", bands).withColumnRenamed("block", "user_block")
     cells = materialize(cooccurrence.cell_sums(banded, with_counts=False), **PACKED)
     cells = cells.withColumn("high", F.expr("int((sqrt(8D * block + 1) - 1) / 2)"))

@@ -3,6 +3,7 @@
 import pytest
 
 from reelgraph.operators import grid
+from reelgraph.operators.cooccurrence import banded_edges, cell_sums, numbered_items
 from reelgraph.plans import graph, graph_sql, suggestions, suggestions_sql
 from tests import tiny_data
 from tests.support import assert_same, duck
@@ -32,7 +33,8 @@ def test_tasks_get_a_row_per_user_and_band_however_many_edges_it_holds(spark, tm
     monkeypatch.setattr(grid, "dealt", counted)
     monkeypatch.setattr("reelgraph.operators.cooccurrence.BAND_ITEMS", width)
     assert_same(job(spark, folder), duck(folder, STATEMENTS[job]))
-    assert max(sizes) == users * bands * bands
+    # Each copy of a band is one list per user and one row of degrees.
+    assert max(sizes) == (users + 1) * bands * bands
 
 
 @either_job
@@ -48,3 +50,9 @@ def test_a_block_may_be_left_without_users(spark, tmp_path, monkeypatch):
     folder = with_ratings(tmp_path, [(user, item + 5 * user) for user in range(2) for item in range(12)])
     monkeypatch.setattr(grid, "TILE_PAIRS", 6)
     assert_same(suggestions.three_hop_suggestions(spark, folder), duck(folder, suggestions_sql.THREE_HOP_TOP_TEN))
+
+
+def test_lists_and_degrees_share_one_shuffle_and_one_sort(spark, capsys):
+    edges = spark.range(40).selectExpr("id % 5 AS user_id", "id % 8 AS item_id")
+    cell_sums(banded_edges(edges, numbered_items(edges), 3)).explain()
+    assert capsys.readouterr().out.count("Sort [task") == 1
